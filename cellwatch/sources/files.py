@@ -1,0 +1,40 @@
+"""Small files on whichever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder accessed through Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing one is never replaced."""
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self._child(name)} was created by another writer")
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)
