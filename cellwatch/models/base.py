@@ -23,7 +23,7 @@ from cellwatch.sources.tables import Table
 DEFAULT_MODEL = "production"
 
 # Windows per forward pass: enough for fast matrix products, few enough to stay in the CPU cache.
-_INFERENCE_BATCH = 128
+_INFERENCE_BATCH = 64
 
 
 class InvalidModelError(ValueError):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.layout import CELL, PANEL_PAIRS, RESIDUALS, Pair
-from cellwatch.operators.joins import attach_cells
 from cellwatch.operators.keys import series_order
+from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.operators.panel import IN_DAY_ORDER
 from cellwatch.operators.ranking import exact_percentile, rank_rows, top_rows
@@ -112,7 +112,7 @@ def orders_in_cells(
     facts: DataFrame, anomalies: DataFrame, pairs: Sequence[Pair] = PANEL_PAIRS
 ) -> DataFrame:
     """The orders in the leading cell of each anomaly on its day, with that cell's top score."""
-    suspects = anomalies.groupBy(*CELL, "day").agg(F.max("mse_auto").alias("mse_auto"))
+    suspects = stage(anomalies.groupBy(*CELL, "day").agg(F.max("mse_auto").alias("mse_auto")))
     on_those_days = facts.join(suspects, "day", "semi")
     orders = explode_pairs(
         on_those_days, pairs, "day", "order_id", "idnt_comp_fact", "total_price_ttc"
@@ -131,7 +131,7 @@ def risk_by_score_band(
     rows = scored.selectExpr("series", "series.*", "day", "mse_auto")
     risks = f"array_compact(array({', '.join(f'cell_{pair.pair_id}[0]' for pair in pairs)}))"
     with_risk = (
-        attach_cells(rows, daily_stats, pairs, ["frisk_avg_pos"], by=["day"])
+        attach_cells(rows, daily_stats, pairs, ["frisk_avg_pos"], daily=True)
         .selectExpr("series", "day", "mse_auto", f"{risks} AS risks")
         .selectExpr("*", "try_divide(aggregate(risks, 0D, (a, b) -> a + b), size(risks)) AS risk")
         .drop("risks")

@@ -79,8 +79,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         # Both sides are stored, so adaptive execution can split the partition of a busy node.
         edges = _simplify(
-            edges.join(merge, "node")
-            .join(merge.toDF("neighbour", "other"), "neighbour")
+            edges.join(merge, "node", "left")
+            .join(merge.toDF("neighbour", "other"), "neighbour", "left")
             .selectExpr("component AS node", "other AS neighbour")
         )
     labels = merges.pop() if merges else edges.toDF("node", "component")

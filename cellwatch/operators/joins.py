@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.layout import CELL, Pair
-from cellwatch.operators.pairs import explode_pairs
-from cellwatch.runtime import stage
-
-BROADCAST_LIMIT_SETTING = "spark.cellwatch.maxBroadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 256 * 2**20
-_LOOKUP_ROW_OVERHEAD = 128
-
 _HOT_KEYS = 100
 _TRACKED_KEYS = 10_000
 
@@ -63,59 +53,3 @@ def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     ).collect()
     needed = {value: min(rows, -(-2 * partitions * rows // total)) for value, rows in frequent}
     return {value: salts for value, salts in needed.items() if salts > 1}
-
-
-def attach_cells(
-    rows: DataFrame,
-    cells: DataFrame,
-    pairs: Sequence[Pair],
-    measures: Sequence[str],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Give each of the distinct ``rows`` the ``measures`` of the cell it lies in, for every pair.
-
-    Adds ``cell_<pair_id>``, an array of doubles. It is null where ``cells`` has no such cell, or
-    where one of the cell's values or of the further join columns ``by`` is null.
-
-    The cells are measured first. If they fit under ``spark.cellwatch.maxBroadcastBytes``, one
-    broadcast serves all pairs and ``rows`` is not shuffled. Otherwise a shuffle join does the work.
-    """
-    if not pairs:
-        return rows
-    packed = f"array({', '.join(f'double({measure})' for measure in measures)}) AS measures"
-    lookup = stage(cells.dropna(subset=[*CELL, *by]).selectExpr(*CELL, *by, packed))
-    row_bytes = _LOOKUP_ROW_OVERHEAD + 8 * len(measures)
-    ((size,),) = lookup.selectExpr(
-        f"coalesce(sum(octet_length(val_1) + octet_length(val_2) + {row_bytes}), 0)"
-    ).collect()
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    attach = _attach_by_broadcast if size <= int(limit) else _attach_by_shuffle
-    return attach(rows, lookup, pairs, by)
-
-
-def _attach_by_broadcast(
-    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
-) -> DataFrame:
-    # With the pair inside a struct key, all joins have the same right side, which Spark reuses.
-    keyed = lookup.selectExpr(f"struct({', '.join([*CELL, *by])})", "measures")
-    for pair in pairs:
-        own_cell = f"struct({', '.join([str(pair.pair_id), pair.col_1, pair.col_2, *by])})"
-        side = F.broadcast(keyed.toDF(f"key_{pair.pair_id}", f"cell_{pair.pair_id}"))
-        rows = rows.join(side, F.expr(f"key_{pair.pair_id} = {own_cell}"), "left")
-    return rows.drop(*(f"key_{pair.pair_id}" for pair in pairs))
-
-
-def _attach_by_shuffle(
-    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
-) -> DataFrame:
-    # Both sides are plain shuffles, so adaptive execution can split the partitions of hot cells.
-    found = explode_pairs(rows, pairs, *rows.columns).join(
-        lookup.hint("merge"), [*CELL, *by], "left"
-    )
-    return (
-        found.groupBy(*rows.columns)
-        .agg(F.expr("map_from_entries(collect_list(struct(pair_id, measures))) AS cells"))
-        .selectExpr(
-            *rows.columns, *(f"cells[{pair.pair_id}] AS cell_{pair.pair_id}" for pair in pairs)
-        )
-    )

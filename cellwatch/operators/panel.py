@@ -22,6 +22,8 @@ from cellwatch.operators.series import top_series
 IN_DAY_ORDER = "PARTITION BY series ORDER BY day"
 WHOLE_SERIES = f"{IN_DAY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_MAX_BROADCAST_SERIES = 100_000
+
 
 def merge_catalog(catalog: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """One row per packed series, with its largest ``somme_bool`` and ``avg_steps_percent``."""
@@ -66,9 +68,26 @@ def filter_dates(
     return df if end is None else df.where(F.col("day") <= end)
 
 
-def select_series(panel: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the rows of the catalog's series and add their ``somme_bool``."""
-    return panel.join(catalog.select("series", "somme_bool"), "series")
+def select_series(panel: DataFrame, catalog: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Keep the rows of the catalog's series and add their ``somme_bool``.
+
+    A catalog known to hold ``at_most`` a modest number of series is broadcast. Any other is joined
+    by a shuffle on the series, which the windows that follow need anyway. The choice is not left
+    to size estimates, since a well-compressed panel can look smaller than its catalog.
+    """
+    is_small = at_most is not None and at_most <= _MAX_BROADCAST_SERIES
+    side = catalog.select("series", "somme_bool").hint("broadcast" if is_small else "shuffle_hash")
+    return panel.join(side, "series")
+
+
+def spread_series(panel: DataFrame, n_series: int) -> DataFrame:
+    """Partition the rows of a chosen number of series for the per-series steps.
+
+    Those steps cost far more per byte than adaptive execution assumes, and it would otherwise fold
+    a few hundred series into one task.
+    """
+    tasks = min(n_series, panel.sparkSession.sparkContext.defaultParallelism)
+    return panel.repartition(max(tasks, 1), "series")
 
 
 def order_series(panel: DataFrame) -> DataFrame:
@@ -84,9 +103,11 @@ def load_series(
     end: dt.date | Column | None = None,
 ) -> DataFrame:
     """The clean rows of all catalogued series, or of the ``k`` best covered, over a date range."""
-    series = merge_catalog(catalog)
-    rows = filter_dates(clean_panel(panel), start, end)
-    return select_series(rows, series if k is None else top_series(series, k))
+    series, rows = merge_catalog(catalog), filter_dates(keyed_rows(panel), start, end)
+    if k is None:
+        return select_series(merge_repeats(rows), series)
+    chosen = select_series(rows, top_series(series, k), at_most=k)
+    return spread_series(merge_repeats(chosen, also_by=["somme_bool"]), k)
 
 
 def panel_shape(panel: DataFrame, window_length: int = WINDOW_LENGTH) -> DataFrame:

@@ -72,7 +72,7 @@ def score_forecasts(forecasts: DataFrame, residuals: DataFrame) -> DataFrame:
     """The five errors of every accepted forecast whose series and day are in the panel."""
     actual = zero_fill(residuals.select("series", "day", *RESIDUALS))
     metrics = {"mse": mse, "mde": median_ae, "mae": mae, "r2s": r2, "mape": mape}
-    return forecasts.join(actual, ["series", "day"]).select(
+    return forecasts.join(actual.hint("merge"), ["series", "day"]).select(
         *FORECAST_KEY,
         *RESIDUALS,
         *FORECASTS,
@@ -111,7 +111,7 @@ def attach_peer_scores(
 def leaderboard(forecasts: DataFrame, scored: DataFrame) -> DataFrame:
     """Rank the other models by their errors on the rows that the autoencoder has scored."""
     shared = stage(
-        forecasts.join(scored, ["series", "day"]).select(
+        forecasts.join(scored.hint("merge"), ["series", "day"]).select(
             "model_name",
             "forecast_id",
             "mse_auto",

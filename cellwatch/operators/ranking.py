@@ -44,7 +44,7 @@ def rank_rows(
             "sum(size) OVER (PARTITION BY rank_group) AS n_ranked",
         )
     )
-    return ranged.join(offsets, ["rank_group", "range_id"]).selectExpr(
+    return ranged.join(offsets, ["rank_group", "range_id"], "left").selectExpr(
         *df.columns, "serial + shift AS row_rank", "n_ranked"
     )
 

@@ -91,6 +91,6 @@ def score_revisions(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """How a later run changed the score of each of the earlier run's rows that it has scored."""
     before = earlier.selectExpr("series", "day", "IF(is_scored, mse_auto, NULL) AS mse_before")
     after = later.where("is_scored").selectExpr("series", "day", "mse_auto AS mse_after")
-    return before.join(after, ["series", "day"]).selectExpr(
+    return before.join(after.hint("merge"), ["series", "day"]).selectExpr(
         "*", "mse_after - mse_before AS mse_change", "mse_before IS NULL AS newly_scored"
     )

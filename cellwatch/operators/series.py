@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.functions import safe_ratio
 from cellwatch.layout import HISTORY_DAYS, RATIOS, STATISTICS, TOP_SERIES, Pair
-from cellwatch.operators.joins import attach_cells
+from cellwatch.operators.calendar import Calendar
 from cellwatch.operators.keys import series_order
+from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.operators.ranking import top_rows
 
@@ -40,20 +42,21 @@ def attach_active_days(
     )
 
 
-def series_coverage(series: DataFrame, n_days: int = HISTORY_DAYS) -> DataFrame:
-    """Summarize ``st`` into how many cells are active and on what share of ``n_days`` they are.
+def series_coverage(
+    series: DataFrame, active_days: DataFrame, pairs: Sequence[Pair], n_days: int = HISTORY_DAYS
+) -> DataFrame:
+    """Measure how many of each series' cells are active, and on what share of ``n_days``.
 
-    Adds ``somme_bool`` (active cells), ``somme_tot`` (their active days), ``avg_steps`` (days per
-    active cell) and the fraction ``avg_steps_percent``. The last two are null without active cells.
+    Adds ``st``, ``somme_bool`` (active cells), ``somme_tot`` (their active days), ``avg_steps``
+    (days per active cell) and the fraction ``avg_steps_percent``. The last two are null for a
+    series without an active cell.
     """
-    return series.selectExpr(
-        "*",
-        "size(array_remove(st, 0)) AS somme_bool",
-        "aggregate(st, 0L, (total, days) -> total + days) AS somme_tot",
-    ).selectExpr(
-        "*",
-        "try_divide(somme_tot, somme_bool) AS avg_steps",
-        f"try_divide(somme_tot, somme_bool) / {n_days} AS avg_steps_percent",
+    total = " + ".join(["0L", *(f"st[{n}]" for n in range(len(pairs)))])
+    return (
+        attach_active_days(series, active_days, pairs)
+        .selectExpr("*", "size(array_remove(st, 0)) AS somme_bool", f"{total} AS somme_tot")
+        .withColumn("avg_steps", safe_ratio("somme_tot", "somme_bool"))
+        .withColumn("avg_steps_percent", F.col("avg_steps") / n_days)
     )
 
 
@@ -91,25 +94,27 @@ def top_series(catalog: DataFrame, k: int = TOP_SERIES) -> DataFrame:
 
 
 def widen_stats(
-    series: DataFrame, stats: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
+    series: DataFrame, stats: DataFrame, pairs: Sequence[Pair], daily: bool = False
 ) -> DataFrame:
     """Add the statistics of the series' cell in the n-th pair as ``p<n>_<statistic>``, from 1.
 
-    All thirteen are 0 where no cell matches. A null statistic of a matching cell stays null.
+    ``stats`` may hold any of the thirteen, and is scanned twice. All are 0 where no cell matches.
+    A null statistic of a matching cell stays null.
     """
+    present = [statistic for statistic in STATISTICS if statistic in stats.columns]
     columns = (
         f"IF(cell_{pair.pair_id} IS NULL, 0D, cell_{pair.pair_id}[{index}]) AS p{n}_{statistic}"
         for n, pair in enumerate(pairs, 1)
-        for index, statistic in enumerate(STATISTICS)
+        for index, statistic in enumerate(present)
     )
-    return attach_cells(series, stats, pairs, STATISTICS, by).selectExpr(*series.columns, *columns)
+    return attach_cells(series, stats, pairs, present, daily).selectExpr(*series.columns, *columns)
 
 
 def widen_daily_stats(
     series_days: DataFrame, daily_stats: DataFrame, pairs: Sequence[Pair]
 ) -> DataFrame:
     """As ``widen_stats``, with each day's statistics. The null day matches nothing."""
-    return widen_stats(series_days, daily_stats, pairs, by=["day"])
+    return widen_stats(series_days, daily_stats, pairs, daily=True)
 
 
 def ratio_columns(n_pairs: int) -> list[str]:
@@ -132,15 +137,16 @@ def normalize_by_daily_totals(wide: DataFrame, totals: DataFrame, n_pairs: int)
     return wide.join(days, "day", "left").selectExpr(*wide.columns, *ratios)
 
 
-def build_panel(series: DataFrame, shares: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """One row per packed series and calendar day spanned by ``shares``, with its share channels.
+def build_panel(
+    series: DataFrame, shares: DataFrame, pairs: Sequence[Pair], calendar: Calendar
+) -> DataFrame:
+    """One row per packed series and day of the ``calendar``, with its share channels.
 
     ``fs_<n>`` and ``fp_<n>`` are the count and price share of the series' cell in the n-th pair,
-    and 0 where that cell had no order or holds a null. Scans both inputs twice.
+    and 0 where that cell had no order or holds a null. Scans ``series`` twice.
     """
     own = series.columns
-    calendar = shares.selectExpr("sequence(min(day), max(day))").scalar()
-    every_day = series.withColumn("days", calendar).selectExpr(*own, "explode(days) AS day")
+    every_day = series.withColumn("day", F.explode(F.sequence(*calendar)))
     busy_days = (
         explode_pairs(series.select("*", "series.*"), pairs, *own)
         .join(shares, ["pair_id", "val_1", "val_2"])

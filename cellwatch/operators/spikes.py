@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cellwatch.layout import CELL
+from cellwatch.operators.calendar import Calendar
 from cellwatch.operators.keys import pack_series
 from cellwatch.operators.panel import IN_DAY_ORDER, WHOLE_SERIES
 from cellwatch.operators.signals import seasonal_residuals, zscore
 
 
-def share_spikes(shares: DataFrame, threshold: float = 4.0, min_orders: int = 3) -> DataFrame:
+def share_spikes(
+    shares: DataFrame, calendar: Calendar, threshold: float = 4.0, min_orders: int = 3
+) -> DataFrame:
     """The cell days with ``min_orders`` orders whose standardized share has a high ``residual``.
 
-    Each cell without nulls is treated as a series over the whole calendar, with a share of 0 on its
-    days without orders. Scans ``shares`` twice.
+    Each cell without nulls is treated as a series over the whole ``calendar``, with a share of 0 on
+    its days without orders.
     """
-    span = shares.selectExpr("struct(min(day) AS first_day, max(day) AS last_day)").scalar()
     cells = pack_series(shares.dropna(subset=list(CELL)), CELL)
     # Each row also stands for the empty days up to the next one, so no calendar has to be joined.
     stretches = (
@@ -27,9 +29,9 @@ def share_spikes(shares: DataFrame, threshold: float = 4.0, min_orders: int = 3)
             f"max(n_orders) OVER ({WHOLE_SERIES}) AS busiest",
         )
         .where(f"busiest >= {min_orders}")
-        .withColumn("span", span)
+        .withColumns(calendar._asdict())
     )
-    days = "sequence(nvl2(previous, day, span.first_day), coalesce(next - 1, span.last_day))"
+    days = "sequence(nvl2(previous, day, first_day), coalesce(next - 1, last_day))"
     dense = stretches.selectExpr("*", f"explode({days}) AS each_day").selectExpr(
         "series",
         "each_day AS day",

@@ -22,6 +22,7 @@ from cellwatch.operators.pairs import (
 )
 from cellwatch.operators.risk import ACCOUNT, attach_accounts, summarize_accounts
 from cellwatch.plans.runs import Run
+from cellwatch.runtime import stage
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of
 
 log = logging.getLogger(__name__)
@@ -91,8 +92,9 @@ def generate_series(
     stats = store_cell_stats(run, lambda: cells.with_statistics(cells.merge_moments(moments)))
 
     def coverage_and_stats(bare: DataFrame) -> DataFrame:
-        active = series.attach_active_days(bare, cells.count_active_days(moments), pairs)
-        return series.widen_stats(series.series_coverage(active, n_days), stats, pairs)
+        active_days = stage(cells.count_active_days(moments))
+        covered = series.series_coverage(bare, active_days, pairs, n_days)
+        return series.widen_stats(covered, stats, pairs)
 
     series_days = store_series_days(run, facts, keys, daily_stats, pairs)
     store_series(run, series_days, keys, coverage_and_stats)

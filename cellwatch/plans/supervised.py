@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.layout import PANEL_PAIRS, SERIES_KEY
+from cellwatch.layout import CELL, PANEL_PAIRS, RATIOS, SERIES_KEY
 from cellwatch.models.supervised import order_risk_classifier, series_risk_regressor
 from cellwatch.operators import cells, series
 from cellwatch.operators.dimensions import derive_dimensions, order_dimensions
@@ -50,7 +50,9 @@ def learn_series_risk(
     facts, n_pairs = derive_dimensions(orders), len(PANEL_PAIRS)
     stats = cells.pair_daily_stats(attach_accounts(facts, summarize_accounts(risk)), PANEL_PAIRS)
     wide = series.widen_daily_stats(
-        series.distinct_series_days(facts, SERIES_KEY), stats, PANEL_PAIRS
+        series.distinct_series_days(facts, SERIES_KEY),
+        stage(stats.selectExpr(*CELL, "day", *RATIOS.values(), "frisk_avg_pos")),
+        PANEL_PAIRS,
     )
     at_risk = " + ".join(f"p{n + 1}_frisk_avg_pos" for n in range(n_pairs))
     busy_cells = " + ".join(f"int(p{n + 1}_count_tot > 0)" for n in range(n_pairs))

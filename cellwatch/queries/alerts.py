@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.layout import CHANNELS, PANEL_PAIRS, RESIDUALS, suffixed
+from cellwatch.layout import CHANNELS, RESIDUALS, suffixed
 from cellwatch.operators import alerts, cells
 from cellwatch.operators.incidents import group_incidents
 from cellwatch.operators.keys import unpack_series
@@ -74,7 +74,7 @@ def orders_behind_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual orders and accounts in the cells that drove the hundred worst scores."""
     data = Dataset(spark, data_dir)
     scored = _scored_orders(data, keep=suffixed(CHANNELS, "n"))
-    worst = stage(alerts.with_leading_cell(alerts.worst_rows(scored, "mse_auto", DRILL_DOWN_ROWS)))
+    worst = alerts.with_leading_cell(alerts.worst_rows(scored, "mse_auto", DRILL_DOWN_ROWS))
     orders = stage(alerts.orders_in_cells(data.facts, worst))
     return attach_accounts(orders, summarize_accounts(data.risk)).selectExpr(
         *CHANNEL_CELL_DAY, "mse_auto", "order_id", ACCOUNT, cells.PRICE, "max_risk AS risk"
@@ -84,7 +84,7 @@ def orders_behind_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean financial risk per decile of the score: do higher scores mean more money at risk?"""
     data = Dataset(spark, data_dir)
-    stats = cells.pair_daily_stats(data.facts_with_risk, PANEL_PAIRS)
+    stats = data.panel_daily_stats("frisk_avg_pos")
     return alerts.risk_by_score_band(_scored_orders(data), stats).withColumnRenamed("band", "decile")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.layout import PANEL_PAIRS
 from cellwatch.operators import cells
+from cellwatch.operators.calendar import Calendar
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.pairs import aggregate_kept_pairs
 from cellwatch.operators.risk import ACCOUNT, attach_risk
@@ -68,4 +69,4 @@ def cell_residual_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which any panel cell took an unusually high share of the orders."""
     volumes = stage(cells.cell_volumes(Dataset(spark, data_dir).facts, PANEL_PAIRS))
     shares = cells.with_shares(volumes, cells.totals_of_volumes(volumes, PANEL_PAIRS[0]))
-    return share_spikes(shares).withColumnRenamed("pair_id", "channel")
+    return share_spikes(shares, Calendar.of(volumes)).withColumnRenamed("pair_id", "channel")

@@ -6,15 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from cellwatch.layout import CELL, PANEL_PAIRS
 from cellwatch.models.autoencoder import SequenceAutoencoderModel
 from cellwatch.models.base import DEFAULT_MODEL
 from cellwatch.operators import peers
+from cellwatch.operators.cells import pair_daily_stats
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
 from cellwatch.operators.panel import load_series
 from cellwatch.operators.risk import attach_accounts, summarize_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.plans.runs import Run
-from cellwatch.runtime import new_folder
+from cellwatch.runtime import new_folder, stage
 from cellwatch.sources.readers import Inputs
 
 
@@ -39,6 +41,11 @@ class Dataset(Inputs):
         """The facts with their account's risk summary."""
         return attach_accounts(self.facts, summarize_accounts(self.risk))
 
+    def panel_daily_stats(self, *statistics: str) -> DataFrame:
+        """Some of the daily statistics of the panel's cells, computed once."""
+        stats = pair_daily_stats(self.facts_with_risk, PANEL_PAIRS)
+        return stage(stats.selectExpr(*CELL, "day", *statistics))
+
     @cached_property
     def series(self) -> DataFrame:
         """The loaded panel of all catalogued series."""

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.layout import CHANNELS, PANEL_PAIRS, SERIES_KEY, STATISTICS
+from cellwatch.layout import CHANNELS, PANEL_PAIRS, RATIOS, SERIES_KEY, STATISTICS
 from cellwatch.operators import cells, series
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.pairs import aggregate_kept_pairs, retained_dimensions
@@ -15,7 +15,7 @@ from cellwatch.operators.sketches import estimate_active
 from cellwatch.plans import generate
 from cellwatch.plans.panel import PanelBuilder
 from cellwatch.queries.common import Dataset
-from cellwatch.runtime import new_folder
+from cellwatch.runtime import new_folder, stage
 
 _COVERAGE = ("st", "somme_bool", "somme_tot", "avg_steps", "avg_steps_percent")
 
@@ -47,7 +47,7 @@ def build_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         data.new_run("coverage"),
         data.facts,
         keys,
-        lambda bare: series.series_coverage(series.attach_active_days(bare, active_days, kept)),
+        lambda bare: series.series_coverage(bare, active_days, kept),
     )
     return stored.selectExpr(*_all_dimensions(data, keys), *_COVERAGE)
 
@@ -60,7 +60,7 @@ def coverage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every series with the overall statistics of its twelve panel cells."""
     data = Dataset(spark, data_dir)
-    stats = cells.pair_stats(data.facts_with_risk, PANEL_PAIRS)
+    stats = stage(cells.pair_stats(data.facts_with_risk, PANEL_PAIRS))
     stored = generate.store_series(
         data.new_run("wide-series"),
         data.facts,
@@ -73,7 +73,7 @@ def widen_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_series_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every observed series day with that day's statistics of its twelve panel cells."""
     data = Dataset(spark, data_dir)
-    stats = cells.pair_daily_stats(data.facts_with_risk, PANEL_PAIRS)
+    stats = data.panel_daily_stats(*STATISTICS)
     run = data.new_run("wide-series-days")
     stored = generate.store_series_days(run, data.facts, SERIES_KEY, stats, PANEL_PAIRS)
     return stored.selectExpr(*SERIES_KEY, "day", *_PACKED_STATISTICS)
@@ -82,11 +82,9 @@ def widen_series_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every observed series day with its panel cells' measures relative to the whole day."""
     data = Dataset(spark, data_dir)
-    wide = series.widen_daily_stats(
-        series.distinct_series_days(data.facts, SERIES_KEY),
-        cells.pair_daily_stats(data.facts_with_risk, PANEL_PAIRS),
-        PANEL_PAIRS,
-    )
+    series_days = series.distinct_series_days(data.facts, SERIES_KEY)
+    stats = data.panel_daily_stats(*RATIOS.values())
+    wide = series.widen_daily_stats(series_days, stats, PANEL_PAIRS)
     return generate.store_shares(data.new_run("shares"), data.facts, SERIES_KEY, wide, PANEL_PAIRS)
 
 

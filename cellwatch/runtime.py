@@ -12,10 +12,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The size in bytes above which HotSpot does not compile a method.
+    _METHOD_LIMIT_SETTING: "8000",
+    # One job generates more classes than the default cache holds; an evicted one is recompiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,6 +57,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark split generated methods that the JVM would only interpret.
+
+    Wide projections fused into one method run several times slower otherwise. A session that sets
+    the limit itself is left alone.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT_SETTING, _SESSION_DEFAULTS[_METHOD_LIMIT_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT_SETTING)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
@@ -59,7 +81,8 @@ def stage(df: DataFrame) -> DataFrame:
     later steps prune columns and tells the optimizer its true size.
     """
     path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    with compilable_code(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from cellwatch.sources.tables import Table
+from pyspark.sql import DataFrame
 
-# Text is always quoted and never trimmed, while null is an empty field without quotes.
-_LOSSLESS_CSV = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "dateFormat": "yyyy-MM-dd",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from cellwatch.sources.tables import FileFormat, Table
 
 
-def csv_table(spark: SparkSession, path: str, sep: str = ";") -> Table:
-    """A table kept as text files, each with a header line."""
-    options = {**_LOSSLESS_CSV, "sep": sep}
-    return Table(spark, path, "Text export", file_format="csv", options=options)
+def lossless_csv(sep: str = ";") -> FileFormat:
+    """UTF-8 text with a header line. Null is an empty field, and empty text is ``""``."""
+    options = {
+        "sep": sep,
+        "header": "true",
+        "encoding": "UTF-8",
+        "dateFormat": "yyyy-MM-dd",
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    # The reader also takes any text equal to ``nullValue`` for null, so none may equal it.
+    reading = {**options, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+    return FileFormat("csv", options, reading)
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ";") -> DataFrame:
     """Write ``df`` as text, superseding any earlier export at ``path``, and read it back."""
-    return csv_table(df.sparkSession, path, sep).replace(df)
+    return Table(df.sparkSession, path, "Text export", file_format=lossless_csv(sep)).replace(df)

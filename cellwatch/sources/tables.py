@@ -9,8 +9,9 @@ exists readers see the previous rows. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -19,8 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellwatch.operators.keys import duplicate_keys, same_key
+from cellwatch.runtime import compilable_code
 from cellwatch.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # A value of a table's partition column, as text.
 Partition = str | None
 
@@ -39,6 +43,17 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class FileFormat(NamedTuple):
+    """A Spark data source with the options to write and to read it."""
+
+    name: str
+    write_options: dict[str, str]
+    read_options: dict[str, str]
+
+
+PARQUET = FileFormat("parquet", {}, {})
+
+
 @dataclass
 class _Version:
     """What a table consists of. A folder maps to the partitions it still supplies, or to None."""
@@ -46,8 +61,7 @@ class _Version:
     number: int = 0
     description: str = ""
     schema: dict = field(default_factory=dict)
-    file_format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
+    file_format: FileFormat = PARQUET
     partition_by: str | None = None
     folders: dict[str, list[Partition] | None] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -71,11 +85,10 @@ class Table:
     key: Sequence[str] = ()
     schema: StructType | None = None
     partition_by: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    file_format: FileFormat = PARQUET
 
     def exists(self) -> bool:
-        return self._log.has("1.json")
+        return self._versions.has("1.json")
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been applied."""
@@ -185,27 +198,28 @@ class Table:
         return [row[0] for row in values.selectExpr(f"string({self.partition_by})").collect()]
 
     @cached_property
-    def _log(self) -> Folder:
+    def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
         # Versions are numbered without gaps, so a galloping search finds the last one.
         last, step = 0, 1
         while step:
-            if self._log.has(f"{last + step}.json"):
+            if self._versions.has(f"{last + step}.json"):
                 last, step = last + step, step * 2
             else:
                 step //= 2
-        return _Version(**json.loads(self._log.read_text(f"{last}.json"))) if last else _Version()
+        return _Version(**json.loads(self._versions.read_text(f"{last}.json"))) if last else _Version()
 
     def _read(
         self, version: _Version, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        source, _, options = version.file_format
 
         def scan(*folders: str) -> DataFrame:
             paths = [f"{self.path}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, version.file_format, schema, **version.options)
+            return self.spark.read.load(paths, source, schema, **options)
 
         if not version.partition_by:
             return scan(*version.folders)
@@ -232,8 +246,10 @@ class Table:
             rows = rows.sortWithinPartitions(self.partition_by)
         folder = f"data-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows.write.save(path, self.file_format, **self.options)
-        return folder, self.spark.read.load(path, self.file_format, rows.schema, **self.options)
+        source, write_options, read_options = self.file_format
+        with compilable_code(rows.sparkSession):
+            rows.write.save(path, source, **write_options)
+        return folder, self.spark.read.load(path, source, rows.schema, **read_options)
 
     def _check_unique(self, rows: DataFrame) -> None:
         if self.key and (repeated := duplicate_keys(rows, self.key).count()):
@@ -253,12 +269,12 @@ class Table:
             description=self.description or previous.description,
             schema=schema.jsonValue(),
             file_format=self.file_format,
-            options=dict(self.options),
             partition_by=self.partition_by,
             folders=folders,
             batches={**previous.batches, **({batch.source: batch.number} if batch else {})},
         )
-        self._log.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
+        log.info("stored version %d of %s", version.number, self.path)
         return version
 
 

@@ -87,7 +87,7 @@ def maintain_causal_scores(
         changes = rows.groupBy("series").agg(F.expr("min(day) AS changed_from"))
         affected = (
             causal_scores(log.add(rows, batch), model, history_end)
-            .join(changes, "series")
+            .join(changes, "series", "left")
             .where("day >= changed_from")
             .drop("changed_from")
         )
