@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import bank_code, department, email_domain, fold_key, postcode, to_day
+from cellwatch.layout import CELL
 
 # Names mapped to expressions over an order, as Columns or SQL text. Their order is significant:
 # the earlier dimension comes first in a pair and in a series key.
 Dimensions = Mapping[str, Column | str]
 
+# Columns that the operators need beside the dimensions.
+_RESERVED = {"day", "series", "idnt_comp_fact", "total_price_ttc", "loaded_at", *CELL}
+
 _DETAILED = ("code_banque_guichet", "code_postal", "code_postal_livraison")
 
 
@@ -39,7 +43,7 @@ def order_dimensions(detailed: bool = False) -> dict[str, Column | str]:
 def derive_dimensions(orders: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:
     """Add ``day`` and one folded text column per dimension. The result is called the *facts*."""
     dimensions = order_dimensions() if dimensions is None else dimensions
-    if invalid := [name for name in dimensions if not name.isidentifier() or name == "day"]:
+    if invalid := [name for name in dimensions if not name.isidentifier() or name in _RESERVED]:
         raise ValueError(f"not usable as dimension names: {invalid}")
     folded = {
         name: fold_key(F.expr(value) if isinstance(value, str) else value)

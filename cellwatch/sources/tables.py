@@ -69,6 +69,16 @@ class _Version:
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
+    def condition(self, partitions: Collection[Partition] | None) -> str:
+        """SQL that selects the rows of some partitions, or of all for None."""
+        if partitions is None:
+            return "true"
+        column = self.partition_by
+        kind = StructType.fromJson(self.schema)[column].dataType.simpleString()
+        values = sorted(f"CAST('{value}' AS {kind})" for value in partitions if value is not None)
+        listed = f"{column} IN ({', '.join(values)})" if values else "false"
+        return f"{listed} OR {column} IS NULL" if None in partitions else listed
+
 
 @dataclass
 class Table:
@@ -109,12 +119,14 @@ class Table:
         return self._read(version, partitions)
 
     def register(self, name: str) -> None:
-        """Offer the current rows to SQL users of this session as a described view."""
-        comment = self.describe().replace("\\", "\\\\").replace("'", "\\'")
-        self.read().createOrReplaceTempView(f"{name}_rows")
-        self.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {name} COMMENT '{comment}' AS TABLE {name}_rows"
+        """Publish the current rows of a Parquet table in the catalog, as a described view."""
+        version = self._current()
+        comment = version.description.replace("\\", "\\\\").replace("'", "\\'")
+        parts = " UNION ALL ".join(
+            f"SELECT * FROM parquet.`{self.path}/{folder}` WHERE {version.condition(supplied)}"
+            for folder, supplied in version.folders.items()
         )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS {parts}")
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make ``rows``, which may be a query over this very table, its whole content."""
@@ -223,9 +235,8 @@ class Table:
 
         if not version.partition_by:
             return scan(*version.folders)
-        column = schema[version.partition_by]
         scans = [
-            scan(folder).where(_one_of(column.name, column.dataType.simpleString(), wanted))
+            scan(folder).where(version.condition(wanted))
             for folder, supplied in version.folders.items()
             if (wanted := set(supplied) if partitions is None else set(supplied) & set(partitions))
         ]
@@ -281,9 +292,3 @@ class Table:
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     # The selection refuses a missing column, which ``to`` alone would fill with nulls.
     return rows.selectExpr(*schema.names).to(schema)
-
-
-def _one_of(column: str, data_type: str, values: Collection[Partition]) -> str:
-    literals = sorted(f"CAST('{value}' AS {data_type})" for value in values if value is not None)
-    tests = [f"{column} IN ({', '.join(literals)})"] if literals else []
-    return " OR ".join([*tests, f"{column} IS NULL"] if None in values else tests)

@@ -24,7 +24,7 @@ NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 _SERIES = [
     (("WEB", "NEW", "75", "HOME", "ACME", "75"), 12, range(60)),
     (("WEB", "NEW", "75", "HOME", "ACME", "13"), 12, range(3, 58)),
-    (("WEB", "A;B", "01", 'FAST "24H"', "ÉCLAIR ", "01"), 12, range(0, 60, 2)),
+    (("WEB", "A;B", "01", 'FAST "24H"', "E\u0301CLAIR\xa0", "01"), 12, range(0, 60, 2)),
     ((" WEB", "TWO\nLINES", "01", "HOME", "ACME", "01"), 11, [*range(20), *range(27, 60)]),
     ((None, "NEW", "75", "HOME", "ACME", "75"), 7, range(50)),
     (("", "NEW", "75", "HOME", "ACME", "75"), 12, range(30, 60)),
@@ -88,7 +88,7 @@ def _orders(rng: random.Random) -> list[tuple]:
                 rng.choice(["HOME", "home", 'FAST "24H"', "-1", None]),
                 rng.choice([None, None, "P1", "p2", "1:P"]),
                 f"S{rng.randrange(400)}" if order_id % 3 else "S0",
-                rng.choice(["ACME", "ACME ", "éclair", "Éclair", "", None]),
+                rng.choice(["ACME", "ACME\xa0", "e\u0301clair", "Éclair", "", None]),
                 rng.choice(postcodes),
                 rng.choice([time + dt.timedelta(1), dt.datetime(2022, rng.choice([4, 6]), 1)]),
             )

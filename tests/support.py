@@ -1,14 +1,25 @@
-"""Comparing query results with each other and with their SQL statements."""
+"""Building small inputs, comparing results, and interrupting jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
+from cellwatch.layout import SERIES_KEY
 from cellwatch.queries import statements
+from cellwatch.sources.tables import Table
 
 INPUT_TABLES = (
     "order_facts",
@@ -66,3 +77,87 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         np.testing.assert_allclose(*values, rtol=1e-7, atol=1e-9, equal_nan=False, err_msg=name)
     else:
         assert actual == expected, f"{name}: {actual.diff(expected)[:500]}"
+
+
+def series_of(table: pa.Table) -> dict[tuple, list[dict]]:
+    """The rows of each series, by day."""
+    series: dict[tuple, list[dict]] = {}
+    for row in table.sort_by("day").to_pylist():
+        series.setdefault(tuple(row[key] for key in SERIES_KEY), []).append(row)
+    return series
+
+
+def by_key(df: DataFrame, n_key_columns: int = len(SERIES_KEY) + 1) -> dict[tuple, tuple]:
+    """The rows by their leading columns, which must be unique."""
+    rows = df.collect()
+    keyed = {row[:n_key_columns]: row[n_key_columns:] for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def assert_close(actual: Mapping[tuple, tuple], expected: Mapping[tuple, tuple]) -> None:
+    assert expected
+    assert actual.keys() == expected.keys()
+    for key, row in expected.items():
+        close = [None if v is None else pytest.approx(v, rel=1e-7, abs=1e-9) for v in row]
+        assert list(actual[key]) == close, key
+
+
+def values(df: DataFrame, *columns: str, order: str = "series, day") -> list:
+    """The values of one column, or tuples of several, in the given order."""
+    rows = df.orderBy(*order.split(", ")).selectExpr(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
+
+
+def daily_rows(spark: SparkSession, columns: str, series: Mapping[str | None, Iterable]) -> DataFrame:
+    """A panel of double ``columns`` from each series' values on consecutive days."""
+    rows = [
+        ((name,), day(offset), *(None if v is None else float(v) for v in np.atleast_1d(row)))
+        for name, sequence in series.items()
+        for offset, row in enumerate(sequence)
+    ]
+    doubles = ", ".join(f"{column} double" for column in columns.split())
+    return spark.createDataFrame(rows, f"series struct<name: string>, day date, {doubles}")
+
+
+def day(offset: int) -> dt.date:
+    return dt.date(2021, 1, 1) + dt.timedelta(offset)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give the session a setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def stop_before_commit(table: str, skip: int = 0) -> Iterator[None]:
+    """Expect the block to die after writing a change of ``table`` but before making it visible.
+
+    The first ``skip`` changes of that table go through.
+    """
+    commit, seen = Table._commit, itertools.count()
+
+    def failing(self: Table, *args: object) -> object:
+        if self.path.endswith(f"/{table}") and next(seen) >= skip:
+            raise Stopped("stopped on purpose")
+        return commit(self, *args)
+
+    with mock.patch.object(Table, "_commit", failing):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
