@@ -15,7 +15,7 @@ from cellwatch.operators.dimensions import order_dimensions
 from cellwatch.plans import detect, generate, train
 from cellwatch.plans.panel import Scope
 from cellwatch.queries.listing import all_queries
-from cellwatch.runtime import build_session
+from cellwatch.runtime import build_session, scratch
 from cellwatch.sources.readers import Inputs
 from cellwatch.sources.tables import Table
 
@@ -24,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellwatch").setLevel(logging.INFO)
-    args.job(Inputs(build_session(dict(args.conf)), args.data), args)
+    with scratch():
+        args.job(Inputs(build_session(dict(args.conf)), args.data), args)
 
 
 def _generate(data: Inputs, args: argparse.Namespace) -> None:

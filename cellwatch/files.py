@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,5 +37,8 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was created by another writer")
 
-    def _child(self, name: str):
+    def delete(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)

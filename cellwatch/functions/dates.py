@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY_FIRST = r"\A(\d{2})/(\d{2})/(\d{4})\z"
-_YEAR_FIRST = r"\A\d{4}-\d{2}-\d{2}\z"
+_YEAR_FIRST = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def to_day(value: Column | str, fmt: str | None = None) -> Column:

@@ -62,7 +62,7 @@ def _errors(actual: Sequence[str], predicted: Sequence[str]) -> list[str]:
 
 def _mean(terms: Iterable[str]) -> str:
     terms = list(terms)
-    return f"(({' + '.join(terms)}) / {len(terms)}D)"
+    return f"(({' + '.join(terms)}) * {1 / len(terms)}D)"
 
 
 def _mean_square(terms: Iterable[str]) -> str:

@@ -14,7 +14,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.models.arrays import to_arrow, to_numpy
+from cellwatch.arrays import to_arrow, to_numpy
 from cellwatch.models.networks import Layer, Weights, forward, tensor_shapes
 from cellwatch.sources.readers import read_table
 from cellwatch.sources.schemas import MODEL_WEIGHTS, check_schema

@@ -9,7 +9,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from cellwatch.operators.cells import PRICE
+from cellwatch.layout import PRICE
+
 
 # The precision of a Gaussian prior on every coefficient. It keeps rare categories near zero.
 _PRIOR_PRECISION = 5.0

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.models.arrays import to_arrow, to_numpy
+from cellwatch.arrays import to_arrow, to_numpy
 from cellwatch.models.networks import Layer, Weights, forward, tensor_shapes
 from cellwatch.runtime import checkpoint
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.layout import CELL, PANEL_PAIRS, RESIDUALS, Pair
+from cellwatch.layout import ACCOUNT, CELL, PANEL_PAIRS, PRICE, RESIDUALS, Pair
 from cellwatch.operators.keys import series_order
 from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
@@ -84,40 +84,40 @@ def with_leading_cell(standardized: DataFrame, pairs: Sequence[Pair] = PANEL_PAI
     Adds the cell, its ``count_z`` and ``price_z``, and its part of the squared deviation of all the
     series' cells as ``deviation_share``. Ties go to the first pair.
     """
-    channels = range(len(pairs))
-
-    def of_leader(values: Sequence[str]) -> str:
-        return f"array({', '.join(values)})[leader]"
-
-    squares = (f"pow(nvl(fs_{n}_n, 0D), 2) + pow(nvl(fp_{n}_n, 0D), 2)" for n in channels)
-    rounded = (f"floor(deviations[{n}] * 1e{_DEVIATION_DECIMALS} + 0.5D)" for n in channels)
-    total = " + ".join(f"deviations[{n}]" for n in channels)
+    candidates = ", ".join(
+        f"struct({pair_id} AS pair_id, series.{col_1} AS val_1, series.{col_2} AS val_2, "
+        f"fs_{n}_n AS count_z, fp_{n}_n AS price_z)"
+        for n, (pair_id, col_1, col_2) in enumerate(pairs)
+    )
+    deviation = "pow(coalesce(cell.count_z, 0D), 2) + pow(coalesce(cell.price_z, 0D), 2)"
+    total = "aggregate(deviations, 0D, (a, b) -> a + b)"
     return (
-        standardized.selectExpr("*", f"array({', '.join(squares)}) AS deviations")
-        .selectExpr("*", f"array({', '.join(rounded)}) AS rounded")
-        .selectExpr("*", "int(array_position(rounded, array_max(rounded))) - 1 AS leader")
+        standardized.selectExpr("*", f"array({candidates}) AS cells")
+        .selectExpr("*", f"transform(cells, cell -> {deviation}) AS deviations")
+        .selectExpr("*", f"transform(deviations, d -> round(d, {_DEVIATION_DECIMALS})) AS rounded")
+        .selectExpr("*", "int(array_position(rounded, array_max(rounded))) - 1 AS place")
+        .selectExpr("*", "cells[place] AS leader")
         .selectExpr(
             *standardized.columns,
-            f"{of_leader([str(pair.pair_id) for pair in pairs])} AS pair_id",
-            f"{of_leader([f'series.{pair.col_1}' for pair in pairs])} AS val_1",
-            f"{of_leader([f'series.{pair.col_2}' for pair in pairs])} AS val_2",
-            f"{of_leader([f'fs_{n}_n' for n in channels])} AS count_z",
-            f"{of_leader([f'fp_{n}_n' for n in channels])} AS price_z",
-            f"try_divide(deviations[leader], {total}) AS deviation_share",
+            "leader.*",
+            f"try_divide(deviations[place], {total}) AS deviation_share",
         )
     )
 
 
-def orders_in_cells(
-    facts: DataFrame, anomalies: DataFrame, pairs: Sequence[Pair] = PANEL_PAIRS
+def orders_behind(
+    scored: DataFrame, facts: DataFrame, k: int = 100, pairs: Sequence[Pair] = PANEL_PAIRS
 ) -> DataFrame:
-    """The orders in the leading cell of each anomaly on its day, with that cell's top score."""
-    suspects = stage(anomalies.groupBy(*CELL, "day").agg(F.max("mse_auto").alias("mse_auto")))
-    on_those_days = facts.join(suspects, "day", "semi")
-    orders = explode_pairs(
-        on_those_days, pairs, "day", "order_id", "idnt_comp_fact", "total_price_ttc"
-    )
-    return orders.join(suspects, [*CELL, "day"])
+    """The orders that lay in the leading cell of one of the ``k`` highest scores, on its day.
+
+    ``scored`` must carry its z-scores. Each order comes with the cell and that cell's top score.
+    """
+    worst = with_leading_cell(worst_rows(scored, "mse_auto", k), pairs)
+    # At most k rows, so the orders are filtered where they lie and never shuffled.
+    suspects = stage(worst.groupBy(*CELL, "day").agg(F.max("mse_auto").alias("mse_auto")))
+    on_those_days = facts.join(F.broadcast(suspects), "day", "semi")
+    orders = explode_pairs(on_those_days, pairs, "day", "order_id", ACCOUNT, PRICE)
+    return orders.join(F.broadcast(suspects), [*CELL, "day"])
 
 
 def risk_by_score_band(

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import fingerprint
-from cellwatch.layout import COUNT_CHANNELS
-from cellwatch.operators.cells import PRICE
+from cellwatch.layout import COUNT_CHANNELS, PRICE
 from cellwatch.operators.keys import duplicate_keys
 from cellwatch.operators.panel import IN_DAY_ORDER
 

@@ -1,7 +1,7 @@
 """Light per-series models, fitted independently on each series.
 
-A loaded series has at most one row per day, so the groups handed to NumPy are small. It is used
-only for the recurrences that window functions cannot express.
+A loaded series has at most one row per day, so it can be packed into a list. NumPy is used only
+for the recurrences that window functions cannot express, and handles thousands of lists at once.
 """
 
 from __future__ import annotations
@@ -31,32 +31,45 @@ def exponential_smoothing(
     Each series and signal takes the factor with the least squared error, the first on a tie. A
     series' first row only starts the level and is not returned.
     """
-    alphas, forecasts = np.array(factors), suffixed(FORECASTS, "expsm")
-    alpha_columns = ("count_alpha", "price_alpha")
-
-    def smooth(series: pa.Table) -> pa.Table:
-        series = series.sort_by("day")
-        values = _as_matrix(series, RESIDUALS)[:, :, np.newaxis]
-        levels = np.repeat(values, len(alphas), axis=2)
-        for row in range(1, len(values)):
-            levels[row] = alphas * values[row] + (1 - alphas) * levels[row - 1]
-        best = np.square(values[1:] - levels[:-1]).sum(axis=0).round(9).argmin(axis=1)
-        result = series.slice(1)
-        for signal, choice in enumerate(best):
-            chosen = np.full(len(result), alphas[choice])
-            result = result.append_column(alpha_columns[signal], pa.array(chosen))
-            result = result.append_column(forecasts[signal], pa.array(levels[:-1, signal, choice]))
-        return result
-
-    rows = residuals.select("series", "day", *RESIDUALS)
-    added = ", ".join(f"{column} double" for column in (*alpha_columns, *forecasts))
+
+    @F.arrow_udf("alpha double, forecasts array<double>")
+    def smooth(lists: pa.Array) -> pa.Array:
+        return _smooth(lists, np.array(factors))
+
+    forecasts = suffixed(FORECASTS, "expsm")
+    fits = dict(zip(("count", "price"), RESIDUALS))
     return (
-        rows.groupBy("series")
-        .applyInArrow(smooth, f"{rows.schema.toNullable().toDDL()}, {added}")
+        residuals.groupBy("series")
+        .agg(F.sort_array(F.collect_list(F.struct("day", *RESIDUALS))).alias("rows"))
+        .withColumns({f"{kind}_fit": smooth(f"rows.{column}") for kind, column in fits.items()})
+        .selectExpr("*", "posexplode(rows) AS (pos, panel_row)")
+        .where("pos > 0")
+        .selectExpr(
+            "series",
+            "panel_row.*",
+            *(f"{kind}_fit.alpha AS {kind}_alpha" for kind in fits),
+            *(f"{kind}_fit.forecasts[pos] AS {name}" for kind, name in zip(fits, forecasts)),
+        )
         .withColumn("mse_expsm", mse(RESIDUALS, forecasts))
     )
 
 
+def _smooth(lists: pa.ListArray, factors: np.ndarray) -> pa.StructArray:
+    """Each non-empty list's best factor, and the level that precedes each of its values."""
+    values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    offsets = np.concatenate([[0], lengths.cumsum()])
+    levels = np.repeat(values[:, np.newaxis], len(factors), axis=1)
+    for step in range(1, lengths.max()):
+        last = offsets[:-1][lengths > step] + step - 1
+        levels[last + 1] = factors * values[last, np.newaxis] + (1 - factors) * levels[last]
+    errors = np.add.reduceat(np.square(values[:, np.newaxis] - levels), offsets[:-1])
+    best = errors.round(9).argmin(axis=1)
+    chosen = levels[np.arange(len(values)), np.repeat(best, lengths)]
+    return pa.StructArray.from_arrays(
+        [factors[best], pa.ListArray.from_arrays(offsets, chosen)], ["alpha", "forecasts"]
+    )
+
+
 def vector_autoregression(residuals: DataFrame, min_rows: int = 21) -> DataFrame:
     """Least-squares fit of complete residuals on a constant and both previous residuals.
 
@@ -99,45 +112,43 @@ def clipped_baselines(
     more go. ``n_rounds`` counts the passes that removed something.
     """
 
-    def clip(series: pa.Table) -> pa.Table:
-        values = _as_matrix(series.sort_by("day"), channels)
-        kept = present = ~np.isnan(values)
-        passes = np.zeros(len(channels), np.int32)
-        while True:
-            mean, deviation = _moments(values, kept)
-            outliers = kept & (np.abs(values - mean) > sigmas * deviation + _NOISE)
-            if not outliers.any():
-                break
-            passes += outliers.any(axis=0)
-            kept = kept & ~outliers
-        return pa.table(
-            {
-                "series": series["series"].take([0] * len(channels)),
-                "channel_name": list(channels),
-                "n_values": present.sum(axis=0, dtype=np.int32),
-                "n_kept": kept.sum(axis=0, dtype=np.int32),
-                "n_rounds": passes,
-                "baseline_mean": pa.array(mean, from_pandas=True),
-                "baseline_std": pa.array(deviation, from_pandas=True),
-            }
-        )
+    @F.arrow_udf("n_values int, n_kept int, n_rounds int, baseline_mean double, baseline_std double")
+    def clip(lists: pa.Array) -> pa.Array:
+        return _clip(lists, sigmas)
 
-    schema = (
-        f"series {panel.schema['series'].dataType.simpleString()}, channel_name string, "
-        "n_values int, n_kept int, n_rounds int, baseline_mean double, baseline_std double"
+    lists = ", ".join(f"'{channel}', collect_list({channel})" for channel in channels)
+    return (
+        panel.groupBy("series")
+        .agg(F.expr(f"map({lists}) AS lists"))
+        .selectExpr("series", "explode(lists) AS (channel_name, channel_values)")
+        .select("series", "channel_name", clip("channel_values").alias("baseline"))
+        .select("series", "channel_name", "baseline.*")
     )
-    return panel.selectExpr("series", "day", *channels).groupBy("series").applyInArrow(clip, schema)
 
 
-def _as_matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """The columns side by side, with NaN for null."""
-    return np.column_stack([rows[column].to_numpy() for column in columns])
+def _clip(lists: pa.ListArray, sigmas: float) -> pa.StructArray:
+    """Clip every list until none of them loses a value."""
+    values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    n_values, passes = sizes, np.zeros_like(sizes)
+    while True:
+        mean = _per_list(np.add, values, sizes) / np.where(sizes > 0, sizes, np.nan)
+        distances = np.abs(values - np.repeat(mean, sizes))
+        varies = _per_list(np.minimum, values, sizes) < _per_list(np.maximum, values, sizes)
+        squares = _per_list(np.add, np.square(distances), sizes)
+        deviation = np.sqrt(squares / np.where(varies, sizes - 1, np.nan))
+        outliers = distances > np.repeat(sigmas * deviation + _NOISE, sizes)
+        if not outliers.any():
+            break
+        removed = _per_list(np.add, outliers.astype(sizes.dtype), sizes)
+        values, sizes, passes = values[~outliers], sizes - removed, passes + (removed > 0)
+    return pa.StructArray.from_arrays(
+        [pa.array(part, from_pandas=True) for part in (n_values, sizes, passes, mean, deviation)],
+        ["n_values", "n_kept", "n_rounds", "baseline_mean", "baseline_std"],
+    )
 
 
-def _moments(values: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's mean and sample deviation over its kept values; NaN where there is none."""
-    count = kept.sum(axis=0)
-    varies = values.min(0, where=kept, initial=np.inf) < values.max(0, where=kept, initial=-np.inf)
-    mean = values.sum(axis=0, where=kept) / np.where(count > 0, count, np.nan)
-    squares = np.square(values - mean).sum(axis=0, where=kept)
-    return mean, np.sqrt(squares / np.where(varies, count - 1, np.nan))
+def _per_list(operation: np.ufunc, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Reduce consecutive runs of ``values`` of the given sizes; an empty run gives 0."""
+    results, filled = np.zeros(len(sizes), values.dtype), sizes > 0
+    results[filled] = operation.reduceat(values, (sizes.cumsum() - sizes)[filled])
+    return results

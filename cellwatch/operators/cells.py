@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import safe_ratio
-from cellwatch.layout import CELL, STATISTICS, Pair
+from cellwatch.layout import CELL, PRICE, STATISTICS, Pair
 from cellwatch.operators.pairs import explode_pairs
 
-PRICE = "total_price_ttc"
-
 # Each moment: what one order contributes to it, and how contributions combine. An order counts
 # once for each risk row of its account, and once if there is none.
 _WEIGHT = "coalesce(matches, 1)"

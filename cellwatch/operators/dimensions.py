@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import bank_code, department, email_domain, fold_key, postcode, to_day
-from cellwatch.layout import CELL
+from cellwatch.layout import ACCOUNT, CELL, PRICE
 
 # Names mapped to expressions over an order, as Columns or SQL text. Their order is significant:
 # the earlier dimension comes first in a pair and in a series key.
 Dimensions = Mapping[str, Column | str]
 
 # Columns that the operators need beside the dimensions.
-_RESERVED = {"day", "series", "idnt_comp_fact", "total_price_ttc", "loaded_at", *CELL}
+_RESERVED = {"day", "series", "loaded_at", ACCOUNT, PRICE, *CELL}
 
 _DETAILED = ("code_banque_guichet", "code_postal", "code_postal_livraison")
 

@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOOKUP_LIMIT_SETTING = "spark.cellwatch.maxLookupBytes"
+_DEFAULT_LOOKUP_LIMIT = 128 * 2**20
+_ROW_OVERHEAD_BYTES = 128
+
 _HOT_KEYS = 100
 _TRACKED_KEYS = 10_000
 
 
+def lookup_limit(spark: SparkSession) -> int:
+    """The most bytes that are broadcast, or held by one task, as the small side of a join."""
+    return int(spark.conf.get(LOOKUP_LIMIT_SETTING, str(_DEFAULT_LOOKUP_LIMIT)))
+
+
+def lookup_bytes(texts: Sequence[str], n_numbers: int) -> Column:
+    """An aggregate: the size in a hash table of rows with these text columns and some numbers."""
+    lengths = " + ".join(f"octet_length({column})" for column in texts)
+    return F.expr(f"coalesce(sum({lengths} + {_ROW_OVERHEAD_BYTES + 8 * n_numbers}), 0) AS bytes")
+
+
+def balanced_left_join(
+    left: DataFrame, right: DataFrame, key: str, right_is_unique: bool = True
+) -> DataFrame:
+    """Left join on a text ``key`` to numbers: by broadcast if they measure small, else salted."""
+    ((size,),) = right.select(lookup_bytes([key], len(right.columns) - 1)).collect()
+    if size <= lookup_limit(left.sparkSession):
+        return left.join(F.broadcast(right.where(f"{key} IS NOT NULL")), key, "left")
+    return salted_left_join(left, right, key, right_is_unique)
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, key: str, right_is_unique: bool = True
 ) -> DataFrame:

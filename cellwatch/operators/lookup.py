@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.layout import CELL, Pair
-
-# The most that a task is asked to hold in memory for a lookup.
-LOOKUP_LIMIT_SETTING = "spark.cellwatch.maxLookupBytes"
-_DEFAULT_LOOKUP_LIMIT = 256 * 2**20
-_ROW_OVERHEAD_BYTES = 128
+from cellwatch.operators.joins import lookup_bytes, lookup_limit
 
 
 def attach_cells(
@@ -38,14 +34,13 @@ def attach_cells(
     by = ["day"] if daily else []
     packed = f"array({', '.join(f'double({measure})' for measure in measures)}) AS measures"
     lookup = cells.dropna(subset=[*CELL, *by]).selectExpr(*CELL, *by, packed)
-    row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(measures)
     ((total, largest),) = (
         lookup.groupBy(*by)
-        .agg(F.expr(f"sum(octet_length(val_1) + octet_length(val_2) + {row_bytes}) AS bytes"))
+        .agg(lookup_bytes(["val_1", "val_2"], len(measures)))
         .selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(bytes), 0)")
         .collect()
     )
-    limit = int(rows.sparkSession.conf.get(LOOKUP_LIMIT_SETTING, str(_DEFAULT_LOOKUP_LIMIT)))
+    limit = lookup_limit(rows.sparkSession)
     if total <= limit:
         return _join_each(rows, lookup, pairs, by, "broadcast")
     if largest <= limit:

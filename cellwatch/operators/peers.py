@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.functions import finite, mae, mape, median_ae, mse, parse_day, r2
-from cellwatch.layout import FORECASTS, PEER_MODELS, RESIDUALS, suffixed
+from cellwatch.functions import finite, mae, mse, parse_day
+from cellwatch.layout import FORECASTS, PEER_MODELS, RECONSTRUCTIONS, RESIDUALS, suffixed
 from cellwatch.operators.keys import fold_keys, pack_series
 from cellwatch.operators.ranking import exact_medians
-from cellwatch.operators.scoring import SCORE_TOLERANCE, score_errors
+from cellwatch.operators.scoring import METRIC_FUNCTIONS, SCORE_TOLERANCE, score_errors
 from cellwatch.operators.signals import zero_fill
 from cellwatch.runtime import stage
 
@@ -71,14 +71,14 @@ def delivery_status(checked: DataFrame, accepted: DataFrame) -> DataFrame:
 def score_forecasts(forecasts: DataFrame, residuals: DataFrame) -> DataFrame:
     """The five errors of every accepted forecast whose series and day are in the panel."""
     actual = zero_fill(residuals.select("series", "day", *RESIDUALS))
-    metrics = {"mse": mse, "mde": median_ae, "mae": mae, "r2s": r2, "mape": mape}
-    return forecasts.join(actual.hint("merge"), ["series", "day"]).select(
+    scores = forecasts.join(actual.hint("merge"), ["series", "day"]).select(
         *FORECAST_KEY,
         *RESIDUALS,
         *FORECASTS,
-        *(metric(RESIDUALS, FORECASTS).alias(name) for name, metric in metrics.items()),
-        F.col("is_defined").alias("is_scored"),
+        *(metric(RESIDUALS, FORECASTS).alias(name) for name, metric in METRIC_FUNCTIONS.items()),
+        "is_defined",
     )
+    return scores.withColumnsRenamed({"map": "mape", "is_defined": "is_scored"})
 
 
 def daily_errors(scores: DataFrame) -> DataFrame:
@@ -105,7 +105,29 @@ def attach_peer_scores(
         for column in FORECASTS
     )
     wide = scores.join(forecasts.groupBy("series", "day").agg(*columns), ["series", "day"], "left")
-    return score_errors(wide, {model: suffixed(FORECASTS, model) for model in models})
+    predictions = {model: suffixed(FORECASTS, model) for model in models}
+    return score_errors(wide, {"auto": RECONSTRUCTIONS, **predictions})
+
+
+def ensemble_errors(scores: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each error averaged over the autoencoder and the other models that predicted the row.
+
+    Gives the means of ``attach_peer_scores``, and ``n_models``, without a column for each model.
+    """
+    n_models = F.count("model_name") + 1
+    totals = {
+        name: F.max(f"{name}_auto") + F.zeroifnull(F.sum(metric(RESIDUALS, FORECASTS)))
+        for name, metric in METRIC_FUNCTIONS.items()
+    }
+    return (
+        scores.join(forecasts.hint("merge"), ["series", "day"], "left")
+        .groupBy("series", "day")
+        .agg(
+            n_models.cast("int").alias("n_models"),
+            *((total / n_models).alias(f"{name}_mean") for name, total in totals.items()),
+            F.max("is_scored").alias("is_scored"),
+        )
+    )
 
 
 def leaderboard(forecasts: DataFrame, scored: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import finite, negative_part, positive_part
-from cellwatch.operators.joins import salted_left_join
-
-ACCOUNT = "idnt_comp_fact"
+from cellwatch.layout import ACCOUNT
+from cellwatch.operators.joins import balanced_left_join
 
 
 def attach_risk(orders: DataFrame, risk: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def attach_risk(orders: DataFrame, risk: DataFrame) -> DataFrame:
     Adds ``matched``, ``risk`` and its two sides ``risk_neg`` and ``risk_pos``.
     """
     amounts = _amounts(risk).selectExpr("*", "true AS matched")
-    return salted_left_join(orders, amounts, ACCOUNT, right_is_unique=False).withColumns(
+    return balanced_left_join(orders, amounts, ACCOUNT, right_is_unique=False).withColumns(
         {
             "matched": F.isnotnull("matched"),
             "risk_neg": negative_part("risk"),
@@ -47,7 +46,7 @@ def summarize_accounts(risk: DataFrame) -> DataFrame:
 
 def attach_accounts(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add its account's summary to each order, or nulls. Rows are neither added nor lost."""
-    return salted_left_join(orders, accounts, ACCOUNT)
+    return balanced_left_join(orders, accounts, ACCOUNT)
 
 
 def _amounts(risk: DataFrame) -> DataFrame:

@@ -16,27 +16,23 @@ from cellwatch.operators.windows import align_predictions, series_blocks
 # Scores closer than this are taken to be equal.
 SCORE_TOLERANCE = 1e-9
 
-_METRIC_FUNCTIONS = dict(zip(METRICS, (mse, median_ae, mae, r2, mape)))
+METRIC_FUNCTIONS = dict(zip(METRICS, (mse, median_ae, mae, r2, mape)))
 
 
 def score_errors(
     df: DataFrame, predictions: Mapping[str, Sequence[str]], actual: Sequence[str] = RESIDUALS
 ) -> DataFrame:
-    """Add ``<metric>_<model>`` for each model, given the names of its prediction columns."""
-    return df.withColumns(
-        {
-            f"{metric}_{model}": function(actual, predicted)
-            for model, predicted in predictions.items()
-            for metric, function in _METRIC_FUNCTIONS.items()
-        }
-    )
-
+    """Add ``<metric>_<model>`` for each model, given the names of its prediction columns.
 
-def ensemble_errors(df: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Add ``n_models`` and ``<metric>_mean`` over those of the models that scored the row."""
-    present = F.expr(" + ".join(f"int(isnotnull(mse_{model}))" for model in models))
-    means = {f"{metric}_mean": ensemble_mean(metric, models) for metric in METRICS}
-    return df.withColumns({"n_models": present, **means})
+    ``<metric>_mean`` averages over those of the models that predicted the row.
+    """
+    errors = {
+        f"{metric}_{model}": function(actual, predicted)
+        for model, predicted in predictions.items()
+        for metric, function in METRIC_FUNCTIONS.items()
+    }
+    means = {f"{metric}_mean": ensemble_mean(metric, list(predictions)) for metric in METRICS}
+    return df.withColumns(errors).withColumns(means)
 
 
 def score_residuals(

@@ -35,10 +35,10 @@ def distinct_series_days(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def attach_active_days(
     series: DataFrame, active_days: DataFrame, pairs: Sequence[Pair]
 ) -> DataFrame:
-    """Add ``st``: the active days of the series' cell in each pair, in the order of ``pairs``."""
-    days = ", ".join(f"coalesce(cell_{pair.pair_id}[0], 0)" for pair in pairs)
+    """Add ``st_<n>``, from 0: the active days of the series' cell in the n-th pair."""
+    days = (f"int(coalesce(cell_{pair.pair_id}[0], 0)) AS st_{n}" for n, pair in enumerate(pairs))
     return attach_cells(series, active_days, pairs, ["active_days"]).selectExpr(
-        *series.columns, f"CAST(array({days}) AS array<int>) AS st"
+        *series.columns, *days
     )
 
 
@@ -47,14 +47,20 @@ def series_coverage(
 ) -> DataFrame:
     """Measure how many of each series' cells are active, and on what share of ``n_days``.
 
-    Adds ``st``, ``somme_bool`` (active cells), ``somme_tot`` (their active days), ``avg_steps``
-    (days per active cell) and the fraction ``avg_steps_percent``. The last two are null for a
-    series without an active cell.
+    Adds each cell's active days ``st_<n>`` and flag ``bst_<n>``, their sums ``somme_tot`` and
+    ``somme_bool``, the days per active cell ``avg_steps``, and the fraction ``avg_steps_percent``.
+    The last two are null for a series without an active cell.
     """
-    total = " + ".join(["0L", *(f"st[{n}]" for n in range(len(pairs)))])
+    days = [f"st_{n}" for n in range(len(pairs))]
+    flags = [f"bst_{n}" for n in range(len(pairs))]
     return (
         attach_active_days(series, active_days, pairs)
-        .selectExpr("*", "size(array_remove(st, 0)) AS somme_bool", f"{total} AS somme_tot")
+        .selectExpr("*", *(f"int({count} > 0) AS {flag}" for count, flag in zip(days, flags)))
+        .selectExpr(
+            "*",
+            f"{' + '.join(['0', *flags])} AS somme_bool",
+            f"{' + '.join(['0L', *days])} AS somme_tot",
+        )
         .withColumn("avg_steps", safe_ratio("somme_tot", "somme_bool"))
         .withColumn("avg_steps_percent", F.col("avg_steps") / n_days)
     )

@@ -14,6 +14,7 @@ from cellwatch.operators.pairs import (
     kept_pair_sizes,
     retained_dimensions,
 )
+from cellwatch.runtime import local_rows
 
 
 def dimension_profile(
@@ -22,7 +23,8 @@ def dimension_profile(
     """Per dimension: its distinct values, null rows and kept pairs, and whether it is retained."""
     kept = kept_pair_sizes(facts, names, max_cardinality)
     dropped = dropped_dimensions(names, kept)
-    verdicts = facts.sparkSession.createDataFrame(
+    verdicts = local_rows(
+        facts.sparkSession,
         [
             (index, name, sum(name in pair for pair in kept), name not in dropped)
             for index, name in enumerate(names)
@@ -54,8 +56,8 @@ def sweep_limits(facts: DataFrame, names: Sequence[str], limits: Sequence[int])
         if retained:
             # The keys grow with the limit, so their length identifies them.
             keys[len(retained)] = retained
-    outline = facts.sparkSession.createDataFrame(
-        rows, "max_cardinality int, n_pairs int, n_dimensions int, n_cells long"
+    outline = local_rows(
+        facts.sparkSession, rows, "max_cardinality int, n_pairs int, n_dimensions int, n_cells long"
     )
     if not keys:
         return outline.selectExpr("*", "0L AS n_series", "0L AS n_series_days")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import fingerprint
-from cellwatch.layout import MAX_CARDINALITY, SERIES_KEY, Pair
+from cellwatch.layout import ACCOUNT, MAX_CARDINALITY, SERIES_KEY, Pair
 from cellwatch.operators.pairs import all_pairs
-from cellwatch.operators.risk import ACCOUNT
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%, a sixth of the promised margin.
 _LOG_BUCKETS = 14

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType
 
-from cellwatch.layout import CELL, HISTORY_DAYS, MAX_CARDINALITY, RATIOS, STATISTICS, Pair
+from cellwatch.layout import ACCOUNT, CELL, HISTORY_DAYS, MAX_CARDINALITY, RATIOS, STATISTICS, Pair
 from cellwatch.operators import cells, series
 from cellwatch.operators.audits import repeated_keys
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
@@ -20,7 +20,7 @@ from cellwatch.operators.pairs import (
     rank_pairs,
     retained_dimensions,
 )
-from cellwatch.operators.risk import ACCOUNT, attach_accounts, summarize_accounts
+from cellwatch.operators.risk import attach_accounts, summarize_accounts
 from cellwatch.plans.runs import Run
 from cellwatch.runtime import stage
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.functions import to_day
-from cellwatch.layout import CELL, PANEL_PAIRS, SERIES_KEY
+from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, SERIES_KEY
 from cellwatch.operators import cells
 from cellwatch.operators.risk import attach_accounts
 from cellwatch.sources.schemas import ORDERS, check_schema
 from cellwatch.sources.tables import Batch, Table
 
 # Of an order's deliveries, the one that is highest in these columns survives. Nulls are lowest.
-_SURVIVAL_ORDER = ("loaded_at", cells.PRICE, "recorded_date")
+_SURVIVAL_ORDER = ("loaded_at", PRICE, "recorded_date")
 
 
 def order_table(spark: SparkSession, path: str) -> Table:

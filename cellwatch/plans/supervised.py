@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.layout import CELL, PANEL_PAIRS, RATIOS, SERIES_KEY
+from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, RATIOS, SERIES_KEY
 from cellwatch.models.supervised import order_risk_classifier, series_risk_regressor
 from cellwatch.operators import cells, series
 from cellwatch.operators.dimensions import derive_dimensions, order_dimensions
 from cellwatch.operators.risk import attach_accounts, summarize_accounts
-from cellwatch.runtime import stage
+from cellwatch.runtime import compilable_code, stage
 
 
 def learn_order_risk(
@@ -28,7 +28,7 @@ def learn_order_risk(
     facts = attach_accounts(derive_dimensions(orders, dimensions), summarize_accounts(risk))
     examples, training, n_training = _split(
         facts.dropna(subset=["day", "max_risk"]).selectExpr(
-            "order_id", "day", *dimensions, cells.PRICE, "max_risk > 0 AS label"
+            "order_id", "day", *dimensions, PRICE, "max_risk > 0 AS label"
         ),
         holdout_start,
     )
@@ -63,7 +63,8 @@ def learn_series_risk(
         .dropna(subset="label"),
         holdout_start,
     )
-    model = series_risk_regressor(SERIES_KEY, ratios).fit(training)
+    with compilable_code(orders.sparkSession):
+        model = series_risk_regressor(SERIES_KEY, ratios).fit(training)
     model.save(model_path)
     return model.transform(examples).select(*SERIES_KEY, "day", "is_holdout", "label", "prediction")
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.layout import CHANNELS, RESIDUALS, suffixed
-from cellwatch.operators import alerts, cells
+from cellwatch.layout import ACCOUNT, CHANNELS, PRICE, RESIDUALS, suffixed
+from cellwatch.operators import alerts
 from cellwatch.operators.incidents import group_incidents
 from cellwatch.operators.keys import unpack_series
-from cellwatch.operators.risk import ACCOUNT, attach_accounts, summarize_accounts
+from cellwatch.operators.risk import attach_accounts, summarize_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.operators.signals import complete_residuals, residual_signals, zscore
 from cellwatch.operators.sketches import estimate_score_quantiles
@@ -17,8 +17,6 @@ from cellwatch.queries.cells import CHANNEL_CELL_DAY
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import stage
 
-DRILL_DOWN_ROWS = 100
-
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most anomalous series."""
@@ -74,10 +72,9 @@ def orders_behind_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual orders and accounts in the cells that drove the hundred worst scores."""
     data = Dataset(spark, data_dir)
     scored = _scored_orders(data, keep=suffixed(CHANNELS, "n"))
-    worst = alerts.with_leading_cell(alerts.worst_rows(scored, "mse_auto", DRILL_DOWN_ROWS))
-    orders = stage(alerts.orders_in_cells(data.facts, worst))
+    orders = stage(alerts.orders_behind(scored, data.facts))
     return attach_accounts(orders, summarize_accounts(data.risk)).selectExpr(
-        *CHANNEL_CELL_DAY, "mse_auto", "order_id", ACCOUNT, cells.PRICE, "max_risk AS risk"
+        *CHANNEL_CELL_DAY, "mse_auto", "order_id", ACCOUNT, PRICE, "max_risk AS risk"
     )
 
 

@@ -6,11 +6,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.layout import SERIES_KEY
+from cellwatch.layout import ACCOUNT, SERIES_KEY
 from cellwatch.operators import audits, panel
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.keys import fold_keys, unpack_series
-from cellwatch.operators.risk import ACCOUNT, attach_accounts, summarize_accounts
+from cellwatch.operators.risk import attach_accounts, summarize_accounts
 from cellwatch.operators.signals import complete_residuals, residual_signals
 from cellwatch.plans.panel import Scope
 from cellwatch.queries.common import Dataset

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.layout import PANEL_PAIRS
+from cellwatch.layout import ACCOUNT, PANEL_PAIRS, PRICE
 from cellwatch.operators import cells
 from cellwatch.operators.calendar import Calendar
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.pairs import aggregate_kept_pairs
-from cellwatch.operators.risk import ACCOUNT, attach_risk
+from cellwatch.operators.risk import attach_risk
 from cellwatch.operators.spikes import share_spikes
 from cellwatch.plans.generate import store_cell_daily_stats, store_cell_stats
 from cellwatch.queries.common import Dataset
@@ -26,7 +26,7 @@ def attach_account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with each risk amount of its account, split into its two signs."""
     data = Dataset(spark, data_dir)
     return attach_risk(data.orders, data.risk).select(
-        "order_id", ACCOUNT, cells.PRICE, "matched", "risk", "risk_neg", "risk_pos"
+        "order_id", ACCOUNT, PRICE, "matched", "risk", "risk_neg", "risk_pos"
     )
 
 

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.layout import FORECASTS, METRICS, PEER_MODELS, RESIDUALS, suffixed
+from cellwatch.layout import FORECASTS, RESIDUALS
 from cellwatch.models.forecaster import ARCHITECTURES, RecurrentForecaster
-from cellwatch.operators import baselines, peers, scoring
+from cellwatch.operators import baselines, peers
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.signals import complete_residuals, residual_signals
 from cellwatch.plans.forecast import train_forecasters
@@ -42,9 +42,7 @@ def score_peer_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error averaged over the autoencoder and all other models that predicted the row."""
     data = Dataset(spark, data_dir)
-    scores = peers.attach_peer_scores(data.scores, data.accepted_forecasts)
-    rows = scoring.ensemble_errors(scores, ["auto", *PEER_MODELS])
-    return unpack_series(rows, "series", "day", "n_models", *suffixed(METRICS, "mean"), "is_scored")
+    return unpack_series(peers.ensemble_errors(data.scores, data.accepted_forecasts))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

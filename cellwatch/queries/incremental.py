@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.layout import SCORE_COLUMNS, SERIES_KEY, STATISTICS
-from cellwatch.operators.cells import PRICE
+from cellwatch.layout import PRICE, SCORE_COLUMNS, SERIES_KEY, STATISTICS
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.panel import filter_dates
 from cellwatch.operators.risk import summarize_accounts

@@ -17,7 +17,7 @@ from cellwatch.plans.panel import PanelBuilder
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import new_folder, stage
 
-_COVERAGE = ("st", "somme_bool", "somme_tot", "avg_steps", "avg_steps_percent")
+_COVERAGE = ("somme_bool", "somme_tot", "avg_steps", "avg_steps_percent")
 
 # The 156 stored statistic columns, returned as one array per panel pair.
 _PACKED_STATISTICS = tuple(
@@ -49,7 +49,8 @@ def build_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         keys,
         lambda bare: series.series_coverage(bare, active_days, kept),
     )
-    return stored.selectExpr(*_all_dimensions(data, keys), *_COVERAGE)
+    days = f"CAST(array({', '.join(f'st_{n}' for n in range(len(kept)))}) AS array<int>) AS st"
+    return stored.selectExpr(*_all_dimensions(data, keys), days, *_COVERAGE)
 
 
 def coverage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

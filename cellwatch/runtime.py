@@ -6,10 +6,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cellwatch.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
@@ -27,6 +33,8 @@ _SESSION_DEFAULTS = {
 
 _FEW_SPLITS = 8
 
+_staged: ContextVar[list[Folder]] = ContextVar("staged")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or join, a session with this library's defaults overridden by ``settings``."""
@@ -83,6 +91,8 @@ def stage(df: DataFrame) -> DataFrame:
     path = new_folder(df.sparkSession, "stage")
     with compilable_code(df.sparkSession):
         df.write.parquet(path)
+    if (made := _staged.get(None)) is not None:
+        made.append(Folder(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -93,12 +103,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Lost blocks are recomputed from its lineage."""
+def scratch() -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``stage`` has made within it."""
+    token = _staged.set([])
     try:
-        yield df.persist()
+        yield
     finally:
-        df.unpersist()
+        for folder in _staged.get():
+            folder.delete()
+        _staged.reset(token)
+
+
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few summary rows as part of the plan, so that reading them starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
 def spread_small_scan(scan: DataFrame, key: Column) -> DataFrame:

@@ -19,9 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellwatch.files import Folder
 from cellwatch.operators.keys import duplicate_keys, same_key
 from cellwatch.runtime import compilable_code
-from cellwatch.sources.files import Folder
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cellwatch.runtime import cached, new_folder
+from cellwatch.runtime import new_folder, scratch
 from cellwatch.sources.schemas import check_schema
 from cellwatch.sources.tables import Batch
 
@@ -49,10 +49,13 @@ def start(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
+        try:
             # Even a replayed batch that every table skips must be read, to advance the state.
-            rows.count()
-            apply(rows, Batch("stream", number))
+            rows.persist().count()
+            with scratch():
+                apply(rows, Batch("stream", number))
+        finally:
+            rows.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

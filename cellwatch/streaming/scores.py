@@ -22,7 +22,7 @@ from cellwatch.operators.panel import (
 )
 from cellwatch.operators.scoring import score_panel
 from cellwatch.operators.signals import residual_signals
-from cellwatch.runtime import cached, stage
+from cellwatch.runtime import stage
 from cellwatch.sources.schemas import CATALOG, PANEL, PEER_FORECASTS, check_schema
 from cellwatch.sources.tables import Batch, Table
 from cellwatch.streaming.runner import start
@@ -33,13 +33,14 @@ class _PanelLog:
 
     def __init__(self, catalog: DataFrame, target: str) -> None:
         self._catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
-        self._rows = Table(catalog.sparkSession, f"{target}/panel_log", "Panel rows as received")
+        self._rows = Table(catalog.sparkSession, f"{target}/panel_log", "Panel rows, batch by batch")
 
     def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record ``rows`` and return the whole loaded history of the series they belong to."""
-        self._rows.append(rows, batch)
-        touched = self._catalog.join(rows.select("series").distinct(), "series", "semi")
-        return merge_repeats(select_series(self._rows.read(), touched), also_by=["somme_bool"])
+        self._rows.append(merge_repeats(rows), batch)
+        touched = stage(self._catalog.join(rows.select("series").distinct(), "series", "semi"))
+        history = select_series(self._rows.read(), touched, at_most=touched.count())
+        return merge_repeats(history, also_by=["somme_bool"])
 
 
 def maintain_scores(
@@ -57,8 +58,8 @@ def maintain_scores(
     scores = Table(panel.sparkSession, f"{target}/scores", "Anomaly scores per series and day")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with cached(unpack_series(score_panel(log.add(rows, batch), model))) as rescored:
-            scores.upsert(rescored, [*SERIES_KEY, "day"], batch)
+        rescored = stage(unpack_series(score_panel(log.add(rows, batch), model)))
+        scores.upsert(rescored, [*SERIES_KEY, "day"], batch)
 
     return start(keyed_rows(check_schema(panel, PANEL)), target, apply, interval)
 
@@ -91,8 +92,7 @@ def maintain_causal_scores(
             .where("day >= changed_from")
             .drop("changed_from")
         )
-        with cached(unpack_series(affected)) as revised:
-            scores.upsert(revised, [*SERIES_KEY, "day"], batch)
+        scores.upsert(stage(unpack_series(affected)), [*SERIES_KEY, "day"], batch)
 
     return start(keyed_rows(check_schema(panel, PANEL)), target, apply, interval)
 

@@ -64,10 +64,10 @@ def test_coverage_averages_over_active_cells(spark):
         "pair_id int, val_1 string, val_2 string, active_days int",
     )
     covered = series.series_coverage(keys, active, pairs, n_days=30)
-    assert values(covered, "st", "somme_bool", "avg_steps", "avg_steps_percent", order="a") == [
-        ([0, 0, 0], 0, None, None),
-        ([10, 0, 20], 2, 15, 0.5),
-    ]
+    assert values(covered, "st_0", "st_1", "st_2", order="a") == [(0, 0, 0), (10, 0, 20)]
+    assert values(covered, "bst_0", "bst_1", "bst_2", order="a") == [(0, 0, 0), (1, 0, 1)]
+    summary = values(covered, "somme_bool", "avg_steps", "avg_steps_percent", order="a")
+    assert summary == [(0, None, None), (2, 15, 0.5)]
 
 
 @pytest.mark.parametrize(

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.layout import Pair
-from cellwatch.operators.joins import salted_left_join
-from cellwatch.operators.lookup import LOOKUP_LIMIT_SETTING, attach_cells
+from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING, salted_left_join
+from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.runtime import stage
 from tests.support import assert_same_rows, physical_plan, setting

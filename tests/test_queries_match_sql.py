@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING
+from cellwatch.operators.keys import unpack_series
+from cellwatch.operators.peers import attach_peer_scores
 from cellwatch.queries import statements
 from cellwatch.queries.listing import all_queries
 from tests import made_up
-from tests.support import SqlResults, assert_same_rows
+from tests.support import SqlResults, assert_same_rows, setting
 
 QUERIES = {name: query for name, query in all_queries().items() if name in statements.names()}
 
@@ -37,3 +40,17 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_sample_tables(spark, small_dir, small_sql, name):
     assert_same_rows(QUERIES[name](spark, small_dir), small_sql[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["attach_account_risk", "risk_fanout_audit", "normalize_daily_shares", "build_dense_panel"]
+)
+def test_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, odd_sql, name):
+    with setting(spark, LOOKUP_LIMIT_SETTING, 0):
+        assert_same_rows(QUERIES[name](spark, odd_dir), odd_sql[name])
+
+
+def test_the_wide_scores_hold_the_same_ensemble_means(odd, odd_sql):
+    expected = odd_sql["ensemble_errors"].drop_columns("n_models")
+    wide = unpack_series(attach_peer_scores(odd.scores, odd.accepted_forecasts))
+    assert_same_rows(wide.select(*expected.column_names), expected)
