@@ -43,7 +43,13 @@ def _generate(data: Inputs, args: argparse.Namespace) -> None:
 
 def _train(data: Inputs, args: argparse.Namespace) -> None:
     """Train the autoencoder and save it as <target>/model."""
-    settings = TrainingSettings(args.epochs, args.batch_size, args.learning_rate, args.seed, args.shards)
+    settings = TrainingSettings(
+        epochs=args.epochs,
+        batch_size=args.batch_size,
+        learning_rate=args.learning_rate,
+        seed=args.seed,
+        shards=args.shards,
+    )
     autoencoder, scope = SequenceAutoencoder(args.latent_dim, settings), _scope(args)
     if args.from_orders:
         train.train_on_orders(data.spread_orders, args.target, scope, autoencoder, args.run_name)
@@ -98,13 +104,14 @@ def _parser() -> argparse.ArgumentParser:
 
     generating, training, detecting, querying = map(add_job, (_generate, _train, _detect, _query))
 
+    iso_date = dt.date.fromisoformat
     for option in (generating, training, detecting):
         option("--run-name", help="give the same name again to resume a stopped run on orders")
     for option in (training, detecting):
         option("--from-orders", action="store_true", help="build the panel from raw orders")
         option("--series", type=int, default=layout.TOP_SERIES, help="how many series; 0 for all")
-        option("--start", type=dt.date.fromisoformat, default=layout.ANALYSIS_START, help="first day")
-        option("--end", type=dt.date.fromisoformat, help="last day; today if not given")
+        option("--start", type=iso_date, default=layout.ANALYSIS_START, help="first day")
+        option("--end", type=iso_date, help="last day; today if not given")
 
     generating("--dimension", help="a further dimension, as a SQL expression", **assignments)
     generating("--max-cardinality", type=int, default=layout.MAX_CARDINALITY, help="cell limit")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from cellwatch.layout import SIGNALS, WINDOW_LENGTH
 from cellwatch.models.base import InvalidModelError, SequenceModel
-from cellwatch.models.networks import Layer, initial_weights
-from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
+from cellwatch.models.networks import Layer
+from cellwatch.models.training import Trainer, TrainingSettings
 
 LATENT_DIM = 256
 
@@ -41,7 +41,7 @@ class SequenceAutoencoderModel(SequenceModel):
         return self._apply(windows, output, self.layers[:1], last_step_only=True)
 
     def window_errors(self, windows: DataFrame) -> DataFrame:
-        """Add each window's mean absolute error: ``model_mae``, and ``zero_mae`` of predicting 0."""
+        """Add each window's mean absolute error, ``model_mae``, and ``zero_mae`` for a 0 output."""
 
         def mean_size(values: str) -> str:
             return f"aggregate({values}, 0D, (total, v) -> total + abs(v)) / size(flatten(x))"
@@ -65,10 +65,8 @@ class SequenceAutoencoder(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> SequenceAutoencoderModel:
-        layers = autoencoder_layers(self.latent_dim)
-        start = TrainingState.start(layers, initial_weights(layers, self.settings.seed))
         trainer = Trainer(dataset, "x", "mae", self.settings)
-        weights = trainer.advance(layers, start, self.settings.epochs).weights(layers)
+        weights = trainer.fit(autoencoder_layers(self.latent_dim))
         return SequenceAutoencoderModel(
             weights, {"latent_dim": self.latent_dim, **asdict(self.settings)}
         )

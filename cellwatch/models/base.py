@@ -77,7 +77,8 @@ class SequenceModel(Model):
         @F.arrow_udf("array<double>" if last_step_only else "array<array<double>>")
         def run_network(column: pa.Array) -> pa.Array:
             if column.null_count == len(column):
-                return pa.nulls(len(column), column.type.value_type if last_step_only else column.type)
+                vector = pa.list_(pa.float64())
+                return pa.nulls(len(column), vector if last_step_only else pa.list_(vector))
             weights = {path: tensor.astype(np.float64) for path, tensor in shared.value.items()}
             x = to_numpy(column.drop_null())
             batches = np.array_split(x, math.ceil(len(x) / _INFERENCE_BATCH))

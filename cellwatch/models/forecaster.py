@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from cellwatch.layout import SIGNALS
 from cellwatch.models.base import InvalidModelError, SequenceModel
-from cellwatch.models.networks import Layer, initial_weights
-from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
+from cellwatch.models.networks import Layer
+from cellwatch.models.training import Trainer, TrainingSettings
 
 # The recurrent layers of each forecaster, by its name in the results table.
 ARCHITECTURES = {
@@ -22,7 +22,7 @@ ARCHITECTURES = {
     "stck": ("lstm", "lstm"),
 }
 
-FORECAST_TRAINING = TrainingSettings(epochs=10)
+FORECAST_TRAINING = TrainingSettings(epochs=10, step_budget=1000)
 
 
 def forecaster_layers(architecture: str, units: int) -> list[Layer]:
@@ -58,9 +58,7 @@ class RecurrentForecaster(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> RecurrentForecasterModel:
-        layers = forecaster_layers(self.architecture, self.units)
-        start = TrainingState.start(layers, initial_weights(layers, self.settings.seed))
         trainer = Trainer(dataset, "y", "mse", self.settings)
-        weights = trainer.advance(layers, start, self.settings.epochs).weights(layers)
+        weights = trainer.fit(forecaster_layers(self.architecture, self.units))
         shape = {"architecture": self.architecture, "units": self.units}
         return RecurrentForecasterModel(weights, {**shape, **asdict(self.settings)})

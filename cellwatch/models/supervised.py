@@ -30,7 +30,9 @@ def order_risk_classifier(dimensions: Sequence[str], n_examples: int) -> Pipelin
     return Pipeline(
         stages=[
             _derive({**derived, "outcome": "double(label)"}),
-            FeatureHasher(inputCols=[*dimensions, *derived], outputCol="features", numFeatures=2**16),
+            FeatureHasher(
+                inputCols=[*dimensions, *derived], outputCol="features", numFeatures=2**16
+            ),
             LogisticRegression(
                 labelCol="outcome",
                 probabilityCol="probabilities",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.arrays import to_arrow, to_numpy
-from cellwatch.models.networks import Layer, Weights, forward, tensor_shapes
+from cellwatch.models.networks import Layer, Weights, forward, initial_weights, tensor_shapes
 from cellwatch.runtime import checkpoint
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
@@ -42,7 +42,9 @@ class TrainingSettings:
 
     ``shards`` is the wanted parallelism. Fewer are used for little data, and more if a shard would
     exceed ``max_shard_windows``. Shards are averaged at least every ``local_steps`` steps, and no
-    task or collection ever holds more than ``fan_in`` of their states.
+    task or collection ever holds more than ``fan_in`` of their states. A ``step_budget`` ends
+    training early, with the epoch in which the shards reach that many steps: progress depends on
+    steps, so much data then takes few epochs and little data many.
     """
 
     epochs: int = 200
@@ -53,6 +55,7 @@ class TrainingSettings:
     max_shard_windows: int = 250_000
     local_steps: int = 200
     fan_in: int = 32
+    step_budget: int | None = None
 
     def __post_init__(self) -> None:
         sizes = (self.batch_size, self.shards, self.max_shard_windows, self.local_steps)
@@ -81,7 +84,7 @@ class TrainingState(NamedTuple):
 
 
 class Trainer:
-    """Trains networks on one set of windows: ``x`` to ``target``, under the loss ``mae`` or ``mse``.
+    """Trains networks to map ``x`` to ``target`` on one set of windows, by ``mae`` or ``mse``.
 
     The windows, identified by ``series`` and ``window_id``, are scanned twice and then kept as a
     checkpoint, so that the training jobs themselves need no shuffle.
@@ -90,26 +93,36 @@ class Trainer:
     def __init__(
         self, windows: DataFrame, target: str, loss: str, settings: TrainingSettings
     ) -> None:
+        self._target = target
         self._loss = loss
         self._settings = settings
         self.n_windows = windows.count()
         self.n_shards = settings.count_shards(self.n_windows)
+        self._steps_per_epoch = math.ceil(self.n_windows / self.n_shards / settings.batch_size)
+        matrices = sorted({"x", target})
         self._shards = (
             windows.selectExpr(
                 f"xxhash64(to_json(series), window_id, {settings.seed}) AS ticket",
-                "CAST(x AS array<array<float>>) AS x",
-                f"CAST({target} AS array<array<float>>) AS target",
+                *(f"CAST({name} AS array<array<float>>) AS {name}" for name in matrices),
             )
             .withColumn("shard", F.expr(f"int(pmod(ticket, {self.n_shards}))"))
             .repartitionById(self.n_shards, "shard")
-            .sortWithinPartitions("ticket", "x", "target")
+            .sortWithinPartitions("ticket", *matrices)
             .transform(checkpoint)
         )
 
+    def fit(self, layers: Sequence[Layer]) -> Weights:
+        """Train a network from fresh, seeded weights."""
+        epochs, budget = self._settings.epochs, self._settings.step_budget
+        if budget and self._steps_per_epoch:
+            epochs = min(epochs, math.ceil(budget / self._steps_per_epoch))
+        start = TrainingState.start(layers, initial_weights(layers, self._settings.seed))
+        return self.advance(layers, start, epochs).weights(layers)
+
     def advance(self, layers: Sequence[Layer], state: TrainingState, epoch: int) -> TrainingState:
         """Train from ``state`` to the end of ``epoch``."""
         epochs = epoch - state.epoch
-        steps = epochs * math.ceil(self.n_windows / self.n_shards / self._settings.batch_size)
+        steps = epochs * self._steps_per_epoch
         if steps > 0:
             jobs = math.ceil(steps / self._settings.local_steps)
             marks = [state.epoch + Fraction(epochs * job, jobs) for job in range(jobs + 1)]
@@ -120,7 +133,7 @@ class Trainer:
     def _train_span(
         self, layers: Sequence[Layer], state: TrainingState, span: tuple[Fraction, Fraction]
     ) -> TrainingState:
-        loss, settings, steps = self._loss, self._settings, state.steps
+        target, loss, settings, steps = self._target, self._loss, self._settings, state.steps
         # Three values per parameter of the network, whatever the amount of data.
         shared = self._shards.sparkSession.sparkContext.broadcast(state.tensors)
 
@@ -128,7 +141,8 @@ class Trainer:
             if batches := list(batches):
                 shard, tensors = pa.Table.from_batches(batches), shared.value.copy()
                 number = shard["shard"][0].as_py()
-                examples = _mini_batches(shard, number, span, settings)
+                x, y = to_numpy(shard["x"]), to_numpy(shard[target])
+                examples = ((x[rows], y[rows]) for rows in _batches(len(x), number, span, settings))
                 taken = _descend(layers, tensors, steps, examples, loss, settings)
                 yield _update(number, len(shard), taken, tensors)
 
@@ -139,22 +153,22 @@ class Trainer:
             n_updates = math.ceil(n_updates / settings.fan_in)
         merged = _average(updates.toArrow())
         shared.destroy()
-        return TrainingState(state.epoch, merged["steps"][0].as_py(), to_numpy(merged["tensors"])[0])
+        (tensors,) = to_numpy(merged["tensors"])
+        return TrainingState(state.epoch, merged["steps"][0].as_py(), tensors)
 
 
-def _mini_batches(
-    shard: pa.Table, number: int, span: tuple[Fraction, Fraction], settings: TrainingSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The shard's batches between two points of training, counted in epochs; reshuffled in each."""
-    x, target, size = to_numpy(shard["x"]), to_numpy(shard["target"]), settings.batch_size
-    per_epoch = math.ceil(len(x) / size)
+def _batches(
+    n_rows: int, shard: int, span: tuple[Fraction, Fraction], settings: TrainingSettings
+) -> Iterator[np.ndarray]:
+    """The rows of each batch between two points of training, given in epochs; shuffled in each."""
+    size = settings.batch_size
+    per_epoch = math.ceil(n_rows / size)
     first, last = (math.floor(mark * per_epoch) for mark in span)
     for step in range(first, last):
         epoch, batch = divmod(step, per_epoch)
         if step == first or batch == 0:
-            order = np.random.default_rng([settings.seed, number, epoch]).permutation(len(x))
-        chosen = order[batch * size : (batch + 1) * size]
-        yield x[chosen], target[chosen]
+            order = np.random.default_rng([settings.seed, shard, epoch]).permutation(n_rows)
+        yield order[batch * size : (batch + 1) * size]
 
 
 def _descend(

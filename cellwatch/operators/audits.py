@@ -67,7 +67,7 @@ def panel_gaps(panel: DataFrame) -> DataFrame:
 def reconcile_catalog(
     panel: DataFrame, catalog: DataFrame, channels: Sequence[str] = COUNT_CHANNELS
 ) -> DataFrame:
-    """Compare the clean panel with the merged catalog, giving every series of either a ``status``."""
+    """Give every series of the clean panel or the merged catalog a ``status``."""
     active = " + ".join(f"int(count_if({channel} <> 0) > 0)" for channel in channels)
     observed = panel.groupBy("series").agg(
         F.expr("int(count(*)) AS n_days"), F.expr(f"{active} AS active_channels")

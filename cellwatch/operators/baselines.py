@@ -22,6 +22,10 @@ SMOOTHING_FACTORS = tuple(tenths / 10 for tenths in range(1, 10))
 # Variation smaller than this is rounding noise.
 _NOISE = 1e-12
 
+_BASELINE_FIELDS = (
+    "n_values int, n_kept int, n_rounds int, baseline_mean double, baseline_std double"
+)
+
 
 def exponential_smoothing(
     residuals: DataFrame, factors: Sequence[float] = SMOOTHING_FACTORS
@@ -92,7 +96,9 @@ def vector_autoregression(residuals: DataFrame, min_rows: int = 21) -> DataFrame
         f"{over_series('count(*)')} AS n_rows",
     ).where(f"n_rows >= {min_rows} AND lag_0 IS NOT NULL")
     orthogonal = lagged.selectExpr(
-        "*", f"lag_0 - {over_series('avg(lag_0)')} AS u", f"lag_1 - {over_series('avg(lag_1)')} AS w"
+        "*",
+        f"lag_0 - {over_series('avg(lag_0)')} AS u",
+        f"lag_1 - {over_series('avg(lag_1)')} AS w",
     ).selectExpr("*", f"w - {along('u', 'w')} AS v")
     fitted = (
         f"{over_series(f'avg({name})')} + {along('u', name)} + {along('v', name)} AS {forecast}"
@@ -112,7 +118,7 @@ def clipped_baselines(
     more go. ``n_rounds`` counts the passes that removed something.
     """
 
-    @F.arrow_udf("n_values int, n_kept int, n_rounds int, baseline_mean double, baseline_std double")
+    @F.arrow_udf(_BASELINE_FIELDS)
     def clip(lists: pa.Array) -> pa.Array:
         return _clip(lists, sigmas)
 

@@ -40,7 +40,7 @@ def order_moments(facts: DataFrame, pairs: Sequence[Pair], *by: str) -> DataFram
 
 
 def cell_moments(facts: DataFrame, pairs: Sequence[Pair], *by: str) -> DataFrame:
-    """The moments per cell and ``by``. Each task sums its own orders before anything is shuffled."""
+    """The moments per cell and ``by``. Each task sums its own orders before the shuffle."""
     return merge_moments(order_moments(facts, pairs, *by), *by)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.operators.sketches import most_frequent
+
 LOOKUP_LIMIT_SETTING = "spark.cellwatch.maxLookupBytes"
 _DEFAULT_LOOKUP_LIMIT = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 128
@@ -75,8 +77,6 @@ def _salt(
 def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     """Keys that would fill over half a shuffle partition, with the number of salts they need."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ((total, frequent),) = df.selectExpr(
-        "count(*)", f"approx_top_k({key}, {_HOT_KEYS}, {_TRACKED_KEYS})"
-    ).collect()
-    needed = {value: min(rows, -(-2 * partitions * rows // total)) for value, rows in frequent}
-    return {value: salts for value, salts in needed.items() if salts > 1}
+    frequent = most_frequent(df.select(key), [key], _HOT_KEYS, _TRACKED_KEYS)
+    salts = f"int(least(count, ceil({2 * partitions} * (count / n_rows)))) AS salts"
+    return dict(frequent.selectExpr("item", salts).where("salts > 1").collect())

@@ -18,7 +18,7 @@ def attach_cells(
     measures: Sequence[str],
     daily: bool = False,
 ) -> DataFrame:
-    """Give each row the ``measures`` of the cell it lies in, for every pair; if ``daily``, that day's.
+    """Give each row the ``measures`` of its cell in every pair; if ``daily``, those of its day.
 
     Adds ``cell_<pair_id>``, an array of doubles. It is null where ``cells`` has no such row, which
     includes any cell that holds a null and the null day.
@@ -60,7 +60,9 @@ def _join_each(
     return rows
 
 
-def _zoned_by_day(rows: DataFrame, lookup: DataFrame, min_zones: int) -> tuple[DataFrame, DataFrame]:
+def _zoned_by_day(
+    rows: DataFrame, lookup: DataFrame, min_zones: int
+) -> tuple[DataFrame, DataFrame]:
     """Co-partition both sides on ``zone``, giving each day zones in proportion to its rows.
 
     A day's rows are dealt over its zones, and its cells are copied to each of them.

@@ -105,7 +105,8 @@ def pair_growth(
     return (
         name_combinations(counts.join(outgrown, "pair_id", "left"), members)
         .fillna(0, "cardinality")
-        .selectExpr("* EXCEPT (outgrown_at)", f"cardinality < {max_cardinality} AS kept", "outgrown_at")
+        .withColumn("kept", F.col("cardinality") < max_cardinality)
+        .select("col_1", "col_2", "cardinality", "kept", "outgrown_at")
     )
 
 

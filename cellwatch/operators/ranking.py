@@ -30,7 +30,10 @@ def rank_rows(
         df.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)
         .selectExpr(
-            "*", group, "spark_partition_id() AS range_id", "monotonically_increasing_id() AS serial"
+            "*",
+            group,
+            "spark_partition_id() AS range_id",
+            "monotonically_increasing_id() AS serial",
         )
     )
     # One row per range and group.
@@ -55,7 +58,8 @@ def exact_percentile(df: DataFrame, value: str, identity: Sequence[str], percent
     ``identity`` names columns that tell the rows apart.
     """
     ranked = _rank_values(df, value, identity)
-    return ranked.where(f"row_rank + 1 = ({percent} * n_ranked + 99) DIV 100").select(value).scalar()
+    wanted = f"row_rank + 1 = ({percent} * n_ranked + 99) DIV 100"
+    return ranked.where(wanted).select(value).scalar()
 
 
 def exact_medians(

@@ -129,8 +129,9 @@ def seasonal_residuals(
 
 def _centred_mean(column: str, period: int) -> str:
     reach = period // 2
-    total = f"sum({column}) OVER ({IN_DAY_ORDER} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
-    ends = " + ".join(f"{side}({column}, {reach}) OVER ({IN_DAY_ORDER})" for side in ("lag", "lead"))
+    centred = f"{IN_DAY_ORDER} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    total = f"sum({column}) OVER ({centred})"
+    ends = " + ".join(f"{end}({column}, {reach}) OVER ({IN_DAY_ORDER})" for end in ("lag", "lead"))
     if period % 2 == 0:
         # An even period spans one row too many, so each end counts half.
         total = f"({total} - ({ends}) / 2)"

@@ -46,7 +46,7 @@ def dimension_profile(
 
 
 def sweep_limits(facts: DataFrame, names: Sequence[str], limits: Sequence[int]) -> DataFrame:
-    """Per limit: the pairs, dimensions and cells it keeps, and the series and series days they make."""
+    """Per limit: the kept pairs, dimensions and cells, and the resulting series and series days."""
     sizes = kept_pair_sizes(facts, names, max(limits))
     rows, keys = [], {}
     for limit in limits:

@@ -1,8 +1,8 @@
-"""Estimates from small mergeable sketches, for questions whose exact answer needs a large shuffle."""
+"""Estimates from small mergeable sketches, where the exact answer needs a large shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +15,56 @@ from cellwatch.operators.pairs import all_pairs
 _LOG_BUCKETS = 14
 _COUNT_MARGIN_PERCENT = 5
 
-# The rank error of a quantile is at most the number of rows divided by this.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a quantile's rank by well under 0.05% of the rows.
+_QUANTILE_SKETCH_SIZE = 20_000
+
+_MERGE_GROUPS = 512
+
+
+def merged_sketches(
+    df: DataFrame, sketches: Mapping[str, str], merge: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate the named ``sketches``, and ``n_rows``, per group of ``by``.
+
+    A plain aggregation would send every task's sketches to a single task per group. Here they are
+    combined in two levels, with the SQL aggregate ``merge``.
+    """
+    return (
+        df.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(*by, "merge_group")
+        .agg(F.count("*").alias("n_rows"), *(F.expr(f"{s} AS {n}") for n, s in sketches.items()))
+        .groupBy(*by)
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.expr(f"{merge}({n}) AS {n}") for n in sketches))
+    )
+
+
+def most_frequent(df: DataFrame, values: Sequence[str], most: int, tracked: int) -> DataFrame:
+    """The ``most`` frequent results of each SQL expression: its ``place``, ``item`` and ``count``.
+
+    A count never falls short, and exceeds the truth by less than ``4 * n_rows / tracked``.
+    """
+    sketches = {
+        f"top_{place}": f"approx_top_k_accumulate({value}, {tracked})"
+        for place, value in enumerate(values)
+    }
+    lists = ", ".join(f"approx_top_k_estimate({name}, {most})" for name in sketches)
+    # Grouping by a constant gives no row, rather than an empty sketch, when there is no input.
+    one_group = df.withColumn("whole", F.lit(0))
+    return (
+        merged_sketches(one_group, sketches, "approx_top_k_combine", ["whole"])
+        .selectExpr("n_rows", f"posexplode(array({lists})) AS (place, items)")
+        .selectExpr("n_rows", "place", "inline(items)")
+    )
 
 
 def estimate_pair_cardinalities(
     facts: DataFrame, names: Sequence[str], max_cardinality: int = MAX_CARDINALITY
 ) -> DataFrame:
     """Each pair's number of cells within 5%, and a ``verdict``: keep, drop or recount exactly."""
+    pairs = all_pairs(names)
+    sketches = {f"cells_{n}": _distinct(f"xxhash64({one}, {other})") for n, one, other in pairs}
     estimates = ", ".join(
-        f"struct('{pair.col_1}', '{pair.col_2}', hll_sketch_estimate("
-        f"hll_sketch_agg(xxhash64({pair.col_1}, {pair.col_2}), {_LOG_BUCKETS})))"
-        for pair in all_pairs(names)
+        f"struct('{one}', '{other}', hll_sketch_estimate(cells_{n}))" for n, one, other in pairs
     )
     percent_of_limit = F.col("estimate") * 100 / max_cardinality
     verdict = (
@@ -34,10 +72,10 @@ def estimate_pair_cardinalities(
         .when(percent_of_limit >= 100 + _COUNT_MARGIN_PERCENT, "drop")
         .otherwise("recount")
     )
+    hashed = facts.select(*(fingerprint([name]).alias(name) for name in names))
     return (
-        facts.select(*(fingerprint([name]).alias(name) for name in names))
-        .selectExpr(f"array({estimates}) AS estimates")
-        .selectExpr("inline(estimates) AS (col_1, col_2, estimate)")
+        merged_sketches(hashed, sketches, "hll_union_agg")
+        .selectExpr(f"inline(array({estimates})) AS (col_1, col_2, estimate)")
         .withColumn("verdict", verdict)
     )
 
@@ -49,23 +87,18 @@ def estimate_active(
 
     Each day is sketched once. Only the sketches, not the orders, are copied into the periods.
     """
-    days = (
-        facts.where("day IS NOT NULL")
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.hll_sketch_agg(fingerprint(keys), _LOG_BUCKETS).alias("series"),
-            F.hll_sketch_agg(
-                F.when(F.isnotnull(ACCOUNT), F.xxhash64(ACCOUNT)), _LOG_BUCKETS
-            ).alias("accounts"),
-        )
-    )
+    dated = facts.where("day IS NOT NULL").select("day", fingerprint(keys).alias("key"), ACCOUNT)
+    sketches = {
+        "series": _distinct("key"),
+        "accounts": _distinct(f"nvl2({ACCOUNT}, xxhash64({ACCOUNT}), NULL)"),
+    }
     return (
-        days.selectExpr("*", f"explode(sequence(0, {period_days - 1})) AS age")
+        merged_sketches(dated, sketches, "hll_union_agg", ["day"])
+        .selectExpr("*", f"explode(sequence(0, {period_days - 1})) AS age")
         .groupBy(F.expr("day + age AS day"))
         .agg(
             F.expr("min(age) AS latest"),
-            F.expr("sum(n_orders) AS n_orders"),
+            F.expr("sum(n_rows) AS n_orders"),
             F.expr("hll_sketch_estimate(hll_union_agg(series)) AS series_estimate"),
             F.expr("hll_sketch_estimate(hll_union_agg(accounts)) AS account_estimate"),
         )
@@ -78,54 +111,47 @@ def estimate_score_quantiles(
     scored: DataFrame, key: str, per_milles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
     """Quantiles of ``mse_auto`` for each value of one key dimension."""
-    levels = [per_mille / 1000 for per_mille in per_milles]
+    scores = scored.select(f"series.{key}", "mse_auto")
+    sketch = {"scores": f"kll_sketch_agg_double(mse_auto, {_QUANTILE_SKETCH_SIZE})"}
+    quantiles = ", ".join(
+        f"struct({n}, kll_sketch_get_quantile_double(scores, {n / 1000}D))" for n in per_milles
+    )
     return (
-        scored.groupBy(F.col(f"series.{key}").alias(key))
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.percentile_approx("mse_auto", levels, _QUANTILE_ACCURACY).alias("estimate"),
-            F.lit(list(per_milles)).alias("per_mille"),
-        )
-        .selectExpr(key, "n_scored", "inline(arrays_zip(per_mille, estimate))")
-        .select(key, "per_mille", "n_scored", "estimate")
+        merged_sketches(scores, sketch, "kll_merge_agg_double", [key])
+        .selectExpr("*", f"inline(array({quantiles})) AS (per_mille, estimate)")
+        .selectExpr(key, "per_mille", "n_rows AS n_scored", "estimate")
     )
 
 
 def frequent_cells(
     facts: DataFrame, pairs: Sequence[Pair], min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
-    """The cells without nulls that hold ``min_share`` of all rows, with an ``estimate`` of their rows.
+    """The cells without nulls that hold ``min_share`` of all rows, with a row ``estimate``.
 
     Estimates never fall short, and exceed the truth by less than ``error`` times all rows. So cells
     that much below ``min_share`` may be reported too. One pass, and no cell is shuffled.
     """
     most = round(1 / (min_share - error)) + 1
-    tracked = max(most, round(4 / error))
-
-    def sketch(pair: Pair) -> str:
-        # The leading length keeps the two values apart whatever characters they contain.
-        cell = f"concat(length({pair.col_1}), ':', {pair.col_1}, {pair.col_2})"
-        return f"struct('{pair.col_1}', '{pair.col_2}', approx_top_k({cell}, {most}, {tracked}))"
-
-    listing = "array<struct<col_1:string, col_2:string, top:array<struct<cell:string, n:long>>>>"
+    # The leading length keeps the two values apart whatever characters they contain.
+    cells = [f"concat(length({one}), ':', {one}, {other})" for _, one, other in pairs]
+    firsts, seconds = (F.lit([pair[n] for pair in pairs]).cast("array<string>") for n in (1, 2))
     return (
-        facts.selectExpr(
-            "count(*) AS n_rows",
-            f"CAST(array({', '.join(map(sketch, pairs))}) AS {listing}) AS sketches",
-        )
-        .selectExpr("n_rows", "inline(sketches)")
-        .selectExpr("n_rows", "col_1", "col_2", "inline(top)")
-        .where(f"cell IS NOT NULL AND n >= {min_share} * n_rows")
+        most_frequent(facts, cells or ["string(NULL)"], most, max(most, round(4 / error)))
+        .where(f"item IS NOT NULL AND count >= {min_share} * n_rows")
         .selectExpr(
             "*",
-            "int(substring_index(cell, ':', 1)) AS cut",
-            "substring(cell, instr(cell, ':') + 1) AS both_values",
+            "int(substring_index(item, ':', 1)) AS cut",
+            "substring(item, instr(item, ':') + 1) AS both_values",
         )
-        .selectExpr(
-            "col_1",
-            "col_2",
-            "left(both_values, cut) AS val_1",
-            "substring(both_values, cut + 1) AS val_2",
-            "n AS estimate",
+        .select(
+            F.get(firsts, "place").alias("col_1"),
+            F.get(seconds, "place").alias("col_2"),
+            F.expr("left(both_values, cut) AS val_1"),
+            F.expr("substring(both_values, cut + 1) AS val_2"),
+            F.col("count").alias("estimate"),
         )
     )
+
+
+def _distinct(value: str) -> str:
+    return f"hll_sketch_agg({value}, {_LOG_BUCKETS})"

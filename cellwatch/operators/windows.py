@@ -94,7 +94,7 @@ def trailing_windows(
 
 
 def _spans(panel: DataFrame, size: int, stride: int) -> DataFrame:
-    """Every ``stride`` rows, the next ``size`` rows as ``span``, with nulls past the series' end."""
+    """Every ``stride`` rows, the next ``size`` rows as ``span``; null past the series' end."""
     fields = ", ".join(column for column in panel.columns if column != "series")
     ahead = ", ".join(f"lead(panel_row, {n}) OVER ({IN_DAY_ORDER})" for n in range(1, size))
     return (

@@ -33,7 +33,8 @@ def upsert_orders(table: Table, load: DataFrame, batch: Batch) -> None:
     touched = rows.select("load_day")
     if table.exists():
         # An order that is sent again moves out of the day of its earlier load.
-        touched = touched.union(table.read().join(load, "order_id", "semi").select("load_day"))
+        resent = table.read().join(load.select("order_id").distinct(), "order_id", "semi")
+        touched = touched.union(resent.select("load_day"))
     ranked = [*_SURVIVAL_ORDER]
     ranked += [name for name in rows.columns if name not in ("order_id", "deliveries", *ranked)]
 

@@ -82,7 +82,8 @@ def score_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean financial risk per decile of the score: do higher scores mean more money at risk?"""
     data = Dataset(spark, data_dir)
     stats = data.panel_daily_stats("frisk_avg_pos")
-    return alerts.risk_by_score_band(_scored_orders(data), stats).withColumnRenamed("band", "decile")
+    bands = alerts.risk_by_score_band(_scored_orders(data), stats, bands=10)
+    return bands.withColumnRenamed("band", "decile")
 
 
 def _flags(data: Dataset) -> DataFrame:

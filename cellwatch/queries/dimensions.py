@@ -58,7 +58,7 @@ def approx_pair_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_cells_of_dropped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells with half a percent of all orders that go unmonitored because their pair is too large."""
+    """Cells with half a percent of all orders that go unmonitored, their pair being too large."""
     data = Dataset(spark, data_dir)
     kept = {pair[1:] for pair in pairs.kept_pair_sizes(data.facts, data.dimension_names)}
     dropped = [pair for pair in pairs.all_pairs(data.dimensions) if pair[1:] not in kept]

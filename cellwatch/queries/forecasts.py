@@ -23,7 +23,8 @@ def load_peer_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accepted deliveries, quarantine the faulty ones, and give each one's status."""
     data = Dataset(spark, data_dir)
     run, checked = data.new_run("forecasts"), peers.check_deliveries(data.forecasts)
-    run.store("quarantine", "Faulty deliveries, unchanged", lambda: peers.faulty_deliveries(checked))
+    faulty = peers.faulty_deliveries(checked)
+    run.store("quarantine", "Faulty deliveries, unchanged", lambda: faulty)
     accepted = run.store(
         "accepted",
         "The latest valid forecast per series, day and model",
@@ -74,7 +75,8 @@ def forecast_next_day_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_recurrent_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the plain, gated and two stacked forecasters, and return their forecasts."""
-    return unpack_series(_train(spark, data_dir, [name for name in ARCHITECTURES if name != "lstm"]))
+    variants = [name for name in ARCHITECTURES if name != "lstm"]
+    return unpack_series(_train(spark, data_dir, variants))
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:

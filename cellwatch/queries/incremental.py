@@ -41,7 +41,8 @@ def merge_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.cell_stats_table(spark, new_folder(spark, "cell-daily-stats"))
     accounts = stage(summarize_accounts(data.risk))
     for number, load in enumerate(_monthly_loads(data.orders)):
-        incremental.merge_cell_stats(table, data.facts.where(load), accounts, Batch("loads", number))
+        facts = data.facts.where(load)
+        incremental.merge_cell_stats(table, facts, accounts, Batch("loads", number))
     return table.read().selectExpr(*CHANNEL_CELL_DAY, *STATISTICS, "last_loaded_at")
 
 
@@ -63,7 +64,8 @@ def _monthly_loads(orders: DataFrame) -> list[str]:
     """Conditions that select the initial load and then each later calendar month that has rows."""
     initial = _loaded_before(FIRST_INCREMENT)
     load_day = F.to_date("loaded_at")
-    months = orders.where(f"NOT {initial}").select(F.trunc(load_day, "month"), F.last_day(load_day) + 1)
+    bounds = F.trunc(load_day, "month"), F.last_day(load_day) + 1
+    months = orders.where(f"NOT {initial}").select(*bounds)
     return [
         initial,
         *(

@@ -38,7 +38,7 @@ def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every series of the kept pairs with the number of days on which its cells had orders."""
+    """Store every series of the kept pairs with how many days its cells had orders."""
     data = Dataset(spark, data_dir)
     aggregate = partial(cells.pair_active_days, data.facts)
     kept, active_days = aggregate_kept_pairs(data.facts, data.dimension_names, aggregate)

@@ -94,7 +94,8 @@ def complete_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' residuals in five-row windows, each with the next row as forecast target."""
     windows = forecast_targets(residual_windows(Dataset(spark, data_dir).series))
-    return unpack_series(windows, "series", "window_id", "start_day", "target_day", "x", "y[0] AS y")
+    columns = ("window_id", "start_day", "target_day", "x", "y[0] AS y")
+    return unpack_series(windows, "series", *columns)
 
 
 def clipped_channel_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,7 +221,9 @@ class Table:
                 last, step = last + step, step * 2
             else:
                 step //= 2
-        return _Version(**json.loads(self._versions.read_text(f"{last}.json"))) if last else _Version()
+        if not last:
+            return _Version()
+        return _Version(**json.loads(self._versions.read_text(f"{last}.json")))
 
     def _read(
         self, version: _Version, partitions: Collection[Partition] | None = None

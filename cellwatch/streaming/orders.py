@@ -51,7 +51,7 @@ def maintain_series_registry(
 def maintain_cell_stats(
     orders: DataFrame, risk: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``cell_daily_stats`` current, with the risk as it is when the stream starts."""
+    """Keep the table ``cell_daily_stats`` current, with the risk as of the stream's start."""
     table = incremental.cell_stats_table(orders.sparkSession, f"{target}/cell_daily_stats")
     accounts = stage(summarize_accounts(check_schema(risk, RISK)))
 

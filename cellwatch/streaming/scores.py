@@ -33,7 +33,7 @@ class _PanelLog:
 
     def __init__(self, catalog: DataFrame, target: str) -> None:
         self._catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
-        self._rows = Table(catalog.sparkSession, f"{target}/panel_log", "Panel rows, batch by batch")
+        self._rows = Table(catalog.sparkSession, f"{target}/panel_log", "Each batch's rows")
 
     def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record ``rows`` and return the whole loaded history of the series they belong to."""
@@ -123,7 +123,8 @@ def maintain_forecast_errors(
         accepted.merge(
             valid, lambda old, new: peers.latest_forecasts(old.unionByName(new)), batch, days
         )
-        scores = peers.score_forecasts(accepted.read(days), residuals.where(F.col("day").isin(days)))
+        actual = residuals.where(F.col("day").isin(days))
+        scores = peers.score_forecasts(accepted.read(days), actual)
         errors.merge(peers.daily_errors(scores), lambda _, new: new, batch, days)
 
     checked = peers.check_deliveries(check_schema(deliveries, PEER_FORECASTS))

@@ -68,6 +68,7 @@ def _respell(rng: random.Random, key: tuple) -> tuple:
 
 
 def _orders(rng: random.Random) -> list[tuple]:
+    odd_accounts = [None, "hot", "A1 ", "A2"]
     postcodes = ["75001", " 1000 ", "1000", "2a004", "97400-12", "", "7 5", None]
     rows = []
     for order_id in range(1500):
@@ -78,7 +79,7 @@ def _orders(rng: random.Random) -> list[tuple]:
             (
                 order_id,
                 None if order_id % 41 == 0 else time,
-                rng.choice(["HOT", f"A{rng.randrange(60)}", rng.choice([None, "hot", "A1 ", "A2"])]),
+                rng.choice(["HOT", f"A{rng.randrange(60)}", rng.choice(odd_accounts)]),
                 None if order_id % 13 == 0 else price * (offset != 20),
                 rng.choice(["NEW", "new ", "A;B", "x" * 300, None]),
                 rng.choice([f"FR00{order_id:05}11111"] * 12 + ["fr00 1234 5", "FR0012", "", None]),

@@ -109,7 +109,9 @@ def values(df: DataFrame, *columns: str, order: str = "series, day") -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
-def daily_rows(spark: SparkSession, columns: str, series: Mapping[str | None, Iterable]) -> DataFrame:
+def daily_rows(
+    spark: SparkSession, columns: str, series: Mapping[str | None, Iterable]
+) -> DataFrame:
     """A panel of double ``columns`` from each series' values on consecutive days."""
     rows = [
         ((name,), day(offset), *(None if v is None else float(v) for v in np.atleast_1d(row)))

@@ -36,7 +36,8 @@ def test_ranks_run_through_ranges_and_restart_in_each_group(many_ranges):
 
 def test_medians_are_exact_with_many_ties(many_ranges):
     rng = random.Random(1)
-    groups = {size: [rng.choice([0.0, rng.random()]) for _ in range(size)] for size in (1, 2, 301, 400)}
+    sizes = (1, 2, 301, 400)
+    groups = {size: [rng.choice([0.0, rng.random()]) for _ in range(size)] for size in sizes}
     rows = [(size, n, v) for size, members in groups.items() for n, v in enumerate(members)]
     df = many_ranges.createDataFrame(rows, "g int, n int, v double")
     medians = ranking.exact_medians(df, "v", ["n"], ["g"])
@@ -66,7 +67,8 @@ def groups_of(labelled):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    edges = [*((n, n + 1) for n in range(500)), *((1000, n) for n in range(1001, 1500)), (7000, 7000)]
+    chain, star = [(n, n + 1) for n in range(500)], [(1000, n) for n in range(1001, 1500)]
+    edges = [*chain, *star, (7000, 7000)]
     labels = connected_components(spark.createDataFrame(edges, "node long, neighbour long"))
     assert groups_of(labels.collect()) == {frozenset(range(501)), frozenset(range(1000, 1500))}
 

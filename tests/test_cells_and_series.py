@@ -58,7 +58,8 @@ def test_widening_gives_zero_without_a_cell_but_keeps_null_statistics(spark):
 
 def test_coverage_averages_over_active_cells(spark):
     pairs = [Pair(1, "a", "b"), Pair(2, "a", "c"), Pair(3, "b", "c")]
-    keys = spark.createDataFrame([("p", "q", "r"), (None, None, "r")], "a string, b string, c string")
+    rows = [("p", "q", "r"), (None, None, "r")]
+    keys = spark.createDataFrame(rows, "a string, b string, c string")
     active = spark.createDataFrame(
         [(1, "p", "q", 10), (3, "q", "r", 20), (3, None, "r", 30)],
         "pair_id int, val_1 string, val_2 string, active_days int",

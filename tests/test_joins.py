@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cellwatch.layout import Pair
+from cellwatch.layout import CELL, Pair
 from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING, salted_left_join
 from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
@@ -39,7 +39,7 @@ def test_a_hot_key_of_exact_copies_is_spread_over_tasks(shuffling, hot):
 
 
 def test_keys_that_are_hot_on_either_side_keep_every_match(shuffling):
-    left_keys = ["left"] * 50 + ["both"] * 40 + ["right", "lonely"] + [None] * 30 + ["unmatched"] * 30
+    left_keys = ["left"] * 50 + ["both"] * 40 + ["right", "lonely"] + [None, "unmatched"] * 30
     right_keys = ["right"] * 50 + ["both"] * 40 + ["left", "left", "unused"] + [None] * 30
     left = shuffling.createDataFrame(list(zip(left_keys, range(999))), "key string, n long")
     right = shuffling.createDataFrame(list(zip(right_keys, range(999))), "key string, m long")
@@ -60,12 +60,16 @@ def rows(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def cells(rows):
+    return stage(explode_pairs(rows, PAIRS, "day").groupBy(*CELL, "day").count())
+
+
 @pytest.mark.parametrize(
     ("limit", "join"),
     [(10**9, "BroadcastHashJoin"), (20_000, "ShuffledHashJoin"), (100, "SortMergeJoin")],
 )
-def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, limit, join):
-    cells = stage(explode_pairs(rows, PAIRS, "day").groupBy("pair_id", "val_1", "val_2", "day").count())
+def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limit, join):
     counts = {tuple(row[:4]): [row[4]] for row in cells.collect() if None not in row[:4]}
     with setting(shuffling, LOOKUP_LIMIT_SETTING, limit):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
@@ -77,8 +81,7 @@ def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, limit, join
             assert row[f"cell_{pair_id}"] == counts.get((pair_id, row[col_1], row[col_2], row.day))
 
 
-def test_lookups_by_day_shuffle_the_rows_once_and_split_a_hot_day(shuffling, rows):
-    cells = stage(explode_pairs(rows, PAIRS, "day").groupBy("pair_id", "val_1", "val_2", "day").count())
+def test_lookups_by_day_shuffle_the_rows_once_and_split_a_hot_day(shuffling, rows, cells):
     with setting(shuffling, LOOKUP_LIMIT_SETTING, 50_000):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
     plan = physical_plan(attached)

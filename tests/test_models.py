@@ -25,6 +25,7 @@ from cellwatch.runtime import stage
 from tests.support import assert_same_rows
 
 QUICK = TrainingSettings(epochs=6, batch_size=10, shards=5, local_steps=40)
+ALL_NAN = "transform(weights, w -> float('nan'))"
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_gradients_match_finite_differences(layers):
         return np.sum(forward(layers, weights | {path: changed}, x)[0] * direction)
 
     for path, tensor in weights.items():
-        slopes = [(loss(path, i, 1e-6) - loss(path, i, -1e-6)) / 2e-6 for i in np.ndindex(tensor.shape)]
+        places = np.ndindex(tensor.shape)
+        slopes = [(loss(path, at, 1e-6) - loss(path, at, -1e-6)) / 2e-6 for at in places]
         np.testing.assert_allclose(gradients[path].ravel(), slopes, atol=1e-6, err_msg=path)
 
 
@@ -89,12 +91,14 @@ def test_a_missing_window_gives_a_missing_result(model, windows, missing):
 
 
 def test_training_lowers_the_error(model, windows):
-    assert model.window_errors(windows).selectExpr("avg(model_mae) / avg(zero_mae)").first()[0] < 0.5
+    errors = model.window_errors(windows)
+    assert errors.selectExpr("avg(model_mae) / avg(zero_mae)").first()[0] < 0.5
 
 
 def test_a_seed_fixes_the_weights_whatever_the_partitioning(model, windows):
     shuffled = windows.repartition(7).sortWithinPartitions(F.desc("window_id"))
-    assert Pipeline(stages=[SequenceAutoencoder(8, QUICK)]).fit(shuffled).stages[0].digest == model.digest
+    (again,) = Pipeline(stages=[SequenceAutoencoder(8, QUICK)]).fit(shuffled).stages
+    assert again.digest == model.digest
     assert SequenceAutoencoder(8, replace(QUICK, seed=1)).fit(windows).digest != model.digest
 
 
@@ -131,7 +135,7 @@ def test_a_saved_model_loads_unchanged(model, tmp_path):
         (lambda rows: rows.union(rows), "more than once"),
         (lambda rows: rows.withColumn("shape", F.reverse("shape")), "expected"),
         (lambda rows: rows.withColumn("weights", F.slice("weights", 2, 999)), "do not fill"),
-        (lambda rows: rows.withColumn("weights", F.expr("transform(weights, w -> float('nan'))")), "finite"),
+        (lambda rows: rows.withColumn("weights", F.expr(ALL_NAN)), "finite"),
     ],
 )
 def test_a_damaged_model_is_refused(spark, model, damage, message):
@@ -143,6 +147,7 @@ def test_a_damaged_model_is_refused(spark, model, damage, message):
 def test_each_forecaster_learns_and_survives_saving(windows, tmp_path, architecture):
     fitted = RecurrentForecaster(architecture, 6, QUICK).fit(windows.where("window_id < 500"))
     fitted.save(str(tmp_path))
-    unseen = RecurrentForecasterModel.load(str(tmp_path)).transform(windows.where("window_id >= 500"))
+    loaded = RecurrentForecasterModel.load(str(tmp_path))
+    unseen = loaded.transform(windows.where("window_id >= 500"))
     error = "avg(pow(prediction[0][0] - y[0][0], 2)) / avg(pow(y[0][0], 2))"
     assert unseen.selectExpr(error).first()[0] < 0.2

@@ -23,7 +23,8 @@ def facts(spark):
 
 def test_cells_with_nulls_count(spark):
     rows = [("a", "x"), ("a", "x"), ("a", None), ("a", ""), (None, None)]
-    counted = pairs.pair_cardinalities(spark.createDataFrame(rows, "p string, q string"), ["p", "q"])
+    facts = spark.createDataFrame(rows, "p string, q string")
+    counted = pairs.pair_cardinalities(facts, ["p", "q"])
     assert [tuple(row) for row in counted.collect()] == [("p", "q", 4)]
 
 

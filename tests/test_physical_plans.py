@@ -47,4 +47,5 @@ def test_all_pairs_share_one_scan_of_the_orders(odd):
 
 
 def test_a_days_top_scores_are_cut_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", physical_plan(alerts.top_anomalies(spark, odd_dir)))
+    plan = physical_plan(alerts.top_anomalies(spark, odd_dir))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -43,7 +43,8 @@ def test_on_sample_tables(spark, small_dir, small_sql, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["attach_account_risk", "risk_fanout_audit", "normalize_daily_shares", "build_dense_panel"]
+    "name",
+    ["attach_account_risk", "risk_fanout_audit", "normalize_daily_shares", "build_dense_panel"],
 )
 def test_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, odd_sql, name):
     with setting(spark, LOOKUP_LIMIT_SETTING, 0):

@@ -45,7 +45,11 @@ def test_short_or_incomplete_series_are_not_decomposed(spark, signal):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.integers(-50, 50), min_size=2, max_size=8), st.integers(-5, 5), st.integers(0, 9))
+@given(
+    pattern=st.lists(st.integers(-50, 50), min_size=2, max_size=8),
+    slope=st.integers(-5, 5),
+    extra=st.integers(0, 9),
+)
 def test_a_line_plus_a_pattern_of_any_period_leaves_no_residual(spark, pattern, slope, extra):
     period, edge = len(pattern), [None] * (len(pattern) // 2)
     signal = [slope * n + pattern[n % period] for n in range(2 * period + extra)]
@@ -58,7 +62,8 @@ def test_a_line_plus_a_pattern_of_any_period_leaves_no_residual(spark, pattern,
 
 def test_zero_fill_remembers_what_was_defined(spark):
     panel = daily_rows(spark, "a b", {"s": [(1, 2), (None, 2)]})
-    assert values(signals.zero_fill(panel, ["a", "b"]), "a", "is_defined") == [(1, True), (0, False)]
+    filled = signals.zero_fill(panel, ["a", "b"])
+    assert values(filled, "a", "is_defined") == [(1, True), (0, False)]
     assert signals.complete_residuals(panel, ["a", "b"]).count() == 1
 
 

@@ -6,8 +6,13 @@ import math
 
 import pytest
 
-from cellwatch.layout import Pair
-from cellwatch.operators.sketches import frequent_cells
+from cellwatch.layout import PANEL_PAIRS, Pair
+from cellwatch.operators.sketches import (
+    estimate_active,
+    estimate_pair_cardinalities,
+    estimate_score_quantiles,
+    frequent_cells,
+)
 from cellwatch.queries import alerts, dimensions, scores, series
 from tests.support import by_key
 
@@ -90,3 +95,24 @@ def test_frequent_cells_keep_awkward_values_apart(spark):
     found = frequent_cells(facts, [Pair(0, "a", "b")]).select("val_1", "val_2", "estimate")
     assert by_key(found, 2) == dict.fromkeys(cells, (1,))
     assert frequent_cells(facts, []).count() == 0
+
+
+def test_quantiles_of_more_scores_than_a_sketch_holds(spark):
+    scored = spark.range(0, 10**6, 1, 12).selectExpr("struct('a' AS k) AS series", "double(id)")
+    for row in estimate_score_quantiles(scored.toDF("series", "mse_auto"), "k").collect():
+        assert row.estimate == pytest.approx(row.per_mille * 1000, abs=500)
+
+
+def test_frequent_cells_among_more_than_a_sketch_holds(spark):
+    value = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 256 = 1 THEN 'out' ELSE string(id) END"
+    facts = spark.range(0, 10**6, 1, 12).selectExpr(f"{value} AS a", "'x' AS b")
+    (row,) = frequent_cells(facts, [Pair(0, "a", "b")]).collect()
+    assert row.val_1 == "in" and 5000 <= row.estimate <= 6000
+
+
+def test_sketches_of_no_rows(odd):
+    nothing = odd.facts.where("order_id < 0")
+    estimates = estimate_pair_cardinalities(nothing, odd.dimension_names)
+    assert estimates.select("estimate", "verdict").collect() == [(0, "keep")] * 45
+    assert frequent_cells(nothing, PANEL_PAIRS).isEmpty()
+    assert estimate_active(nothing).isEmpty()

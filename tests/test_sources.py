@@ -104,7 +104,8 @@ def test_reading_a_table_that_was_never_stored_fails(table):
 
 def test_a_schema_mismatch_names_every_problem(spark):
     wrong = spark.sql("SELECT 1 AS MTT_RK_12")
-    with pytest.raises(schemas.SchemaMismatchError, match="missing; mtt_rk_12 .* double but is int"):
+    message = "idnt_comp_fact .* missing; mtt_rk_12 .* double but is int"
+    with pytest.raises(schemas.SchemaMismatchError, match=message):
         schemas.check_schema(wrong, schemas.RISK)
 
 
@@ -123,7 +124,8 @@ def test_an_export_reads_back_exactly(spark, rows):
 
 def test_an_export_is_ordinary_text_and_supersedes_the_last_one(spark, tmp_path):
     export_csv(spark.range(5), str(tmp_path))
-    df = spark.createDataFrame([('A;"B"', dt.date(2021, 8, 2))], "name string, day date").coalesce(1)
+    rows = [('A;"B"', dt.date(2021, 8, 2))]
+    df = spark.createDataFrame(rows, "name string, day date").coalesce(1)
     (file,) = export_csv(df, str(tmp_path)).inputFiles()
     with open(file.removeprefix("file://"), encoding="utf-8", newline="") as text:
         assert list(csv.reader(text, delimiter=";")) == [["name", "day"], ['A;"B"', "2021-08-02"]]

@@ -72,7 +72,8 @@ def test_forecast_errors_and_quarantine(odd, odd_sql, tmp_path):
     assert_same_rows(errors, odd_sql["stream_forecast_errors"])
     quarantine = Table(odd.spark, f"{tmp_path}/quarantine").read()
     faulty = "SELECT forecast_id, status FROM delivery_statuses WHERE status LIKE 'bad%'"
-    assert_same_rows(quarantine.select("forecast_id", "status"), odd_sql.query(faulty, "delivery_statuses"))
+    expected = odd_sql.query(faulty, "delivery_statuses")
+    assert_same_rows(quarantine.select("forecast_id", "status"), expected)
     assert quarantine.drop("status").subtract(odd.forecasts).isEmpty()
 
 
@@ -111,12 +112,13 @@ def causal_residuals(rows, channels):
 def causal_scores(odd, odd_sql):
     model, expected = odd.model(), {}
     for key, rows in series_of(odd_sql["load_all_series"]).items():
-        signals = [causal_residuals(rows, channels) for channels in (COUNT_CHANNELS, PRICE_CHANNELS)]
+        signals = [causal_residuals(rows, group) for group in (COUNT_CHANNELS, PRICE_CHANNELS)]
         for n, row in enumerate(rows):
             if signals[0] is not None and row["day"] > HISTORY_END:
                 window = np.column_stack(signals)[n - 4 : n + 1]
                 guess = forward(model.layers, model.weights, window[np.newaxis])[0][0, -1]
-                expected[(*key, row["day"])] = (*window[-1], *guess, np.mean((window[-1] - guess) ** 2))
+                error = np.mean((window[-1] - guess) ** 2)
+                expected[(*key, row["day"])] = (*window[-1], *guess, error)
     return expected
 
 

@@ -41,7 +41,7 @@ def test_the_full_training_job_beats_predicting_zero(spark, medium_dir, medium_s
 
 def test_the_export_holds_what_the_saved_model_gives(odd, tmp_path):
     paths = f"{tmp_path}/model", f"{tmp_path}/scores"
-    exported = train.train(odd.panel, odd.catalog, *paths, autoencoder=SequenceAutoencoder(4, QUICK))
+    exported = train.train(odd.panel, odd.catalog, *paths, Scope(), SequenceAutoencoder(4, QUICK))
     saved = SequenceAutoencoderModel.load(paths[0])
     rescored = score_panel(Scope().of_panel(odd.panel, odd.catalog), saved)
     assert_same_rows(exported, unpack_series(rescored))
@@ -133,20 +133,23 @@ def test_fine_tuning_lowers_the_loss(spark, small_dir):
 
 def test_interrupted_fine_tuning_ends_like_an_uninterrupted_one(odd, odd_windows, tmp_path):
     def run(target):
-        return train.fine_tune(odd_windows, odd.model("candidate"), f"{tmp_path}/{target}", QUICK, "a")
+        model = odd.model("candidate")
+        return train.fine_tune(odd_windows, model, f"{tmp_path}/{target}", QUICK, "a")
 
     with stop_before_commit("training_state", skip=3):
         run("stopped")
     assert not Table(odd.spark, f"{tmp_path}/stopped/model").exists()
     assert_same_rows(run("stopped"), run("whole"))
-    resumed, whole = (SequenceAutoencoderModel.load(f"{tmp_path}/{t}/model") for t in ("stopped", "whole"))
+    resumed = SequenceAutoencoderModel.load(f"{tmp_path}/stopped/model")
+    whole = SequenceAutoencoderModel.load(f"{tmp_path}/whole/model")
     assert resumed.digest == whole.digest != odd.model("candidate").digest
 
 
 def test_the_lstm_forecaster_beats_predicting_zero(spark, medium_dir, medium_sql):
     result = forecasts.forecast_next_day_lstm(spark, medium_dir)
     ratio = "2 * avg(mse_lstm) / avg(pow(mean_count_r, 2) + pow(mean_price_r, 2))"
-    assert [row[1] < 1 for row in result.groupBy("is_holdout").agg(F.expr(ratio)).collect()] == [True] * 2
+    ratios = dict(result.groupBy("is_holdout").agg(F.expr(ratio)).collect())
+    assert ratios[False] < 1 and ratios[True] < 1
     examples = medium_sql.query(
         f"""
         SELECT {", ".join(SERIES_KEY)}, day, day >= '2021-08-02' AS is_holdout,
@@ -202,4 +205,5 @@ def test_series_risk_keeps_every_odd_example(odd, odd_sql, tmp_path):
 def test_series_risk_beats_the_mean_on_held_out_days(spark, large_dir):
     rows = training.supervised_series_risk(spark, large_dir).toPandas()
     held_out, mean = rows[rows.is_holdout], rows.label[~rows.is_holdout].mean()
-    assert ((held_out.label - held_out.prediction) ** 2).mean() < ((held_out.label - mean) ** 2).mean()
+    error = ((held_out.label - held_out.prediction) ** 2).mean()
+    assert error < ((held_out.label - mean) ** 2).mean()
