@@ -1,21 +1,17 @@
-"""Pairs of dimensions: counting their cells and choosing those small enough to monitor.
+"""Pairs of dimensions: expanding rows into their cells, and choosing the pairs to monitor.
 
 All pairs are handled in one pass over the facts, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.layout import CELL, MAX_CARDINALITY, Pair
-from cellwatch.runtime import stage
-
-# With this many bits per allowed cell, a pair a tenth over the limit is already screened out.
-_SCREEN_BITS_PER_CELL = 8
+from cellwatch.layout import MAX_CARDINALITY, Pair
 
 
 def all_pairs(names: Iterable[str]) -> list[Pair]:
@@ -28,15 +24,16 @@ def explode_combinations(
 ) -> DataFrame:
     """One row per input row and combination: ``keep``, its id, and ``val_1``, ``val_2``, ...
 
-    Rows are expanded over a constant array of positions, which keeps the generated code small
-    enough to be compiled even for hundreds of combinations.
+    Shorter combinations are padded with nulls. Rows are expanded over a constant array of
+    positions, which keeps the generated code small even for hundreds of combinations.
     """
-    names = list(dict.fromkeys(name for group in members.values() for name in group))
+    size = max(map(len, members.values()))
+    padded = {n: [*group, *["string(NULL)"] * (size - len(group))] for n, group in members.items()}
+    names = list(dict.fromkeys(name for group in padded.values() for name in group))
     positions = ", ".join(
         f"struct({number}, {', '.join(str(names.index(name)) for name in group)})"
-        for number, group in members.items()
+        for number, group in padded.items()
     )
-    size = max(map(len, members.values()))
     return (
         df.selectExpr(*keep, f"array({', '.join(names)}) AS dimension_values")
         .selectExpr("*", f"inline(array({positions}))")
@@ -56,60 +53,6 @@ def explode_pairs(df: DataFrame, pairs: Sequence[Pair], *keep: str) -> DataFrame
     return explode_combinations(df, {pair.pair_id: pair[1:] for pair in pairs}, *keep)
 
 
-def combination_cardinalities(facts: DataFrame, names: Iterable[str], size: int) -> DataFrame:
-    """The exact number of cells of every combination of ``size`` dimensions, null being a value.
-
-    Returns ``col_1``, ``col_2``, ... and ``cardinality``, which is 0 without facts.
-    """
-    members = dict(enumerate(combinations(names, size)))
-    cells = explode_combinations(facts, members).distinct()
-    counts = cells.groupBy("pair_id").agg(F.expr("count(*) AS cardinality"))
-    return name_combinations(counts, members).fillna(0, "cardinality")
-
-
-def name_combinations(summary: DataFrame, members: dict[int, Sequence[str]]) -> DataFrame:
-    """Replace ``pair_id`` by ``col_1``, ``col_2``, ... in a summary of one row per combination.
-
-    Combinations that the summary lacks are listed too, with nulls.
-    """
-    listing = ", ".join(f"struct({number}, {_quoted(group)})" for number, group in members.items())
-    size = max(map(len, members.values()))
-    return (
-        summary.selectExpr("map_from_entries(collect_list(struct(pair_id, struct(*)))) AS found")
-        .selectExpr("found", f"inline(array({listing}))")
-        .selectExpr(
-            *(f"col{n + 1} AS col_{n}" for n in range(1, size + 1)),
-            *(f"found[col1].{name} AS {name}" for name in summary.columns if name != "pair_id"),
-        )
-    )
-
-
-def pair_cardinalities(facts: DataFrame, names: Iterable[str]) -> DataFrame:
-    """``col_1``, ``col_2`` and the exact ``cardinality`` of every pair of dimensions."""
-    return combination_cardinalities(facts, names, 2)
-
-
-def pair_growth(
-    cells: DataFrame, pairs: Sequence[Pair], max_cardinality: int = MAX_CARDINALITY
-) -> DataFrame:
-    """Each pair's cardinality and when it reached the limit, given every cell's ``first_seen``."""
-    # The rank filter is applied within each task before the shuffle, so no pair is gathered whole.
-    by_arrival = Window.partitionBy("pair_id").orderBy("first_seen")
-    outgrown = (
-        cells.withColumn("arrival", F.row_number().over(by_arrival))
-        .where(f"arrival = {max_cardinality}")
-        .selectExpr("pair_id", "first_seen AS outgrown_at")
-    )
-    counts = cells.groupBy("pair_id").agg(F.expr("count(*) AS cardinality"))
-    members = {pair.pair_id: pair[1:] for pair in pairs}
-    return (
-        name_combinations(counts.join(outgrown, "pair_id", "left"), members)
-        .fillna(0, "cardinality")
-        .withColumn("kept", F.col("cardinality") < max_cardinality)
-        .select("col_1", "col_2", "cardinality", "kept", "outgrown_at")
-    )
-
-
 def rank_pairs(pairs: DataFrame, max_cardinality: int = MAX_CARDINALITY) -> DataFrame:
     """Number the pairs from 1 by rising cardinality, and mark those strictly below the limit."""
     # One row per pair of the registry, so a single window partition is safe.
@@ -140,68 +83,3 @@ def dropped_dimensions(names: Sequence[str], kept: Iterable[Pair]) -> list[str]:
     """The dimensions that the cardinality limit eliminates, in registry order."""
     retained = retained_dimensions(names, kept)
     return [name for name in names if name not in retained]
-
-
-def screen_pairs(facts: DataFrame, names: Sequence[str], max_cardinality: int) -> list[Pair]:
-    """The pairs that may be below the limit. Every other pair is proven not to be.
-
-    Each cell sets one bit of a small bitmap. Collisions can only lower the number of set bits, so
-    it never exceeds the true cardinality. This rules out the large pairs without shuffling their
-    cells, which is most of the cost of counting all pairs exactly.
-    """
-    pairs = all_pairs(names)
-    bits = ", ".join(
-        f"pmod(hash({pair.col_1}, {pair.col_2}), {max(1, _SCREEN_BITS_PER_CELL * max_cardinality)})"
-        for pair in pairs
-    )
-    words = (
-        facts.selectExpr(*(f"hash({name}) AS {name}" for name in names))
-        .selectExpr(f"posexplode(array({bits})) AS (pair_id, bit)")
-        .groupBy("pair_id", F.expr("shiftright(bit, 6)"))
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, bit & 63))) AS set_bits"))
-    )
-    at_least = dict(words.groupBy("pair_id").sum("set_bits").collect())
-    return [pair for pair in pairs if at_least.get(pair.pair_id, 0) < max_cardinality]
-
-
-def kept_pair_sizes(
-    facts: DataFrame, names: Sequence[str], max_cardinality: int = MAX_CARDINALITY
-) -> dict[Pair, int]:
-    """The pairs below the limit with their exact cardinalities, numbered as ``rank_pairs`` does."""
-    candidates = screen_pairs(facts, names, max_cardinality)
-    sizes = _small_pairs(explode_pairs(facts, candidates), candidates, max_cardinality)
-    return {pair._replace(pair_id=rank): sizes[pair] for rank, pair in enumerate(sizes, 1)}
-
-
-def aggregate_kept_pairs(
-    facts: DataFrame,
-    names: Sequence[str],
-    aggregate: Callable[[Sequence[Pair]], DataFrame],
-    max_cardinality: int = MAX_CARDINALITY,
-) -> tuple[list[Pair], DataFrame]:
-    """Find the pairs below the limit and aggregate their cells, sharing one pass for both.
-
-    ``aggregate(pairs)`` must return at least one row for each occurring cell. The pairs, and the
-    returned rows, are numbered as ``rank_pairs`` does.
-    """
-    candidates = screen_pairs(facts, names, max_cardinality)
-    cells = stage(aggregate(candidates))
-    kept = list(_small_pairs(cells, candidates, max_cardinality))
-    provisional = f"CAST(array({', '.join(str(pair.pair_id) for pair in kept)}) AS array<int>)"
-    renumbered = cells.withColumn("pair_id", F.expr(f"int(array_position({provisional}, pair_id))"))
-    return (
-        [pair._replace(pair_id=rank) for rank, pair in enumerate(kept, 1)],
-        renumbered.where("pair_id > 0"),
-    )
-
-
-def _small_pairs(cells: DataFrame, pairs: Sequence[Pair], max_cardinality: int) -> dict[Pair, int]:
-    """The pairs below the limit with their numbers of distinct cells, smallest first."""
-    counts = dict(cells.select(*CELL).distinct().groupBy("pair_id").count().collect())
-    sizes = {pair: counts.get(pair.pair_id, 0) for pair in pairs}
-    ranked = sorted(pairs, key=lambda pair: (sizes[pair], pair.col_1, pair.col_2))
-    return {pair: sizes[pair] for pair in ranked if sizes[pair] < max_cardinality}
-
-
-def _quoted(names: Iterable[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)

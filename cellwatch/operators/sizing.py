@@ -8,46 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.layout import MAX_CARDINALITY
-from cellwatch.operators.pairs import (
-    dropped_dimensions,
-    explode_combinations,
-    kept_pair_sizes,
-    retained_dimensions,
-)
+from cellwatch.operators.cardinality import kept_pair_sizes, profile_dimensions
+from cellwatch.operators.pairs import dropped_dimensions, explode_combinations, retained_dimensions
 from cellwatch.runtime import local_rows
 
 
-def dimension_profile(
+def dimension_retention(
     facts: DataFrame, names: Sequence[str], max_cardinality: int = MAX_CARDINALITY
 ) -> DataFrame:
     """Per dimension: its distinct values, null rows and kept pairs, and whether it is retained."""
-    kept = kept_pair_sizes(facts, names, max_cardinality)
+    profiles = profile_dimensions(facts, names)
+    kept = kept_pair_sizes(facts, profiles, max_cardinality)
     dropped = dropped_dimensions(names, kept)
-    verdicts = local_rows(
+    return local_rows(
         facts.sparkSession,
         [
-            (index, name, sum(name in pair for pair in kept), name not in dropped)
-            for index, name in enumerate(names)
+            (name, n_values, n_null_rows, sum(name in pair for pair in kept), name not in dropped)
+            for name, (n_values, n_null_rows, _) in profiles.items()
         ],
-        "id int, dimension string, kept_pairs int, retained boolean",
-    )
-    counts = (
-        explode_combinations(facts, dict(enumerate(zip(names))), id_column="id")
-        .groupBy("id", "val_1")
-        .count()
-        .groupBy("id")
-        .agg(F.expr("count(*) AS n_values"), F.expr("sum(nvl2(val_1, 0, count)) AS n_null_rows"))
-    )
-    return (
-        verdicts.join(counts, "id", "left")
-        .select("dimension", "n_values", "n_null_rows", "kept_pairs", "retained")
-        .fillna(0)
+        "dimension string, n_values long, n_null_rows long, kept_pairs int, retained boolean",
     )
 
 
 def sweep_limits(facts: DataFrame, names: Sequence[str], limits: Sequence[int]) -> DataFrame:
     """Per limit: the kept pairs, dimensions and cells, and the resulting series and series days."""
-    sizes = kept_pair_sizes(facts, names, max(limits))
+    sizes = kept_pair_sizes(facts, profile_dimensions(facts, names), max(limits))
     rows, keys = [], {}
     for limit in limits:
         kept = {pair: size for pair, size in sizes.items() if size < limit}
@@ -61,11 +46,7 @@ def sweep_limits(facts: DataFrame, names: Sequence[str], limits: Sequence[int])
     )
     if not keys:
         return outline.selectExpr("*", "0L AS n_series", "0L AS n_series_days")
-    # Shorter keys are padded with a constant, so that all of them are counted in one pass.
-    padded = {size: [*key, *["padding"] * (max(keys) - size)] for size, key in keys.items()}
-    series_days = explode_combinations(
-        facts.withColumn("padding", F.lit("")), padded, "day", id_column="n_dimensions"
-    ).distinct()
+    series_days = explode_combinations(facts, keys, "day", id_column="n_dimensions").distinct()
     counts = (
         series_days.groupBy(*(column for column in series_days.columns if column != "day"))
         .count()

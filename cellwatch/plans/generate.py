@@ -12,11 +12,11 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, Lo
 from cellwatch.layout import ACCOUNT, CELL, HISTORY_DAYS, MAX_CARDINALITY, RATIOS, STATISTICS, Pair
 from cellwatch.operators import cells, series
 from cellwatch.operators.audits import repeated_keys
+from cellwatch.operators.cardinality import pair_cardinalities
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
 from cellwatch.operators.pairs import (
     dropped_dimensions,
     filter_pairs,
-    pair_cardinalities,
     rank_pairs,
     retained_dimensions,
 )

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.layout import ACCOUNT, PANEL_PAIRS, PRICE
 from cellwatch.operators import cells
 from cellwatch.operators.calendar import Calendar
 from cellwatch.operators.dimensions import derive_dimensions
-from cellwatch.operators.pairs import aggregate_kept_pairs
 from cellwatch.operators.risk import attach_risk
 from cellwatch.operators.spikes import share_spikes
 from cellwatch.plans.generate import store_cell_daily_stats, store_cell_stats
@@ -33,24 +30,21 @@ def attach_account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the thirteen statistics of every cell of the kept pairs."""
     data = Dataset(spark, data_dir)
-    aggregate = partial(cells.pair_stats, data.facts_with_risk)
-    _, stats = aggregate_kept_pairs(data.facts, data.dimension_names, aggregate)
+    stats = cells.pair_stats(data.facts_with_risk, data.kept_pairs)
     return store_cell_stats(data.new_run("cell-stats"), lambda: stats)
 
 
 def build_cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the thirteen statistics of every cell of the kept pairs, day by day."""
     data = Dataset(spark, data_dir)
-    aggregate = partial(cells.pair_daily_stats, data.facts_with_risk)
-    _, stats = aggregate_kept_pairs(data.facts, data.dimension_names, aggregate)
+    stats = cells.pair_daily_stats(data.facts_with_risk, data.kept_pairs)
     return store_cell_daily_stats(data.new_run("cell-daily-stats"), lambda: stats)
 
 
 def cell_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days each cell of the kept pairs had an order."""
     data = Dataset(spark, data_dir)
-    aggregate = partial(cells.pair_active_days, data.facts)
-    return aggregate_kept_pairs(data.facts, data.dimension_names, aggregate)[1]
+    return cells.pair_active_days(data.facts, data.kept_pairs)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

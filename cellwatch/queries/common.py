@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cellwatch.layout import CELL, PANEL_PAIRS
+from cellwatch.layout import CELL, PANEL_PAIRS, Pair
 from cellwatch.models.autoencoder import SequenceAutoencoderModel
 from cellwatch.models.base import DEFAULT_MODEL
 from cellwatch.operators import peers
+from cellwatch.operators.cardinality import kept_pairs
 from cellwatch.operators.cells import pair_daily_stats
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
 from cellwatch.operators.panel import load_series
@@ -36,6 +37,10 @@ class Dataset(Inputs):
         """The orders with their day and dimensions."""
         return derive_dimensions(self.spread_orders, self.dimensions)
 
+    @cached_property
+    def kept_pairs(self) -> list[Pair]:
+        return kept_pairs(self.facts, self.dimensions)
+
     @cached_property
     def facts_with_risk(self) -> DataFrame:
         """The facts with their account's risk summary."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.layout import MAX_CARDINALITY
-from cellwatch.operators import dimensions, pairs, sizing, sketches
+from cellwatch.operators import cardinality, dimensions, pairs, sizing, sketches
 from cellwatch.plans.generate import store_pairs
 from cellwatch.queries.common import Dataset
 
@@ -29,20 +29,21 @@ def custom_dimension_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table of a registry extended by the bank branch and the full postcodes."""
     registry = dimensions.order_dimensions(detailed=True)
     facts = dimensions.derive_dimensions(Dataset(spark, data_dir).spread_orders, registry)
-    return pairs.rank_pairs(pairs.pair_cardinalities(facts, registry))
+    return pairs.rank_pairs(cardinality.pair_cardinalities(facts, registry))
 
 
 def triple_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of cells of every triple of dimensions."""
     data = Dataset(spark, data_dir)
-    triples = pairs.combination_cardinalities(data.facts, data.dimension_names, 3)
+    profiles = cardinality.profile_dimensions(data.facts, data.dimensions)
+    triples = cardinality.combination_cardinalities(data.facts, profiles, 3)
     return triples.selectExpr("*", f"cardinality < {MAX_CARDINALITY} AS kept")
 
 
 def dimension_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dimensions survive the cardinality limit and so form the series key."""
     data = Dataset(spark, data_dir)
-    return sizing.dimension_profile(data.facts, data.dimension_names)
+    return sizing.dimension_retention(data.facts, data.dimension_names)
 
 
 def cardinality_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,6 @@ def approx_pair_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_cells_of_dropped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with half a percent of all orders that go unmonitored, their pair being too large."""
     data = Dataset(spark, data_dir)
-    kept = {pair[1:] for pair in pairs.kept_pair_sizes(data.facts, data.dimension_names)}
+    kept = {pair[1:] for pair in data.kept_pairs}
     dropped = [pair for pair in pairs.all_pairs(data.dimensions) if pair[1:] not in kept]
     return sketches.frequent_cells(data.facts, dropped)

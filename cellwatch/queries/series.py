@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.layout import CHANNELS, PANEL_PAIRS, RATIOS, SERIES_KEY, STATISTICS
 from cellwatch.operators import cells, series
 from cellwatch.operators.keys import unpack_series
-from cellwatch.operators.pairs import aggregate_kept_pairs, retained_dimensions
+from cellwatch.operators.pairs import retained_dimensions
 from cellwatch.operators.sketches import estimate_active
 from cellwatch.plans import generate
 from cellwatch.plans.panel import PanelBuilder
@@ -40,8 +39,8 @@ def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every series of the kept pairs with how many days its cells had orders."""
     data = Dataset(spark, data_dir)
-    aggregate = partial(cells.pair_active_days, data.facts)
-    kept, active_days = aggregate_kept_pairs(data.facts, data.dimension_names, aggregate)
+    kept = data.kept_pairs
+    active_days = stage(cells.pair_active_days(data.facts, kept))
     keys = retained_dimensions(data.dimensions, kept)
     stored = generate.store_series(
         data.new_run("coverage"),

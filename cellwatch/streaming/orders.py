@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellwatch.layout import ACCOUNT, CELL, MAX_CARDINALITY, PRICE, SERIES_KEY
+from cellwatch.operators.cardinality import pair_growth
 from cellwatch.operators.cells import daily_totals
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
-from cellwatch.operators.pairs import all_pairs, explode_pairs, pair_growth
+from cellwatch.operators.pairs import all_pairs, explode_pairs
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans import incremental
 from cellwatch.runtime import spread_small_scan, stage

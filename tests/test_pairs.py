@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.layout import PANEL_PAIRS, Pair
-from cellwatch.operators import pairs
+from cellwatch.operators import cardinality, pairs
 from cellwatch.operators.dimensions import derive_dimensions
 from tests.support import values
 
@@ -24,29 +27,35 @@ def facts(spark):
 def test_cells_with_nulls_count(spark):
     rows = [("a", "x"), ("a", "x"), ("a", None), ("a", ""), (None, None)]
     facts = spark.createDataFrame(rows, "p string, q string")
-    counted = pairs.pair_cardinalities(facts, ["p", "q"])
+    counted = cardinality.pair_cardinalities(facts, ["p", "q"])
     assert [tuple(row) for row in counted.collect()] == [("p", "q", 4)]
 
 
 @pytest.mark.parametrize(("limit", "n_kept"), [(20, 0), (21, 1), (100, 1), (101, 2), (1001, 6)])
-def test_the_screened_search_agrees_with_counting_all_pairs(facts, limit, n_kept):
-    table = pairs.rank_pairs(pairs.pair_cardinalities(facts, NAMES), limit)
+def test_the_pruned_search_agrees_with_counting_all_pairs(facts, limit, n_kept):
+    table = pairs.rank_pairs(cardinality.pair_cardinalities(facts, NAMES), limit)
     kept = pairs.filter_pairs(table, limit)
     assert len(kept) == n_kept == table.where("kept").count()
-    assert list(pairs.kept_pair_sizes(facts, NAMES, limit)) == kept
-
-
-def test_the_screen_rules_out_large_pairs(facts):
-    candidates = pairs.screen_pairs(facts, NAMES, 101)
-    assert [pair[1:] for pair in candidates] == [("two", "ten"), ("two", "fifty")]
-
-
-def test_aggregated_cells_carry_the_final_pair_ids(facts):
-    def count(candidates):
-        return pairs.explode_pairs(facts, candidates).groupBy("pair_id", "val_1", "val_2").count()
-
-    kept, cells = pairs.aggregate_kept_pairs(facts, NAMES[::-1], count, 500)
-    assert kept == [Pair(1, "ten", "two"), Pair(2, "fifty", "two")]
+    assert cardinality.kept_pairs(facts, NAMES, limit) == kept
+
+
+@pytest.mark.parametrize("size", [2, 3, 4])
+@pytest.mark.parametrize("n_values", [(1, 2, 63, 64, 65), (126, 127, 128, 129), (200,) * 4])
+def test_counts_are_exact_around_the_limits_of_the_bit_sets(spark, n_values, size):
+    rng, names = random.Random(0), "abcde"[: len(n_values)]
+    choices = [[None, "", *map(str, range(n))][:n] for n in n_values]
+    rows = [list(map(rng.choice, choices)) for _ in range(3000)]
+    facts = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))
+    profiles = cardinality.profile_dimensions(facts, names)
+    columns = dict(zip(names, zip(*rows)))
+    assert set(cardinality.combination_cardinalities(facts, profiles, size).collect()) == {
+        (*members, len(set(zip(*map(columns.get, members)))))
+        for members in combinations(names, size)
+    }
+
+
+def test_one_pair_can_be_taken_from_the_cells(facts):
+    cells = pairs.explode_pairs(facts, cardinality.kept_pairs(facts, NAMES, 500)).distinct()
     assert [pairs.select_pair(cells, pair_id).count() for pair_id in (1, 2, 3)] == [20, 100, 0]
 
 

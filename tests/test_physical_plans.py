@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 
 from cellwatch.layout import PANEL_PAIRS
+from cellwatch.operators.cardinality import pair_cardinalities
 from cellwatch.operators.cells import pair_daily_stats
 from cellwatch.operators.dimensions import derive_dimensions
-from cellwatch.operators.pairs import pair_cardinalities
 from cellwatch.queries import alerts, cells, scores, signals
 from tests.support import physical_plan, setting
 
