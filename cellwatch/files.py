@@ -16,6 +16,9 @@ class Folder:
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

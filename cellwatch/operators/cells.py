@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions import safe_ratio
 from cellwatch.layout import CELL, PRICE, STATISTICS, Pair
 from cellwatch.operators.pairs import explode_pairs
+from cellwatch.operators.risk import attach_accounts
 
 # Each moment: what one order contributes to it, and how contributions combine. An order counts
 # once for each risk row of its account, and once if there is none.
@@ -33,21 +34,26 @@ _MOMENTS = {
 }
 
 
-def order_moments(facts: DataFrame, pairs: Sequence[Pair], *by: str) -> DataFrame:
-    """What each fact, which must carry its account's summary, adds to the moments of its cells."""
-    parts = facts.withColumns({name: F.expr(part) for name, (part, _) in _MOMENTS.items()})
-    return explode_pairs(parts, pairs, *by, *_MOMENTS)
+def order_moments(
+    facts: DataFrame, accounts: DataFrame, pairs: Sequence[Pair], daily: bool = True
+) -> DataFrame:
+    """What each fact adds to the moments of its cells, given the summary of the ``accounts``."""
+    with_risk = attach_accounts(facts, accounts, cluster_by="day" if daily else None)
+    parts = with_risk.withColumns({name: F.expr(part) for name, (part, _) in _MOMENTS.items()})
+    return explode_pairs(parts, pairs, *_grain(daily), *_MOMENTS)
 
 
-def cell_moments(facts: DataFrame, pairs: Sequence[Pair], *by: str) -> DataFrame:
-    """The moments per cell and ``by``. Each task sums its own orders before the shuffle."""
-    return merge_moments(order_moments(facts, pairs, *by), *by)
+def merge_moments(moments: DataFrame, daily: bool = True) -> DataFrame:
+    """Combine moments into one row per cell, or per cell and day.
 
-
-def merge_moments(moments: DataFrame, *by: str) -> DataFrame:
-    """Combine moments into one row per cell and ``by``."""
+    Each task combines its own rows first, so the expansion into cells is never shuffled.
+    """
     merged = (F.expr(f"{how}({name}) AS {name}") for name, (_, how) in _MOMENTS.items())
-    return moments.groupBy(*CELL, *by).agg(*merged)
+    return moments.groupBy(*CELL, *_grain(daily)).agg(*merged)
+
+
+def _grain(daily: bool) -> list[str]:
+    return ["day"] if daily else []
 
 
 def with_statistics(moments: DataFrame) -> DataFrame:
@@ -77,14 +83,16 @@ def with_statistics(moments: DataFrame) -> DataFrame:
     )
 
 
-def pair_stats(facts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """The thirteen statistics of every cell, of facts that carry their account's summary."""
-    return with_statistics(cell_moments(facts, pairs)).selectExpr(*CELL, *STATISTICS)
+def pair_stats(facts: DataFrame, accounts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """The thirteen statistics of every cell."""
+    moments = merge_moments(order_moments(facts, accounts, pairs, daily=False), daily=False)
+    return with_statistics(moments).selectExpr(*CELL, *STATISTICS)
 
 
-def pair_daily_stats(facts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+def pair_daily_stats(facts: DataFrame, accounts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """The thirteen statistics of every cell and day. Undated orders form a null day."""
-    return with_statistics(cell_moments(facts, pairs, "day")).selectExpr(*CELL, "day", *STATISTICS)
+    moments = merge_moments(order_moments(facts, accounts, pairs))
+    return with_statistics(moments).selectExpr(*CELL, "day", *STATISTICS)
 
 
 def cell_volumes(facts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:

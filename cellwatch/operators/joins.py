@@ -29,13 +29,25 @@ def lookup_bytes(texts: Sequence[str], n_numbers: int) -> Column:
 
 
 def balanced_left_join(
-    left: DataFrame, right: DataFrame, key: str, right_is_unique: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    right_is_unique: bool = True,
+    cluster_by: str | None = None,
 ) -> DataFrame:
-    """Left join on a text ``key`` to numbers: by broadcast if they measure small, else salted."""
+    """Left join on a text ``key`` to numbers: by broadcast if they measure small, else salted.
+
+    A shuffle on ``key`` scatters rows that lay together. If they are to be aggregated by the column
+    ``cluster_by``, gathering them again costs less than it saves in partial aggregation.
+    """
     ((size,),) = right.select(lookup_bytes([key], len(right.columns) - 1)).collect()
     if size <= lookup_limit(left.sparkSession):
         return left.join(F.broadcast(right.where(f"{key} IS NOT NULL")), key, "left")
-    return salted_left_join(left, right, key, right_is_unique)
+    joined = salted_left_join(left, right, key, right_is_unique)
+    if cluster_by is None:
+        return joined
+    cluster = F.hash(cluster_by, F.spark_partition_id() % _count_salts(left, cluster_by))
+    return joined.withColumn("cluster", cluster).hint("rebalance", "cluster").drop("cluster")
 
 
 def salted_left_join(
@@ -62,9 +74,7 @@ def _salt(
     split: DataFrame, copied: DataFrame, key: str, salt: str, mark_copies: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split the hot keys of one side over several salts and copy the other side to each."""
-    n_salts = F.lit(1)
-    for value, count in _hot_keys(split, key).items():
-        n_salts = F.when(F.col(key).eqNullSafe(value), count).otherwise(n_salts)
+    n_salts = _count_salts(split, key)
     if mark_copies:
         copied = copied.withColumn(mark_copies, n_salts > 1)
     # The input partition separates even exact copies of a row, and is the same on a retry.
@@ -74,9 +84,12 @@ def _salt(
     )
 
 
-def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
-    """Keys that would fill over half a shuffle partition, with the number of salts they need."""
+def _count_salts(df: DataFrame, key: str) -> Column:
+    """How many salts each key needs so that none fills over half a shuffle partition."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = f"int(least(count, ceil({2 * partitions} * (count / n_rows)))) AS salts"
     frequent = most_frequent(df.select(key), [key], _HOT_KEYS, _TRACKED_KEYS)
-    salts = f"int(least(count, ceil({2 * partitions} * (count / n_rows)))) AS salts"
-    return dict(frequent.selectExpr("item", salts).where("salts > 1").collect())
+    n_salts = F.when(F.lit(False), 1)
+    for value, salts in frequent.selectExpr("item", needed).where("salts > 1").collect():
+        n_salts = n_salts.when(F.col(key).eqNullSafe(value), salts)
+    return n_salts.otherwise(1)

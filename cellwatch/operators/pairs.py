@@ -5,7 +5,7 @@ All pairs are handled in one pass over the facts, however many there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -79,7 +79,7 @@ def retained_dimensions(names: Iterable[str], kept: Iterable[Pair]) -> list[str]
     return [name for name in names if name in used]
 
 
-def dropped_dimensions(names: Sequence[str], kept: Iterable[Pair]) -> list[str]:
+def dropped_dimensions(names: Collection[str], kept: Iterable[Pair]) -> list[str]:
     """The dimensions that the cardinality limit eliminates, in registry order."""
     retained = retained_dimensions(names, kept)
     return [name for name in names if name not in retained]

@@ -44,9 +44,11 @@ def summarize_accounts(risk: DataFrame) -> DataFrame:
     )
 
 
-def attach_accounts(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+def attach_accounts(
+    orders: DataFrame, accounts: DataFrame, cluster_by: str | None = None
+) -> DataFrame:
     """Add its account's summary to each order, or nulls. Rows are neither added nor lost."""
-    return balanced_left_join(orders, accounts, ACCOUNT)
+    return balanced_left_join(orders, accounts, ACCOUNT, cluster_by=cluster_by)
 
 
 def _amounts(risk: DataFrame) -> DataFrame:

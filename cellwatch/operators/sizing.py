@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cellwatch.runtime import local_rows
 
 
 def dimension_retention(
-    facts: DataFrame, names: Sequence[str], max_cardinality: int = MAX_CARDINALITY
+    facts: DataFrame, names: Collection[str], max_cardinality: int = MAX_CARDINALITY
 ) -> DataFrame:
     """Per dimension: its distinct values, null rows and kept pairs, and whether it is retained."""
     profiles = profile_dimensions(facts, names)
@@ -30,7 +30,7 @@ def dimension_retention(
     )
 
 
-def sweep_limits(facts: DataFrame, names: Sequence[str], limits: Sequence[int]) -> DataFrame:
+def sweep_limits(facts: DataFrame, names: Collection[str], limits: Sequence[int]) -> DataFrame:
     """Per limit: the kept pairs, dimensions and cells, and the resulting series and series days."""
     sizes = kept_pair_sizes(facts, profile_dimensions(facts, names), max(limits))
     rows, keys = [], {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def most_frequent(df: DataFrame, values: Sequence[str], most: int, tracked: int)
 
 
 def estimate_pair_cardinalities(
-    facts: DataFrame, names: Sequence[str], max_cardinality: int = MAX_CARDINALITY
+    facts: DataFrame, names: Collection[str], max_cardinality: int = MAX_CARDINALITY
 ) -> DataFrame:
     """Each pair's number of cells within 5%, and a ``verdict``: keep, drop or recount exactly."""
     pairs = all_pairs(names)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from cellwatch.operators.pairs import (
     rank_pairs,
     retained_dimensions,
 )
-from cellwatch.operators.risk import attach_accounts, summarize_accounts
+from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans.runs import Run
 from cellwatch.runtime import stage
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of
@@ -86,10 +86,11 @@ def generate_series(
     moments = run.store(
         "cell_moments",
         "Mergeable sums per cell and day, from which both statistics tables are derived",
-        lambda: cells.cell_moments(attach_accounts(facts, summarize_accounts(risk)), pairs, "day"),
+        lambda: cells.merge_moments(cells.order_moments(facts, summarize_accounts(risk), pairs)),
     )
     daily_stats = store_cell_daily_stats(run, lambda: cells.with_statistics(moments))
-    stats = store_cell_stats(run, lambda: cells.with_statistics(cells.merge_moments(moments)))
+    overall = cells.merge_moments(moments, daily=False)
+    stats = store_cell_stats(run, lambda: cells.with_statistics(overall))
 
     def coverage_and_stats(bare: DataFrame) -> DataFrame:
         active_days = stage(cells.count_active_days(moments))
@@ -102,7 +103,7 @@ def generate_series(
 
 
 def store_pairs(
-    run: Run, facts: DataFrame, names: Sequence[str], max_cardinality: int = MAX_CARDINALITY
+    run: Run, facts: DataFrame, names: Collection[str], max_cardinality: int = MAX_CARDINALITY
 ) -> DataFrame:
     """Store every pair with its cardinality, then replace the table by its numbered version."""
     description = "Pairs of dimensions with their numbers of cells"

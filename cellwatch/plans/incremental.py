@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cellwatch.functions import to_day
 from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, SERIES_KEY
 from cellwatch.operators import cells
-from cellwatch.operators.risk import attach_accounts
 from cellwatch.sources.schemas import ORDERS, check_schema
 from cellwatch.sources.tables import Batch, Table
 
@@ -62,9 +61,9 @@ def merge_cell_stats(table: Table, facts: DataFrame, accounts: DataFrame, batch:
 
     def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.selectExpr(*new.columns).union(new)
-        return cells.with_statistics(cells.merge_moments(both, "day"))
+        return cells.with_statistics(cells.merge_moments(both))
 
-    moments = cells.order_moments(attach_accounts(facts, accounts), PANEL_PAIRS, "day")
+    moments = cells.order_moments(facts, accounts, PANEL_PAIRS)
     table.merge(moments, combined, batch, table.partitions_of(facts))
 
 

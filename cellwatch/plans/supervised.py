@@ -48,7 +48,7 @@ def learn_series_risk(
     every series day that has a label, with its ``prediction``.
     """
     facts, n_pairs = derive_dimensions(orders), len(PANEL_PAIRS)
-    stats = cells.pair_daily_stats(attach_accounts(facts, summarize_accounts(risk)), PANEL_PAIRS)
+    stats = cells.pair_daily_stats(facts, summarize_accounts(risk), PANEL_PAIRS)
     wide = series.widen_daily_stats(
         series.distinct_series_days(facts, SERIES_KEY),
         stage(stats.selectExpr(*CELL, "day", *RATIOS.values(), "frisk_avg_pos")),

@@ -8,7 +8,7 @@ from cellwatch.layout import ACCOUNT, CHANNELS, PRICE, RESIDUALS, suffixed
 from cellwatch.operators import alerts
 from cellwatch.operators.incidents import group_incidents
 from cellwatch.operators.keys import unpack_series
-from cellwatch.operators.risk import attach_accounts, summarize_accounts
+from cellwatch.operators.risk import attach_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.operators.signals import complete_residuals, residual_signals, zscore
 from cellwatch.operators.sketches import estimate_score_quantiles
@@ -73,7 +73,7 @@ def orders_behind_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     scored = _scored_orders(data, keep=suffixed(CHANNELS, "n"))
     orders = stage(alerts.orders_behind(scored, data.facts))
-    return attach_accounts(orders, summarize_accounts(data.risk)).selectExpr(
+    return attach_accounts(orders, data.accounts).selectExpr(
         *CHANNEL_CELL_DAY, "mse_auto", "order_id", ACCOUNT, PRICE, "max_risk AS risk"
     )
 

@@ -10,7 +10,7 @@ from cellwatch.layout import ACCOUNT, SERIES_KEY
 from cellwatch.operators import audits, panel
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.keys import fold_keys, unpack_series
-from cellwatch.operators.risk import attach_accounts, summarize_accounts
+from cellwatch.operators.risk import attach_accounts
 from cellwatch.operators.signals import complete_residuals, residual_signals
 from cellwatch.plans.panel import Scope
 from cellwatch.queries.common import Dataset
@@ -35,7 +35,7 @@ def risk_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the orders without a risk and how much repeated accounts inflate the statistics."""
     data = Dataset(spark, data_dir)
     dated = derive_dimensions(data.orders, {})
-    return audits.risk_fanout(attach_accounts(dated, summarize_accounts(data.risk)))
+    return audits.risk_fanout(attach_accounts(dated, data.accounts))
 
 
 def catalog_panel_audit(spark: SparkSession, data_dir: str) -> DataFrame:

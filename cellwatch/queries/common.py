@@ -14,7 +14,7 @@ from cellwatch.operators.cardinality import kept_pairs
 from cellwatch.operators.cells import pair_daily_stats
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
 from cellwatch.operators.panel import load_series
-from cellwatch.operators.risk import attach_accounts, summarize_accounts
+from cellwatch.operators.risk import summarize_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.plans.runs import Run
 from cellwatch.runtime import new_folder, stage
@@ -28,10 +28,6 @@ class Dataset(Inputs):
     def dimensions(self) -> Dimensions:
         return order_dimensions()
 
-    @property
-    def dimension_names(self) -> list[str]:
-        return list(self.dimensions)
-
     @cached_property
     def facts(self) -> DataFrame:
         """The orders with their day and dimensions."""
@@ -42,13 +38,13 @@ class Dataset(Inputs):
         return kept_pairs(self.facts, self.dimensions)
 
     @cached_property
-    def facts_with_risk(self) -> DataFrame:
-        """The facts with their account's risk summary."""
-        return attach_accounts(self.facts, summarize_accounts(self.risk))
+    def accounts(self) -> DataFrame:
+        """The risk, summarized per account."""
+        return summarize_accounts(self.risk)
 
     def panel_daily_stats(self, *statistics: str) -> DataFrame:
         """Some of the daily statistics of the panel's cells, computed once."""
-        stats = pair_daily_stats(self.facts_with_risk, PANEL_PAIRS)
+        stats = pair_daily_stats(self.facts, self.accounts, PANEL_PAIRS)
         return stage(stats.selectExpr(*CELL, "day", *statistics))
 
     @cached_property

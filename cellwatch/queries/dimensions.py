@@ -22,7 +22,7 @@ def derive_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all pairs of dimensions, numbered by their cells and marked if small enough to keep."""
     data = Dataset(spark, data_dir)
-    return store_pairs(data.new_run("pairs"), data.facts, data.dimension_names)
+    return store_pairs(data.new_run("pairs"), data.facts, data.dimensions)
 
 
 def custom_dimension_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +43,19 @@ def triple_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dimensions survive the cardinality limit and so form the series key."""
     data = Dataset(spark, data_dir)
-    return sizing.dimension_retention(data.facts, data.dimension_names)
+    return sizing.dimension_retention(data.facts, data.dimensions)
 
 
 def cardinality_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the series tables would be under each of several cardinality limits."""
     data = Dataset(spark, data_dir)
-    return sizing.sweep_limits(data.facts, data.dimension_names, SWEPT_LIMITS)
+    return sizing.sweep_limits(data.facts, data.dimensions, SWEPT_LIMITS)
 
 
 def approx_pair_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of every pair's cells, and whether it settles the pair's fate."""
     data = Dataset(spark, data_dir)
-    return sketches.estimate_pair_cardinalities(data.facts, data.dimension_names)
+    return sketches.estimate_pair_cardinalities(data.facts, data.dimensions)
 
 
 def heavy_cells_of_dropped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

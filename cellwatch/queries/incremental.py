@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cellwatch.layout import PRICE, SCORE_COLUMNS, SERIES_KEY, STATISTICS
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.panel import filter_dates
-from cellwatch.operators.risk import summarize_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.plans import incremental
 from cellwatch.queries.cells import CHANNEL_CELL_DAY
@@ -39,7 +38,7 @@ def merge_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily cell statistics from the initial load, then merge in each later month."""
     data = Dataset(spark, data_dir)
     table = incremental.cell_stats_table(spark, new_folder(spark, "cell-daily-stats"))
-    accounts = stage(summarize_accounts(data.risk))
+    accounts = stage(data.accounts)
     for number, load in enumerate(_monthly_loads(data.orders)):
         facts = data.facts.where(load)
         incremental.merge_cell_stats(table, facts, accounts, Batch("loads", number))

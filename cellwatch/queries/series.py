@@ -60,7 +60,7 @@ def coverage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every series with the overall statistics of its twelve panel cells."""
     data = Dataset(spark, data_dir)
-    stats = stage(cells.pair_stats(data.facts_with_risk, PANEL_PAIRS))
+    stats = stage(cells.pair_stats(data.facts, data.accounts, PANEL_PAIRS))
     stored = generate.store_series(
         data.new_run("wide-series"),
         data.facts,

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -22,7 +22,6 @@ _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # The size in bytes above which HotSpot does not compile a method.
     _METHOD_LIMIT_SETTING: "8000",
     # One job generates more classes than the default cache holds; an evicted one is recompiled.
@@ -66,20 +65,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def compilable_code(spark: SparkSession) -> Iterator[None]:
-    """Within the block, have Spark split generated methods that the JVM would only interpret.
-
-    Wide projections fused into one method run several times slower otherwise. A session that sets
-    the limit itself is left alone.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT_SETTING, _SESSION_DEFAULTS[_METHOD_LIMIT_SETTING])
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give the session a setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(_METHOD_LIMIT_SETTING)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, have Spark split generated methods that the JVM would only interpret.
+
+    Wide projections fused into one method run several times slower otherwise. A limit that the
+    session sets itself is kept.
+    """
+    limit = spark.conf.get(_METHOD_LIMIT_SETTING, _SESSION_DEFAULTS[_METHOD_LIMIT_SETTING])
+    return session_setting(spark, _METHOD_LIMIT_SETTING, limit)
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ class Table:
     file_format: FileFormat = PARQUET
 
     def exists(self) -> bool:
-        return self._versions.has("1.json")
+        return Folder(self.spark, self.path).exists() and self._versions.has("1.json")
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been applied."""
@@ -128,9 +128,9 @@ class Table:
         )
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS {parts}")
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be a query over this very table, its whole content."""
-        return self.materialize(lambda: rows, batch)
+        return self.materialize(lambda: rows, None)
 
     def materialize(self, build: Callable[[], DataFrame], batch: Batch | None) -> DataFrame:
         """Store what ``build`` returns, unless ``batch`` already did; then read the table.
@@ -160,7 +160,7 @@ class Table:
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None,
+        batch: Batch,
         partitions: Collection[Partition] | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``.
@@ -189,20 +189,14 @@ class Table:
             folders = {folder: None}
         self._commit(version, folders, written.schema, batch)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        batch: Batch | None,
-        partitions: Collection[Partition] | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, on: Sequence[str], batch: Batch) -> None:
         """Add ``rows``, dropping the stored rows that equal one of them in the columns ``on``."""
 
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             same = same_key("stored", "new", on)
             return stored.alias("stored").join(new.alias("new"), same, "anti").unionByName(new)
 
-        self.merge(rows, newest, batch, partitions)
+        self.merge(rows, newest, batch)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The distinct values of the partition column in ``rows``."""

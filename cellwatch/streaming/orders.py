@@ -24,8 +24,11 @@ def maintain_daily_totals(
 ) -> StreamingQuery:
     """Keep the table ``daily_totals`` current. The stream's state is one row per day."""
     table = Table(orders.sparkSession, f"{target}/daily_totals", "Overall measures of every day")
-    totals = daily_totals(_facts(orders))
-    return start(totals, target, lambda days, batch: table.upsert(days, ["day"], batch), interval)
+
+    def apply(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(changed, ["day"], batch)
+
+    return start(daily_totals(_facts(orders)), target, apply, interval, state_partitions=4)
 
 
 def maintain_series_registry(
@@ -44,9 +47,12 @@ def maintain_series_registry(
             F.expr("min(loaded_at) AS first_loaded_at"),
         )
     )
-    return start(
-        registry, target, lambda changed, batch: table.upsert(changed, SERIES_KEY, batch), interval
-    )
+
+    def apply(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(changed, SERIES_KEY, batch)
+
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    return start(registry, target, apply, interval, state_partitions=cores)
 
 
 def maintain_cell_stats(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cellwatch.runtime import new_folder, scratch
+from cellwatch.runtime import new_folder, scratch, session_setting
 from cellwatch.sources.schemas import check_schema
 from cellwatch.sources.tables import Batch
 
@@ -41,11 +41,13 @@ def start(
     target: str,
     apply: Callable[[DataFrame, Batch], None],
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with the new or changed rows of every micro-batch.
 
     With an ``interval`` such as ``"10 minutes"`` the stream keeps running. Without one it works
-    through what has arrived and stops.
+    through what has arrived and stops. ``state_partitions`` sizes the state of an aggregation when
+    the stream first starts; every partition costs a commit per batch, even if it is empty.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -58,10 +60,13 @@ def start(
             rows.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{target}/_checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    if state_partitions is None:
+        return writer.start()
+    with session_setting(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return writer.start()

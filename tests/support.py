@@ -126,17 +126,6 @@ def day(offset: int) -> dt.date:
     return dt.date(2021, 1, 1) + dt.timedelta(offset)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give the session a setting for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 class Stopped(Exception):
     """Stands for the loss of the process."""
 

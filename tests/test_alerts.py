@@ -12,14 +12,15 @@ from cellwatch.operators import alerts, ranking
 from cellwatch.operators.incidents import connected_components, group_incidents
 from cellwatch.operators.keys import pack_series, unpack_series
 from cellwatch.queries.alerts import group_anomaly_incidents
-from tests.support import daily_rows, day, setting, values
+from cellwatch.runtime import session_setting
+from tests.support import daily_rows, day, values
 
 
 @pytest.fixture
 def many_ranges(spark):
     with (
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        setting(spark, "spark.sql.shuffle.partitions", 9),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", 9),
     ):
         yield spark
 

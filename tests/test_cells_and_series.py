@@ -7,7 +7,7 @@ import pytest
 
 from cellwatch.layout import PANEL_PAIRS, Pair
 from cellwatch.operators import cells, series
-from cellwatch.operators.risk import attach_accounts, summarize_accounts
+from cellwatch.operators.risk import summarize_accounts
 from tests.support import assert_same_rows, values
 
 PAIR = [Pair(1, "a", "b")]
@@ -25,7 +25,7 @@ def stats_of(spark, orders, risks=()):
         "loaded_at timestamp_ntz",
     )
     risk = spark.createDataFrame(list(risks), "idnt_comp_fact string, mtt_rk_12 double")
-    return cells.pair_stats(attach_accounts(facts, summarize_accounts(risk)), PAIR)
+    return cells.pair_stats(facts, summarize_accounts(risk), PAIR)
 
 
 def test_price_statistics_use_the_population_deviation(spark):

@@ -7,8 +7,8 @@ from cellwatch.layout import CELL, Pair
 from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING, salted_left_join
 from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
-from cellwatch.runtime import stage
-from tests.support import assert_same_rows, physical_plan, setting
+from cellwatch.runtime import session_setting, stage
+from tests.support import assert_same_rows, physical_plan
 
 PAIRS = [Pair(1, "a", "b"), Pair(2, "a", "c"), Pair(5, "b", "c")]
 
@@ -17,9 +17,9 @@ PAIRS = [Pair(1, "a", "b"), Pair(2, "a", "c"), Pair(5, "b", "c")]
 def shuffling(spark):
     """A session that treats every table as large."""
     with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        setting(spark, "spark.sql.shuffle.partitions", 16),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", 16),
     ):
         yield spark
 
@@ -71,7 +71,7 @@ def cells(rows):
 )
 def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limit, join):
     counts = {tuple(row[:4]): [row[4]] for row in cells.collect() if None not in row[:4]}
-    with setting(shuffling, LOOKUP_LIMIT_SETTING, limit):
+    with session_setting(shuffling, LOOKUP_LIMIT_SETTING, limit):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
     assert physical_plan(attached).count(f"{join} ") == len(PAIRS)
     found = attached.collect()
@@ -82,7 +82,7 @@ def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limi
 
 
 def test_lookups_by_day_shuffle_the_rows_once_and_split_a_hot_day(shuffling, rows, cells):
-    with setting(shuffling, LOOKUP_LIMIT_SETTING, 50_000):
+    with session_setting(shuffling, LOOKUP_LIMIT_SETTING, 50_000):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
     plan = physical_plan(attached)
     assert plan.count("Exchange shufflepartitionidpassthrough") == 1 + len(PAIRS)

@@ -9,7 +9,8 @@ from cellwatch.operators.cardinality import pair_cardinalities
 from cellwatch.operators.cells import pair_daily_stats
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.queries import alerts, cells, scores, signals
-from tests.support import physical_plan, setting
+from cellwatch.runtime import session_setting
+from tests.support import physical_plan
 
 
 def test_scoring_shuffles_and_sorts_by_series_once_and_calls_python_once(spark, odd_dir):
@@ -29,7 +30,7 @@ def test_repeats_are_merged_before_a_series_is_gathered(spark, odd_dir):
 
 
 def test_the_date_range_reaches_the_scan(spark, odd_dir):
-    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
         plan = physical_plan(signals.load_top_series(spark, odd_dir))
     assert "GreaterThanOrEqual(recorded_date,2021-06-01)" in plan
     assert "TakeOrderedAndProject(limit=200" in plan
@@ -43,7 +44,8 @@ def test_only_the_needed_columns_are_read(spark, odd_dir):
 def test_all_pairs_share_one_scan_of_the_orders(odd):
     counted = pair_cardinalities(derive_dimensions(odd.orders), odd.dimensions)
     assert physical_plan(counted).count("FileScan") == 1
-    assert physical_plan(pair_daily_stats(odd.facts_with_risk, PANEL_PAIRS)).count("FileScan") == 2
+    stats = pair_daily_stats(odd.facts, odd.accounts, PANEL_PAIRS)
+    assert physical_plan(stats).count("FileScan") == 2
 
 
 def test_a_days_top_scores_are_cut_before_the_shuffle(spark, odd_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING
@@ -9,37 +11,44 @@ from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.peers import attach_peer_scores
 from cellwatch.queries import statements
 from cellwatch.queries.listing import all_queries
+from cellwatch.runtime import session_setting
 from tests import made_up
-from tests.support import SqlResults, assert_same_rows, setting
+from tests.support import SqlResults, assert_same_rows
 
 QUERIES = {name: query for name, query in all_queries().items() if name in statements.names()}
+TABLES = ("odd", "empty", "small")
 
 
 @pytest.fixture(scope="module")
-def small_sql(small_dir):
-    return SqlResults(small_dir)
+def folders(odd_dir, small_dir, tmp_path_factory):
+    tables = made_up.odd_tables()
+    emptied = {name: table.slice(0, 0) for name, table in tables.items() if name != "model_weights"}
+    empty_dir = made_up.write_tables(tmp_path_factory.mktemp("empty"), tables | emptied)
+    return dict(zip(TABLES, (odd_dir, empty_dir, small_dir)))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    tables = made_up.odd_tables()
-    emptied = {name: table.slice(0, 0) for name, table in tables.items() if name != "model_weights"}
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables | emptied)
+def expected(folders):
+    return {tables: SqlResults(folder) for tables, folder in folders.items()}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, odd_sql, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), odd_sql[name])
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run several at a time: on tiny tables one query leaves cores idle."""
 
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), SqlResults(empty_dir)[name])
+    selected = [item for item in request.session.items if item.function is test_matches_sql]
+    with ThreadPoolExecutor(5) as pool:
+        yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, small_dir, small_sql, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), small_sql[name])
+@pytest.mark.parametrize("tables", TABLES)
+def test_matches_sql(request, results, expected, tables, name):
+    assert_same_rows(results[request.node].result(), expected[tables][name])
 
 
 @pytest.mark.parametrize(
@@ -47,7 +56,7 @@ def test_on_sample_tables(spark, small_dir, small_sql, name):
     ["attach_account_risk", "risk_fanout_audit", "normalize_daily_shares", "build_dense_panel"],
 )
 def test_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, odd_sql, name):
-    with setting(spark, LOOKUP_LIMIT_SETTING, 0):
+    with session_setting(spark, LOOKUP_LIMIT_SETTING, 0):
         assert_same_rows(QUERIES[name](spark, odd_dir), odd_sql[name])
 
 

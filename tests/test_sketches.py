@@ -112,7 +112,7 @@ def test_frequent_cells_among_more_than_a_sketch_holds(spark):
 
 def test_sketches_of_no_rows(odd):
     nothing = odd.facts.where("order_id < 0")
-    estimates = estimate_pair_cardinalities(nothing, odd.dimension_names)
+    estimates = estimate_pair_cardinalities(nothing, odd.dimensions)
     assert estimates.select("estimate", "verdict").collect() == [(0, "keep")] * 45
     assert frequent_cells(nothing, PANEL_PAIRS).isEmpty()
     assert estimate_active(nothing).isEmpty()

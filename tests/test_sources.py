@@ -84,7 +84,8 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     daily = Table(spark, str(tmp_path), partition_by="day")
     daily.replace(rows((day(0), "a", 1), (day(1), "a", 1), (day(1), None, 1), (None, "a", 1)))
     old_files = daily.read([str(day(0))]).inputFiles()
-    daily.upsert(rows((day(1), None, 2), (None, "a", 2), (day(2), "a", 2)), ["day", "name"], None)
+    changes = rows((day(1), None, 2), (None, "a", 2), (day(2), "a", 2))
+    daily.upsert(changes, ["day", "name"], Batch("changes"))
     assert values(daily.read(), "n", order="day, name") == [2, 1, 2, 1, 2]
     assert daily.read([None]).count() == 1
     assert daily.read([str(day(0))]).inputFiles() == old_files
