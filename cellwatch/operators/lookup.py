@@ -1,15 +1,19 @@
-"""Looking up the cells that each series lies in: one join per pair, with as few shuffles as fit."""
+"""Looking up the cells that each series lies in, one per pair, with as few shuffles as fit."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.layout import CELL, Pair
 from cellwatch.operators.joins import lookup_bytes, lookup_limit
 
+_ROWS_PER_SLICE = 50_000
+
 
 def attach_cells(
     rows: DataFrame,
@@ -18,15 +22,15 @@ def attach_cells(
     measures: Sequence[str],
     daily: bool = False,
 ) -> DataFrame:
-    """Give each row the ``measures`` of its cell in every pair; if ``daily``, those of its day.
+    """Give each distinct row the ``measures`` of its cell in every pair; if ``daily``, of its day.
 
     Adds ``cell_<pair_id>``, an array of doubles. It is null where ``cells`` has no such row, which
     includes any cell that holds a null and the null day.
 
-    ``cells`` should be stored, since it is scanned several times. The first scan measures it:
+    ``cells`` should be stored, since a first scan measures it against ``lookup_limit``:
 
-    * If all of it fits in a task's memory, it is broadcast and ``rows`` is not shuffled.
-    * If each day of it fits, both sides are partitioned by day once, for all the joins.
+    * If all of it fits, one broadcast serves all pairs and ``rows`` is not shuffled.
+    * If each day of it fits, ``rows`` is shuffled once, into slices of days.
     * Otherwise each pair gets a sort-merge join, whose hot cells adaptive execution splits.
     """
     if not pairs:
@@ -42,45 +46,81 @@ def attach_cells(
     )
     limit = lookup_limit(rows.sparkSession)
     if total <= limit:
-        return _join_each(rows, lookup, pairs, by, "broadcast")
+        return _by_broadcast(rows, lookup, pairs, by)
     if largest <= limit:
-        rows, lookup = _zoned_by_day(rows, lookup, min_zones=-(-total // limit))
-        return _join_each(rows, lookup, pairs, ["day", "zone"], "shuffle_hash").drop("zone")
-    return _join_each(rows, lookup, pairs, by, "merge")
+        return _by_day(rows, lookup, pairs)
+    return _by_merge(rows, lookup, pairs, by)
 
 
-def _join_each(
-    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str], strategy: str
+def _by_broadcast(
+    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
 ) -> DataFrame:
-    for pair_id, col_1, col_2 in pairs:
-        side = lookup.where(f"pair_id = {pair_id}").selectExpr(
-            f"val_1 AS {col_1}", f"val_2 AS {col_2}", *by, f"measures AS cell_{pair_id}"
-        )
-        rows = rows.join(side.hint(strategy), [col_1, col_2, *by], "left")
-    return rows
+    def cell_key(pair_id: object, one: str, other: str) -> str:
+        # The length keeps the two values apart whatever characters they contain.
+        return f"concat({pair_id}, ':', octet_length({one}), ':', {one}, {other})"
+
+    # With the pair inside the key, all joins have the same right side, which Spark builds once.
+    keyed = lookup.selectExpr(cell_key(*CELL), *by, "measures")
+    for pair in pairs:
+        side = F.broadcast(keyed.toDF("cell_key", *by, f"cell_{pair.pair_id}"))
+        rows = rows.withColumn("cell_key", F.expr(cell_key(*pair)))
+        rows = rows.join(side, ["cell_key", *by], "left")
+    return rows.drop("cell_key")
 
 
-def _zoned_by_day(
-    rows: DataFrame, lookup: DataFrame, min_zones: int
-) -> tuple[DataFrame, DataFrame]:
-    """Co-partition both sides on ``zone``, giving each day zones in proportion to its rows.
+def _by_day(rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Deal each day's rows into slices of bounded size, and give each slice that day's cells.
 
-    A day's rows are dealt over its zones, and its cells are copied to each of them.
+    Joins would need a shuffle per pair, as each has other keys. A cogroup does all pairs at once.
     """
-    zones = max(min_zones, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # One row per calendar day, so a single window partition and a broadcast are both safe.
+
+    def attach(own: pa.Table, cells: pa.Table) -> pa.Table:
+        for pair in pairs:
+            found = _measures_of(own, cells.filter(pc.equal(cells["pair_id"], pair.pair_id)), pair)
+            own = own.append_column(f"cell_{pair.pair_id}", found)
+        return own.drop_columns("slice")
+
+    # One row per calendar day, whatever the number of rows.
     days = F.broadcast(
-        rows.groupBy(F.col("day").alias("zoned_day"))
-        .count()
-        .selectExpr("zoned_day", f"int(ceil({zones} * count / sum(count) OVER ())) AS width")
-        .selectExpr("*", "int(sum(width) OVER (ORDER BY zoned_day)) AS last_zone")
+        rows.groupBy(F.col("day").alias("sliced_day")).agg(
+            F.expr(f"int(ceil(count(*) / {_ROWS_PER_SLICE})) AS n_slices")
+        )
     )
 
-    def zoned(side: DataFrame, zone: str) -> DataFrame:
-        with_day = side.join(days, F.expr("day <=> zoned_day"))
-        return with_day.selectExpr(*side.columns, f"{zone} AS zone").repartitionById(zones, "zone")
+    def sliced(side: DataFrame, slices: str) -> DataFrame:
+        with_day = side.join(days, F.expr("day <=> sliced_day"))
+        return with_day.selectExpr(*side.columns, f"{slices} AS slice")
 
+    dealt = sliced(rows, f"pmod(hash({', '.join(rows.columns)}), n_slices)")
+    # The cells are few, but their copies need not be, so all cores share the copying.
+    spread = lookup.repartition(rows.sparkSession.sparkContext.defaultParallelism, *CELL)
+    copied = sliced(spread, "explode(sequence(0, n_slices - 1))")
+    added = ", ".join(f"cell_{pair.pair_id} array<double>" for pair in pairs)
     return (
-        zoned(rows, f"last_zone - pmod(hash({', '.join(rows.columns)}), width)"),
-        zoned(lookup, "explode(sequence(last_zone - width + 1, last_zone))"),
+        dealt.groupBy("day", "slice")
+        .cogroup(copied.groupBy("day", "slice"))
+        .applyInArrow(attach, f"{rows.schema.toDDL()}, {added}")
     )
+
+
+def _measures_of(rows: pa.Table, cells: pa.Table, pair: Pair) -> pa.ChunkedArray:
+    """For each row, the measures of its cell among one pair's cells, or null."""
+    ones, others = rows[pair.col_1].unique(), rows[pair.col_2].unique()
+
+    def codes(one: pa.ChunkedArray, other: pa.ChunkedArray) -> pa.ChunkedArray:
+        first = pc.index_in(one, ones).cast(pa.int64())
+        return pc.add(pc.multiply(first, len(others)), pc.index_in(other, others))
+
+    wanted = codes(rows[pair.col_1], rows[pair.col_2])
+    return cells["measures"].take(pc.index_in(wanted, codes(cells["val_1"], cells["val_2"])))
+
+
+def _by_merge(
+    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
+) -> DataFrame:
+    for pair_id, one, other in pairs:
+        side = lookup.where(f"pair_id = {pair_id}").selectExpr(
+            f"val_1 AS {one}", f"val_2 AS {other}", *by, f"measures AS cell_{pair_id}"
+        )
+        rows = rows.join(side.hint("merge"), [one, other, *by], "left")
+    return rows

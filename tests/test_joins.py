@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.layout import CELL, Pair
+from cellwatch.operators import lookup
 from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING, salted_left_join
 from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
@@ -66,14 +67,14 @@ def cells(rows):
 
 
 @pytest.mark.parametrize(
-    ("limit", "join"),
-    [(10**9, "BroadcastHashJoin"), (20_000, "ShuffledHashJoin"), (100, "SortMergeJoin")],
+    ("limit", "strategy"),
+    [(10**9, "BroadcastHashJoin"), (20_000, "CoGroups"), (100, "SortMergeJoin")],
 )
-def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limit, join):
+def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limit, strategy):
     counts = {tuple(row[:4]): [row[4]] for row in cells.collect() if None not in row[:4]}
     with session_setting(shuffling, LOOKUP_LIMIT_SETTING, limit):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
-    assert physical_plan(attached).count(f"{join} ") == len(PAIRS)
+    assert strategy in physical_plan(attached)
     found = attached.collect()
     assert sorted(row.id for row in found) == list(range(3000))
     for row in found:
@@ -81,10 +82,16 @@ def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limi
             assert row[f"cell_{pair_id}"] == counts.get((pair_id, row[col_1], row[col_2], row.day))
 
 
-def test_lookups_by_day_shuffle_the_rows_once_and_split_a_hot_day(shuffling, rows, cells):
+def test_one_broadcast_serves_all_pairs(rows, cells):
+    attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
+    attached.collect()
+    assert physical_plan(attached).count("ReusedExchange") == len(PAIRS) - 1
+
+
+def test_a_lookup_by_day_splits_a_hot_day(shuffling, rows, cells, monkeypatch):
+    monkeypatch.setattr(lookup, "_ROWS_PER_SLICE", 100)
     with session_setting(shuffling, LOOKUP_LIMIT_SETTING, 50_000):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
-    plan = physical_plan(attached)
-    assert plan.count("Exchange shufflepartitionidpassthrough") == 1 + len(PAIRS)
-    assert "hashpartitioning(a#" not in plan
+    expected = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
+    assert_same_rows(attached, expected.select(*attached.columns))
     assert largest_task_share(attached) < 0.2

@@ -52,11 +52,18 @@ def test_matches_sql(request, results, expected, tables, name):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["attach_account_risk", "risk_fanout_audit", "normalize_daily_shares", "build_dense_panel"],
+    ("name", "limit"),
+    [
+        ("attach_account_risk", 0),
+        ("risk_fanout_audit", 0),
+        ("normalize_daily_shares", 0),
+        ("build_dense_panel", 0),
+        ("widen_series_daily_stats", 200_000),
+        ("score_risk_agreement", 200_000),
+    ],
 )
-def test_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, odd_sql, name):
-    with session_setting(spark, LOOKUP_LIMIT_SETTING, 0):
+def test_with_lookups_too_large_to_broadcast(spark, odd_dir, odd_sql, name, limit):
+    with session_setting(spark, LOOKUP_LIMIT_SETTING, limit):
         assert_same_rows(QUERIES[name](spark, odd_dir), odd_sql[name])
 
 
