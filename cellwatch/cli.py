@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from cellwatch import layout
 from cellwatch.models.autoencoder import LATENT_DIM, SequenceAutoencoder, SequenceAutoencoderModel
@@ -17,7 +18,22 @@ from cellwatch.plans.panel import Scope
 from cellwatch.queries.listing import all_queries
 from cellwatch.runtime import build_session, scratch
 from cellwatch.sources.readers import Inputs
+from cellwatch.sources.schemas import ORDERS, PANEL, PEER_FORECASTS
 from cellwatch.sources.tables import Table
+from cellwatch.streaming import orders, scores
+from cellwatch.streaming.runner import read_stream
+
+# Each streamed table: the schema of its stream, its job, and the job's other inputs.
+_STREAMS = {
+    "daily_totals": (ORDERS, orders.maintain_daily_totals, ()),
+    "series_registry": (ORDERS, orders.maintain_series_registry, ()),
+    "pairs": (ORDERS, orders.maintain_pair_cardinalities, ()),
+    "cell_daily_shares": (ORDERS, orders.maintain_cell_shares, ()),
+    "cell_daily_stats": (ORDERS, orders.maintain_cell_stats, ("risk",)),
+    "scores": (PANEL, scores.maintain_scores, ("catalog", "model")),
+    "causal_scores": (PANEL, scores.maintain_causal_scores, ("catalog", "model")),
+    "daily_errors": (PEER_FORECASTS, scores.maintain_forecast_errors, ("panel", "catalog")),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,19 +76,35 @@ def _train(data: Inputs, args: argparse.Namespace) -> None:
 
 def _detect(data: Inputs, args: argparse.Namespace) -> None:
     """Score every day of the best-covered series with a saved model."""
-    model = SequenceAutoencoderModel.load(args.model or data.path("model_weights"), args.model_name)
+    model = _model(data, args)
     if args.from_orders:
         detect.score_orders(data.spread_orders, model, args.target, _scope(args), args.run_name)
     else:
         detect.detect(data.panel, data.catalog, model, args.target, _scope(args))
 
 
+def _stream(data: Inputs, args: argparse.Namespace) -> None:
+    """Keep a table under <target> current as Parquet files arrive in a folder."""
+    schema, maintain, static_inputs = _STREAMS[args.table]
+    if args.table == "causal_scores":
+        if args.history_end is None:
+            raise SystemExit("causal_scores needs --history-end")
+        maintain = partial(maintain, history_end=args.history_end)
+    inputs = (_model(data, args) if n == "model" else getattr(data, n) for n in static_inputs)
+    arriving = read_stream(data.spark, args.inbox, schema, args.files_per_batch)
+    maintain(arriving, *inputs, args.target, interval=args.interval).awaitTermination()
+
+
 def _query(data: Inputs, args: argparse.Namespace) -> None:
     """Run a ready-made query and store its rows as the table <target>."""
     query = all_queries()[args.name]
     Table(data.spark, args.target, query.__doc__).replace(query(data.spark, data.folder))
 
 
+def _model(data: Inputs, args: argparse.Namespace) -> SequenceAutoencoderModel:
+    return SequenceAutoencoderModel.load(args.model or data.path("model_weights"), args.model_name)
+
+
 def _scope(args: argparse.Namespace) -> Scope:
     return Scope(args.series or None, args.start, args.end)
 
@@ -87,11 +119,15 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cellwatch", description="Anomaly detection over orders.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-
-    def add_job(job: Callable[[Inputs, argparse.Namespace], None]) -> Callable:
+    for name, job, option_groups in (
+        ("generate", _generate, [_run_options, _series_options]),
+        ("train", _train, [_run_options, _scope_options, _training_options]),
+        ("detect", _detect, [_run_options, _scope_options, _model_options]),
+        ("stream", _stream, [_stream_options, _model_options]),
+        ("query", _query, [_query_options]),
+    ):
         options = jobs.add_parser(
-            job.__name__.lstrip("_"),
+            name,
             help=job.__doc__,
             description=job.__doc__,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
@@ -99,34 +135,61 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         options.add_argument("--data", required=True, help="folder of the input tables")
         options.add_argument("--target", required=True, help="folder for the output")
-        options.add_argument("--conf", help="a Spark setting", **assignments)
-        return options.add_argument
-
-    generating, training, detecting, querying = map(add_job, (_generate, _train, _detect, _query))
-
-    iso_date = dt.date.fromisoformat
-    for option in (generating, training, detecting):
-        option("--run-name", help="give the same name again to resume a stopped run on orders")
-    for option in (training, detecting):
-        option("--from-orders", action="store_true", help="build the panel from raw orders")
-        option("--series", type=int, default=layout.TOP_SERIES, help="how many series; 0 for all")
-        option("--start", type=iso_date, default=layout.ANALYSIS_START, help="first day")
-        option("--end", type=iso_date, help="last day; today if not given")
-
-    generating("--dimension", help="a further dimension, as a SQL expression", **assignments)
-    generating("--max-cardinality", type=int, default=layout.MAX_CARDINALITY, help="cell limit")
-    generating("--days", type=int, default=layout.HISTORY_DAYS, help="days of full coverage")
-
-    defaults = TrainingSettings()
-    training("--latent-dim", type=int, default=LATENT_DIM, help="encoder units")
-    training("--epochs", type=int, default=defaults.epochs, help="passes over the windows")
-    training("--batch-size", type=int, default=defaults.batch_size, help="windows per step")
-    training("--learning-rate", type=float, default=defaults.learning_rate, help="Adam's step size")
-    training("--seed", type=int, default=defaults.seed, help="fixes weights and batches")
-    training("--shards", type=int, default=defaults.shards, help="tasks that train in parallel")
-
-    detecting("--model", help="a saved model; the input's model_weights if not given")
-    detecting("--model-name", default=DEFAULT_MODEL, help="which of the stored models")
-
-    querying("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+        options.add_argument("--conf", help="a Spark setting", **_assignments())
+        for add_options in option_groups:
+            add_options(options)
     return parser
+
+
+def _assignments() -> dict[str, Any]:
+    return {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
+def _run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-name", help="give the same name again to resume a run on orders")
+
+
+def _series_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--dimension", help="a further dimension, as a SQL expression", **_assignments())
+    add("--max-cardinality", type=int, default=layout.MAX_CARDINALITY, help="cell limit of a pair")
+    add("--days", type=int, default=layout.HISTORY_DAYS, help="days of full coverage")
+
+
+def _scope_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--from-orders", action="store_true", help="build the panel from raw orders")
+    add("--series", type=int, default=layout.TOP_SERIES, help="how many; 0 for a whole panel")
+    add("--start", type=dt.date.fromisoformat, default=layout.ANALYSIS_START, help="first day")
+    add("--end", type=dt.date.fromisoformat, help="last day; today if not given")
+
+
+def _training_options(parser: argparse.ArgumentParser) -> None:
+    add, defaults = parser.add_argument, TrainingSettings()
+    add("--latent-dim", type=int, default=LATENT_DIM, help="encoder units")
+    add("--epochs", type=int, default=defaults.epochs, help="passes over the windows")
+    add("--batch-size", type=int, default=defaults.batch_size, help="windows per step")
+    add("--learning-rate", type=float, default=defaults.learning_rate, help="Adam's step size")
+    add("--seed", type=int, default=defaults.seed, help="fixes weights and batches")
+    add("--shards", type=int, default=defaults.shards, help="tasks that train in parallel")
+
+
+def _model_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--model", help="a saved model; the input's model_weights if not given")
+    parser.add_argument("--model-name", default=DEFAULT_MODEL, help="which of the stored models")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("table", choices=_STREAMS, metavar="TABLE", help="one of: %(choices)s")
+    add("--inbox", required=True, help="folder in which orders, panel rows or forecasts arrive")
+    add("--interval", help="such as '10 minutes'; if not given, stop once the inbox is done")
+    add("--files-per-batch", type=int, help="the most files to take at once")
+    add("--history-end", type=dt.date.fromisoformat, help="last baseline day of causal_scores")
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    queries = all_queries()
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())

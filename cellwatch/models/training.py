@@ -188,12 +188,24 @@ def _descend(
         # Dividing by the full batch size keeps an epoch's short last batch from weighing more.
         slope = _SLOPES[loss](output - target) / (settings.batch_size * target[0].size)
         for path, gradient in backward(slope).items():
-            means[path] += (1 - _BETA_1) * (gradient - means[path])
-            squares[path] += (1 - _BETA_2) * (np.square(gradient) - squares[path])
-            weights[path] -= rate * means[path] / (np.sqrt(squares[path]) + _EPSILON)
+            _blend(means[path], gradient, _BETA_1)
+            _blend(squares[path], np.square(gradient, out=gradient), _BETA_2)
+            # The gradient's memory is reused, since fresh arrays cost as much as the arithmetic.
+            change = np.sqrt(squares[path], out=gradient)
+            change += _EPSILON
+            np.divide(means[path], change, out=change)
+            change *= rate
+            weights[path] -= change
     return steps
 
 
+def _blend(average: np.ndarray, value: np.ndarray, decay: float) -> None:
+    """Move an exponential moving average towards ``value``, in place."""
+    average -= value
+    average *= decay
+    average += value
+
+
 def _average(updates: pa.Table) -> pa.Table:
     """The mean of some shards' states, weighted by their windows."""
     sizes = updates["n_windows"].to_numpy()

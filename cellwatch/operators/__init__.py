@@ -3,4 +3,7 @@
 Order-side operators (``dimensions`` to ``series``) work on one column per dimension. Model-side
 operators (``panel`` onwards) carry the series key as a single struct column, ``series``: structs
 compare null parts as equal, so one partitioning serves every join and window on the key.
+
+Expressions that repeat over many columns are written as SQL text, because every ``Column``
+operation is a separate call into the JVM. Column names must therefore be plain identifiers.
 """

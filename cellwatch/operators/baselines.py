@@ -62,15 +62,20 @@ def _smooth(lists: pa.ListArray, factors: np.ndarray) -> pa.StructArray:
     """Each non-empty list's best factor, and the level that precedes each of its values."""
     values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
     offsets = np.concatenate([[0], lengths.cumsum()])
-    levels = np.repeat(values[:, np.newaxis], len(factors), axis=1)
-    for step in range(1, lengths.max()):
-        last = offsets[:-1][lengths > step] + step - 1
-        levels[last + 1] = factors * values[last, np.newaxis] + (1 - factors) * levels[last]
-    errors = np.add.reduceat(np.square(values[:, np.newaxis] - levels), offsets[:-1])
-    best = errors.round(9).argmin(axis=1)
-    chosen = levels[np.arange(len(values)), np.repeat(best, lengths)]
+    starts = offsets[:-1]
+
+    def forecasts(alphas: np.ndarray) -> np.ndarray:
+        levels = values.copy()
+        for step in range(1, lengths.max()):
+            last, alpha = starts[lengths > step] + step - 1, alphas[lengths > step]
+            levels[last + 1] = alpha * values[last] + (1 - alpha) * levels[last]
+        return levels
+
+    trials = (forecasts(np.full(len(lists), factor)) for factor in factors)
+    errors = [np.add.reduceat(np.square(values - trial), starts) for trial in trials]
+    best = factors[np.round(errors, 9).argmin(axis=0)]
     return pa.StructArray.from_arrays(
-        [factors[best], pa.ListArray.from_arrays(offsets, chosen)], ["alpha", "forecasts"]
+        [best, pa.ListArray.from_arrays(offsets, forecasts(best))], ["alpha", "forecasts"]
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType
 
 from cellwatch.layout import ACCOUNT, CELL, HISTORY_DAYS, MAX_CARDINALITY, RATIOS, STATISTICS, Pair
@@ -22,7 +23,7 @@ from cellwatch.operators.pairs import (
 )
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans.runs import Run
-from cellwatch.runtime import stage
+from cellwatch.runtime import spread_small_scan, stage
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,8 @@ def generate_series(
     check_schema(risk, RISK)
     dimensions = order_dimensions() if dimensions is None else dimensions
     names = list(dimensions)
+    if len(names) < 2:
+        raise ValueError("series are built from pairs, so at least two dimensions are needed")
     run = Run(orders.sparkSession, target, run_name, (dimensions, max_cardinality, n_days))
     facts = derive_dimensions(orders, dimensions)
 
@@ -140,11 +143,11 @@ def store_series(
 ) -> DataFrame:
     """Store the distinct series, then replace the table by its version with more columns."""
     description = "Series, with the measures of the cells they lie in"
-    if keys:
-        bare = run.store("series", description, lambda: series.distinct_series(facts, keys))
-    else:
-        bare = facts.select().where("false")
-    return run.store("series", description, lambda: extend(bare), step=1)
+    if not keys:
+        return run.store("series", description, lambda: extend(facts.select().where("false")))
+    bare = run.store("series", description, lambda: series.distinct_series(facts, keys))
+    spread = spread_small_scan(bare, F.struct(*keys))
+    return run.store("series", description, lambda: extend(spread), step=1)
 
 
 def store_series_days(

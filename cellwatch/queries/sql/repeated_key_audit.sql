@@ -6,7 +6,9 @@ SELECT
     logistics_delivery_mode, device_brand_label, departement_livraison,
     day, n_rows, n_versions > 1 AS is_conflict
 FROM (
-    SELECT 'order_facts' AS table_name, order_id, count(*) AS n_rows, count(DISTINCT t) AS n_versions
+    SELECT
+        'order_facts' AS table_name, order_id,
+        count(*) AS n_rows, count(DISTINCT t) AS n_versions
     FROM order_facts t GROUP BY ALL
     UNION ALL BY NAME
     SELECT

@@ -1,7 +1,8 @@
 -- Each series' residuals in five-row windows that a sixth row follows.
 -- uses: decomposed_of_input_rows
 WITH filled AS (
-    SELECT *, [coalesce(mean_count_r, 0), coalesce(mean_price_r, 0)] AS y FROM decomposed_of_input_rows
+    SELECT *, [coalesce(mean_count_r, 0), coalesce(mean_price_r, 0)] AS y
+    FROM decomposed_of_input_rows
 ), blocks AS (
     SELECT sid, pos // 5 AS window_id, min(day) AS start_day, list(y ORDER BY pos) AS x
     FROM filled

@@ -128,7 +128,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
 
 
 def spread_small_scan(scan: DataFrame, key: Column) -> DataFrame:
-    """Give a scan of very few splits more tasks, ahead of work that multiplies its rows.
+    """Give a scan of very few splits more tasks, ahead of work that multiplies its size.
 
     A larger scan is returned untouched, so even a hot ``key`` gathers only a few splits' worth
     of rows.

@@ -17,6 +17,7 @@ def lossless_csv(sep: str = ";") -> FileFormat:
         "encoding": "UTF-8",
         "dateFormat": "yyyy-MM-dd",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

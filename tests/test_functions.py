@@ -97,7 +97,7 @@ def test_metrics_of_two_signals(spark, metric, expected):
     assert evaluate(spark, metric(["a", "b"], ["p", "q"]), rows, schema) == pytest.approx(expected)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), min_size=1, max_size=5))
 def test_median_error_of_any_number_of_signals(spark, signals):
     actual, predicted = ([f"double({value})" for value in side] for side in zip(*signals))

@@ -114,6 +114,11 @@ def test_shards_stay_bounded_as_the_data_grows(n_windows, shards):
     assert TrainingSettings().count_shards(n_windows) == shards
 
 
+def test_a_step_budget_ends_training_with_a_whole_epoch(windows):
+    budgeted = SequenceAutoencoder(8, replace(QUICK, step_budget=13)).fit(windows)
+    assert budgeted.digest == SequenceAutoencoder(8, replace(QUICK, epochs=2)).fit(windows).digest
+
+
 def test_without_windows_the_model_keeps_its_first_weights(windows):
     untrained = SequenceAutoencoderModel(initial_weights(autoencoder_layers(8), QUICK.seed))
     assert SequenceAutoencoder(8, QUICK).fit(windows.where("false")).digest == untrained.digest

@@ -44,7 +44,7 @@ def test_short_or_incomplete_series_are_not_decomposed(spark, signal):
     assert set(values(parts, "v_trend", "v_seasonal", "v_r")) == {(None, None, None)}
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(
     pattern=st.lists(st.integers(-50, 50), min_size=2, max_size=8),
     slope=st.integers(-5, 5),

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+from collections import Counter
+from itertools import cycle, product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
@@ -110,17 +111,14 @@ def test_a_schema_mismatch_names_every_problem(spark):
         schemas.check_schema(wrong, schemas.RISK)
 
 
-AWKWARD = ["", " ", " a ", "a;b", '"', '""', "\\", "\\N", "a\nb", "a\r\nb", "a\rb", "#a", "é\xa0"]
-TEXT = st.none() | st.text(st.sampled_from(';"\\\n\r\t #,a é\x00\ufeff'), max_size=4)
-
-
-@settings(max_examples=6, deadline=None, database=None)
-@given(st.lists(st.tuples(TEXT, st.none() | st.floats(allow_nan=False), TEXT), max_size=40))
-@example([(text, 0.1 + 0.2, text) for text in (None, *AWKWARD)])
-def test_an_export_reads_back_exactly(spark, rows):
+def test_an_export_reads_back_exactly(spark, tmp_path):
+    alphabet = ';"\\\n\r\t #,N\xe9\xa0\x00\ufeff\u2028'
+    texts = [None, *("".join(text) for n in range(4) for text in product(alphabet, repeat=n))]
+    numbers = cycle([None, 0.1 + 0.2, -0.0, 5e-324, 1.7e308, float("inf"), float("-inf")])
+    rows = list(zip(texts, numbers, texts))
     df = spark.createDataFrame(rows, "first string, number double, last string")
-    exported = export_csv(df, runtime.new_folder(spark, "export"))
-    assert sorted(map(repr, exported.collect())) == sorted(map(repr, df.collect()))
+    exported = export_csv(df, str(tmp_path))
+    assert Counter(repr(tuple(row)) for row in exported.collect()) == Counter(map(repr, rows))
 
 
 def test_an_export_is_ordinary_text_and_supersedes_the_last_one(spark, tmp_path):
@@ -142,3 +140,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_removes_only_what_was_staged_within_it(spark):
+    outside = runtime.stage(spark.range(3))
+    with runtime.scratch():
+        files = runtime.stage(spark.range(3)).inputFiles()
+    assert not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert outside.count() == 3
