@@ -32,7 +32,7 @@ def upsert_orders(table: Table, load: DataFrame, batch: Batch) -> None:
     touched = rows.select("load_day")
     if table.exists():
         # An order that is sent again moves out of the day of its earlier load.
-        resent = table.read().join(load.select("order_id").distinct(), "order_id", "semi")
+        resent = _earlier_deliveries(table.read(), load)
         touched = touched.union(resent.select("load_day"))
     ranked = [*_SURVIVAL_ORDER]
     ranked += [name for name in rows.columns if name not in ("order_id", "deliveries", *ranked)]
@@ -49,6 +49,13 @@ def upsert_orders(table: Table, load: DataFrame, batch: Batch) -> None:
     table.merge(rows, survivors, batch, table.partitions_of(touched))
 
 
+def _earlier_deliveries(stored: DataFrame, load: DataFrame) -> DataFrame:
+    # Where order numbers rise over time, their range lets the scan skip most of the history.
+    ((first, last),) = load.selectExpr("min(order_id)", "max(order_id)").collect()
+    in_range = stored.where(F.col("order_id").between(first, last))
+    return in_range.join(load.select("order_id").distinct(), "order_id", "semi")
+
+
 def cell_stats_table(spark: SparkSession, path: str) -> Table:
     description = "Statistics of every panel cell and day, with the sums needed to update them"
     return Table(spark, path, description, partition_by="day")

@@ -44,7 +44,7 @@ def stream_cell_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_series_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series discovered in the stream, with its first and last activity."""
     job = partial(orders.maintain_series_registry, _orders(Dataset(spark, data_dir)))
-    return _backfill(spark, job, "series_registry")
+    return _backfill(spark, job, "series_registry").drop("bucket")
 
 
 def stream_pair_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_rescore_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores, kept current by rescoring each series that receives a row."""
     data = Dataset(spark, data_dir)
     job = partial(scores.maintain_scores, _panel(data), data.catalog, data.model())
-    return _backfill(spark, job, "scores")
+    return _backfill(spark, job, "scores").drop("bucket")
 
 
 def stream_causal_scores(spark: SparkSession, data_dir: str) -> DataFrame:

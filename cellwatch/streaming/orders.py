@@ -10,6 +10,7 @@ from cellwatch.layout import ACCOUNT, CELL, MAX_CARDINALITY, PRICE, SERIES_KEY
 from cellwatch.operators.cardinality import pair_growth
 from cellwatch.operators.cells import daily_totals
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
+from cellwatch.operators.keys import series_bucket
 from cellwatch.operators.pairs import all_pairs, explode_pairs
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans import incremental
@@ -35,7 +36,12 @@ def maintain_series_registry(
     orders: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``series_registry`` current. The state is each series with its set of days."""
-    table = Table(orders.sparkSession, f"{target}/series_registry", "When each series was active")
+    table = Table(
+        orders.sparkSession,
+        f"{target}/series_registry",
+        "When each series was active",
+        partition_by="bucket",
+    )
     registry = (
         _facts(orders)
         .groupBy(*SERIES_KEY)
@@ -49,7 +55,7 @@ def maintain_series_registry(
     )
 
     def apply(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(changed, SERIES_KEY, batch)
+        table.upsert(changed.withColumn("bucket", series_bucket(*SERIES_KEY)), SERIES_KEY, batch)
 
     cores = orders.sparkSession.sparkContext.defaultParallelism
     return start(registry, target, apply, interval, state_partitions=cores)

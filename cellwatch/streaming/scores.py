@@ -12,7 +12,7 @@ from cellwatch.layout import RESIDUALS, SERIES_KEY
 from cellwatch.models.autoencoder import SequenceAutoencoderModel
 from cellwatch.operators import peers
 from cellwatch.operators.causal import causal_scores
-from cellwatch.operators.keys import unpack_series
+from cellwatch.operators.keys import series_bucket, unpack_series
 from cellwatch.operators.panel import (
     keyed_rows,
     load_series,
@@ -28,19 +28,28 @@ from cellwatch.sources.tables import Batch, Table
 from cellwatch.streaming.runner import start
 
 
-class _PanelLog:
-    """All panel rows received so far, from which the series of a micro-batch are loaded anew."""
+class _ReceivedPanel:
+    """The merged panel rows so far, from which the series of a micro-batch are loaded anew."""
 
     def __init__(self, catalog: DataFrame, target: str) -> None:
         self._catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
-        self._rows = Table(catalog.sparkSession, f"{target}/panel_log", "Each batch's rows")
+        self._table = Table(
+            catalog.sparkSession, f"{target}/panel", "Panel rows so far", partition_by="bucket"
+        )
 
     def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Record ``rows`` and return the whole loaded history of the series they belong to."""
-        self._rows.append(merge_repeats(rows), batch)
-        touched = stage(self._catalog.join(rows.select("series").distinct(), "series", "semi"))
-        history = select_series(self._rows.read(), touched, at_most=touched.count())
-        return merge_repeats(history, also_by=["somme_bool"])
+        """Store ``rows`` and return the whole loaded history of the series they belong to."""
+
+        def bucketed(panel: DataFrame) -> DataFrame:
+            return panel.withColumn("bucket", series_bucket("series"))
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return bucketed(merge_repeats(stored.unionByName(new)))
+
+        buckets = self._table.partitions_of(bucketed(rows))
+        self._table.merge(bucketed(rows), merged, batch, buckets)
+        touched = self._catalog.join(rows.select("series").distinct(), "series", "semi")
+        return select_series(self._table.read(buckets), touched)
 
 
 def maintain_scores(
@@ -50,18 +59,24 @@ def maintain_scores(
     target: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``scores`` equal to a batch scoring of all rows received.
+    """Keep the table ``scores`` equal to a batch scoring of ``panel``, the rows received.
 
     A new row moves its series' mean, trend and weekly pattern, so the series is rescored whole.
+    Both tables are kept in buckets of series, and a batch rewrites only the buckets it touches.
     """
-    log = _PanelLog(catalog, target)
-    scores = Table(panel.sparkSession, f"{target}/scores", "Anomaly scores per series and day")
+    received = _ReceivedPanel(catalog, target)
+    scores = Table(
+        panel.sparkSession,
+        f"{target}/scores",
+        "Anomaly scores per series and day",
+        partition_by="bucket",
+    )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        rescored = stage(unpack_series(score_panel(log.add(rows, batch), model)))
-        scores.upsert(rescored, [*SERIES_KEY, "day"], batch)
+        rescored = score_panel(received.add(rows, batch), model, keep=["bucket"])
+        scores.upsert(stage(unpack_series(rescored)), [*SERIES_KEY, "day"], batch)
 
-    return start(keyed_rows(check_schema(panel, PANEL)), target, apply, interval)
+    return start(_panel_rows(panel), target, apply, interval)
 
 
 def maintain_causal_scores(
@@ -76,7 +91,7 @@ def maintain_causal_scores(
 
     No score depends on a later day, so only those from a series' earliest new day on are revised.
     """
-    log = _PanelLog(catalog, target)
+    received = _ReceivedPanel(catalog, target)
     scores = Table(
         panel.sparkSession,
         f"{target}/causal_scores",
@@ -87,14 +102,14 @@ def maintain_causal_scores(
     def apply(rows: DataFrame, batch: Batch) -> None:
         changes = rows.groupBy("series").agg(F.expr("min(day) AS changed_from"))
         affected = (
-            causal_scores(log.add(rows, batch), model, history_end)
+            causal_scores(received.add(rows, batch), model, history_end)
             .join(changes, "series", "left")
             .where("day >= changed_from")
             .drop("changed_from")
         )
         scores.upsert(stage(unpack_series(affected)), [*SERIES_KEY, "day"], batch)
 
-    return start(keyed_rows(check_schema(panel, PANEL)), target, apply, interval)
+    return start(_panel_rows(panel), target, apply, interval)
 
 
 def maintain_forecast_errors(
@@ -129,3 +144,7 @@ def maintain_forecast_errors(
 
     checked = peers.check_deliveries(check_schema(deliveries, PEER_FORECASTS))
     return start(checked, target, apply, interval)
+
+
+def _panel_rows(panel: DataFrame) -> DataFrame:
+    return keyed_rows(check_schema(panel, PANEL).selectExpr(*PANEL.names))

@@ -37,7 +37,7 @@ def interrupted(spark, job, target, name):
         job(str(target)).awaitTermination()
     assert table.holds(Batch("stream", 0)) and not table.holds(Batch("stream", 1))
     job(str(target)).awaitTermination()
-    return table.read().withColumnRenamed("pair_id", "channel")
+    return table.read().withColumnRenamed("pair_id", "channel").drop("bucket")
 
 
 @pytest.mark.parametrize(
@@ -66,6 +66,22 @@ def test_rescoring(odd, odd_sql, tmp_path):
     assert_same_rows(interrupted(odd.spark, job, tmp_path, "scores"), odd_sql["score_all_series"])
 
 
+def test_a_late_row_rewrites_only_the_bucket_of_its_series(odd, odd_sql, tmp_path):
+    late = "recorded_date <=> DATE '2021-07-01' AND rtrim(departement_livraison) <=> '13'"
+    table = Table(odd.spark, f"{tmp_path}/scores")
+
+    def deliver(condition):
+        odd.panel.where(condition).write.parquet(f"{tmp_path}/inbox", mode="append")
+        arriving = read_stream(odd.spark, f"{tmp_path}/inbox", PANEL)
+        scores.maintain_scores(arriving, odd.catalog, odd.model(), str(tmp_path)).awaitTermination()
+        return set(table.read().inputFiles())
+
+    old_files = deliver(f"NOT ({late})")
+    rewritten = odd.spark.read.parquet(*(deliver(late) - old_files))
+    assert rewritten.select("departement_livraison").distinct().collect() == [("13",)]
+    assert_same_rows(table.read().drop("bucket"), odd_sql["score_all_series"])
+
+
 def test_forecast_errors_and_quarantine(odd, odd_sql, tmp_path):
     job = partial(scores.maintain_forecast_errors, forecast_stream(odd), odd.panel, odd.catalog)
     errors = interrupted(odd.spark, job, tmp_path, "daily_errors")
