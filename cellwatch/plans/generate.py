@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,13 +96,14 @@ def generate_series(
     overall = cells.merge_moments(moments, daily=False)
     stats = store_cell_stats(run, lambda: cells.with_statistics(overall))
 
-    def coverage_and_stats(bare: DataFrame) -> DataFrame:
-        active_days = stage(cells.count_active_days(moments))
-        covered = series.series_coverage(bare, active_days, pairs, n_days)
-        return series.widen_stats(covered, stats, pairs)
+    def with_coverage(rows: DataFrame) -> DataFrame:
+        return series.series_coverage(rows, stage(cells.count_active_days(moments)), pairs, n_days)
+
+    def with_stats(rows: DataFrame) -> DataFrame:
+        return series.widen_stats(rows, stats, pairs)
 
     series_days = store_series_days(run, facts, keys, daily_stats, pairs)
-    store_series(run, series_days, keys, coverage_and_stats)
+    store_series(run, series_days, keys, with_coverage, with_stats)
     return GeneratedSeries(pairs, keys, store_shares(run, facts, keys, series_days, pairs))
 
 
@@ -139,15 +141,19 @@ def store_cell_daily_stats(run: Run, build: Callable[[], DataFrame]) -> DataFram
 
 
 def store_series(
-    run: Run, facts: DataFrame, keys: Sequence[str], extend: Callable[[DataFrame], DataFrame]
+    run: Run, facts: DataFrame, keys: Sequence[str], *extensions: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Store the distinct series, then replace the table by its version with more columns."""
+    """Store the distinct series, then replace the table by each version with more columns."""
     description = "Series, with the measures of the cells they lie in"
-    if not keys:
-        return run.store("series", description, lambda: extend(facts.select().where("false")))
-    bare = run.store("series", description, lambda: series.distinct_series(facts, keys))
-    spread = spread_small_scan(bare, F.struct(*keys))
-    return run.store("series", description, lambda: extend(spread), step=1)
+    if keys:
+        rows = run.store("series", description, lambda: series.distinct_series(facts, keys))
+        rows = spread_small_scan(rows, F.struct(*keys))
+    else:
+        # Without a kept pair there is no series, nor any column to store yet.
+        rows = facts.select().where("false")
+    for step, extend in enumerate(extensions, 1):
+        rows = run.store("series", description, partial(extend, rows), step=step)
+    return rows
 
 
 def store_series_days(
