@@ -19,6 +19,7 @@ _SURVIVAL_ORDER = ("loaded_at", PRICE, "recorded_date")
 
 
 def order_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``upsert_orders`` keeps."""
     return Table(spark, path, "The latest delivery of every order", partition_by="load_day")
 
 
@@ -57,6 +58,7 @@ def _earlier_deliveries(stored: DataFrame, load: DataFrame) -> DataFrame:
 
 
 def cell_stats_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``merge_cell_stats`` keeps."""
     description = "Statistics of every panel cell and day, with the sums needed to update them"
     return Table(spark, path, description, partition_by="day")
 
@@ -75,6 +77,7 @@ def merge_cell_stats(table: Table, facts: DataFrame, accounts: DataFrame, batch:
 
 
 def cell_shares_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``merge_cell_shares`` keeps."""
     return Table(spark, path, "Every panel cell's shares of its day", partition_by="day")
 
 
@@ -95,6 +98,7 @@ def merge_cell_shares(table: Table, facts: DataFrame, batch: Batch) -> None:
 
 
 def score_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``upsert_scores`` keeps."""
     return Table(spark, path, "The latest scores of every series and day", partition_by="day")
 
 

@@ -1,8 +1,13 @@
-"""Supervised detection: learning financial risk, the known degree of anomaly, from orders."""
+"""Supervised detection: learning financial risk, the known degree of anomaly, from orders.
+
+Without a single training example no model is fitted or saved. The jobs then log a warning and
+give every example a neutral prediction.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,6 +20,8 @@ from cellwatch.operators.dimensions import derive_dimensions, order_dimensions
 from cellwatch.operators.risk import attach_accounts, summarize_accounts
 from cellwatch.runtime import compilable_code, stage
 
+log = logging.getLogger(__name__)
+
 
 def learn_order_risk(
     orders: DataFrame, risk: DataFrame, holdout_start: dt.date, model_path: str
@@ -32,10 +39,13 @@ def learn_order_risk(
         ),
         holdout_start,
     )
+    columns = ("order_id", "day", "is_holdout", "label")
+    if not n_training:
+        return examples.select(*columns, F.lit(0.5).alias("probability"))
     model = order_risk_classifier(list(dimensions), n_training).fit(training)
     model.save(model_path)
     probability = vector_to_array(F.col("probabilities"))[1].alias("probability")
-    return model.transform(examples).select("order_id", "day", "is_holdout", "label", probability)
+    return model.transform(examples).select(*columns, probability)
 
 
 def learn_series_risk(
@@ -57,16 +67,19 @@ def learn_series_risk(
     at_risk = " + ".join(f"p{n + 1}_frisk_avg_pos" for n in range(n_pairs))
     busy_cells = " + ".join(f"int(p{n + 1}_count_tot > 0)" for n in range(n_pairs))
     ratios = series.ratio_columns(n_pairs)
-    examples, training, _ = _split(
+    examples, training, n_training = _split(
         series.normalize_by_daily_totals(wide, cells.daily_totals(facts), n_pairs)
         .selectExpr(*SERIES_KEY, "day", *ratios, f"try_divide({at_risk}, {busy_cells}) AS label")
         .dropna(subset="label"),
         holdout_start,
     )
+    columns = (*SERIES_KEY, "day", "is_holdout", "label")
+    if not n_training:
+        return examples.select(*columns, F.lit(0.0).alias("prediction"))
     with compilable_code(orders.sparkSession):
         model = series_risk_regressor(SERIES_KEY, ratios).fit(training)
     model.save(model_path)
-    return model.transform(examples).select(*SERIES_KEY, "day", "is_holdout", "label", "prediction")
+    return model.transform(examples).select(*columns, "prediction")
 
 
 def _split(examples: DataFrame, holdout_start: dt.date) -> tuple[DataFrame, DataFrame, int]:
@@ -74,5 +87,5 @@ def _split(examples: DataFrame, holdout_start: dt.date) -> tuple[DataFrame, Data
     examples = stage(examples.withColumn("is_holdout", F.col("day") >= holdout_start))
     training = examples.where("NOT is_holdout")
     if not (n_training := training.count()):
-        raise ValueError(f"there is no example before {holdout_start} to learn from")
+        log.warning("there is no example before %s to learn from", holdout_start)
     return examples, training, n_training

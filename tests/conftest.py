@@ -54,6 +54,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows, apart from the saved models."""
+    tables = made_up.odd_tables()
+    emptied = {name: table.slice(0, 0) for name, table in tables.items() if name != "model_weights"}
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables | emptied)
+
+
 @pytest.fixture(scope="session")
 def odd(spark: SparkSession, odd_dir: str) -> Dataset:
     return Dataset(spark, odd_dir)

@@ -12,7 +12,6 @@ from cellwatch.operators.peers import attach_peer_scores
 from cellwatch.queries import statements
 from cellwatch.queries.listing import all_queries
 from cellwatch.runtime import session_setting
-from tests import made_up
 from tests.support import SqlResults, assert_same_rows
 
 QUERIES = {name: query for name, query in all_queries().items() if name in statements.names()}
@@ -20,10 +19,7 @@ TABLES = ("odd", "empty", "small")
 
 
 @pytest.fixture(scope="module")
-def folders(odd_dir, small_dir, tmp_path_factory):
-    tables = made_up.odd_tables()
-    emptied = {name: table.slice(0, 0) for name, table in tables.items() if name != "model_weights"}
-    empty_dir = made_up.write_tables(tmp_path_factory.mktemp("empty"), tables | emptied)
+def folders(odd_dir, empty_dir, small_dir):
     return dict(zip(TABLES, (odd_dir, empty_dir, small_dir)))
 
 

@@ -192,6 +192,16 @@ def test_order_risk_keeps_every_odd_example(odd, odd_sql, tmp_path):
     assert PipelineModel.load(f"{tmp_path}/model").stages
 
 
+@pytest.mark.parametrize(
+    ("amount", "holdout_start", "probability"),
+    [(0.0, HOLDOUT, 0), (5.0, HOLDOUT, 1), (5.0, dt.date(2000, 1, 1), 0.5)],
+)
+def test_order_risk_with_one_class_or_none(odd, tmp_path, amount, holdout_start, probability):
+    risk = odd.risk.withColumn("mtt_rk_12", F.lit(amount))
+    result = supervised.learn_order_risk(odd.orders, risk, holdout_start, f"{tmp_path}/model")
+    assert result.select("probability").distinct().collect() == [(probability,)]
+
+
 def test_series_risk_keeps_every_odd_example(odd, odd_sql, tmp_path):
     result = supervised.learn_series_risk(odd.orders, odd.risk, HOLDOUT, f"{tmp_path}/model")
     expected = {}
