@@ -19,6 +19,7 @@ from cellwatch.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,14 +45,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting unset. It gets a temporary folder that
+    Only a single-process session may leave the setting unset. It gets a temporary folder that
     lasts until the process exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="cellwatch-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -92,10 +93,11 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
     The result survives the loss of any executor. Unlike a cache or a checkpoint, it also lets
-    later steps prune columns and tells the optimizer its true size.
+    later steps prune columns and tells the optimizer its true size. The shuffle files behind it
+    are released at once.
     """
     path = new_folder(df.sparkSession, "stage")
-    with compilable_code(df.sparkSession):
+    with compilable_code(df.sparkSession), session_setting(df.sparkSession, _CLEANUP_SETTING, True):
         df.write.parquet(path)
     if (made := _staged.get(None)) is not None:
         made.append(Folder(df.sparkSession, path))
