@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_OUTPUT_MARKER = "_CELLWATCH"
+
 
 class Folder:
     """A folder accessed through Hadoop's file system API."""
@@ -16,12 +23,20 @@ class Folder:
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.isDirectory(self._path)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -31,17 +46,40 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._child(name)} was created by another writer")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        if self.has(new) or not self._fs.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self._child(new)} was created by another writer")
 
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 
     def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)
+
+
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new path to fill, which takes the place of ``path`` if the block succeeds.
+
+    An earlier output is not deleted, but kept beside it as ``<name>.superseded-<id>``. A folder
+    that holds anything else is refused.
+    """
+    parent_path, _, name = Folder(spark, path).uri.rpartition("/")
+    parent, target, change = Folder(spark, f"{parent_path}/"), Folder(spark, path), uuid.uuid4().hex
+    if parent.has(name) and (held := target.names()) and _OUTPUT_MARKER not in held:
+        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    draft = f"{name}.draft-{change}"
+    yield f"{parent_path}/{draft}"
+    Folder(spark, f"{parent_path}/{draft}").publish_text(_OUTPUT_MARKER, "")
+    if parent.has(name):
+        parent.rename(name, f"{name}.superseded-{change}")
+        log.info("the earlier %s is now %s.superseded-%s", path, name, change)
+    parent.rename(draft, name)

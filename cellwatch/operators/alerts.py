@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.layout import ACCOUNT, CELL, PANEL_PAIRS, PRICE, RESIDUALS, Pair
@@ -16,7 +16,7 @@ from cellwatch.operators.keys import series_order
 from cellwatch.operators.lookup import attach_cells
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.operators.panel import IN_DAY_ORDER
-from cellwatch.operators.ranking import exact_percentile, rank_rows, top_rows
+from cellwatch.operators.ranking import exact_percentile, rank_rows, top_per_group, top_rows
 from cellwatch.operators.scoring import SCORE_TOLERANCE
 from cellwatch.runtime import stage
 
@@ -25,14 +25,9 @@ _DEVIATION_DECIMALS = 6
 
 
 def top_per_day(scored: DataFrame, k: int = 10) -> DataFrame:
-    """Each day's ``k`` highest scores, numbered by ``day_rank``.
-
-    Spark keeps only ``k`` rows per day in each task before it shuffles, so a day is never gathered.
-    """
-    by_score = Window.partitionBy("day").orderBy(
-        F.round("mse_auto", _SCORE_DECIMALS).desc(), *series_order(scored)
-    )
-    return scored.withColumn("day_rank", F.row_number().over(by_score)).where(f"day_rank <= {k}")
+    """Each day's ``k`` highest scores, numbered by ``day_rank``. A day is never gathered whole."""
+    order = [F.round("mse_auto", _SCORE_DECIMALS).desc(), *series_order(scored)]
+    return top_per_group(scored, ["day"], order, k, "day_rank")
 
 
 def worst_rows(rows: DataFrame, measure: str, k: int) -> DataFrame:
@@ -50,7 +45,7 @@ def top_residuals(residuals: DataFrame, k: int = 100) -> DataFrame:
 def flag_scores(scored: DataFrame, percent: int = 99) -> DataFrame:
     """Add the exact ``percent``-th percentile of all scores as ``threshold``, and ``is_flagged``.
 
-    Rows tied with the threshold are not flagged. Scans ``scored`` three times.
+    Rows tied with the threshold are not flagged. ``scored`` is scanned several times.
     """
     threshold = exact_percentile(scored, "mse_auto", ["series", "day"], percent)
     return scored.withColumn("threshold", threshold).withColumn(

@@ -6,12 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.layout import MAX_CARDINALITY, Pair
+from cellwatch.layout import CELL, MAX_CARDINALITY, Pair
+from cellwatch.operators.keys import same_key
 from cellwatch.operators.pairs import explode_combinations, rank_pairs
-from cellwatch.runtime import local_rows
+from cellwatch.operators.ranking import top_per_group
+from cellwatch.runtime import local_rows, stage
 
 # A dimension with at most this many values is tracked as a set of bits.
 _FEW_VALUES = 127
@@ -119,20 +121,50 @@ def kept_pairs(
     return list(kept_pair_sizes(facts, profile_dimensions(facts, names), max_cardinality))
 
 
+def new_sightings(seen: DataFrame, sightings: DataFrame | None) -> DataFrame:
+    """The cells of ``seen`` that earlier ``sightings`` lack, or know by a later ``first_seen``.
+
+    ``is_new`` tells the two kinds apart, and ``corrects`` is the time that no longer holds.
+    """
+    earliest = stage(seen.groupBy(*CELL).agg(F.min("first_seen").alias("first_seen")))
+    same_cell = same_key("known", "seen", CELL)
+    known = (
+        (earliest.where("false") if sightings is None else sightings)
+        .alias("known")
+        .join(earliest.alias("seen"), same_cell, "semi")
+        .groupBy(*CELL)
+        .agg(F.min("first_seen").alias("corrects"))
+    )
+    return (
+        earliest.alias("seen")
+        .join(known.alias("known"), same_cell, "left")
+        .selectExpr("seen.*", "known.pair_id IS NULL AS is_new", "corrects")
+        .where("is_new OR least(first_seen, corrects) IS DISTINCT FROM corrects")
+    )
+
+
 def pair_growth(
-    cells: DataFrame, pairs: Sequence[Pair], max_cardinality: int = MAX_CARDINALITY
+    sightings: DataFrame, pairs: Sequence[Pair], max_cardinality: int = MAX_CARDINALITY
 ) -> DataFrame:
-    """Each pair's cardinality and when it reached the limit, given every cell's ``first_seen``."""
-    # The rank filter is applied within each task before the shuffle, so no pair is gathered whole.
-    by_arrival = Window.partitionBy("pair_id").orderBy("first_seen")
+    """Each pair's cardinality and when it reached the limit, from all ``new_sightings`` so far.
+
+    Each task reduces its sightings to counts per pair and time, so no cell is shuffled.
+    """
+    arrivals = stage(
+        sightings.selectExpr("pair_id", "stack(2, first_seen, 1, corrects, -int(NOT is_new))")
+        .groupBy("pair_id", F.col("col0").alias("first_seen"))
+        .agg(F.sum("col1").alias("n_cells"))
+        .where("n_cells > 0")
+    )
     outgrown = (
-        cells.withColumn("arrival", F.row_number().over(by_arrival))
-        .where(f"arrival = {max_cardinality}")
+        top_per_group(arrivals, ["pair_id"], [F.asc("first_seen")], max_cardinality, "arrival")
+        .selectExpr("*", "sum(n_cells) OVER (PARTITION BY pair_id ORDER BY arrival) AS so_far")
+        .where(f"so_far - n_cells < {max_cardinality} AND {max_cardinality} <= so_far")
         .selectExpr("pair_id", "first_seen AS outgrown_at")
     )
     return (
-        local_rows(cells.sparkSession, pairs, "pair_id int, col_1 string, col_2 string")
-        .join(cells.groupBy("pair_id").count(), "pair_id", "left")
+        local_rows(sightings.sparkSession, pairs, "pair_id int, col_1 string, col_2 string")
+        .join(arrivals.groupBy("pair_id").agg(F.sum("n_cells").alias("count")), "pair_id", "left")
         .join(outgrown, "pair_id", "left")
         .withColumn("cardinality", F.zeroifnull("count"))
         .withColumn("kept", F.col("cardinality") < max_cardinality)

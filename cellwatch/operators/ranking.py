@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cellwatch.runtime import stage
 
+# The sketch behind a percentile misses its rank by at most one part in this many.
+_SKETCH_ACCURACY = 10_000
+
 
 def top_rows(df: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in the column ``rank``."""
@@ -16,6 +19,21 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataF
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def top_per_group(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``rank``.
+
+    Up to a limit, Spark cuts every task's rows to ``k`` per group before it gathers a group. Beyond
+    that limit it would gather them all, so the rows are ranked by a range sort instead.
+    """
+    if k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return ranked.where(F.col(rank) <= k)
+    first = rank_rows(df, order, groups).where(f"row_rank < {k}")
+    return first.selectExpr(*df.columns, f"int(row_rank + 1) AS {rank}")
+
+
 def rank_rows(
     df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()
 ) -> DataFrame:
@@ -55,11 +73,18 @@ def rank_rows(
 def exact_percentile(df: DataFrame, value: str, identity: Sequence[str], percent: int) -> Column:
     """The smallest ``value`` that ``percent`` in a hundred rows do not exceed; null without rows.
 
-    ``identity`` names columns that tell the rows apart.
+    ``identity`` names columns that tell the rows apart. A sketch of guaranteed accuracy brackets
+    the answer, and only the rows inside the bracket are ranked.
     """
-    ranked = _rank_values(df, value, identity)
-    wanted = f"row_rank + 1 = ({percent} * n_ranked + 99) DIV 100"
-    return ranked.where(wanted).select(value).scalar()
+    ends = (min(max(percent / 100 + side * 4 / _SKETCH_ACCURACY, 0), 1) for side in (-1, 1))
+    bracket = F.percentile_approx(value, [float(end) for end in ends], _SKETCH_ACCURACY)
+    n_rows, bounds, lowest, highest = df.agg(F.count(value), bracket, F.min(value), F.max(value)).first()
+    wanted = (percent * n_rows + 99) // 100
+    if wanted <= 1 or wanted == n_rows:
+        return F.lit(lowest if wanted <= 1 else highest).cast(df.schema[value].dataType)
+    n_below = df.where(F.col(value) < bounds[0]).select(F.count("*")).scalar()
+    ranked = _rank_values(df.where(F.col(value).between(*bounds)), value, identity)
+    return ranked.where(F.col("row_rank") + 1 + n_below == wanted).select(value).scalar()
 
 
 def exact_medians(

@@ -1,6 +1,7 @@
 """Tables kept current load by load. Only the days that a load touches are read and rewritten.
 
 Every load carries a ``Batch``, so replaying one, for instance after a stop, changes nothing.
+Loads of orders may arrive in any order of their numbers.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from cellwatch.functions import to_day
 from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, SERIES_KEY
 from cellwatch.operators import cells
+from cellwatch.sources.batches import Batch
 from cellwatch.sources.schemas import ORDERS, check_schema
-from cellwatch.sources.tables import Batch, Table
+from cellwatch.sources.tables import Table
 
 # Of an order's deliveries, the one that is highest in these columns survives. Nulls are lowest.
 _SURVIVAL_ORDER = ("loaded_at", PRICE, "recorded_date")
@@ -105,7 +107,7 @@ def score_table(spark: SparkSession, path: str) -> Table:
 def upsert_scores(table: Table, scores: DataFrame, run_no: int) -> None:
     """Let a detection run's rows replace the stored ones of the same series and day.
 
-    Runs are numbered in rising order. ``scores`` is scanned three times.
+    A run that comes after a higher-numbered one is refused. ``scores`` is scanned three times.
     """
     numbered = scores.withColumn("run_no", F.lit(run_no))
     table.upsert(numbered, [*SERIES_KEY, "day"], Batch("detection", run_no))

@@ -9,21 +9,31 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.sources.tables import Batch, Table
+from cellwatch.sources.batches import Batch
+from cellwatch.sources.tables import Table
 
 
 class Run:
     """Stores a job's stages as tables under ``target``.
 
     A run with the ``name`` and ``settings`` of an earlier one resumes it, skipping the stages that
-    are finished. Any other run, and any run without a name, builds every stage anew.
+    are finished. Any other run, and any run without a name, builds every stage anew. With a
+    ``namespace``, each table is also published there under its own name, for any SQL reader.
     """
 
     def __init__(
-        self, spark: SparkSession, target: str, name: str | None = None, settings: object = None
+        self,
+        spark: SparkSession,
+        target: str,
+        name: str | None = None,
+        settings: object = None,
+        namespace: str | None = None,
     ) -> None:
         self.spark = spark
         self.target = target
+        self._namespace = namespace
+        if namespace:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
         digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
         self._source = f"{name or uuid.uuid4().hex}/{digest}"
 
@@ -40,11 +50,13 @@ class Run:
         build: Callable[[], DataFrame],
         key: Sequence[str] = (),
         step: int = 0,
+        rejects: DataFrame | None = None,
         **layout: Any,
     ) -> DataFrame:
         """Store what ``build`` returns, unless this run already has, and read it back.
 
         A higher ``step`` replaces what an earlier one stored in the same table.
         """
-        stored = Table(self.spark, self.path(table), description, key, **layout)
-        return stored.materialize(build, self.batch(step))
+        name = f"{self._namespace}.{table}" if self._namespace else None
+        stored = Table(self.spark, self.path(table), description, key, name=name, **layout)
+        return stored.materialize(build, self.batch(step), rejects)

@@ -1,7 +1,8 @@
 """Supervised detection: learning financial risk, the known degree of anomaly, from orders.
 
-Without a single training example no model is fitted or saved. The jobs then log a warning and
-give every example a neutral prediction.
+A saved model appears whole or not at all, in the place of any earlier one. Without a single training
+example none is fitted or saved. The jobs then log a warning and give every example a neutral
+prediction.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.files import replacing_folder
 from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, RATIOS, SERIES_KEY
 from cellwatch.models.supervised import order_risk_classifier, series_risk_regressor
 from cellwatch.operators import cells, series
@@ -28,7 +30,7 @@ def learn_order_risk(
 ) -> DataFrame:
     """Learn which orders come from accounts with money at risk, without seeing the account.
 
-    Trains on the orders before ``holdout_start`` and saves the pipeline at the new ``model_path``.
+    Trains on the orders before ``holdout_start`` and saves the pipeline at ``model_path``.
     Returns every dated order with a known risk, with its ``label`` and predicted ``probability``.
     """
     dimensions = order_dimensions()
@@ -43,7 +45,8 @@ def learn_order_risk(
     if not n_training:
         return examples.select(*columns, F.lit(0.5).alias("probability"))
     model = order_risk_classifier(list(dimensions), n_training).fit(training)
-    model.save(model_path)
+    with replacing_folder(orders.sparkSession, model_path) as draft:
+        model.save(draft)
     probability = vector_to_array(F.col("probabilities"))[1].alias("probability")
     return model.transform(examples).select(*columns, probability)
 
@@ -54,7 +57,7 @@ def learn_series_risk(
     """Learn each series day's money at risk per order from its cells' shares of the day.
 
     The ``label`` is the mean of ``frisk_avg_pos`` over the series' cells that had orders. Trains on
-    the days before ``holdout_start`` and saves the pipeline at the new ``model_path``. Returns
+    the days before ``holdout_start`` and saves the pipeline at ``model_path``. Returns
     every series day that has a label, with its ``prediction``.
     """
     facts, n_pairs = derive_dimensions(orders), len(PANEL_PAIRS)
@@ -78,7 +81,8 @@ def learn_series_risk(
         return examples.select(*columns, F.lit(0.0).alias("prediction"))
     with compilable_code(orders.sparkSession):
         model = series_risk_regressor(SERIES_KEY, ratios).fit(training)
-    model.save(model_path)
+    with replacing_folder(orders.sparkSession, model_path) as draft:
+        model.save(draft)
     return model.transform(examples).select(*columns, "prediction")
 
 

@@ -15,7 +15,7 @@ from cellwatch.plans import incremental
 from cellwatch.queries.cells import CHANNEL_CELL_DAY
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import new_folder, stage
-from cellwatch.sources.tables import Batch
+from cellwatch.sources.batches import Batch
 
 # Orders loaded before this day make up the initial load.
 FIRST_INCREMENT = dt.date(2022, 4, 1)
@@ -38,10 +38,9 @@ def merge_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily cell statistics from the initial load, then merge in each later month."""
     data = Dataset(spark, data_dir)
     table = incremental.cell_stats_table(spark, new_folder(spark, "cell-daily-stats"))
-    accounts = stage(data.accounts)
     for number, load in enumerate(_monthly_loads(data.orders)):
         facts = data.facts.where(load)
-        incremental.merge_cell_stats(table, facts, accounts, Batch("loads", number))
+        incremental.merge_cell_stats(table, facts, data.accounts, Batch("loads", number))
     return table.read().selectExpr(*CHANNEL_CELL_DAY, *STATISTICS, "last_loaded_at")
 
 

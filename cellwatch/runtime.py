@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -35,6 +36,10 @@ _FEW_SPLITS = 8
 
 _staged: ContextVar[list[Folder]] = ContextVar("staged")
 
+# For each session and setting that is being overridden: its own value, then those of the open blocks.
+_overrides: dict[tuple[int, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or join, a session with this library's defaults overridden by ``settings``."""
@@ -65,18 +70,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give the session a setting for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+    """Give the session a setting for the length of a block. Blocks of several threads may overlap."""
+    with _overrides_lock:
+        values = _overrides.setdefault((id(spark), name), [spark.conf.get(name, None)])
+        values.append(str(value))
+        spark.conf.set(name, values[-1])
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _overrides_lock:
+            del values[len(values) - 1 - values[::-1].index(str(value))]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _overrides[id(spark), name]
 
 
 def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
@@ -89,16 +104,16 @@ def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, _METHOD_LIMIT_SETTING, limit)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
     The result survives the loss of any executor. Unlike a cache or a checkpoint, it also lets
     later steps prune columns and tells the optimizer its true size. The shuffle files behind it
-    are released at once.
+    are released at once. A filter on ``partition_by`` opens only the files that it selects.
     """
     path = new_folder(df.sparkSession, "stage")
     with compilable_code(df.sparkSession), session_setting(df.sparkSession, _CLEANUP_SETTING, True):
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
     if (made := _staged.get(None)) is not None:
         made.append(Folder(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)

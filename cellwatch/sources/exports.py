@@ -4,29 +4,37 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
-
-from cellwatch.sources.tables import FileFormat, Table
-
-
-def lossless_csv(sep: str = ";") -> FileFormat:
-    """UTF-8 text with a header line. Null is an empty field, and empty text is ``""``."""
-    options = {
-        "sep": sep,
-        "header": "true",
-        "encoding": "UTF-8",
-        "dateFormat": "yyyy-MM-dd",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    # The reader also takes any text equal to ``nullValue`` for null, so none may equal it.
-    reading = {**options, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return FileFormat("csv", options, reading)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cellwatch.files import replacing_folder
+from cellwatch.runtime import compilable_code
+
+# UTF-8 text with a header line. Null is an empty field, and empty text is ``""``.
+_LOSSLESS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ";") -> DataFrame:
-    """Write ``df`` as text, superseding any earlier export at ``path``, and read it back."""
-    return Table(df.sparkSession, path, "Text export", file_format=lossless_csv(sep)).replace(df)
+    """Make ``path`` a plain folder of the text files of ``df``, and read it back.
+
+    The folder appears whole or not at all, in the place of any earlier export.
+    """
+    with replacing_folder(df.sparkSession, path) as draft, compilable_code(df.sparkSession):
+        df.write.csv(draft, sep=sep, **_LOSSLESS)
+    return read_csv(df.sparkSession, path, df.schema, sep)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """Read an export with its declared schema."""
+    # The reader also takes any text equal to ``nullValue`` for null, so none may equal it.
+    options = {**_LOSSLESS, "sep": sep, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+    return spark.read.load(path, "csv", schema, **options)

@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes a folder before it refills it, so a stop in between loses the table,
 and a table cannot be replaced by a query over itself. Here Spark writes each change to a new
 folder, and a small numbered file then names the folders that make up the table. Until that file
-exists readers see the previous rows. Nothing is ever overwritten or deleted.
+exists readers see the previous rows. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import cached_property, reduce
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,56 +21,81 @@ from pyspark.sql.types import StructType
 from cellwatch.files import Folder
 from cellwatch.operators.keys import duplicate_keys, same_key
 from cellwatch.runtime import compilable_code
+from cellwatch.sources.batches import Batch, BatchLog
 
 log = logging.getLogger(__name__)
 
 # A value of a table's partition column, as text.
 Partition = str | None
 
+# When a folder supplies less than this share of its partitions, the next merge takes them along.
+_LEAST_LIVE_SHARE = 0.25
+_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
 
 class DuplicateKeyError(ValueError):
     """A change was refused because it would repeat a key."""
 
 
-class Batch(NamedTuple):
-    """Identifies a change, so that it is applied once however often it is replayed.
-
-    The batches of one source are applied in rising order of ``number``.
-    """
-
-    source: str
-    number: int = 0
-
-
-class FileFormat(NamedTuple):
-    """A Spark data source with the options to write and to read it."""
-
-    name: str
-    write_options: dict[str, str]
-    read_options: dict[str, str]
-
-
-PARQUET = FileFormat("parquet", {}, {})
-
-
 @dataclass
 class _Version:
-    """What a table consists of. A folder maps to the partitions it still supplies, or to None."""
+    """What a table consists of.
+
+    ``folders`` maps each folder to the partitions it still supplies, or to None without partitions.
+    ``outdated`` counts the partitions that it also holds but that have been replaced since.
+    """
 
     number: int = 0
     description: str = ""
+    name: str | None = None
     schema: dict = field(default_factory=dict)
-    file_format: FileFormat = PARQUET
     partition_by: str | None = None
     folders: dict[str, list[Partition] | None] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
-
-    def condition(self, partitions: Collection[Partition] | None) -> str:
-        """SQL that selects the rows of some partitions, or of all for None."""
-        if partitions is None:
+    outdated: dict[str, int] = field(default_factory=dict)
+    rejects: str | None = None
+    batches: dict = field(default_factory=dict)
+
+    def holds(self, batch: Batch | None, in_order: bool = False) -> bool:
+        return batch is not None and BatchLog(self.batches).holds(batch, in_order)
+
+    def scan(self, partitions: Collection[Partition] | None = None) -> tuple[list[str], str]:
+        """The folders to read for some partitions, or for all, and SQL that picks the right rows."""
+        folders = [
+            folder
+            for folder, supplied in self.folders.items()
+            if partitions is None or supplied is None or not set(supplied).isdisjoint(partitions)
+        ]
+        if not folders:
+            return list(self.folders)[:1], "false"
+        cases = " ".join(
+            f"WHEN '{folder}' THEN {self._among(self.folders[folder])}"
+            for folder in folders
+            if folder in self.outdated
+        )
+        current = f"CASE {_FOLDER_OF_ROW} {cases} ELSE true END" if cases else "true"
+        return folders, f"({self._among(partitions)}) AND {current}"
+
+    def without(self, partitions: Collection[Partition]) -> _Version:
+        """This version with some partitions taken out of all folders."""
+        folders, outdated, gone = {}, {}, set(partitions)
+        for folder, supplied in self.folders.items():
+            if remaining := [value for value in supplied if value not in gone]:
+                folders[folder] = remaining
+                if count := self.outdated.get(folder, 0) + len(supplied) - len(remaining):
+                    outdated[folder] = count
+        return replace(self, folders=folders, outdated=outdated)
+
+    def stragglers(self) -> set[Partition]:
+        """The partitions that keep a mostly outdated folder in use."""
+        return {
+            value
+            for folder, count in self.outdated.items()
+            if len(self.folders[folder]) < _LEAST_LIVE_SHARE * (len(self.folders[folder]) + count)
+            for value in self.folders[folder]
+        }
+
+    def _among(self, partitions: Collection[Partition] | None) -> str:
+        if partitions is None or self.partition_by is None:
             return "true"
         column = self.partition_by
         kind = StructType.fromJson(self.schema)[column].dataType.simpleString()
@@ -87,6 +111,10 @@ class Table:
     ``key`` columns are checked to be unique before a change becomes visible. ``schema`` fixes the
     names, order and types of the columns, which are filled by name. ``partition_by`` names a date
     or integer column with few values, such as the day; its values can be replaced one by one.
+
+    ``name`` publishes the table in the catalog as a described view, which follows this and every
+    later change, whoever makes it. With ``keep_versions``, a folder that this very object wrote is
+    removed once that many versions have done without it; no other folder ever is.
     """
 
     spark: SparkSession
@@ -95,7 +123,9 @@ class Table:
     key: Sequence[str] = ()
     schema: StructType | None = None
     partition_by: str | None = None
-    file_format: FileFormat = PARQUET
+    name: str | None = None
+    keep_versions: int | None = None
+    _last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists() and self._versions.has("1.json")
@@ -109,52 +139,68 @@ class Table:
         return self._current().description
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows as they are now, optionally of some partitions only.
+        """The rows as they are now, optionally of some partitions only, in a single scan.
 
         Later changes to the table do not affect the returned DataFrame.
         """
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        return self._read(version, partitions)
+        return self._read(self._stored(), partitions)
+
+    def read_rejects(self) -> DataFrame:
+        """The rows that ``materialize`` set aside when it stored the present ones."""
+        version = self._stored()
+        if version.rejects is None:
+            return self._read(version).where("false")
+        return self._read(replace(version, folders={version.rejects: None}))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses. They may go once no job reads or writes it."""
+        version = self._stored()
+        unused = set(Folder(self.spark, self.path).names()) - {*version.folders, version.rejects}
+        return sorted(f"{self.path}/{name}" for name in unused if name.startswith("data-"))
 
     def register(self, name: str) -> None:
-        """Publish the current rows of a Parquet table in the catalog, as a described view."""
-        version = self._current()
-        comment = version.description.replace("\\", "\\\\").replace("'", "\\'")
-        parts = " UNION ALL ".join(
-            f"SELECT * FROM parquet.`{self.path}/{folder}` WHERE {version.condition(supplied)}"
-            for folder, supplied in version.folders.items()
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS {parts}")
+        """Give a table that is already stored a ``name`` in the catalog."""
+        self.name = name
+        self._commit(self._stored(), None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be a query over this very table, its whole content."""
         return self.materialize(lambda: rows, None)
 
-    def materialize(self, build: Callable[[], DataFrame], batch: Batch | None) -> DataFrame:
+    def materialize(
+        self, build: Callable[[], DataFrame], batch: Batch | None, rejects: DataFrame | None = None
+    ) -> DataFrame:
         """Store what ``build`` returns, unless ``batch`` already did; then read the table.
 
-        This is how a restarted job skips the stages that it has finished.
+        This is how a restarted job skips the stages that it has finished. ``rejects`` are rows of
+        the same columns to keep beside the table. Both become visible in the same step.
         """
         version = self._current()
-        if not version.holds(batch):
-            folder, written = self._write(build())
-            self._check_unique(written)
-            supplied = self.partitions_of(written) if self.partition_by else None
-            emptied = _Version(version.number, version.description)
-            version = self._commit(emptied, {folder: supplied}, written.schema, batch)
-        return self._read(version)
+        if version.holds(batch, in_order=True):
+            self._catch_up(version)
+            return self._read(version)
+        folder, written = self._write(build())
+        self._check_unique(written)
+        renewed = replace(
+            version,
+            schema=written.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders={folder: self.partitions_of(written) if self.partition_by else None},
+            outdated={},
+            rejects=None if rejects is None else self._write(_conform(rejects, written.schema))[0],
+            batches=BatchLog(version.batches).of_source(batch),
+        )
+        return self._read(self._commit(renewed, batch, folder))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows``, creating the table if need be."""
+        """Add ``rows``, creating the table if need be. Batches may come in any order."""
         version = self._current()
         if version.holds(batch):
-            return
+            return self._catch_up(version)
         folder, written = self._write(self._like_stored(rows, version))
         self._check_unique(written.unionByName(self._read(version)) if version.number else written)
         supplied = self.partitions_of(written) if self.partition_by else None
-        self._commit(version, {**version.folders, folder: supplied}, written.schema, batch)
+        self._commit(self._extended(version, folder, supplied, written), batch, folder)
 
     def merge(
         self,
@@ -162,41 +208,45 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch,
         partitions: Collection[Partition] | None = None,
+        in_order: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``.
 
-        ``stored`` holds the present rows of those partitions; other partitions are neither read
-        nor rewritten. Pass ``partitions`` if they are known, or if stored rows move out of
-        partitions that ``rows`` do not touch. A table without ``partition_by`` is one partition.
+        ``stored`` holds the present rows of those partitions. Others are neither read nor rewritten,
+        except for the last few of an otherwise outdated folder. Pass ``partitions`` if they are
+        known, or if stored rows move out of partitions that ``rows`` do not touch. A table without
+        ``partition_by`` is one partition. If the outcome depends on the order of the batches, say
+        ``in_order``, and one that comes after a higher-numbered one is refused.
         """
         version = self._current()
-        if version.holds(batch):
-            return
+        if version.holds(batch, in_order):
+            return self._catch_up(version)
         if self.partition_by and partitions is None:
             partitions = self.partitions_of(rows)
         stored = self._read(version, partitions) if version.number else rows.where("false")
-        folder, written = self._write(self._like_stored(combine(stored, rows), version))
-        self._check_unique(written)
+        merged = self._like_stored(combine(stored, rows), version)
         if self.partition_by:
-            replaced = set(partitions)
-            folders = {
-                name: remaining
-                for name, supplied in version.folders.items()
-                if (remaining := [value for value in supplied if value not in replaced])
-            }
-            folders[folder] = list(partitions)
+            if stragglers := version.without(partitions).stragglers():
+                merged = merged.union(self._read(version, stragglers))
+            supplied = [*partitions, *stragglers]
+            rest = version.without(supplied)
         else:
-            folders = {folder: None}
-        self._commit(version, folders, written.schema, batch)
+            supplied, rest = None, replace(version, folders={})
+        folder, written = self._write(merged)
+        self._check_unique(written)
+        self._commit(self._extended(rest, folder, supplied, written), batch, folder)
 
     def upsert(self, rows: DataFrame, on: Sequence[str], batch: Batch) -> None:
-        """Add ``rows``, dropping the stored rows that equal one of them in the columns ``on``."""
+        """Add ``rows``, dropping the stored rows that equal one of them in the columns ``on``.
+
+        A batch that comes after a higher-numbered one is refused, as it would undo newer rows.
+        """
 
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             same = same_key("stored", "new", on)
             return stored.alias("stored").join(new.alias("new"), same, "anti").unionByName(new)
 
-        self.merge(rows, newest, batch)
+        self.merge(rows, newest, batch, in_order=True)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The distinct values of the partition column in ``rows``."""
@@ -219,24 +269,17 @@ class Table:
             return _Version()
         return _Version(**json.loads(self._versions.read_text(f"{last}.json")))
 
+    def _stored(self) -> _Version:
+        if not (version := self._current()).number:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return version
+
     def _read(
         self, version: _Version, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        source, _, options = version.file_format
-
-        def scan(*folders: str) -> DataFrame:
-            paths = [f"{self.path}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, source, schema, **options)
-
-        if not version.partition_by:
-            return scan(*version.folders)
-        scans = [
-            scan(folder).where(version.condition(wanted))
-            for folder, supplied in version.folders.items()
-            if (wanted := set(supplied) if partitions is None else set(supplied) & set(partitions))
-        ]
-        return reduce(DataFrame.union, scans) if scans else scan(*version.folders).where("false")
+        folders, condition = version.scan(partitions)
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).where(condition)
 
     def _like_stored(self, rows: DataFrame, version: _Version) -> DataFrame:
         if not version.number:
@@ -252,11 +295,9 @@ class Table:
             # Clustered values let Parquet statistics skip the partitions a reader does not want.
             rows = rows.sortWithinPartitions(self.partition_by)
         folder = f"data-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        source, write_options, read_options = self.file_format
         with compilable_code(rows.sparkSession):
-            rows.write.save(path, source, **write_options)
-        return folder, self.spark.read.load(path, source, rows.schema, **read_options)
+            rows.write.parquet(f"{self.path}/{folder}")
+        return folder, self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def _check_unique(self, rows: DataFrame) -> None:
         if self.key and (repeated := duplicate_keys(rows, self.key).count()):
@@ -264,26 +305,56 @@ class Table:
                 f"{self.path} must be unique on {', '.join(self.key)}: {repeated} keys repeat"
             )
 
-    def _commit(
-        self,
-        previous: _Version,
-        folders: dict[str, list[Partition] | None],
-        schema: StructType,
-        batch: Batch | None,
+    def _extended(
+        self, version: _Version, folder: str, supplied: list[Partition] | None, written: DataFrame
     ) -> _Version:
-        version = _Version(
-            number=previous.number + 1,
-            description=self.description or previous.description,
-            schema=schema.jsonValue(),
-            file_format=self.file_format,
-            partition_by=self.partition_by,
-            folders=folders,
-            batches={**previous.batches, **({batch.source: batch.number} if batch else {})},
+        folders, schema = {**version.folders, folder: supplied}, written.schema.jsonValue()
+        return replace(version, folders=folders, schema=schema, partition_by=self.partition_by)
+
+    def _commit(self, changed: _Version, batch: Batch | None, folder: str | None = None) -> _Version:
+        version = replace(
+            changed,
+            number=changed.number + 1,
+            description=self.description or changed.description,
+            name=self.name or changed.name,
+            batches=BatchLog(changed.batches).with_batch(batch),
         )
         self._versions.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
         log.info("stored version %d of %s", version.number, self.path)
+        self._publish(version)
+        if folder and self.keep_versions:
+            self._reclaim(version, folder)
         return version
 
+    def _catch_up(self, version: _Version) -> None:
+        """A run may have stopped between a change and its publication, or have had no name."""
+        if self.name in (None, version.name):
+            self._publish(version)
+        else:
+            self._commit(version, None)
+
+    def _publish(self, version: _Version) -> None:
+        if (name := version.name) is None:
+            return
+        folders, condition = version.scan()
+        location = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+        query = f"SELECT * FROM parquet.`{Folder(self.spark, self.path).uri}/{location}`"
+        comment = version.description.replace("\\", "\\\\").replace("'", "\\'")
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE VIEW {name} COMMENT '{comment}' AS {query} WHERE {condition}")
+            return
+        # Unlike replacing a view, altering it leaves no moment in which the name is missing.
+        self.spark.sql(f"ALTER VIEW {name} AS {query} WHERE {condition}")
+        self.spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = '{comment}')")
+
+    def _reclaim(self, version: _Version, written: str) -> None:
+        for folder in (written, *self._last_used):
+            if folder in version.folders:
+                self._last_used[folder] = version.number
+            elif version.number - self._last_used[folder] >= self.keep_versions:
+                Folder(self.spark, f"{self.path}/{folder}").delete()
+                del self._last_used[folder]
+
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     # The selection refuses a missing column, which ``to`` alone would fill with nulls.

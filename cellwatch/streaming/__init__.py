@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 None of them uses a watermark: a row counts on its own day however late it arrives. Each job keeps
-its checkpoint and tables in one target folder. Every table records the last micro-batch it took, so
-a job restarted on the same folder neither loses nor doubles rows.
+its tables and a checkpoint of its own in a target folder, which several jobs may share. Every table
+records the micro-batches it took and whose they were. So a restarted job neither loses nor doubles
+rows, and one whose checkpoint has gone is refused.
 """

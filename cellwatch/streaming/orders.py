@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellwatch.layout import ACCOUNT, CELL, MAX_CARDINALITY, PRICE, SERIES_KEY
-from cellwatch.operators.cardinality import pair_growth
+from cellwatch.operators.cardinality import new_sightings, pair_growth
 from cellwatch.operators.cells import daily_totals
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
 from cellwatch.operators.keys import series_bucket
@@ -15,32 +15,32 @@ from cellwatch.operators.pairs import all_pairs, explode_pairs
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans import incremental
 from cellwatch.runtime import spread_small_scan, stage
+from cellwatch.sources.batches import Batch
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema
-from cellwatch.sources.tables import Batch, Table
-from cellwatch.streaming.runner import start
+from cellwatch.streaming.runner import start, streamed_table
 
 
 def maintain_daily_totals(
     orders: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``daily_totals`` current. The stream's state is one row per day."""
-    table = Table(orders.sparkSession, f"{target}/daily_totals", "Overall measures of every day")
+    table = streamed_table(orders.sparkSession, target, "daily_totals", "Measures of every day")
 
     def apply(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed, ["day"], batch)
 
-    return start(daily_totals(_facts(orders)), target, apply, interval, state_partitions=4)
+    return start(daily_totals(_facts(orders)), table, apply, interval, state_partitions=4)
 
 
 def maintain_series_registry(
-    orders: DataFrame, target: str, interval: str | None = None
+    orders: DataFrame, target: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep the table ``series_registry`` current. The state is each series with its set of days."""
-    table = Table(
-        orders.sparkSession,
-        f"{target}/series_registry",
-        "When each series was active",
-        partition_by="bucket",
+    """Keep the table ``series_registry`` current. The state is each series with its set of days.
+
+    The first start fixes its ``state_partitions`` for good; by default, the shuffle partitions.
+    """
+    table = streamed_table(
+        orders.sparkSession, target, "series_registry", "When each series was active", "bucket"
     )
     registry = (
         _facts(orders)
@@ -57,34 +57,37 @@ def maintain_series_registry(
     def apply(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed.withColumn("bucket", series_bucket(*SERIES_KEY)), SERIES_KEY, batch)
 
-    cores = orders.sparkSession.sparkContext.defaultParallelism
-    return start(registry, target, apply, interval, state_partitions=cores)
+    return start(registry, table, apply, interval, state_partitions)
 
 
 def maintain_cell_stats(
     orders: DataFrame, risk: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``cell_daily_stats`` current, with the risk as of the stream's start."""
-    table = incremental.cell_stats_table(orders.sparkSession, f"{target}/cell_daily_stats")
+    table = streamed_table(
+        orders.sparkSession, target, "cell_daily_stats", "Statistics of every cell and day", "day"
+    )
     accounts = stage(summarize_accounts(check_schema(risk, RISK)))
 
     def apply(facts: DataFrame, batch: Batch) -> None:
         incremental.merge_cell_stats(table, _spread(facts), accounts, batch)
 
     facts = _facts(orders).select(*SERIES_KEY, "day", ACCOUNT, PRICE, "loaded_at")
-    return start(facts, target, apply, interval)
+    return start(facts, table, apply, interval)
 
 
 def maintain_cell_shares(
     orders: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``cell_daily_shares`` current."""
-    table = incremental.cell_shares_table(orders.sparkSession, f"{target}/cell_daily_shares")
+    table = streamed_table(
+        orders.sparkSession, target, "cell_daily_shares", "Every cell's shares of its day", "day"
+    )
 
     def apply(facts: DataFrame, batch: Batch) -> None:
         incremental.merge_cell_shares(table, _spread(facts), batch)
 
-    return start(_facts(orders).select(*SERIES_KEY, "day", PRICE), target, apply, interval)
+    return start(_facts(orders).select(*SERIES_KEY, "day", PRICE), table, apply, interval)
 
 
 def maintain_pair_cardinalities(
@@ -94,21 +97,24 @@ def maintain_pair_cardinalities(
     max_cardinality: int = MAX_CARDINALITY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``pairs`` current, from the table ``cells`` of every cell's first sighting."""
-    dimensions = order_dimensions() if dimensions is None else dimensions
-    pairs = all_pairs(dimensions)
-    cells = Table(orders.sparkSession, f"{target}/cells", "When each cell was first loaded")
-    summary = Table(orders.sparkSession, f"{target}/pairs", "Pairs with their numbers of cells")
+    """Keep the table ``pairs`` current.
 
-    def earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*CELL).agg(F.expr("min(first_seen) AS first_seen"))
+    A micro-batch rewrites no cell. It adds to the table ``sightings`` only the cells that are new,
+    or that it shows to have been loaded earlier than was known.
+    """
+    dimensions = order_dimensions() if dimensions is None else dimensions
+    spark, pairs = orders.sparkSession, all_pairs(dimensions)
+    sightings = streamed_table(spark, target, "sightings", "When each cell was first loaded")
+    summary = streamed_table(spark, target, "pairs", "Pairs with their numbers of cells")
 
     def apply(facts: DataFrame, batch: Batch) -> None:
-        cells.merge(explode_pairs(_spread(facts), pairs, "first_seen"), earliest, batch)
-        summary.materialize(lambda: pair_growth(cells.read(), pairs, max_cardinality), batch)
+        if not sightings.holds(batch):
+            seen = explode_pairs(_spread(facts), pairs, "first_seen")
+            sightings.append(new_sightings(seen, sightings.read() if batch.number else None), batch)
+        summary.materialize(lambda: pair_growth(sightings.read(), pairs, max_cardinality), batch)
 
     facts = _facts(orders, dimensions).selectExpr(*dimensions, "day", "loaded_at AS first_seen")
-    return start(facts, target, apply, interval)
+    return start(facts, summary, apply, interval)
 
 
 def _facts(orders: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -9,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cellwatch.runtime import new_folder, scratch, session_setting
+from cellwatch.files import Folder
+from cellwatch.runtime import new_folder, scratch, session_setting, stage
+from cellwatch.sources.batches import Batch
 from cellwatch.sources.schemas import check_schema
-from cellwatch.sources.tables import Batch
+from cellwatch.sources.tables import Table
+
+# A reader of a streamed table has the time of this many micro-batches to finish.
+_KEPT_VERSIONS = 10
 
 
 def read_stream(
@@ -36,34 +42,40 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     return read_stream(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))
 
 
+def streamed_table(
+    spark: SparkSession, target: str, name: str, description: str, partition_by: str | None = None
+) -> Table:
+    """A table that a stream changes often, and so clears of the folders it has itself outdated."""
+    path = f"{target}/{name}"
+    return Table(spark, path, description, partition_by=partition_by, keep_versions=_KEPT_VERSIONS)
+
+
 def start(
     stream: DataFrame,
-    target: str,
+    table: Table,
     apply: Callable[[DataFrame, Batch], None],
     interval: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` with the new or changed rows of every micro-batch.
+    """Call ``apply`` with the new or changed rows of every micro-batch, to maintain ``table``.
 
     With an ``interval`` such as ``"10 minutes"`` the stream keeps running. Without one it works
     through what has arrived and stops. ``state_partitions`` sizes the state of an aggregation when
     the stream first starts; every partition costs a commit per batch, even if it is empty.
     """
+    checkpoint = f"{table.path}/_checkpoint"
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        try:
+        stream_id = json.loads(Folder(table.spark, checkpoint).read_text("metadata"))["id"]
+        with scratch():
             # Even a replayed batch that every table skips must be read, to advance the state.
-            rows.persist().count()
-            with scratch():
-                apply(rows, Batch("stream", number))
-        finally:
-            rows.unpersist()
+            apply(stage(rows), Batch("stream", number, stream_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")
-        .option("checkpointLocation", f"{target}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
     if state_partitions is None:

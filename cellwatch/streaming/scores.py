@@ -23,33 +23,23 @@ from cellwatch.operators.panel import (
 from cellwatch.operators.scoring import score_panel
 from cellwatch.operators.signals import residual_signals
 from cellwatch.runtime import stage
+from cellwatch.sources.batches import Batch
 from cellwatch.sources.schemas import CATALOG, PANEL, PEER_FORECASTS, check_schema
-from cellwatch.sources.tables import Batch, Table
-from cellwatch.streaming.runner import start
+from cellwatch.streaming.runner import start, streamed_table
 
 
 class _ReceivedPanel:
     """The merged panel rows so far, from which the series of a micro-batch are loaded anew."""
 
-    def __init__(self, catalog: DataFrame, target: str) -> None:
+    def __init__(self, catalog: DataFrame, target: str, name: str) -> None:
         self._catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
-        self._table = Table(
-            catalog.sparkSession, f"{target}/panel", "Panel rows so far", partition_by="bucket"
-        )
+        self._table = streamed_table(catalog.sparkSession, target, name, "Panel rows so far", "day")
 
     def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Store ``rows`` and return the whole loaded history of the series they belong to."""
-
-        def bucketed(panel: DataFrame) -> DataFrame:
-            return panel.withColumn("bucket", series_bucket("series"))
-
-        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return bucketed(merge_repeats(stored.unionByName(new)))
-
-        buckets = self._table.partitions_of(bucketed(rows))
-        self._table.merge(bucketed(rows), merged, batch, buckets)
+        """Merge ``rows`` into their days, and return the loaded history of their series."""
+        self._table.merge(rows, lambda stored, new: merge_repeats(stored.unionByName(new)), batch)
         touched = self._catalog.join(rows.select("series").distinct(), "series", "semi")
-        return select_series(self._table.read(buckets), touched)
+        return select_series(self._table.read(), touched, at_most=touched.count())
 
 
 def maintain_scores(
@@ -62,21 +52,19 @@ def maintain_scores(
     """Keep the table ``scores`` equal to a batch scoring of ``panel``, the rows received.
 
     A new row moves its series' mean, trend and weekly pattern, so the series is rescored whole.
-    Both tables are kept in buckets of series, and a batch rewrites only the buckets it touches.
+    A batch rewrites only its own days of ``scores_panel``, and its series' buckets of the scores.
     """
-    received = _ReceivedPanel(catalog, target)
-    scores = Table(
-        panel.sparkSession,
-        f"{target}/scores",
-        "Anomaly scores per series and day",
-        partition_by="bucket",
+    received = _ReceivedPanel(catalog, target, "scores_panel")
+    scores = streamed_table(
+        panel.sparkSession, target, "scores", "Anomaly scores per series and day", "bucket"
     )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        rescored = score_panel(received.add(rows, batch), model, keep=["bucket"])
-        scores.upsert(stage(unpack_series(rescored)), [*SERIES_KEY, "day"], batch)
+        rescored = score_panel(received.add(rows, batch), model)
+        bucketed = rescored.withColumn("bucket", series_bucket("series"))
+        scores.upsert(stage(unpack_series(bucketed)), [*SERIES_KEY, "day"], batch)
 
-    return start(_panel_rows(panel), target, apply, interval)
+    return start(_panel_rows(panel), scores, apply, interval)
 
 
 def maintain_causal_scores(
@@ -91,25 +79,17 @@ def maintain_causal_scores(
 
     No score depends on a later day, so only those from a series' earliest new day on are revised.
     """
-    received = _ReceivedPanel(catalog, target)
-    scores = Table(
-        panel.sparkSession,
-        f"{target}/causal_scores",
-        "Scores of each day against earlier days only",
-        partition_by="day",
+    received = _ReceivedPanel(catalog, target, "causal_scores_panel")
+    scores = streamed_table(
+        panel.sparkSession, target, "causal_scores", "Scores against earlier days only", "day"
     )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         changes = rows.groupBy("series").agg(F.expr("min(day) AS changed_from"))
-        affected = (
-            causal_scores(received.add(rows, batch), model, history_end)
-            .join(changes, "series", "left")
-            .where("day >= changed_from")
-            .drop("changed_from")
-        )
+        affected = causal_scores(received.add(rows, batch), model, history_end, changes)
         scores.upsert(stage(unpack_series(affected)), [*SERIES_KEY, "day"], batch)
 
-    return start(_panel_rows(panel), target, apply, interval)
+    return start(_panel_rows(panel), scores, apply, interval)
 
 
 def maintain_forecast_errors(
@@ -127,9 +107,9 @@ def maintain_forecast_errors(
     spark = deliveries.sparkSession
     loaded = load_series(check_schema(panel, PANEL), check_schema(catalog, CATALOG))
     residuals = stage(residual_signals(loaded).select("series", "day", *RESIDUALS))
-    quarantine = Table(spark, f"{target}/quarantine", "Faulty deliveries, unchanged")
-    accepted = Table(spark, f"{target}/accepted", "The latest valid forecasts", partition_by="day")
-    errors = Table(spark, f"{target}/daily_errors", "Each model's daily errors", partition_by="day")
+    quarantine = streamed_table(spark, target, "quarantine", "Faulty deliveries, unchanged")
+    accepted = streamed_table(spark, target, "accepted", "The latest valid forecasts", "day")
+    errors = streamed_table(spark, target, "daily_errors", "Each model's daily errors", "day")
 
     def apply(checked: DataFrame, batch: Batch) -> None:
         quarantine.append(peers.faulty_deliveries(checked), batch)
@@ -143,7 +123,7 @@ def maintain_forecast_errors(
         errors.merge(peers.daily_errors(scores), lambda _, new: new, batch, days)
 
     checked = peers.check_deliveries(check_schema(deliveries, PEER_FORECASTS))
-    return start(checked, target, apply, interval)
+    return start(checked, errors, apply, interval)
 
 
 def _panel_rows(panel: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from cellwatch import runtime
 from cellwatch.sources import schemas
-from cellwatch.sources.exports import export_csv
+from cellwatch.sources.batches import Batch, BatchConflictError
+from cellwatch.sources.exports import export_csv, read_csv
 from cellwatch.sources.readers import read_table
-from cellwatch.sources.tables import Batch, DuplicateKeyError, Table
-from tests.support import assert_same_rows, day, stop_before_commit, values
+from cellwatch.sources.tables import DuplicateKeyError, Table
+from tests.support import assert_same_rows, day, physical_plan, stop_before_commit, values
 
 
 def numbers(table):
@@ -51,6 +52,37 @@ def test_a_replayed_batch_changes_nothing(spark, table):
     assert numbers(table) == [0, 1, 5]
 
 
+def test_a_load_that_was_overtaken_is_still_applied_once(spark, table):
+    for number in (2, 0, 2, 1, 0):
+        table.append(spark.range(number, number + 1), Batch("loads", number))
+    assert numbers(table) == [0, 1, 2]
+
+
+def test_an_upsert_that_was_overtaken_is_refused(spark, table):
+    table.upsert(spark.range(2), ["id"], Batch("runs", 2))
+    with pytest.raises(BatchConflictError, match="comes after number 2"):
+        table.upsert(spark.range(5), ["id"], Batch("runs", 1))
+    assert numbers(table) == [0, 1]
+
+
+def test_after_fifty_loads_a_table_is_one_scan_and_needs_only_some_folders(spark, tmp_path):
+    def load(writer, number):
+        days = spark.range(max(number - 5, 0), number + 1, 1, 1)
+        rows = days.selectExpr("int(id) AS day", f"{number} AS load")
+        touched = [str(day) for day in range(max(number - 5, 0), number + 1)]
+        writer.merge(rows, lambda _, new: new, Batch("loads", number), touched)
+
+    load(Table(spark, str(tmp_path), partition_by="day"), 0)
+    (of_another_run,) = tmp_path.glob("data-*")
+    daily = Table(spark, str(tmp_path), partition_by="day", keep_versions=1)
+    for number in range(1, 50):
+        load(daily, number)
+    assert values(daily.read(), "load", order="day") == [min(day + 5, 49) for day in range(50)]
+    assert physical_plan(daily.read()).count("FileScan") == 1
+    assert spark.read.parquet(*daily.read().inputFiles()).count() <= 4 * 50
+    assert daily.superseded_folders() == [str(of_another_run)]
+
+
 def test_repeated_keys_are_refused(spark, table):
     table.replace(spark.range(3))
     with pytest.raises(DuplicateKeyError):
@@ -99,6 +131,19 @@ def test_a_registered_table_shows_its_description(spark, table):
     assert read_table(spark, "some_numbers").count() == read_table(spark, table.path).count() == 3
 
 
+def test_a_name_follows_every_later_change_whoever_makes_it(spark, tmp_path):
+    def rows(days, n):
+        return spark.range(days).selectExpr("int(id) AS day", f"{n} AS n")
+
+    Table(spark, str(tmp_path), "Counts", partition_by="day", name="followed").replace(rows(3, 1))
+    unaware = Table(spark, str(tmp_path), partition_by="day")
+    unaware.upsert(rows(1, 2), ["day"], Batch("changes"))
+    assert values(spark.table("followed"), "n", order="day") == [2, 1, 1]
+    unaware.replace(rows(1, 3).withColumnRenamed("n", "renamed"))
+    assert spark.sql("SELECT renamed FROM followed").collect() == [(3,)]
+    assert spark.catalog.getTable("followed").description == "Counts"
+
+
 def test_reading_a_table_that_was_never_stored_fails(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -128,7 +173,23 @@ def test_an_export_is_ordinary_text_and_supersedes_the_last_one(spark, tmp_path)
     (file,) = export_csv(df, str(tmp_path)).inputFiles()
     with open(file.removeprefix("file://"), encoding="utf-8", newline="") as text:
         assert list(csv.reader(text, delimiter=";")) == [["name", "day"], ['A;"B"', "2021-08-02"]]
-    assert_same_rows(read_table(spark, str(tmp_path)), df)
+    assert_same_rows(read_csv(spark, str(tmp_path), df.schema), df)
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 1
+
+
+def test_a_stopped_export_leaves_the_last_one(spark, tmp_path):
+    export_csv(spark.range(5), f"{tmp_path}/export")
+    failing = spark.range(9).selectExpr("IF(id = 8, raise_error('bad row'), id) AS id")
+    with pytest.raises(Exception, match="bad row"):
+        export_csv(failing, f"{tmp_path}/export")
+    assert spark.read.csv(f"{tmp_path}/export", header=True).count() == 5
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        export_csv(spark.range(5), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -136,8 +197,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in runtime.stage(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
