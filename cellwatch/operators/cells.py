@@ -2,7 +2,8 @@
 
 The thirteen statistics are derived from *moments*: counts, sums and extremes, which can be merged
 across days or loads without going back to the orders. Price moments are exact decimals, so merged
-statistics equal those of a single pass and the deviation suffers no cancellation.
+statistics equal those of a single pass and the deviation suffers no cancellation. The squares are
+also summed in floating point, which takes over in a cell where they outgrow a decimal.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ _MOMENTS = {
     "count_tot": (_WEIGHT, "sum"),
     "n_prices": (f"IF({PRICE} IS NULL, 0, {_WEIGHT})", "sum"),
     "price_sum": (f"{PRICE} * {_WEIGHT}", "sum"),
-    "price_squares": (f"{PRICE} * {PRICE} * {_WEIGHT}", "sum"),
+    "price_squares": (f"try_multiply({PRICE} * {PRICE}, {_WEIGHT})", "try_sum"),
+    "rough_squares": (f"double({PRICE}) * double({PRICE}) * {_WEIGHT}", "sum"),
     "lowest_price": (PRICE, "min"),
     "highest_price": (PRICE, "max"),
     "n_risks": ("n_risks", "sum"),
@@ -62,7 +64,10 @@ def with_statistics(moments: DataFrame) -> DataFrame:
     # small enough to finish in floating point.
     centre = "CAST(try_divide(price_sum, n_prices) AS decimal(18, 2))"
     squares = "double(price_squares - centre * (price_sum + excess))"
-    variance = f"try_divide({squares}, n_prices) - pow(try_divide(double(excess), n_prices), 2)"
+    exact = f"try_divide({squares}, n_prices) - pow(try_divide(double(excess), n_prices), 2)"
+    rough = "rough_squares / n_prices - pow(double(price_sum) / n_prices, 2)"
+    widest = "pow(double(highest_price - lowest_price) / 2, 2)"
+    variance = f"IF(rough_squares > 1e33, least(greatest({rough}, 0), {widest}), {exact})"
     return (
         moments.selectExpr("*", f"{centre} AS centre")
         .selectExpr("*", "price_sum - centre * n_prices AS excess")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.layout import CELL, PANEL_PAIRS, Pair
+from cellwatch.operators.components import connected_components
 from cellwatch.operators.joins import salted_left_join
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.runtime import stage
@@ -53,47 +54,3 @@ def _links(alerts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     )
     hosts = attendance.groupBy("meeting").agg(F.min("node").alias("neighbour"))
     return salted_left_join(attendance, hosts, "meeting").drop("meeting")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of undirected edges (``node``, ``neighbour``) with its ``component``.
-
-    The label is one of the component's nodes; nodes with no edge to another get no row. Uses
-    randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the first of its
-    neighbourhood under a fresh hash order. Even a long chain takes only logarithmically many
-    passes, and the graph shrinks in each.
-    """
-    merges = []
-    edges = _simplify(edges)
-    while not edges.isEmpty():
-        neighbourhoods = edges.selectExpr(
-            "explode(array(node, neighbour)) AS member",
-            f"IF(xxhash64(node, {len(merges)}) < xxhash64(neighbour, {len(merges)}), "
-            "node, neighbour) AS candidate",
-        )
-        merge = stage(
-            neighbourhoods.groupBy(F.col("member").alias("node")).agg(
-                F.expr(f"min_by(candidate, xxhash64(candidate, {len(merges)})) AS component")
-            )
-        )
-        merges.append(merge)
-        # Both sides are stored, so adaptive execution can split the partition of a busy node.
-        edges = _simplify(
-            edges.join(merge, "node", "left")
-            .join(merge.toDF("neighbour", "other"), "neighbour", "left")
-            .selectExpr("component AS node", "other AS neighbour")
-        )
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "root"), "component", "left").selectExpr(
-            "node", "coalesce(root, component) AS component"
-        )
-    return labels
-
-
-def _simplify(edges: DataFrame) -> DataFrame:
-    """Store the edges without loops, direction or repeats."""
-    undirected = edges.where("node <> neighbour").selectExpr(
-        "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
-    )
-    return stage(undirected.distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.operators.sketches import most_frequent
+from cellwatch.runtime import shuffle_partitions
 
 LOOKUP_LIMIT_SETTING = "spark.cellwatch.maxLookupBytes"
 _DEFAULT_LOOKUP_LIMIT = 128 * 2**20
@@ -43,26 +44,34 @@ def balanced_left_join(
     ((size,),) = right.select(lookup_bytes([key], len(right.columns) - 1)).collect()
     if size <= lookup_limit(left.sparkSession):
         return left.join(F.broadcast(right.where(f"{key} IS NOT NULL")), key, "left")
-    joined = salted_left_join(left, right, key, right_is_unique)
     if cluster_by is None:
-        return joined
-    cluster = F.hash(cluster_by, F.spark_partition_id() % _count_salts(left, cluster_by))
+        return salted_left_join(left, right, key, right_is_unique)
+    key_salts, cluster_salts = count_salts(left, key, cluster_by)
+    joined = salted_left_join(left, right, key, right_is_unique, key_salts)
+    cluster = F.hash(cluster_by, F.spark_partition_id() % cluster_salts)
     return joined.withColumn("cluster", cluster).hint("rebalance", "cluster").drop("cluster")
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, right_is_unique: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    right_is_unique: bool = True,
+    n_salts: Column | None = None,
 ) -> DataFrame:
     """Left join on ``key`` that spreads each frequent key, null included, over several tasks.
 
-    A sketch finds the most frequent keys; adaptive execution splits whatever skew is left.
+    Unless ``n_salts`` says over how many, a sketch of ``left`` finds the most frequent keys.
+    Adaptive execution splits whatever skew is left.
     """
-    left, right = _salt(left, right.where(f"{key} IS NOT NULL"), key, "left_salt")
+    n_salts = count_salts(left, key)[0] if n_salts is None else n_salts
+    left, right = _salt(left, right.where(f"{key} IS NOT NULL"), n_salts, "left_salt")
     if right_is_unique:
         return left.join(right, [key, "left_salt"], "left").drop("left_salt")
     # Salting the right side copies left rows, and a copy may find no partner under its salt.
     # Only keys that do occur on the right are copied, so such a copy is not an unmatched row.
-    right, left = _salt(right, left, key, "right_salt", mark_copies="is_copy")
+    (n_salts,) = count_salts(right, key)
+    right, left = _salt(right, left.withColumn("is_copy", n_salts > 1), n_salts, "right_salt")
     return (
         left.join(right.selectExpr("*", "true AS met"), [key, "left_salt", "right_salt"], "left")
         .where("met OR NOT is_copy")
@@ -70,26 +79,26 @@ def salted_left_join(
     )
 
 
+def count_salts(df: DataFrame, *keys: str) -> list[Column]:
+    """How many salts each value of each key needs so that none fills over half a shuffle partition.
+
+    One pass over ``df`` serves all the keys.
+    """
+    needed = f"int(least(count, ceil({2 * shuffle_partitions(df.sparkSession)} * (count / n_rows))))"
+    frequent = most_frequent(df.select(*keys), keys, _HOT_KEYS, _TRACKED_KEYS)
+    counts = [F.when(F.lit(False), 1) for _ in keys]
+    for place, value, salts in frequent.selectExpr("place", "item", needed).collect():
+        if salts > 1:
+            counts[place] = counts[place].when(F.col(keys[place]).eqNullSafe(value), salts)
+    return [n_salts.otherwise(1) for n_salts in counts]
+
+
 def _salt(
-    split: DataFrame, copied: DataFrame, key: str, salt: str, mark_copies: str | None = None
+    split: DataFrame, copied: DataFrame, n_salts: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Split the hot keys of one side over several salts and copy the other side to each."""
-    n_salts = _count_salts(split, key)
-    if mark_copies:
-        copied = copied.withColumn(mark_copies, n_salts > 1)
     # The input partition separates even exact copies of a row, and is the same on a retry.
     return (
         split.withColumn(salt, F.spark_partition_id() % n_salts),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
-
-
-def _count_salts(df: DataFrame, key: str) -> Column:
-    """How many salts each key needs so that none fills over half a shuffle partition."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = f"int(least(count, ceil({2 * partitions} * (count / n_rows)))) AS salts"
-    frequent = most_frequent(df.select(key), [key], _HOT_KEYS, _TRACKED_KEYS)
-    n_salts = F.when(F.lit(False), 1)
-    for value, salts in frequent.selectExpr("item", needed).where("salts > 1").collect():
-        n_salts = n_salts.when(F.col(key).eqNullSafe(value), salts)
-    return n_salts.otherwise(1)

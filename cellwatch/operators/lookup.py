@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.layout import CELL, Pair
-from cellwatch.operators.joins import lookup_bytes, lookup_limit
+from cellwatch.operators.joins import lookup_bytes, lookup_limit, salted_left_join
+from cellwatch.runtime import local_rows
 
-_ROWS_PER_SLICE = 50_000
+_ROWS_PER_TASK = 250_000
 
 
 def attach_cells(
@@ -30,97 +30,96 @@ def attach_cells(
     ``cells`` should be stored, since a first scan measures it against ``lookup_limit``:
 
     * If all of it fits, one broadcast serves all pairs and ``rows`` is not shuffled.
-    * If each day of it fits, ``rows`` is shuffled once, into slices of days.
-    * Otherwise each pair gets a sort-merge join, whose hot cells adaptive execution splits.
+    * If each day of it fits, ``rows`` is counted and then shuffled once, into slices of days.
+    * Otherwise the rows are expanded by pair, joined with their hot cells salted, and regrouped.
     """
     if not pairs:
         return rows
     by = ["day"] if daily else []
     packed = f"array({', '.join(f'double({measure})' for measure in measures)}) AS measures"
-    lookup = cells.dropna(subset=[*CELL, *by]).selectExpr(*CELL, *by, packed)
-    ((total, largest),) = (
-        lookup.groupBy(*by)
-        .agg(lookup_bytes(["val_1", "val_2"], len(measures)))
-        .selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(bytes), 0)")
-        .collect()
+    lookup = cells.dropna(subset=[*CELL, *by]).selectExpr(
+        "pair_id", f"{_cell_key(*CELL)} AS cell_key", *by, packed
     )
+    # One row per calendar day, whatever the number of cells.
+    day = F.unix_date("day") if daily else F.lit(None)
+    sizes = dict(lookup.groupBy(day).agg(lookup_bytes(["cell_key"], len(measures))).collect())
     limit = lookup_limit(rows.sparkSession)
-    if total <= limit:
+    if sum(sizes.values()) <= limit:
         return _by_broadcast(rows, lookup, pairs, by)
-    if largest <= limit:
-        return _by_day(rows, lookup, pairs)
-    return _by_merge(rows, lookup, pairs, by)
+    if max(sizes.values()) <= limit:
+        return _by_day(rows, lookup, pairs, sizes)
+    return _by_cell(rows, lookup, pairs, by)
+
+
+def _cell_key(pair_id: object, one: str, other: str) -> str:
+    # The length keeps the two values apart whatever characters they contain.
+    return f"concat({pair_id}, ':', octet_length({one}), ':', {one}, {other})"
 
 
 def _by_broadcast(
     rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
 ) -> DataFrame:
-    def cell_key(pair_id: object, one: str, other: str) -> str:
-        # The length keeps the two values apart whatever characters they contain.
-        return f"concat({pair_id}, ':', octet_length({one}), ':', {one}, {other})"
-
     # With the pair inside the key, all joins have the same right side, which Spark builds once.
-    keyed = lookup.selectExpr(cell_key(*CELL), *by, "measures")
     for pair in pairs:
-        side = F.broadcast(keyed.toDF("cell_key", *by, f"cell_{pair.pair_id}"))
-        rows = rows.withColumn("cell_key", F.expr(cell_key(*pair)))
+        side = F.broadcast(lookup.drop("pair_id").toDF("cell_key", *by, f"cell_{pair.pair_id}"))
+        rows = rows.withColumn("cell_key", F.expr(_cell_key(*pair)))
         rows = rows.join(side, ["cell_key", *by], "left")
     return rows.drop("cell_key")
 
 
-def _by_day(rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Deal each day's rows into slices of bounded size, and give each slice that day's cells.
+def _by_day(
+    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], sizes: Mapping[int, int]
+) -> DataFrame:
+    """Send rows and cells of the same days to the same tasks, where every pair is a hash join.
 
-    Joins would need a shuffle per pair, as each has other keys. A cogroup does all pairs at once.
+    All joins include the task among their keys, so they reuse that one shuffle of either side.
     """
+    spark = rows.sparkSession
+    counts = dict(rows.groupBy(F.unix_date("day")).count().collect())
+    per_core = sum(counts.values()) // spark.sparkContext.defaultParallelism + 1
+    plan = list(_deal_days(counts, sizes, min(per_core, _ROWS_PER_TASK), lookup_limit(spark)))
+    days = F.broadcast(local_rows(spark, plan, "day_number int, first_task int, n_tasks int"))
+    n_tasks = max((first + count for _, first, count in plan), default=1)
+
+    def dealt(side: DataFrame, task: str) -> DataFrame:
+        with_day = side.join(days, F.expr("unix_date(day) <=> day_number"))
+        return with_day.selectExpr(*side.columns, f"{task} AS task").repartitionById(n_tasks, "task")
+
+    cells = dealt(lookup, "explode(sequence(first_task, first_task + n_tasks - 1))")
+    rows = dealt(rows, f"first_task + pmod(hash({', '.join(rows.columns)}), n_tasks)")
+    for pair in pairs:
+        # A filter would be pushed below the shuffle, and every pair would then have its own.
+        own = f"explode(IF(pair_id = {pair.pair_id}, array(measures), NULL)) AS cell_{pair.pair_id}"
+        side = cells.selectExpr("task", "day", "cell_key", own).hint("shuffle_hash")
+        rows = rows.withColumn("cell_key", F.expr(_cell_key(*pair)))
+        rows = rows.join(side, ["task", "day", "cell_key"], "left")
+    return rows.drop("task", "cell_key")
+
+
+def _deal_days(
+    counts: Mapping[int | None, int], sizes: Mapping[int, int], max_rows: int, max_bytes: int
+) -> Iterator[tuple[int | None, int, int]]:
+    """Each day's first task and number of tasks: quiet days share one, and busy days get several."""
+    task, held_rows, held_bytes = -1, max_rows, 0
+    for day in sorted(counts, key=lambda day: (day is None, day)):
+        n_tasks, size = math.ceil(counts[day] / max_rows), sizes.get(day, 0)
+        if n_tasks > 1 or held_rows >= max_rows or held_bytes + size > max_bytes:
+            task, held_rows, held_bytes = task + 1, 0, 0
+        yield day, task, n_tasks
+        task, held_rows, held_bytes = task + n_tasks - 1, held_rows + counts[day], held_bytes + size
+
+
+def _by_cell(
+    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
+) -> DataFrame:
+    def key(cell: str) -> str:
+        return f"concat({', '.join([*(f'string({column})' for column in by), cell])}) AS cell_key"
 
-    def attach(own: pa.Table, cells: pa.Table) -> pa.Table:
-        for pair in pairs:
-            found = _measures_of(own, cells.filter(pc.equal(cells["pair_id"], pair.pair_id)), pair)
-            own = own.append_column(f"cell_{pair.pair_id}", found)
-        return own.drop_columns("slice")
-
-    # One row per calendar day, whatever the number of rows.
-    days = F.broadcast(
-        rows.groupBy(F.col("day").alias("sliced_day")).agg(
-            F.expr(f"int(ceil(count(*) / {_ROWS_PER_SLICE})) AS n_slices")
-        )
-    )
-
-    def sliced(side: DataFrame, slices: str) -> DataFrame:
-        with_day = side.join(days, F.expr("day <=> sliced_day"))
-        return with_day.selectExpr(*side.columns, f"{slices} AS slice")
-
-    dealt = sliced(rows, f"pmod(hash({', '.join(rows.columns)}), n_slices)")
-    # The cells are few, but their copies need not be, so all cores share the copying.
-    spread = lookup.repartition(rows.sparkSession.sparkContext.defaultParallelism, *CELL)
-    copied = sliced(spread, "explode(sequence(0, n_slices - 1))")
-    added = ", ".join(f"cell_{pair.pair_id} array<double>" for pair in pairs)
+    own = rows.columns
+    wanted = explode_pairs(rows, pairs, *own).selectExpr(*own, "pair_id", key(_cell_key(*CELL)))
+    found = salted_left_join(wanted, lookup.selectExpr(key("cell_key"), "measures"), "cell_key")
     return (
-        dealt.groupBy("day", "slice")
-        .cogroup(copied.groupBy("day", "slice"))
-        .applyInArrow(attach, f"{rows.schema.toDDL()}, {added}")
+        found.groupBy(*own)
+        .agg(F.expr("map_from_entries(collect_list(struct(pair_id, measures))) AS cells"))
+        .selectExpr(*own, *(f"cells[{pair.pair_id}] AS cell_{pair.pair_id}" for pair in pairs))
     )
-
-
-def _measures_of(rows: pa.Table, cells: pa.Table, pair: Pair) -> pa.ChunkedArray:
-    """For each row, the measures of its cell among one pair's cells, or null."""
-    ones, others = rows[pair.col_1].unique(), rows[pair.col_2].unique()
-
-    def codes(one: pa.ChunkedArray, other: pa.ChunkedArray) -> pa.ChunkedArray:
-        first = pc.index_in(one, ones).cast(pa.int64())
-        return pc.add(pc.multiply(first, len(others)), pc.index_in(other, others))
-
-    wanted = codes(rows[pair.col_1], rows[pair.col_2])
-    return cells["measures"].take(pc.index_in(wanted, codes(cells["val_1"], cells["val_2"])))
-
-
-def _by_merge(
-    rows: DataFrame, lookup: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
-) -> DataFrame:
-    for pair_id, one, other in pairs:
-        side = lookup.where(f"pair_id = {pair_id}").selectExpr(
-            f"val_1 AS {one}", f"val_2 AS {other}", *by, f"measures AS cell_{pair_id}"
-        )
-        rows = rows.join(side.hint("merge"), [one, other, *by], "left")
-    return rows

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cellwatch.layout import PANEL_PAIRS, SERIES_KEY
 from cellwatch.operators import alerts, ranking
-from cellwatch.operators.incidents import connected_components, group_incidents
+from cellwatch.operators.components import connected_components
+from cellwatch.operators.incidents import group_incidents
 from cellwatch.operators.keys import pack_series, unpack_series
 from cellwatch.queries.alerts import group_anomaly_incidents
 from cellwatch.runtime import session_setting
-from tests.support import daily_rows, day, values
+from tests.support import daily_rows, day, physical_plan, values
 
 
 @pytest.fixture
@@ -67,10 +68,12 @@ def groups_of(labelled):
     return set(map(frozenset, groups.values()))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     chain, star = [(n, n + 1) for n in range(500)], [(1000, n) for n in range(1001, 1500)]
     edges = [*chain, *star, (7000, 7000)]
-    labels = connected_components(spark.createDataFrame(edges, "node long, neighbour long"))
+    graph = spark.createDataFrame(edges, "node long, neighbour long")
+    labels = connected_components(graph, edges_per_task)
     assert groups_of(labels.collect()) == {frozenset(range(501)), frozenset(range(1000, 1500))}
 
 
@@ -102,3 +105,17 @@ def test_incidents_of_odd_alerts(spark):
 
 def test_incidents_of_the_sample_tables(spark, medium_dir):
     assert_incidents_match_pairwise_search(group_anomaly_incidents(spark, medium_dir).collect())
+
+
+def test_a_percentile_is_exact_where_its_sketch_is_not(spark):
+    rows = spark.range(0, 300_000, 1, 6).selectExpr("id", "double(id * 7919 % 300000) AS value")
+    percentile = ranking.exact_percentile(rows, "value", ["id"], 99)
+    assert spark.range(1).select(percentile).first()[0] == 296_999
+
+
+@pytest.mark.parametrize("k", [3, 1500])
+def test_top_rows_per_group_are_found_without_gathering_a_group(many_ranges, k):
+    rows = many_ranges.range(6000).selectExpr("id", "id % 3 = 0 AS kind")
+    top = ranking.top_per_group(rows, ["kind"], [F.desc("id")], k, "place")
+    assert values(top.where("kind"), "id", order="place") == list(range(5997, -1, -3))[:k]
+    assert ("row_number" in physical_plan(top)) == ("WindowGroupLimit" in physical_plan(top))

@@ -38,6 +38,13 @@ def test_the_deviation_of_huge_close_prices_is_exact(spark):
     assert stats_of(spark, [("p", None, price) for price in prices]).first().price_std == 0.005
 
 
+def test_prices_whose_squares_outgrow_a_decimal_still_have_a_deviation(spark):
+    top = "9999999999999999.99"
+    orders = [("same", "many", top), *[("apart", None, top), ("apart", None, f"-{top}")] * 200]
+    rows = stats_of(spark, orders, [("many", 1.0)] * 300)
+    assert values(rows, "price_std", order="val_1") == [pytest.approx(1e16), 0]
+
+
 def test_each_risk_average_has_its_own_divisor(spark):
     orders = [("p", "up", "1"), ("p", "down", "1"), ("p", "unknown", "1")]
     row = stats_of(spark, orders, [("up", 10.0), ("down", -4.0)]).first()

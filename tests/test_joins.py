@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def cells(rows):
 
 @pytest.mark.parametrize(
     ("limit", "strategy"),
-    [(10**9, "BroadcastHashJoin"), (20_000, "CoGroups"), (100, "SortMergeJoin")],
+    [(10**9, "BroadcastHashJoin"), (20_000, "ShuffledHashJoin"), (100, "SortMergeJoin")],
 )
 def test_every_lookup_strategy_finds_the_same_cells(shuffling, rows, cells, limit, strategy):
     counts = {tuple(row[:4]): [row[4]] for row in cells.collect() if None not in row[:4]}
@@ -89,9 +91,24 @@ def test_one_broadcast_serves_all_pairs(rows, cells):
 
 
 def test_a_lookup_by_day_splits_a_hot_day(shuffling, rows, cells, monkeypatch):
-    monkeypatch.setattr(lookup, "_ROWS_PER_SLICE", 100)
+    monkeypatch.setattr(lookup, "_ROWS_PER_TASK", 100)
     with session_setting(shuffling, LOOKUP_LIMIT_SETTING, 50_000):
         attached = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
     expected = attach_cells(rows, cells, PAIRS, ["count"], daily=True)
     assert_same_rows(attached, expected.select(*attached.columns))
     assert largest_task_share(attached) < 0.2
+
+
+@pytest.mark.parametrize("limit", [20_000, 100])
+def test_large_lookups_stay_in_the_jvm_and_shuffle_no_more_for_more_pairs(
+    shuffling, rows, cells, limit
+):
+    def n_shuffles(pairs):
+        with session_setting(shuffling, LOOKUP_LIMIT_SETTING, limit):
+            attached = attach_cells(rows, cells, pairs, ["count"], daily=True)
+        attached.collect()
+        plan = physical_plan(attached).partition("Initial Plan")[0]
+        assert not re.search("Python|Arrow|Pandas", plan)
+        return plan.count("- Exchange ")
+
+    assert n_shuffles(PAIRS) == n_shuffles(PAIRS[:1]) <= 3
