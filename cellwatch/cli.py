@@ -6,7 +6,9 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from functools import partial
+from typing import Any
 
 from cellwatch import layout
 from cellwatch.models.autoencoder import LATENT_DIM, SequenceAutoencoder, SequenceAutoencoderModel
@@ -54,6 +56,7 @@ def _generate(data: Inputs, args: argparse.Namespace) -> None:
         max_cardinality=args.max_cardinality,
         n_days=args.days,
         run_name=args.run_name,
+        namespace=args.namespace,
     )
 
 
@@ -66,21 +69,27 @@ def _train(data: Inputs, args: argparse.Namespace) -> None:
         seed=args.seed,
         shards=args.shards,
     )
-    autoencoder, scope = SequenceAutoencoder(args.latent_dim, settings), _scope(args)
-    if args.from_orders:
+    signals, model_path = _signals(layout.SignalSettings(), args), f"{args.target}/model"
+    autoencoder, scope = SequenceAutoencoder(args.latent_dim, settings, signals), _scope(args)
+    if args.from_series:
+        train.train_on_generated(_generated(data, args), model_path, scope, autoencoder)
+    elif args.from_orders:
         train.train_on_orders(data.spread_orders, args.target, scope, autoencoder, args.run_name)
     else:
-        model_path, export_path = f"{args.target}/model", f"{args.target}/training_scores"
+        export_path = f"{args.target}/training_scores"
         train.train(data.panel, data.catalog, model_path, export_path, scope, autoencoder)
 
 
 def _detect(data: Inputs, args: argparse.Namespace) -> None:
     """Score every day of the best-covered series with a saved model."""
-    model = _model(data, args)
-    if args.from_orders:
-        detect.score_orders(data.spread_orders, model, args.target, _scope(args), args.run_name)
+    saved = _model(data, args)
+    job = (saved.with_signals(_signals(saved.signals, args)), args.target, _scope(args))
+    if args.from_series:
+        detect.score_generated(_generated(data, args), *job, args.namespace)
+    elif args.from_orders:
+        detect.score_orders(data.spread_orders, *job, args.run_name, args.namespace)
     else:
-        detect.detect(data.panel, data.catalog, model, args.target, _scope(args))
+        detect.detect(data.panel, data.catalog, *job, namespace=args.namespace)
 
 
 def _stream(data: Inputs, args: argparse.Namespace) -> None:
@@ -105,6 +114,15 @@ def _model(data: Inputs, args: argparse.Namespace) -> SequenceAutoencoderModel:
     return SequenceAutoencoderModel.load(args.model or data.path("model_weights"), args.model_name)
 
 
+def _generated(data: Inputs, args: argparse.Namespace) -> generate.GeneratedSeries:
+    return generate.GeneratedSeries.load(data.spark, args.from_series)
+
+
+def _signals(defaults: layout.SignalSettings, args: argparse.Namespace) -> layout.SignalSettings:
+    given = {field.name: getattr(args, field.name) for field in fields(defaults)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _scope(args: argparse.Namespace) -> Scope:
     return Scope(args.series or None, args.start, args.end)
 
@@ -120,9 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cellwatch", description="Anomaly detection over orders.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, job, option_groups in (
-        ("generate", _generate, [_run_options, _series_options]),
+        ("generate", _generate, [_run_options, _series_options, _catalog_options]),
         ("train", _train, [_run_options, _scope_options, _training_options]),
-        ("detect", _detect, [_run_options, _scope_options, _model_options]),
+        ("detect", _detect, [_run_options, _scope_options, _model_options, _catalog_options]),
         ("stream", _stream, [_stream_options, _model_options]),
         ("query", _query, [_query_options]),
     ):
@@ -149,6 +167,10 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-name", help="give the same name again to resume a run on orders")
 
 
+def _catalog_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--namespace", help="publish the tables by name in this catalog namespace")
+
+
 def _series_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--dimension", help="a further dimension, as a SQL expression", **_assignments())
@@ -158,10 +180,15 @@ def _series_options(parser: argparse.ArgumentParser) -> None:
 
 def _scope_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
-    add("--from-orders", action="store_true", help="build the panel from raw orders")
+    source = parser.add_mutually_exclusive_group().add_argument
+    source("--from-orders", action="store_true", help="build the panel from raw orders")
+    source("--from-series", metavar="FOLDER", help="build it from the target of the generate job")
     add("--series", type=int, default=layout.TOP_SERIES, help="how many; 0 for a whole panel")
     add("--start", type=dt.date.fromisoformat, default=layout.ANALYSIS_START, help="first day")
     add("--end", type=dt.date.fromisoformat, help="last day; today if not given")
+    add("--window-length", type=int, help="rows per window; the model's, or 5, if not given")
+    add("--period", type=int, help="rows per season; the model's, or 7, if not given")
+    add("--rolling-window", type=int, help="rows per rolling mean; the model's, or 15, if not given")
 
 
 def _training_options(parser: argparse.ArgumentParser) -> None:

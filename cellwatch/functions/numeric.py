@@ -30,7 +30,8 @@ def positive_part(column: str) -> Column:
 
 def channel_mean(channels: Sequence[str], n_active: str) -> Column:
     """The sum of the channels, nulls counting as 0, over the number of active ones."""
-    return safe_ratio(" + ".join(f"coalesce({channel}, 0D)" for channel in channels), n_active)
+    total = " + ".join(f"coalesce({channel}, 0D)" for channel in channels)
+    return safe_ratio(total or "0", n_active)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

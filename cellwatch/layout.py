@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
 
@@ -89,3 +90,17 @@ TOP_SERIES = 200
 ANALYSIS_START = dt.date(2021, 6, 1)
 SEASONAL_PERIOD = 7
 WINDOW_LENGTH = 5
+ROLLING_WINDOW = 15
+
+
+@dataclass(frozen=True)
+class SignalSettings:
+    """In rows: a model's window, the season that is removed, and the rolling mean that is shown."""
+
+    window_length: int = WINDOW_LENGTH
+    period: int = SEASONAL_PERIOD
+    rolling_window: int = ROLLING_WINDOW
+
+    def __post_init__(self) -> None:
+        if min(self.window_length, self.rolling_window) < 1 or self.period < 2:
+            raise ValueError(f"invalid signal settings: {self}")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
+from typing import Self
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from cellwatch.layout import SIGNALS, WINDOW_LENGTH
+from cellwatch.layout import SIGNALS, WINDOW_LENGTH, SignalSettings
 from cellwatch.models.base import InvalidModelError, SequenceModel
 from cellwatch.models.networks import Layer
 from cellwatch.models.training import Trainer, TrainingSettings
@@ -16,7 +17,7 @@ from cellwatch.models.training import Trainer, TrainingSettings
 LATENT_DIM = 256
 
 
-def autoencoder_layers(latent_dim: int) -> list[Layer]:
+def autoencoder_layers(latent_dim: int, window_length: int = WINDOW_LENGTH) -> list[Layer]:
     """An encoder whose last state is fed, once per step, to a decoder with one unit per signal.
 
     There is no dense output layer, so reconstructions lie within [-1, 1] and any larger residual
@@ -24,7 +25,7 @@ def autoencoder_layers(latent_dim: int) -> list[Layer]:
     """
     return [
         Layer("encoder", "lstm", len(SIGNALS), latent_dim),
-        Layer("decoder", "lstm", latent_dim, len(SIGNALS), repeats=WINDOW_LENGTH),
+        Layer("decoder", "lstm", latent_dim, len(SIGNALS), repeats=window_length),
     ]
 
 
@@ -34,7 +35,18 @@ class SequenceAutoencoderModel(SequenceModel):
     def _layers(self) -> Sequence[Layer]:
         if "encoder/recurrent_kernel" not in self.weights:
             raise InvalidModelError("encoder/recurrent_kernel is missing")
-        return autoencoder_layers(len(self.weights["encoder/recurrent_kernel"]))
+        latent_dim = len(self.weights["encoder/recurrent_kernel"])
+        return autoencoder_layers(latent_dim, self.signals.window_length)
+
+    @property
+    def signals(self) -> SignalSettings:
+        """How the model's input is prepared: as in its training, or else by the defaults."""
+        names = (field.name for field in fields(SignalSettings))
+        return SignalSettings(**{name: self.settings[name] for name in names if name in self.settings})
+
+    def with_signals(self, signals: SignalSettings | None) -> Self:
+        """The same weights, for input that is prepared in another way."""
+        return self if signals is None else type(self)(self.weights, self.settings | asdict(signals))
 
     def encode(self, windows: DataFrame, output: str = "latent") -> DataFrame:
         """Add the encoder's state after it has read each window."""
@@ -58,15 +70,26 @@ class SequenceAutoencoder(Estimator):
     """Fits one autoencoder to the windows of all series, minimizing the mean absolute error."""
 
     def __init__(
-        self, latent_dim: int = LATENT_DIM, settings: TrainingSettings = TrainingSettings()
+        self,
+        latent_dim: int = LATENT_DIM,
+        settings: TrainingSettings = TrainingSettings(),
+        signals: SignalSettings = SignalSettings(),
     ) -> None:
         super().__init__()
         self.latent_dim = latent_dim
         self.settings = settings
+        self.signals = signals
 
-    def _fit(self, dataset: DataFrame) -> SequenceAutoencoderModel:
-        trainer = Trainer(dataset, "x", "mae", self.settings)
-        weights = trainer.fit(autoencoder_layers(self.latent_dim))
+    def trainer(self, windows: DataFrame) -> Trainer:
+        """The windows, prepared once for any number of autoencoders."""
+        return Trainer(windows, "x", "mae", self.settings)
+
+    def fit_with(self, trainer: Trainer) -> SequenceAutoencoderModel:
+        weights = trainer.fit(autoencoder_layers(self.latent_dim, self.signals.window_length))
+        shape = {"latent_dim": self.latent_dim, "n_windows": trainer.n_windows}
         return SequenceAutoencoderModel(
-            weights, {"latent_dim": self.latent_dim, **asdict(self.settings)}
+            weights, shape | asdict(trainer.settings) | asdict(self.signals)
         )
+
+    def _fit(self, dataset: DataFrame) -> SequenceAutoencoderModel:
+        return self.fit_with(self.trainer(dataset))

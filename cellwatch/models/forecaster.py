@@ -22,7 +22,7 @@ ARCHITECTURES = {
     "stck": ("lstm", "lstm"),
 }
 
-FORECAST_TRAINING = TrainingSettings(epochs=10, step_budget=1000)
+FORECAST_TRAINING = TrainingSettings(epochs=10)
 
 
 def forecaster_layers(architecture: str, units: int) -> list[Layer]:
@@ -57,8 +57,14 @@ class RecurrentForecaster(Estimator):
         self.units = units
         self.settings = settings
 
-    def _fit(self, dataset: DataFrame) -> RecurrentForecasterModel:
-        trainer = Trainer(dataset, "y", "mse", self.settings)
+    def trainer(self, examples: DataFrame) -> Trainer:
+        """The examples, prepared once for any number of forecasters."""
+        return Trainer(examples, "y", "mse", self.settings)
+
+    def fit_with(self, trainer: Trainer) -> RecurrentForecasterModel:
         weights = trainer.fit(forecaster_layers(self.architecture, self.units))
         shape = {"architecture": self.architecture, "units": self.units}
-        return RecurrentForecasterModel(weights, {**shape, **asdict(self.settings)})
+        return RecurrentForecasterModel(weights, shape | asdict(trainer.settings))
+
+    def _fit(self, dataset: DataFrame) -> RecurrentForecasterModel:
+        return self.fit_with(self.trainer(dataset))

@@ -1,9 +1,10 @@
 """Data-parallel training: local Adam steps with periodic averaging (Stich, 2019).
 
-Windows are dealt into shards of bounded size. In each Spark job every shard starts from the same
-broadcast state and takes a number of mini-batch steps; the resulting weights and Adam moments are
-then averaged by shard size. Shards, batches and sums all have a fixed order, so a seed gives the
-same model on any partitioning of the input, and a retried task repeats its result.
+Windows are dealt into shards, and each shard into rounds of bounded size. In each Spark job every
+shard starts from the same broadcast state and takes mini-batch steps over its windows of one round;
+the resulting weights and Adam moments are then averaged by shard size. Shards, batches and sums all
+have a fixed order, so a seed gives the same model on any partitioning of the input, and a retried
+task repeats its result.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.arrays import to_arrow, to_numpy
 from cellwatch.models.networks import Layer, Weights, forward, initial_weights, tensor_shapes
-from cellwatch.runtime import checkpoint
+from cellwatch.runtime import stage
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
@@ -30,21 +29,16 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 # The slope of each loss, given the errors.
 _SLOPES = {"mae": np.sign, "mse": lambda errors: 2 * errors}
 
-# Tiny shards would leave too few consecutive steps in an epoch to learn anything.
-_MIN_BATCHES_PER_SHARD = 7
-
 _UPDATE_SCHEMA = "shard int, n_windows long, steps long, tensors array<array<float>>"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How a network is trained.
+    """How a network is trained. No setting depends on the amount of data.
 
-    ``shards`` is the wanted parallelism. Fewer are used for little data, and more if a shard would
-    exceed ``max_shard_windows``. Shards are averaged at least every ``local_steps`` steps, and no
-    task or collection ever holds more than ``fan_in`` of their states. A ``step_budget`` ends
-    training early, with the epoch in which the shards reach that many steps: progress depends on
-    steps, so much data then takes few epochs and little data many.
+    Each of the ``epochs`` covers every window. ``shards`` optimizers run in parallel, and are
+    averaged after about ``local_steps`` steps or ``local_epochs`` epochs, whichever comes first. No
+    task or collection ever holds more than ``fan_in`` of their states.
     """
 
     epochs: int = 200
@@ -52,20 +46,15 @@ class TrainingSettings:
     learning_rate: float = 0.01
     seed: int = 0
     shards: int = 8
-    max_shard_windows: int = 250_000
     local_steps: int = 200
+    local_epochs: int = 20
     fan_in: int = 32
-    step_budget: int | None = None
 
     def __post_init__(self) -> None:
-        sizes = (self.batch_size, self.shards, self.max_shard_windows, self.local_steps)
+        sizes = (self.batch_size, self.shards, self.local_steps, self.local_epochs)
         if min(sizes) < 1 or self.epochs < 0 or self.fan_in < 2:
             raise ValueError(f"invalid training settings: {self}")
 
-    def count_shards(self, n_windows: int) -> int:
-        useful = n_windows // (self.batch_size * _MIN_BATCHES_PER_SHARD)
-        return max(1, min(self.shards, useful), math.ceil(n_windows / self.max_shard_windows))
-
 
 class TrainingState(NamedTuple):
     """All that training needs to go on. ``tensors`` has three rows: weights and both moments."""
@@ -86,8 +75,8 @@ class TrainingState(NamedTuple):
 class Trainer:
     """Trains networks to map ``x`` to ``target`` on one set of windows, by ``mae`` or ``mse``.
 
-    The windows, identified by ``series`` and ``window_id``, are scanned twice and then kept as a
-    checkpoint, so that the training jobs themselves need no shuffle.
+    The windows, identified by ``series`` and ``window_id``, are scanned twice and then stored by
+    round. So a job reads only the windows that it trains on, and several networks can share them.
     """
 
     def __init__(
@@ -95,80 +84,81 @@ class Trainer:
     ) -> None:
         self._target = target
         self._loss = loss
-        self._settings = settings
+        self.settings = settings
         self.n_windows = windows.count()
-        self.n_shards = settings.count_shards(self.n_windows)
-        self._steps_per_epoch = math.ceil(self.n_windows / self.n_shards / settings.batch_size)
-        matrices = sorted({"x", target})
-        self._shards = (
-            windows.selectExpr(
-                f"xxhash64(to_json(series), window_id, {settings.seed}) AS ticket",
-                *(f"CAST({name} AS array<array<float>>) AS {name}" for name in matrices),
-            )
-            .withColumn("shard", F.expr(f"int(pmod(ticket, {self.n_shards}))"))
-            .repartitionById(self.n_shards, "shard")
-            .sortWithinPartitions("ticket", *matrices)
-            .transform(checkpoint)
+        steps_per_epoch = max(math.ceil(self.n_windows / settings.shards / settings.batch_size), 1)
+        self.n_rounds = math.ceil(steps_per_epoch / settings.local_steps)
+        whole_epochs = min(settings.local_steps // steps_per_epoch, settings.local_epochs)
+        self._epochs_per_job = max(whole_epochs, 1)
+        self._matrices = sorted({"x", target})
+        dealt = windows.selectExpr(
+            f"xxhash64(to_json(series), window_id, {settings.seed}) AS ticket",
+            *(f"CAST({name} AS array<array<float>>) AS {name}" for name in self._matrices),
+            f"int(pmod(ticket, {settings.shards})) AS shard",
+            f"int(pmod(ticket DIV {settings.shards}, {self.n_rounds})) AS round",
         )
+        self._rounds = stage(dealt.hint("rebalance", "round"), partition_by="round")
 
     def fit(self, layers: Sequence[Layer]) -> Weights:
         """Train a network from fresh, seeded weights."""
-        epochs, budget = self._settings.epochs, self._settings.step_budget
-        if budget and self._steps_per_epoch:
-            epochs = min(epochs, math.ceil(budget / self._steps_per_epoch))
-        start = TrainingState.start(layers, initial_weights(layers, self._settings.seed))
-        return self.advance(layers, start, epochs).weights(layers)
+        start = TrainingState.start(layers, initial_weights(layers, self.settings.seed))
+        return self.advance(layers, start, self.settings.epochs).weights(layers)
 
     def advance(self, layers: Sequence[Layer], state: TrainingState, epoch: int) -> TrainingState:
         """Train from ``state`` to the end of ``epoch``."""
-        epochs = epoch - state.epoch
-        steps = epochs * self._steps_per_epoch
-        if steps > 0:
-            jobs = math.ceil(steps / self._settings.local_steps)
-            marks = [state.epoch + Fraction(epochs * job, jobs) for job in range(jobs + 1)]
-            for span in pairwise(marks):
-                state = self._train_span(layers, state, span)
+        for first in range(state.epoch, epoch if self.n_windows else 0, self._epochs_per_job):
+            epochs = range(first, min(first + self._epochs_per_job, epoch))
+            order = np.random.default_rng([self.settings.seed, first]).permutation(self.n_rounds)
+            for number in order.tolist():
+                state = self._train_round(layers, state, number, epochs)
         return state._replace(epoch=epoch)
 
-    def _train_span(
-        self, layers: Sequence[Layer], state: TrainingState, span: tuple[Fraction, Fraction]
+    def windows_of(self, round_number: int) -> DataFrame:
+        """All that one round's job reads, with each shard in a partition of its own."""
+        return (
+            self._rounds.where(F.col("round") == round_number)
+            .repartitionById(self.settings.shards, "shard")
+            .sortWithinPartitions("ticket", *self._matrices)
+        )
+
+    def _train_round(
+        self, layers: Sequence[Layer], state: TrainingState, round_number: int, epochs: range
     ) -> TrainingState:
-        target, loss, settings, steps = self._target, self._loss, self._settings, state.steps
+        target, loss, settings, steps = self._target, self._loss, self.settings, state.steps
         # Three values per parameter of the network, whatever the amount of data.
-        shared = self._shards.sparkSession.sparkContext.broadcast(state.tensors)
+        shared = self._rounds.sparkSession.sparkContext.broadcast(state.tensors)
 
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 shard, tensors = pa.Table.from_batches(batches), shared.value.copy()
                 number = shard["shard"][0].as_py()
                 x, y = to_numpy(shard["x"]), to_numpy(shard[target])
-                examples = ((x[rows], y[rows]) for rows in _batches(len(x), number, span, settings))
+                examples = ((x[at], y[at]) for at in _batches(len(x), number, epochs, settings))
                 taken = _descend(layers, tensors, steps, examples, loss, settings)
                 yield _update(number, len(shard), taken, tensors)
 
-        updates, n_updates = self._shards.mapInArrow(train_shard, _UPDATE_SCHEMA), self.n_shards
+        updates = self.windows_of(round_number).mapInArrow(train_shard, _UPDATE_SCHEMA)
+        n_updates = settings.shards
         while n_updates > settings.fan_in:
             groups = updates.withColumn("shard", F.expr(f"int(shard DIV {settings.fan_in})"))
             updates = groups.groupBy("shard").applyInArrow(_average, _UPDATE_SCHEMA)
             n_updates = math.ceil(n_updates / settings.fan_in)
-        merged = _average(updates.toArrow())
+        collected = updates.toArrow()
         shared.destroy()
+        if not len(collected):
+            return state
+        merged = _average(collected)
         (tensors,) = to_numpy(merged["tensors"])
         return TrainingState(state.epoch, merged["steps"][0].as_py(), tensors)
 
 
 def _batches(
-    n_rows: int, shard: int, span: tuple[Fraction, Fraction], settings: TrainingSettings
+    n_rows: int, shard: int, epochs: range, settings: TrainingSettings
 ) -> Iterator[np.ndarray]:
-    """The rows of each batch between two points of training, given in epochs; shuffled in each."""
-    size = settings.batch_size
-    per_epoch = math.ceil(n_rows / size)
-    first, last = (math.floor(mark * per_epoch) for mark in span)
-    for step in range(first, last):
-        epoch, batch = divmod(step, per_epoch)
-        if step == first or batch == 0:
-            order = np.random.default_rng([settings.seed, shard, epoch]).permutation(n_rows)
-        yield order[batch * size : (batch + 1) * size]
+    """The rows of each batch: every row once per epoch, in a new order each time."""
+    for epoch in epochs:
+        order = np.random.default_rng([settings.seed, shard, epoch]).permutation(n_rows)
+        yield from np.split(order, range(settings.batch_size, n_rows, settings.batch_size))
 
 
 def _descend(

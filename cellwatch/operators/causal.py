@@ -45,13 +45,23 @@ def causal_residuals(panel: DataFrame, history_end: dt.date) -> DataFrame:
 
 
 def causal_scores(
-    panel: DataFrame, model: SequenceAutoencoderModel, history_end: dt.date
+    panel: DataFrame,
+    model: SequenceAutoencoderModel,
+    history_end: dt.date,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
-    """Score each day after ``history_end`` by the last step of the window that ends on it."""
-    windows = trailing_windows(causal_residuals(panel, history_end))
+    """Score each day after ``history_end`` by the last step of the window that ends on it.
+
+    With ``changes``, only each ``series``' days from its ``changed_from`` on reach the model.
+    """
+    residuals = causal_residuals(panel, history_end)
+    windows = trailing_windows(residuals, length=model.signals.window_length)
+    due = windows.where(F.col("day") > history_end)
+    if changes is not None:
+        due = due.join(changes, "series").where("day >= changed_from")
     last_step = (f"element_at(output, -1)[{n}] AS {name}" for n, name in enumerate(RECONSTRUCTIONS))
     return (
-        model.predict(windows.where(F.col("day") > history_end), "output")
+        model.predict(due, "output")
         .selectExpr("series", "day", *RESIDUALS, *last_step)
         .withColumn("mse_auto", mse(RESIDUALS, RECONSTRUCTIONS))
     )

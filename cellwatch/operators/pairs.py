@@ -68,8 +68,8 @@ def filter_pairs(pairs: DataFrame, max_cardinality: int = MAX_CARDINALITY) -> li
     return sorted(Pair(*row) for row in kept.collect())
 
 
-def select_pair(cells: DataFrame, pair_id: int) -> DataFrame:
-    """One pair's rows of a table of cells."""
+def select_pair(cells: DataFrame, pair_id: int | None) -> DataFrame:
+    """One pair's rows of a table of cells; none for None."""
     return cells.where(F.col("pair_id") == pair_id)
 
 

@@ -44,7 +44,7 @@ def score_residuals(
     get errors too, but ``is_scored`` is false on them and reports leave them out.
     """
     rows = zero_fill(residuals.selectExpr("series", "day", *keep, *RESIDUALS))
-    blocks = model.predict(series_blocks(rows), "reconstruction")
+    blocks = model.predict(series_blocks(rows, length=model.signals.window_length), "reconstruction")
     aligned = align_predictions(blocks, {"reconstruction": RECONSTRUCTIONS})
     return (
         score_errors(aligned, {"auto": RECONSTRUCTIONS})
@@ -57,17 +57,19 @@ def score_panel(
     panel: DataFrame, model: SequenceAutoencoderModel, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Score a loaded panel: residual signals, windows, reconstruction and error metrics."""
-    return score_residuals(residual_signals(panel), model, keep)
+    return score_residuals(residual_signals(panel, model.signals.period), model, keep)
 
 
 def compare_models(
     panel: DataFrame, production: SequenceAutoencoderModel, candidate: SequenceAutoencoderModel
 ) -> DataFrame:
     """Per series, both models' mean errors on the scored rows and how often the candidate wins."""
+    if (signals := production.signals) != candidate.signals:
+        raise ValueError("the models were made for differently prepared signals")
     models = {"production": production, "candidate": candidate}
     predictions = {name: suffixed(SIGNALS, name) for name in models}
-    rows = zero_fill(residual_signals(panel).selectExpr("series", "day", *RESIDUALS))
-    blocks = series_blocks(rows)
+    rows = zero_fill(residual_signals(panel, signals.period).select("series", "day", *RESIDUALS))
+    blocks = series_blocks(rows, length=signals.window_length)
     for name, model in models.items():
         blocks = model.predict(blocks, name)
     scored = align_predictions(blocks, predictions).where("is_defined AND is_covered")

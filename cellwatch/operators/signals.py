@@ -7,7 +7,9 @@ All per-series steps are window expressions that share a single shuffle and sort
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,28 +17,36 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions import channel_mean
 from cellwatch.layout import (
-    CHANNELS,
-    COUNT_CHANNELS,
-    PRICE_CHANNELS,
     RESIDUALS,
+    ROLLING_WINDOW,
     SEASONAL_PERIOD,
     SIGNALS,
+    SignalSettings,
     suffixed,
 )
 from cellwatch.operators.panel import IN_DAY_ORDER, WHOLE_SERIES
 from cellwatch.runtime import stage
 
-SIGNAL_CHANNELS = dict(zip(SIGNALS, (COUNT_CHANNELS, PRICE_CHANNELS)))
+
+def signal_channels(panel: DataFrame) -> dict[str, list[str]]:
+    """The panel's channels behind each signal: ``fs_<n>`` for counts and ``fp_<n>`` for prices."""
+    return {
+        signal: [column for column in panel.columns if re.fullmatch(rf"{prefix}_\d+", column)]
+        for signal, prefix in zip(SIGNALS, ("fs", "fp"))
+    }
 
 
 def zscore(
-    panel: DataFrame, columns: Sequence[str] = CHANNELS, baseline: str = "true"
+    panel: DataFrame, columns: Sequence[str] | None = None, baseline: str = "true"
 ) -> DataFrame:
     """Standardize each column within its series by the mean and sample deviation, as ``_n``.
 
     Both are taken over the rows that meet the SQL condition ``baseline``. A constant column has a
-    deviation of exactly 0 and so gives nulls, not amplified rounding noise.
+    deviation of exactly 0 and so gives nulls, not amplified rounding noise. By default, all
+    channels are standardized.
     """
+    if columns is None:
+        columns = list(chain(*signal_channels(panel).values()))
 
     def standardized(column: str) -> str:
         mean, deviation = (
@@ -49,9 +59,10 @@ def zscore(
 
 
 def channel_signals(
-    panel: DataFrame, signals: Mapping[str, Sequence[str]] = SIGNAL_CHANNELS
+    panel: DataFrame, signals: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
     """Average each group of channels, raw and standardized, over the series' active cells."""
+    signals = signal_channels(panel) if signals is None else signals
     raw = {signal: channel_mean(channels, "somme_bool") for signal, channels in signals.items()}
     standardized = {
         f"{signal}_n": channel_mean(suffixed(channels, "n"), "somme_bool")
@@ -61,7 +72,10 @@ def channel_signals(
 
 
 def rolling_mean(
-    panel: DataFrame, signals: Sequence[str] = SIGNALS, window: int = 15, min_periods: int = 1
+    panel: DataFrame,
+    signals: Sequence[str] = SIGNALS,
+    window: int = ROLLING_WINDOW,
+    min_periods: int = 1,
 ) -> DataFrame:
     """The trailing mean of ``_n`` over ``window`` rows of the same series, as ``_ma``."""
     trailing = f"{IN_DAY_ORDER} ROWS {window - 1} PRECEDING"
@@ -140,9 +154,9 @@ def _centred_mean(column: str, period: int) -> str:
     return f"IF({defined}, {total} / {period}, NULL)"
 
 
-def residual_signals(panel: DataFrame) -> DataFrame:
+def residual_signals(panel: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
     """The steps that feed the models: z-scores, the two signals and their decomposition."""
-    return panel.transform(zscore).transform(channel_signals).transform(seasonal_residuals)
+    return seasonal_residuals(channel_signals(zscore(panel)), period=period)
 
 
 class Preprocessed(NamedTuple):
@@ -152,10 +166,10 @@ class Preprocessed(NamedTuple):
     residuals: DataFrame
 
 
-def preprocess(panel: DataFrame) -> Preprocessed:
+def preprocess(panel: DataFrame, settings: SignalSettings = SignalSettings()) -> Preprocessed:
     """Run all preprocessing steps on a loaded panel."""
     own_forms = [*SIGNALS, *suffixed(SIGNALS, "n"), *suffixed(SIGNALS, "ma")]
-    rows = rolling_mean(residual_signals(panel))
+    rows = rolling_mean(residual_signals(panel, settings.period), window=settings.rolling_window)
     staged = stage(rows.selectExpr("series", "day", *own_forms, *RESIDUALS))
     signals = adjust_global_trend(shift_positive(staged)).selectExpr(
         "series", "day", *own_forms, *suffixed(SIGNALS, "t"), *suffixed(SIGNALS, "s"), *RESIDUALS

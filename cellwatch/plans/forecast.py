@@ -33,10 +33,12 @@ def train_forecasters(
         .selectExpr("series", "window_id", "target_day AS day", "x", "y")
         .withColumn("is_holdout", F.col("day") >= holdout_start)
     )
-    predicted = examples
+    predicted, trainers = examples, {}
     for forecaster in forecasters:
         name = forecaster.architecture
-        model = forecaster.fit(examples.where("NOT is_holdout"))
+        if forecaster.settings not in trainers:
+            trainers[forecaster.settings] = forecaster.trainer(examples.where("NOT is_holdout"))
+        model = forecaster.fit_with(trainers[forecaster.settings])
         model.save(f"{target}/{name}", name)
         predicted = model.predict(predicted, name)
     by_name = ", ".join(f"'{each.architecture}', {each.architecture}" for each in forecasters)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType
 
@@ -21,14 +21,17 @@ from cellwatch.operators.pairs import (
     filter_pairs,
     rank_pairs,
     retained_dimensions,
+    select_pair,
 )
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans.runs import Run
 from cellwatch.runtime import spread_small_scan, stage
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of
+from cellwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_SERIES_DESCRIPTION = "Series, with the measures of the cells they lie in"
 _CELL_TYPES = dict(zip(CELL, (IntegerType(), StringType(), StringType())))
 _STATISTIC_TYPES = {
     **dict.fromkeys(STATISTICS, DoubleType()),
@@ -39,11 +42,21 @@ _STATISTIC_TYPES = {
 
 @dataclass(frozen=True)
 class GeneratedSeries:
-    """The kept pairs, the dimensions that form the series key, and the stored wide shares."""
+    """What series building stored under ``target``: its kept pairs, series key and tables."""
 
+    spark: SparkSession
+    target: str
     pairs: list[Pair]
     keys: list[str]
-    shares: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, target: str) -> GeneratedSeries:
+        pairs = _stored_pairs(spark, target)
+        columns = Table(spark, f"{target}/series").read().columns
+        return cls(spark, target, pairs, retained_dimensions(columns, pairs))
+
+    def table(self, name: str) -> DataFrame:
+        return Table(self.spark, f"{self.target}/{name}").read()
 
     def long_shares(self) -> DataFrame:
         """The shares with one row per series, day and ``pair_id``."""
@@ -52,7 +65,7 @@ class GeneratedSeries:
             for n, pair in enumerate(self.pairs)
         )
         fields = ", ".join(["pair_id: int", *(f"{ratio}: double" for ratio in RATIOS)])
-        return self.shares.selectExpr(
+        return self.table("shares").selectExpr(
             "day", *self.keys, f"inline(CAST(array({rows}) AS array<struct<{fields}>>))"
         )
 
@@ -66,12 +79,14 @@ def generate_series(
     max_cardinality: int = MAX_CARDINALITY,
     n_days: int = HISTORY_DAYS,
     run_name: str | None = None,
+    namespace: str | None = None,
 ) -> GeneratedSeries:
     """Build and store all series tables under ``target``.
 
     They are ``repeated_risk_accounts``, ``pairs``, ``cell_moments``, ``cell_daily_stats``,
-    ``cell_stats``, ``series_days``, ``series`` and ``shares``. Run again under the same
-    ``run_name`` to resume after a stop.
+    ``cell_stats``, ``series_days``, ``series``, ``daily_totals`` and ``shares``. With a
+    ``namespace`` they can also be read there by name. Run again under the same ``run_name`` to
+    resume after a stop.
     """
     check_schema(orders, ORDERS)
     check_schema(risk, RISK)
@@ -79,7 +94,8 @@ def generate_series(
     names = list(dimensions)
     if len(names) < 2:
         raise ValueError("series are built from pairs, so at least two dimensions are needed")
-    run = Run(orders.sparkSession, target, run_name, (dimensions, max_cardinality, n_days))
+    settings = (dimensions, max_cardinality, n_days)
+    run = Run(orders.sparkSession, target, run_name, settings, namespace)
     facts = derive_dimensions(orders, dimensions)
 
     _report_repeated_accounts(run, risk)
@@ -87,24 +103,49 @@ def generate_series(
     keys = retained_dimensions(names, pairs)
     log.info("%d pairs kept; dimensions dropped: %s", len(pairs), dropped_dimensions(names, pairs))
 
+    def sums() -> DataFrame:
+        accounts = stage(summarize_accounts(risk))
+        return cells.merge_moments(cells.order_moments(facts, accounts, pairs))
+
     moments = run.store(
         "cell_moments",
         "Mergeable sums per cell and day, from which both statistics tables are derived",
-        lambda: cells.merge_moments(cells.order_moments(facts, summarize_accounts(risk), pairs)),
+        sums,
     )
     daily_stats = store_cell_daily_stats(run, lambda: cells.with_statistics(moments))
     overall = cells.merge_moments(moments, daily=False)
     stats = store_cell_stats(run, lambda: cells.with_statistics(overall))
 
-    def with_coverage(rows: DataFrame) -> DataFrame:
-        return series.series_coverage(rows, stage(cells.count_active_days(moments)), pairs, n_days)
+    series_days = store_series_days(run, facts, keys, daily_stats, pairs)
 
-    def with_stats(rows: DataFrame) -> DataFrame:
-        return series.widen_stats(rows, stats, pairs)
+    def measured_series() -> DataFrame:
+        rows = series.distinct_series(series_days, keys) if keys else facts.select().where("false")
+        covered = series.series_coverage(rows, stage(cells.count_active_days(moments)), pairs, n_days)
+        return series.widen_stats(covered, stats, pairs)
 
-    series_days = store_series_days(run, facts, keys, daily_stats, pairs)
-    store_series(run, series_days, keys, with_coverage, with_stats)
-    return GeneratedSeries(pairs, keys, store_shares(run, facts, keys, series_days, pairs))
+    run.store("series", _SERIES_DESCRIPTION, measured_series)
+    totals = run.store("daily_totals", "Measures of every day", lambda: cells.daily_totals(facts))
+    store_shares(run, totals, keys, series_days, pairs)
+    return GeneratedSeries(run.spark, target, pairs, keys)
+
+
+def read_pair(spark: SparkSession, target: str, one: str, other: str) -> DataFrame:
+    """The stored statistics of the pair of two dimensions; no rows if it was not kept.
+
+    ``grain`` is ``daily`` for a cell's days, and ``overall``, with a null day, for the whole cell.
+    """
+    kept = {frozenset(pair[1:]): pair.pair_id for pair in _stored_pairs(spark, target)}
+    daily, overall = (
+        select_pair(Table(spark, f"{target}/{table}").read(), kept.get(frozenset((one, other))))
+        .selectExpr("pair_id", f"'{grain}' AS grain", "* EXCEPT (pair_id)")
+        for grain, table in (("daily", "cell_daily_stats"), ("overall", "cell_stats"))
+    )
+    return daily.unionByName(overall, allowMissingColumns=True)
+
+
+def _stored_pairs(spark: SparkSession, target: str) -> list[Pair]:
+    kept = Table(spark, f"{target}/pairs").read().where("kept").select(*Pair._fields)
+    return sorted(Pair(*row) for row in kept.collect())
 
 
 def store_pairs(
@@ -144,7 +185,7 @@ def store_series(
     run: Run, facts: DataFrame, keys: Sequence[str], *extensions: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store the distinct series, then replace the table by each version with more columns."""
-    description = "Series, with the measures of the cells they lie in"
+    description = _SERIES_DESCRIPTION
     if keys:
         rows = run.store("series", description, lambda: series.distinct_series(facts, keys))
         rows = spread_small_scan(rows, F.struct(*keys))
@@ -172,12 +213,12 @@ def store_series_days(
 
 
 def store_shares(
-    run: Run, facts: DataFrame, keys: Sequence[str], wide: DataFrame, pairs: Sequence[Pair]
+    run: Run, totals: DataFrame, keys: Sequence[str], wide: DataFrame, pairs: Sequence[Pair]
 ) -> DataFrame:
     """Store the wide daily statistics as ratios to the whole day's orders."""
 
     def shares() -> DataFrame:
-        ratios = series.normalize_by_daily_totals(wide, cells.daily_totals(facts), len(pairs))
+        ratios = series.normalize_by_daily_totals(wide, totals, len(pairs))
         return ratios.selectExpr(*keys, "day", *series.ratio_columns(len(pairs)))
 
     return run.store("shares", "Each series' cell measures relative to the whole day", shares)

@@ -10,6 +10,7 @@ from cellwatch.operators.incidents import group_incidents
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.risk import attach_accounts
 from cellwatch.operators.scoring import score_panel
+from cellwatch.operators.sensitivity import spike_recall
 from cellwatch.operators.signals import complete_residuals, residual_signals, zscore
 from cellwatch.operators.sketches import estimate_score_quantiles
 from cellwatch.plans.panel import PanelBuilder, Scope
@@ -86,6 +87,12 @@ def score_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.withColumnRenamed("band", "decile")
 
 
+def planted_spike_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large a one-day spike must be to raise an alert, tried in every series."""
+    data = Dataset(spark, data_dir)
+    return unpack_series(spike_recall(data.series, data.model(), spike_percents=(10, 25, 50, 100)))
+
+
 def _flags(data: Dataset) -> DataFrame:
     return alerts.flag_scores(stage(data.scored.select("series", "day", "mse_auto", *RESIDUALS)))
 

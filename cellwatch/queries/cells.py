@@ -8,9 +8,10 @@ from cellwatch.layout import ACCOUNT, PANEL_PAIRS, PRICE
 from cellwatch.operators import cells
 from cellwatch.operators.calendar import Calendar
 from cellwatch.operators.dimensions import derive_dimensions
+from cellwatch.operators.pairs import filter_pairs
 from cellwatch.operators.risk import attach_risk
 from cellwatch.operators.spikes import share_spikes
-from cellwatch.plans.generate import store_cell_daily_stats, store_cell_stats
+from cellwatch.plans.generate import read_pair, store_cell_daily_stats, store_cell_stats, store_pairs
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import stage
 
@@ -41,6 +42,17 @@ def build_cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_cell_daily_stats(data.new_run("cell-daily-stats"), lambda: stats)
 
 
+def read_pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the statistics of all kept pairs, and read back those of channel by delivery area."""
+    data = Dataset(spark, data_dir)
+    run = data.new_run("statistics")
+    kept = filter_pairs(store_pairs(run, data.facts, data.dimensions))
+    moments = stage(cells.merge_moments(cells.order_moments(data.facts, data.accounts, kept)))
+    store_cell_daily_stats(run, lambda: cells.with_statistics(moments))
+    store_cell_stats(run, lambda: cells.with_statistics(cells.merge_moments(moments, daily=False)))
+    return read_pair(spark, run.target, "end_sales_context_sales_ch", "departement_livraison")
+
+
 def cell_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days each cell of the kept pairs had an order."""
     data = Dataset(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -39,8 +40,8 @@ class Dataset(Inputs):
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The risk, summarized per account."""
-        return summarize_accounts(self.risk)
+        """The risk, summarized per account and stored, since joins measure it before they read it."""
+        return stage(summarize_accounts(self.risk))
 
     def panel_daily_stats(self, *statistics: str) -> DataFrame:
         """Some of the daily statistics of the panel's cells, computed once."""
@@ -71,3 +72,8 @@ class Dataset(Inputs):
 
     def new_run(self, purpose: str) -> Run:
         return Run(self.spark, new_folder(self.spark, purpose))
+
+
+def all_dimensions(names: Iterable[str], retained: Collection[str]) -> list[str]:
+    """Every dimension's column, null if eliminated, so that the layout is the same on any data."""
+    return [name if name in retained else f"string(NULL) AS {name}" for name in names]

@@ -13,6 +13,7 @@ from cellwatch.queries import (
     cells,
     dimensions,
     forecasts,
+    generated,
     incremental,
     scores,
     series,
@@ -22,7 +23,7 @@ from cellwatch.queries import (
 )
 
 _ORDER_SIDE = (dimensions, cells, series)
-_MODEL_SIDE = (signals, scores, alerts, forecasts, training)
+_MODEL_SIDE = (signals, scores, alerts, forecasts, training, generated)
 _UPKEEP = (incremental, streams, audits)
 
 

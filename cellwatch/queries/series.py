@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.layout import CHANNELS, PANEL_PAIRS, RATIOS, SERIES_KEY, STATISTICS
@@ -13,7 +11,7 @@ from cellwatch.operators.pairs import retained_dimensions
 from cellwatch.operators.sketches import estimate_active
 from cellwatch.plans import generate
 from cellwatch.plans.panel import PanelBuilder
-from cellwatch.queries.common import Dataset
+from cellwatch.queries.common import Dataset, all_dimensions
 from cellwatch.runtime import new_folder, stage
 
 _COVERAGE = ("somme_bool", "somme_tot", "avg_steps", "avg_steps_percent")
@@ -31,8 +29,9 @@ def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     result = generate.generate_series(
         data.spread_orders, data.risk, new_folder(spark, "series"), dimensions=data.dimensions
     )
+    keys = all_dimensions(data.dimensions, result.keys)
     return result.long_shares().selectExpr(
-        "day", *_all_dimensions(data, result.keys), "pair_id", "c_tot", "p_sum", "p_avg", "p_max"
+        "day", *keys, "pair_id", "c_tot", "p_sum", "p_avg", "p_max"
     )
 
 
@@ -49,12 +48,16 @@ def build_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda bare: series.series_coverage(bare, active_days, kept),
     )
     days = f"CAST(array({', '.join(f'st_{n}' for n in range(len(kept)))}) AS array<int>) AS st"
-    return stored.selectExpr(*_all_dimensions(data, keys), days, *_COVERAGE)
+    return stored.selectExpr(*all_dimensions(data.dimensions, keys), days, *_COVERAGE)
 
 
 def coverage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How coverage is distributed over all series, in a hundred bins."""
-    return series.coverage_histogram(build_series_coverage(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    kept = data.kept_pairs
+    known = series.distinct_series(data.facts, retained_dimensions(data.dimensions, kept))
+    coverage = series.series_coverage(known, stage(cells.pair_active_days(data.facts, kept)), kept)
+    return series.coverage_histogram(stage(coverage.select("avg_steps_percent")))
 
 
 def widen_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,8 @@ def normalize_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     series_days = series.distinct_series_days(data.facts, SERIES_KEY)
     stats = data.panel_daily_stats(*RATIOS.values())
     wide = series.widen_daily_stats(series_days, stats, PANEL_PAIRS)
-    return generate.store_shares(data.new_run("shares"), data.facts, SERIES_KEY, wide, PANEL_PAIRS)
+    totals = cells.daily_totals(data.facts)
+    return generate.store_shares(data.new_run("shares"), totals, SERIES_KEY, wide, PANEL_PAIRS)
 
 
 def build_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +102,3 @@ def build_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, estimates of the series and accounts that were active in the past 30 days."""
     return estimate_active(Dataset(spark, data_dir).facts)
-
-
-def _all_dimensions(data: Dataset, retained: Sequence[str]) -> list[str]:
-    """Every dimension's column, null if eliminated, so that the layout is the same on any data."""
-    return [name if name in retained else f"string(NULL) AS {name}" for name in data.dimensions]

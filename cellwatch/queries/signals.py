@@ -88,7 +88,8 @@ def preprocess_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second output of preprocessing: the residuals of the rows on which they are defined."""
-    return unpack_series(signals.preprocess(Dataset(spark, data_dir).series).residuals)
+    rows = signals.residual_signals(Dataset(spark, data_dir).series)
+    return unpack_series(signals.complete_residuals(rows))
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:

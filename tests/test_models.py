@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -20,9 +21,9 @@ from cellwatch.models.forecaster import (
     forecaster_layers,
 )
 from cellwatch.models.networks import forward, initial_weights, tensor_shapes
-from cellwatch.models.training import TrainingSettings
+from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
 from cellwatch.runtime import stage
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 QUICK = TrainingSettings(epochs=6, batch_size=10, shards=5, local_steps=40)
 ALL_NAN = "transform(weights, w -> float('nan'))"
@@ -109,14 +110,30 @@ def test_averaging_in_a_tree_gives_the_same_model(windows):
         np.testing.assert_allclose(tree.weights[path], tensor, atol=1e-6)
 
 
-@pytest.mark.parametrize(("n_windows", "shards"), [(0, 1), (699, 1), (10**5, 8), (10**9, 4000)])
-def test_shards_stay_bounded_as_the_data_grows(n_windows, shards):
-    assert TrainingSettings().count_shards(n_windows) == shards
+@pytest.mark.parametrize("n_windows", [40, 600])
+def test_every_epoch_covers_every_window_whatever_their_number(windows, n_windows):
+    settings = TrainingSettings(epochs=3, batch_size=1, shards=1, local_steps=250)
+    trainer = Trainer(windows.where(f"window_id < {n_windows}"), "x", "mae", settings)
+    layers = autoencoder_layers(2)
+    start = TrainingState.start(layers, initial_weights(layers, 0))
+    assert trainer.advance(layers, start, settings.epochs).steps == 3 * n_windows
 
 
-def test_a_step_budget_ends_training_with_a_whole_epoch(windows):
-    budgeted = SequenceAutoencoder(8, replace(QUICK, step_budget=13)).fit(windows)
-    assert budgeted.digest == SequenceAutoencoder(8, replace(QUICK, epochs=2)).fit(windows).digest
+def test_an_epoch_of_several_rounds_reads_each_window_once_in_the_shards_asked_for(windows):
+    settings = TrainingSettings(epochs=1, batch_size=5, shards=3, local_steps=10)
+    trainer, reads = Trainer(windows, "x", "mae", settings), []
+
+    def counted(number):
+        rows = Trainer.windows_of(trainer, number)
+        reads.append([n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()])
+        assert re.search(rf"PartitionFilters: \[.*\(round#\d+ = {number}\)", physical_plan(rows))
+        return rows
+
+    trainer.windows_of = counted
+    model = SequenceAutoencoder(2).fit_with(trainer)
+    assert len(reads) > 1 and {len(shards) for shards in reads} == {3}
+    assert sum(map(sum, reads)) == windows.count() == model.settings["n_windows"]
+    assert (model.settings["epochs"], model.settings["shards"]) == (1, 3)
 
 
 def test_without_windows_the_model_keeps_its_first_weights(windows):

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import shutil
 import statistics
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from cellwatch.layout import COUNT_CHANNELS, PRICE_CHANNELS
+from cellwatch.layout import CHANNELS, COUNT_CHANNELS, PRICE_CHANNELS, SERIES_KEY, Pair
 from cellwatch.models.networks import forward
+from cellwatch.operators import causal
+from cellwatch.operators.cardinality import new_sightings, pair_growth
 from cellwatch.queries.streams import HISTORY_END, stream_causal_scores
+from cellwatch.sources.batches import Batch
 from cellwatch.sources.schemas import ORDERS, PANEL, PEER_FORECASTS
-from cellwatch.sources.tables import Batch, Table
+from cellwatch.sources.tables import Table
 from cellwatch.streaming import orders, scores
 from cellwatch.streaming.runner import read_stream, replay
-from tests.support import assert_close, assert_same_rows, by_key, series_of, stop_before_commit
+from tests.support import (
+    assert_close,
+    assert_same_rows,
+    by_key,
+    physical_plan,
+    series_of,
+    stop_before_commit,
+)
 
 
 def order_stream(data):
@@ -61,6 +73,64 @@ def test_cell_statistics(odd, odd_sql, tmp_path):
     assert_same_rows(rows.select(*expected.column_names), expected)
 
 
+def test_two_jobs_can_share_a_target(odd, odd_sql, tmp_path):
+    arriving, target = order_stream(odd), str(tmp_path)
+    orders.maintain_cell_shares(arriving, target).awaitTermination()
+    orders.maintain_cell_stats(arriving, odd.risk, target).awaitTermination()
+    stats = Table(odd.spark, f"{target}/cell_daily_stats").read()
+    expected = odd_sql["stream_cell_daily_stats"]
+    renamed = stats.withColumnRenamed("pair_id", "channel")
+    assert_same_rows(renamed.select(*expected.column_names), expected)
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(odd, odd_sql, tmp_path):
+    job = partial(orders.maintain_daily_totals, order_stream(odd), str(tmp_path))
+    job().awaitTermination()
+    shutil.rmtree(tmp_path / "daily_totals" / "_checkpoint")
+    with pytest.raises(StreamingQueryException, match="restore that checkpoint"):
+        job().awaitTermination()
+    assert_same_rows(Table(odd.spark, f"{tmp_path}/daily_totals").read(), odd_sql["daily_totals"])
+
+
+def test_only_new_and_earlier_sightings_are_stored_and_any_limit_is_found(spark):
+    def seen(first, last, hour):
+        cell = ("0 AS pair_id", "string(nullif(id, 0)) AS val_1", "'' AS val_2")
+        return spark.range(first, last).selectExpr(*cell, f"{hour} AS first_seen")
+
+    earlier = new_sightings(seen(0, 6000, "id + 100"), None)
+    later = new_sightings(seen(0, 10, "9999L").union(seen(5990, 6010, "5L")), earlier)
+    assert dict(later.groupBy("is_new").count().collect()) == {False: 10, True: 10}
+    growth = pair_growth(earlier.union(later), [Pair(0, "a", "b")], max_cardinality=5000)
+    assert growth.collect() == [("a", "b", 6010, False, 5000 - 20 - 1 + 100)]
+    assert "row_number" not in physical_plan(growth)
+
+
+def test_a_new_day_of_many_series_rewrites_only_that_day(odd, tmp_path):
+    keys = [f"string(id % 1200) AS {key}" for key in SERIES_KEY]
+    shares = [f"abs(hash(id, '{channel}')) / 2e9 AS {channel}" for channel in CHANNELS]
+    catalog = odd.spark.range(1200).selectExpr(*keys, "12 AS somme_bool", "1D AS avg_steps_percent")
+    tables = [Table(odd.spark, f"{tmp_path}/causal_scores{suffix}") for suffix in ("_panel", "")]
+
+    def deliver(first_day, last_day):
+        rows = odd.spark.range(1200 * first_day, 1200 * (last_day + 1))
+        day = f"DATE '{HISTORY_END}' + int(id DIV 1200) - 7 AS recorded_date"
+        rows.selectExpr(day, *keys, *shares).write.parquet(f"{tmp_path}/inbox", mode="append")
+        arriving, model = read_stream(odd.spark, f"{tmp_path}/inbox", PANEL), odd.model("candidate")
+        job = scores.maintain_causal_scores(arriving, catalog, model, str(tmp_path), HISTORY_END)
+        job.awaitTermination()
+        return [set(table.read().inputFiles()) for table in tables]
+
+    for old_files, files in zip(deliver(0, 9), deliver(10, 10), strict=True):
+        assert old_files < files
+        assert odd.spark.read.parquet(*(files - old_files)).count() == 1200
+
+
+def test_unchanged_days_never_reach_the_model(odd):
+    changes = odd.series.groupBy("series").agg({"day": "max"}).toDF("series", "changed_from")
+    plan = physical_plan(causal.causal_scores(odd.series, odd.model(), HISTORY_END, changes))
+    assert ">= changed_from" in plan[plan.index("ArrowEvalPython") :]
+
+
 def test_rescoring(odd, odd_sql, tmp_path):
     job = partial(scores.maintain_scores, panel_stream(odd), odd.catalog, odd.model())
     assert_same_rows(interrupted(odd.spark, job, tmp_path, "scores"), odd_sql["score_all_series"])

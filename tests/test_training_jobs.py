@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cellwatch.layout import CHANNELS, SERIES_KEY
 from cellwatch.models.autoencoder import SequenceAutoencoder, SequenceAutoencoderModel
+from cellwatch.models.forecaster import RecurrentForecaster, RecurrentForecasterModel
 from cellwatch.models.training import TrainingSettings
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.scoring import score_panel
-from cellwatch.plans import detect, supervised, train
+from cellwatch.plans import detect, forecast, supervised, train
 from cellwatch.plans.panel import Scope
 from cellwatch.queries import forecasts, training
 from cellwatch.sources import schemas
@@ -217,3 +219,37 @@ def test_series_risk_beats_the_mean_on_held_out_days(spark, large_dir):
     held_out, mean = rows[rows.is_holdout], rows.label[~rows.is_holdout].mean()
     error = ((held_out.label - held_out.prediction) ** 2).mean()
     assert error < ((held_out.label - mean) ** 2).mean()
+
+
+@pytest.mark.parametrize("learn", [supervised.learn_order_risk, supervised.learn_series_risk])
+def test_risk_models_repeat_ignore_held_out_orders_and_replace_their_last_version(
+    odd, tmp_path, learn
+):
+    def coefficients(orders):
+        learn(orders, odd.risk, HOLDOUT, f"{tmp_path}/model")
+        return PipelineModel.load(f"{tmp_path}/model").stages[-1].coefficients.toArray()
+
+    held_out = f"recorded_date >= '{HOLDOUT}'"
+    altered = odd.orders.withColumns(
+        {
+            "total_price_ttc": F.expr(f"IF({held_out}, -total_price_ttc, total_price_ttc)"),
+            "idnt_comp_fact": F.expr(f"IF({held_out}, 'HOT', idnt_comp_fact)"),
+        }
+    )
+    first = coefficients(odd.orders)
+    assert first.any()
+    np.testing.assert_allclose(coefficients(altered), first, atol=1e-9)
+
+
+def test_the_forecaster_repeats_and_ignores_held_out_examples(odd, tmp_path):
+    def digest(change):
+        def windows(panel):
+            later = f"next_rows[0].day >= '{forecasts.HOLDOUT_START}'"
+            return train.residual_windows(panel).withColumn("x", F.expr(f"IF({later}, {change})"))
+
+        with mock.patch.object(forecast, "residual_windows", windows):
+            forecasters = [RecurrentForecaster("lstm", 4, QUICK)]
+            forecast.train_forecasters(odd.series, forecasters, forecasts.HOLDOUT_START, tmp_path)
+        return RecurrentForecasterModel.load(f"{tmp_path}/lstm", "lstm").digest
+
+    assert digest("x, x") == digest("reverse(x), x") != digest("x, reverse(x)")
