@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements without content.
@@ -50,6 +50,23 @@ _IMPLIED_ENDS = {
 }
 
 
+# A comment, a declaration or a tag. One that is never closed runs to the end, as in a browser, so
+# nothing is scanned twice.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Elements in which nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Python refuses to convert very long numbers; eight digits are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
 class Line(NamedTuple):
     """A block's text and how many of its characters, spaces aside, are not link text."""
 
@@ -67,10 +84,19 @@ def strip_markup(html: str) -> list[Line]:
     A container leaves one blank line on either side, or two if it groups several blocks. An article
     leaves three, and has none inside.
     """
-    parser = _LineParser()
-    parser.feed(html)
-    parser.close()
-    return parser.lines
+    page, done = _Page(), 0
+    while markup := _MARKUP.search(html, done):
+        page.add_text(html[done : markup.start()])
+        is_end, name, attributes = markup.groups("")
+        tag, done = name.lower(), markup.end()
+        if is_end:
+            page.end(tag)
+        elif tag and not (tag in _UNSEEN and attributes.endswith("/")):
+            page.start(tag, attributes)
+            if tag in _RAW_TEXT_ENDS:
+                done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+    page.add_text(html[done:])
+    return page.finish()
 
 
 @dataclass(slots=True)
@@ -85,10 +111,10 @@ class _Element:
     block: str | None
 
 
-class _LineParser(HTMLParser):
+class _Page:
+    """The lines so far and the open elements. A slot holds a line, or a container's blank lines."""
+
     def __init__(self) -> None:
-        super().__init__()
-        self.lines: list[Line] = []
         self._slots: list[tuple[Line, ...]] = []
         self._stack: list[_Element] = []
         self._open: Counter[str] = Counter()
@@ -98,20 +124,21 @@ class _LineParser(HTMLParser):
         # Where the text stood when each open inline element that is to be dropped began.
         self._marks: dict[int, tuple[int, int]] = {}
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._break_line()
             return
         is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
         if is_block:
             while (block := self._block()) == "p" or block in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(block)
+                self.end(block)
             self._end_line()
         elif tag == "a":
-            self.handle_endtag("a")
+            self.end("a")
         if tag in _VOID:
             return
-        is_furniture = _is_furniture(tag, attrs, self._open["article"] + self._open["main"] > 0)
+        in_content = self._open["article"] + self._open["main"] > 0
+        is_furniture = _is_furniture(tag, attributes, in_content)
         if is_furniture and not is_block:
             self._marks[len(self._stack)] = len(self._text), self._link_length
         if not is_furniture:
@@ -123,7 +150,7 @@ class _LineParser(HTMLParser):
         if tag in _CONTAINERS:
             self._slots.append(())
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if not self._open[tag]:
             if tag == "p":
                 self._end_line()
@@ -132,18 +159,21 @@ class _LineParser(HTMLParser):
             self._pop(closed=False)
         self._pop(closed=True)
 
-    def handle_data(self, data: str) -> None:
-        self._text.append(data)
-        self._after_break = self._after_break and data.isspace()
+    def add_text(self, text: str) -> None:
+        if not text:
+            return
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        self._text.append(text)
+        self._after_break = self._after_break and text.isspace()
         if self._open["a"]:
-            self._link_length += sum(map(len, data.split()))
+            self._link_length += sum(map(len, text.split()))
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> list[Line]:
         while self._stack:
             self._pop(closed=False)
         self._end_line()
-        self.lines = [line for slot in self._slots for line in slot]
+        return [line for slot in self._slots for line in slot]
 
     def _block(self) -> str | None:
         return self._stack[-1].block if self._stack else None
@@ -186,12 +216,15 @@ class _LineParser(HTMLParser):
         return holds_main or (holds_article and (element.tag == "form" or not closed))
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_content: bool) -> bool:
+def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
     """Inside the content, a header holds the article's title and is kept."""
     if tag in _UNSEEN or (tag in _FURNITURE_TAGS and not (tag == "header" and in_content)):
         return True
-    return tag not in ("html", "body", "main") and any(
-        _marks_furniture(name, value or "", in_content) for name, value in attrs if name != "href"
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    return any(
+        _marks_furniture(name.lower(), "".join(value), in_content)
+        for name, *value in _ATTRIBUTE.findall(attributes)
     )
 
 
