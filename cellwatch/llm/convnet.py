@@ -36,6 +36,7 @@ class ConvSettings:
     batch_size: int = 16
     learning_rate: float = 0.01
     embedding_rate: float = 0.05
+    embedding_scale: float = 0.05
     seed: int = 0
 
 
@@ -53,7 +54,7 @@ def embedding_rows(texts: pa.Array, table_bits: int) -> Ragged:
 def predict(weights: Weights, texts: Ragged) -> np.ndarray:
     """The probability of label 1 for each text, given as ``embedding_rows``."""
     rows, offsets = _padded(weights, texts)
-    pooled = np.zeros((len(weights["bias"]), len(texts)), np.float32) - np.inf
+    pooled = np.full((len(weights["bias"]), len(texts)), -np.inf, weights["bias"].dtype)
     for start in range(0, offsets[-1], _POSITIONS_AT_ONCE):
         end = min(start + _POSITIONS_AT_ONCE, offsets[-1])
         first, last = np.searchsorted(offsets, [start, end - 1], side="right") - 1
@@ -151,7 +152,7 @@ def _initial_weights(
 
     Max pooling passes a gradient to one window per filter, so from a random start the one telling
     word in a thousand is found only by luck. The first dimension therefore starts as each row's
-    evidence for the label, and every filter as a detector of it (Li et al., 2017).
+    evidence for the label, and every other filter as a detector of it (Li et al., 2017).
     """
     n_rows = (1 << settings.table_bits) + 1
     counts = np.zeros((2, n_rows), np.int32)
@@ -159,18 +160,20 @@ def _initial_weights(
         counts[int(label), rows] += 1
     seen = np.flatnonzero(counts.sum(axis=0) >= _MIN_DOCUMENTS)
     table = np.zeros((n_rows, settings.dimensions), np.float32)
-    table[seen] = random.normal(0, 0.02, (len(seen), settings.dimensions))
+    table[seen] = random.normal(0, settings.embedding_scale, (len(seen), settings.dimensions))
+    table[:, 0] = 0
     telling = np.flatnonzero(counts[1] > 1)
     table[telling, 0] = _evidence(*counts[:, telling], labels) / len(_ROW_MULTIPLIERS)
 
     widths = np.repeat(settings.widths, settings.filters)
     taps = (np.arange(widths.max())[:, None] < widths)[..., None]
     filters = random.normal(0, 0.1, (*taps.shape[:2], settings.dimensions)) * taps
-    filters[random.integers(widths), np.arange(len(widths)), 0] = 1
+    is_detector = np.arange(len(widths)) % 2 == 0
+    filters[random.integers(widths), np.arange(len(widths)), 0] = is_detector
     weights = {
         "filters": filters,
-        "bias": -random.uniform(0, 1, len(widths)),
-        "output": np.full(len(widths), 10 / len(widths)),
+        "bias": -random.uniform(0, 1, len(widths)) * is_detector,
+        "output": np.where(is_detector, 10 / is_detector.sum(), random.normal(0, 0.3, len(widths))),
         "intercept": np.array([-3.0]),
     }
     return {name: w.astype(np.float32) for name, w in weights.items()} | {"table": table}, taps
