@@ -40,18 +40,6 @@ def overlap_counts(left: Ragged, right: Ragged) -> np.ndarray:
     return counts
 
 
-def smallest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each node, the smallest one that the edges from ``one`` to ``other`` connect it to."""
-    labels = np.arange(n_nodes)
-    while len(one):
-        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(above := labels[labels], labels):
-            labels = above
-        one, other = labels[one], labels[other]
-        one, other = one[one != other], other[one != other]
-    return labels
-
-
 def _transpose(sets: Ragged) -> tuple[np.ndarray, Ragged]:
     """The distinct values, and for each the rows that hold it."""
     order = np.argsort(sets.values)

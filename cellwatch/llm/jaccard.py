@@ -5,15 +5,17 @@ threshold t, a set of n shingles must share at least ⌈t·n⌉ with a partner,
 keeps the product sparse:
 
 1. A row with too many shingles that no other row has is dropped.
-2. With columns ordered from rare to frequent, two linked rows must meet in their *prefixes*, what is
-   left without the last ⌈t·n⌉ - 1 shingles (Chaudhuri et al., 2006). Boilerplate is seldom in one.
+2. With columns ordered from rare to frequent, two linked rows must meet in their *prefixes*: all
+   but their last ⌈t·n⌉ - 1 shingles (Chaudhuri et al., 2006). Boilerplate is seldom in one.
 3. The rows are sorted so that similar ones lie together, and cut into blocks of bounded size. A
    *tile* is a pair of blocks, with only those rows whose prefix and size suit the other block.
-4. Each tile is multiplied in one task, and pairs below t·(n + m) / (1 + t) are discarded. It returns
-   a row per linked set, never its pairs: the number of links, and an edge that preserves them.
+4. Each tile is multiplied in one task, and pairs below t·(n + m) / (1 + t) are discarded. It
+   returns a row per linked set, never its pairs: their number, and an edge that preserves them.
 
-Equal sets are one row, so any number of exact copies costs nothing. A group of g different sets that
-are all alike takes (g / block_rows)² tiles. Shingles and sets are compared by 64-bit hashes.
+Equal sets are one row, so any number of exact copies costs nothing. Counting the links among g
+different sets that are all alike takes (g / block_rows)² tiles. Where only the groups are wanted,
+such sets are first linked to a *leader* among them, and no tile is spent on those that follow the
+same one. Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,18 +30,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import map_texts, row_key, shuffle_partitions, with_fields
-from cellwatch.llm.incidence import overlap_counts, smallest_connected
+from cellwatch.llm.frames import map_texts, row_key, with_fields
+from cellwatch.llm.incidence import overlap_counts
 from cellwatch.llm.words import Ragged, shingles, split_words
-from cellwatch.operators.incidents import connected_components
-from cellwatch.operators.joins import salted_left_join
+from cellwatch.operators.components import connected_components, first_connected
+from cellwatch.operators.joins import count_salts, salted_left_join
 from cellwatch.operators.ranking import rank_rows
-from cellwatch.runtime import checkpoint, scratch, stage
+from cellwatch.runtime import checkpoint, scratch, shuffle_partitions, stage
 
 # Step 1 looks at this many times the share of columns in which a row may stand alone.
 _SCREENING_MARGIN = 1.75
 # A block takes half as many rows for each doubling of their size beyond 2^10 shingles.
 _SMALL_SET_BITS = 10
+_ANCHOR_SHINGLES = 6
 _HOT_SHINGLES_PER_PARTITION = 8
 _SET = "array<long>"
 
@@ -61,36 +64,40 @@ class JaccardJoin:
         if self.ngram < 1 or self.block_rows < 1 or not 0 < self.threshold <= 1:
             raise ValueError("ngram and block_rows must be positive, and threshold in (0, 1]")
 
-    def classes(self, docs: DataFrame) -> DataFrame:
-        """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def classes(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
+        """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and maybe ``n_links``.
 
         The component is named by the smallest ``doc_id`` that chains of links reach; null ids name
         none. ``n_links`` counts the other rows linked directly, copies and repeated rows included.
         """
-        return self._classify(docs).select("row_key.doc_id", "n_shingles", "component_id", "n_links")
+        columns = ["row_key.doc_id", "n_shingles", "component_id"] + ["n_links"] * count_links
+        return self._classify(docs, count_links).select(*columns)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The one row of each component that has its smallest ``doc_id``.
 
         Texts without words all stay, but rows that agree in id and text only once.
         """
-        keepers = self._classify(docs).where("is_first").select("row_key").distinct()
-        rows = docs.select(row_key("text"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-        return rows.join(keepers, "row_key").select("row.*")
+        keepers = self._classify(docs, count_links=False).where("is_first").select("row_key")
+        rows = docs.select(row_key("text"), F.struct("*").alias("row"))
+        return rows.dropDuplicates(["row_key"]).join(keepers.distinct(), "row_key").select("row.*")
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         with scratch():
             members = stage(self._profiles(docs))
-            nodes = stage(
-                members.where("size > 0")
-                .groupBy("node", "size")
-                .agg(
-                    F.count("*").alias("copies"),
-                    F.expr("min(struct(isnull(row_key.doc_id) AS unnamed, row_key)) AS first"),
-                )
-            )
+            first = F.expr("min(struct(isnull(row_key.doc_id) AS unnamed, row_key)) AS first")
+            by_set = members.where("size > 0").groupBy("node", "size")
+            nodes = stage(by_set.agg(F.expr("count(*) AS copies"), first))
             sets = stage(self._sets_of(docs, stage(self._screen(members, nodes))))
-            links = stage(self._multiply(sets, self._tiles(self._blocks(self._prefixes(sets)))))
+            prefixes = stage(self._prefixes(sets))
+            if count_links:
+                rows = prefixes.selectExpr("*", "bigint(NULL) AS leader")
+            else:
+                rows = stage(prefixes.join(self._followers(sets, prefixes), "node", "left"))
+            followed = rows.where("node <> leader").selectExpr(
+                "explode(array(node, leader))", "leader", "1L"
+            )
+            links = stage(self._multiply(sets, self._tiles(self._blocks(rows))).union(followed))
             return checkpoint(_label(members.drop("screened"), nodes, links))
 
     @property
@@ -148,74 +155,108 @@ class JaccardJoin:
         )
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """The shared shingles in each set's ``prefix``, and the smallest hashes after it as ``anchor``.
+        """Each set's ``prefix`` without the shingles only it has, its ``anchor`` and ``centrality``.
+
+        The anchor is the smallest hashes after the prefix, which near copies tend to share. The
+        centrality is highest for the original among them: its usual shingles less its rare ones.
 
-        The frequent shingles get their counts by broadcast, of which there is a bounded number per
-        shuffle partition. So no shingle brings many rows to one task.
+        The frequent shingles, of which there is a bounded number per shuffle partition, get their
+        counts by broadcast. So no shingle brings many rows to one task.
         """
         entries = sets.selectExpr("node", "explode(shingles) AS shingle")
         counts = stage(entries.groupBy("shingle").count().where("count > 1"))
-        n_entries = sets.agg(F.expr("nvl(sum(size), 0)")).first()[0]
+        ((n_entries,),) = sets.selectExpr("nvl(sum(size), 0)").collect()
         n_hot = _HOT_SHINGLES_PER_PARTITION * shuffle_partitions(sets.sparkSession)
         hot = F.broadcast(counts.where(F.col("count") > n_entries // n_hot))
         cold = entries.join(hot, "shingle", "left_anti").join(counts, "shingle")
         n_prefix = f"int(size(shared) - {self._least_overlap} + 1)"
+        after_prefix = f"sort_array(slice(shared.shingle, {n_prefix}, int(size)))"
+        usual = "filter(shared, s -> 2 * s.count >= shared[int(size(shared) / 2)].count)"
         return (
             cold.unionByName(entries.join(hot, "shingle"))
             .repartition("node")
             .groupBy("node")
-            .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"))
+            .agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS shared"))
             .join(sets.select("node", "size"), "node")
             .where(f"{n_prefix} > 0")
             .selectExpr(
                 "node",
                 "size",
-                f"slice(shared, 1, {n_prefix}) AS prefix",
-                f"slice(sort_array(slice(shared, {n_prefix}, int(size))), 1, 3) AS anchor",
+                f"slice(shared.shingle, 1, {n_prefix}) AS prefix",
+                f"slice({after_prefix}, 1, {_ANCHOR_SHINGLES}) AS anchor",
+                f"2 * size({usual}) - size AS centrality",
             )
         )
 
-    def _blocks(self, prefixes: DataFrame) -> DataFrame:
-        """Give each set a ``block``, and in that a ``bit`` of a ``strip`` of 64 rows."""
+    def _followers(self, sets: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """Each ``node`` that is linked to the ``leader`` of more than a block of similar sets."""
+        above, below = self._ratio
+        leaders = stage(
+            prefixes.selectExpr("node", "centrality", "explode(anchor) AS shingle")
+            .groupBy("shingle")
+            .agg(F.expr("count(*) AS n"), F.expr("max(struct(centrality, node)).node AS leader"))
+            .where(f"n > {self.block_rows}")
+            .join(sets.selectExpr("node AS leader", "shingles AS its_set"), "leader")
+        )
+        if leaders.isEmpty():
+            return leaders.selectExpr("leader AS node", "leader")
+        anchored = prefixes.selectExpr("node", "anchor[0] AS shingle")
+        (n_salts,) = count_salts(anchored, "shingle")
+        overlap = "bigint(size(array_intersect(shingles, its_set)))"
+        return (
+            salted_left_join(anchored.join(sets, "node"), leaders, "shingle", n_salts=n_salts)
+            .where("leader IS NOT NULL")
+            .where(f"{above + below} * {overlap} >= {above} * (size + size(its_set))")
+            .select("node", "leader")
+        )
+
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        """Give each set a ``block``, and in that a ``bit`` of a ``strip`` of 64 rows.
+
+        Blocks of the same ``clan`` follow one leader. Any other block is a clan by itself.
+        """
         level = F.expr(f"int(greatest(ceil(log2(size)) - {_SMALL_SET_BITS}, 0))")
-        ranked = rank_rows(stage(prefixes.withColumn("level", level)), ["anchor", "node"], ["level"])
+        ranked = rank_rows(rows.withColumn("level", level), ["anchor", "node"], ["leader", "level"])
         n_rows = f"greatest(shiftright({self.block_rows}, level), 1)"
         return stage(
             ranked.selectExpr(
                 *("node", "size", "prefix"),
-                f"(row_rank DIV {n_rows}) * 32 + level AS block",
+                f"xxhash64(leader, level, row_rank DIV {n_rows}) AS block",
+                "nvl(leader, block) AS clan",
                 f"row_rank % {n_rows} DIV 64 AS strip",
                 f"shiftleft(1L, int(row_rank % {n_rows} % 64)) AS bit",
             )
         )
 
     def _tiles(self, rows: DataFrame) -> DataFrame:
-        """Each ``node``, its ``block``, and every block, its own included, to be multiplied with.
+        """Each ``node``, its ``block``, and every ``partner`` block to be multiplied with.
 
-        The rows of a strip are joined as one bit mask, so a column that many prefixes hold is
-        reduced before it is paired with itself.
+        The rows of a strip are joined as one bit mask, and meet the other clans before those clans'
+        blocks. So a column that many prefixes hold is reduced before it is paired with itself.
         """
         above, below = self._ratio
-        strips = (
+        strips = stage(
             rows.withColumn("shingle", F.explode("prefix"))
-            .groupBy("shingle", "block", "strip")
-            .agg(F.bit_or("bit").alias("mask"), F.min("size").alias("low"), F.max("size").alias("high"))
+            .groupBy("shingle", "clan", "block", "strip")
+            .agg(*map(F.expr, ("bit_or(bit) AS mask", "min(size) AS low", "max(size) AS high")))
         )
-        blocks = strips.groupBy("shingle", F.col("block").alias("partner")).agg(
-            F.min("low").alias("least"), F.max("high").alias("most")
+        blocks = strips.groupBy("shingle", F.expr("clan AS other"), F.expr("block AS partner")).agg(
+            F.expr("min(low) AS least"), F.expr("max(high) AS most")
         )
         visits = (
-            strips.join(blocks, "shingle")
-            .where("block <> partner")
+            strips.join(strips.selectExpr("shingle", "clan AS other").distinct(), "shingle")
+            .where("clan <> other")
+            .join(blocks, ["shingle", "other"])
             .where(f"most * {below} >= low * {above} AND high * {below} >= least * {above}")
             .groupBy("block", "strip", "partner")
             .agg(F.bit_or("mask").alias("mask"))
         )
         away = rows.join(visits, ["block", "strip"]).where("(mask & bit) <> 0")
-        return away.select("node", "block", "partner").union(rows.select("node", "block", "block"))
+        home = rows.where("clan = block").select("node", "block", "block")
+        return away.select("node", "block", "partner").union(home)
 
     def _multiply(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:
-        """Per tile and linked set: the rows it is linked with, and a ``neighbour`` it is connected to."""
+        """Per tile and linked set: its ``n_links`` there, and a ``neighbour`` in its component."""
         above, below = self._ratio
 
         def link(rows: pa.Table) -> pa.Table:
@@ -231,9 +272,7 @@ class JaccardJoin:
             n_links = np.zeros(len(rows), np.int64)
             np.add.at(n_links, one, copies[other])
             np.add.at(n_links, other, copies[one])
-            order = np.argsort(nodes)
-            ranks = np.argsort(order)
-            neighbours = nodes[order][smallest_connected(len(rows), ranks[one], ranks[other])][ranks]
+            neighbours = nodes[first_connected(nodes, one, other)]
             found = pa.table({"node": nodes, "neighbour": neighbours, "n_links": n_links})
             return found.filter(n_links > 0)
 
@@ -241,7 +280,7 @@ class JaccardJoin:
             "node",
             "least(block, partner) AS left_block",
             "greatest(block, partner) AS right_block",
-            "int(sign(block - partner)) AS side",
+            "int(block > partner) - int(block < partner) AS side",
         )
         by_tile = sets.join(placed, "node").groupBy("left_block", "right_block")
         return by_tile.applyInArrow(link, "node long, neighbour long, n_links long")

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import map_texts, row_key, running_total, shuffle_partitions
+from cellwatch.llm.frames import map_texts, row_key, running_total
 from cellwatch.llm.words import SPACE, WORD, offsets_of, split_words
-from cellwatch.runtime import local_rows, stage
+from cellwatch.runtime import local_rows, shuffle_partitions, stage
 
 MAX_SOURCES = 100_000
 

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import look_up, shuffle_partitions
-from cellwatch.runtime import stage
+from cellwatch.llm.frames import look_up
+from cellwatch.runtime import shuffle_partitions, stage
 
 ALLOW, BLOCK = "allow", "block"
 
