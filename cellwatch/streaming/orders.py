@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellwatch.layout import ACCOUNT, CELL, MAX_CARDINALITY, PRICE, SERIES_KEY
+from cellwatch.layout import ACCOUNT, MAX_CARDINALITY, PRICE, SERIES_KEY
 from cellwatch.operators.cardinality import new_sightings, pair_growth
 from cellwatch.operators.cells import daily_totals
 from cellwatch.operators.dimensions import Dimensions, derive_dimensions, order_dimensions
