@@ -13,9 +13,9 @@ from cellwatch.llm.words import Ragged, offsets_of, split_terms
 
 Weights = dict[str, np.ndarray]
 
-# A word's vector is the sum of four rows of the table. Two are chosen by the whole word, so that one
-# collision does not pass it off as another word. Two are chosen by its first bytes, which inflected
-# forms share.
+# A word's vector is the sum of four rows of the table. Two are chosen by the whole word, so that
+# one collision does not pass it off as another word. Two are chosen by its first bytes, which
+# inflected forms share. Each choice multiplies a hash by one of these odd constants.
 _STEM_BYTES = (4, 6)
 _ROW_MULTIPLIERS = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63)
 
@@ -69,7 +69,8 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: ConvSettings)
     """Minimize the log loss, by Adam for the filters and output and by plain steps for the table.
 
     Plain steps move a word in proportion to how often it decides, so rare words are not memorized.
-    Without both classes there is nothing to tell apart, and the network predicts their smoothed share.
+    Without both classes there is nothing to tell apart, and the network predicts their smoothed
+    share.
     """
     random = np.random.default_rng(settings.seed)
     weights, taps = _initial_weights(texts, labels, settings, random)
@@ -182,6 +183,7 @@ def _initial_weights(
 def _evidence(negative: np.ndarray, positive: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """By how much a row surely raises the log odds of label 1: the estimate less two errors."""
     share = (labels.sum() + 1) / (len(labels) + 2)
-    positive, negative = positive + _PRIOR_DOCUMENTS * share, negative + _PRIOR_DOCUMENTS * (1 - share)
+    positive = positive + _PRIOR_DOCUMENTS * share
+    negative = negative + _PRIOR_DOCUMENTS * (1 - share)
     log_odds = np.log(positive / negative * (1 - share) / share)
     return np.maximum(log_odds - 2 * np.sqrt(1 / positive + 1 / negative), 0)

@@ -27,16 +27,19 @@ def extract_main_text(
 
     Character references are decoded, and white space inside a block becomes one space. ``window``
     is the number of lines summed, and so the number of empty ones that end the article. Apart from
-    the heaviest stretch between a surge and a dive, those with ``min_share`` of its weight are kept,
-    so a tie keeps both. A page that is null, empty or all furniture gives an empty text. Unclosed
-    and stray tags are tolerated, and the whole page is read, however long or deeply nested.
+    the heaviest stretch between a surge and a dive, those with ``min_share`` of its weight are
+    kept, so a tie keeps both. A page that is null, empty or all furniture gives an empty text.
+    Unclosed and stray tags are tolerated, and the whole page is read, however long or deeply
+    nested.
     """
     if window < 1 or not 0 < min_share <= 1:
         raise ValueError("window must be positive, and min_share must lie between 0 and 1")
 
     def extract(documents: pa.Array) -> pa.Array:
         lines = map(strip_markup, documents.to_pylist())
-        return pa.array(["\n\n".join(main_blocks(page, window, min_share)) for page in lines], "str")
+        return pa.array(
+            ["\n\n".join(main_blocks(page, window, min_share)) for page in lines], "str"
+        )
 
     return pages.withColumn("text", map_texts(extract, html, "string"))
 

@@ -43,8 +43,8 @@ def update_fingerprint(
 ) -> Column:
     """The fingerprint after inserting the paragraphs of one text and deleting those of another.
 
-    A null fingerprint or text is empty. Deleting a paragraph that is not there gives the fingerprint
-    of no text, until it is inserted: updates may arrive in any order.
+    A null fingerprint or text is empty. Deleting a paragraph that is not there gives the
+    fingerprint of no text, until it is inserted: updates may arrive in any order.
     """
 
     def combine(before: pa.Array, plus: pa.Array, minus: pa.Array) -> pa.Array:

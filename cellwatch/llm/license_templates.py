@@ -66,14 +66,18 @@ TEMPLATES = (
     Template(
         "LGPL-3.0-or-later",
         "under the terms of the GNU Lesser General Public License as published by the Free "
-        "Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version",
     ),
     Template(
         "AGPL-3.0-or-later",
         "under the terms of the GNU Affero General Public License as published by the Free "
-        "Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version",
+    ),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     Template("CC-BY-4.0", "CC BY 4.0"),
     Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),

@@ -42,11 +42,12 @@ def scan_licenses(
     """Add ``license_matches`` and the sorted names of the ``licenses`` that they establish.
 
     A template matches if a stretch of text, at most a quarter longer than it, holds
-    ``min_containment`` of its three-word shingles; case and punctuation are ignored. Such a match is
-    missed with at most ``miss_probability``, and no other is reported. Each template gives its best
-    occurrence, the first among equals, with its ``containment`` and the code points from ``start``
-    to before ``end``. A match names a license unless a closer one overlaps it, so that neighbouring
-    versions of a wording are not reported along with it. Null and empty texts get empty lists.
+    ``min_containment`` of its three-word shingles; case and punctuation are ignored. Such a match
+    is missed with at most ``miss_probability``, and no other is reported. Each template gives its
+    best occurrence, the first among equals, with its ``containment`` and the code points from
+    ``start`` to before ``end``. A match names a license unless a closer one overlaps it, so that
+    neighbouring versions of a wording are not reported along with it. Null and empty texts get
+    empty lists.
     """
     index = _TemplateIndex(templates, min_containment, miss_probability)
     overshadowed = "o.containment > m.containment AND o.start < m.end AND m.start < o.end"

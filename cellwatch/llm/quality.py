@@ -4,8 +4,8 @@ The cutoffs are chosen as in "Learn then Test" (Angelopoulos et al., 2021). All
 together along a fixed ladder. At each step, the good documents of a labelled holdout that would be
 rejected give an exact binomial upper bound on the false rejection rate, and the descent stops at
 the first step whose bound is too high. Testing in that fixed order costs no confidence; across
-strata, the confidence is split by Bonferroni's correction. Loosening a rule can only reject less, so
-each rule then takes whichever certified step makes the fewest mistakes on the labels.
+strata, the confidence is split by Bonferroni's correction. Loosening a rule can only reject less,
+so each rule then takes whichever certified step makes the fewest mistakes on the labels.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def calibrate_rules(
     rules: Sequence[Rule] = RULES,
     max_strata: int = 200,
 ) -> QualityFilter:
-    """Choose cutoffs from all rows of ``measured`` that ``labels`` (``doc_id``, ``quality``) covers.
+    """Choose cutoffs from all ``measured`` rows that have ``labels`` (``doc_id``, ``quality``).
 
     If those are a random sample, then with probability ``confidence`` the rules reject at most
     ``max_false_rejection`` of the good documents that pass the base checks, in all strata with
@@ -164,16 +164,16 @@ def upper_bound(failures: int, trials: int, risk: float) -> float:
         math.lgamma(trials + 1) - math.lgamma(failures + 1) - math.lgamma(trials - failures + 1)
     ) + np.concatenate([[0], np.cumsum(np.log(counts[:-1] / (trials - counts[1:])))])
     low, high = failures / trials, 1.0
-    for _ in range(40):
+    while high - low > 1e-12:
         rate = (low + high) / 2
         log_terms = log_ways + counts * math.log(rate) + (trials - counts) * math.log1p(-rate)
         low, high = (rate, high) if np.exp(log_terms).sum() > risk else (low, rate)
-        if high - low < 1e-12:
-            break
     return high
 
 
-def _tally(measured: DataFrame, labels: DataFrame, stratum: str, rules: Sequence[Rule]) -> DataFrame:
+def _tally(
+    measured: DataFrame, labels: DataFrame, stratum: str, rules: Sequence[Rule]
+) -> DataFrame:
     """Labelled documents by stratum, label, rule and the first ``step`` that rejects them.
 
     Rule 0 stands for all rules together. A bad document counts only for the rules that catch it

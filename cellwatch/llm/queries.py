@@ -40,7 +40,7 @@ def is_held_out() -> Column:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, weighted 3, 1, 2 by source in turn, and none more than twice."""
+    """150% of the corpus, with its sources weighted 3, 1, 2 in turn and used at most twice."""
     return mix_sources(docs, repeating_weights(3, 1, 2), budget=1.5, max_epochs=2)
 
 
@@ -52,7 +52,9 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
         .selectExpr("sequence_id", "ids", "inline(pieces)")
         .withColumn("ids", F.expr("substring(ids, int(4 * offset + 1), int(4 * length))"))
         .withColumn("ids_crc32", F.crc32("ids"))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+        .select(
+            "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+        )
     )
 
 

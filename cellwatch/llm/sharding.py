@@ -28,7 +28,7 @@ _MATRIX, _LOCAL_ORDER = range(2)
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, gapless from 0, and return them in that order.
+    """Add each row's ``shard`` and its ``slot`` there, gapless from 0, and order them so.
 
     The shards' row counts are at most one apart, the larger ones first. No value is looked at, so
     nulls, long texts and repeated rows are dealt like any others, and copies do not stay together.
@@ -98,7 +98,9 @@ def communication_row(
         middle = (low + high) // 2
         random = np.random.default_rng([seed, _MATRIX, middle])
         lower = draw_hypergeometric(places, int(before[middle] - before[low]), random)
-        low, high, places = (low, middle, lower) if source < middle else (middle, high, places - lower)
+        low, high, places = (low, middle, lower) if source < middle else (
+            middle, high, places - lower
+        )
     return places
 
 

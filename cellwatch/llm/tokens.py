@@ -123,7 +123,7 @@ def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _bare_words(texts: pa.Array) -> Words:
-    """The words without a leading capital, and with a final comma or period as a word of its own."""
+    """The words with a small first letter, and a final comma or period as a word of its own."""
     words = split_words(texts)
     data = np.frombuffer(words.data, np.uint8).copy()
     first, last = words.starts, words.starts + words.lengths - 1

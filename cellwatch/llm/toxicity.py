@@ -35,14 +35,17 @@ class ToxicityModel:
     sample: DataFrame
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score``, from 0 to 1. It depends on the text alone; null and empty ones have one too.
+        """Add ``score``, from 0 to 1, by the text alone. Null and empty texts get one too.
 
         The weights are broadcast. Their size is set by ``ConvSettings``, 32 MiB by default.
         """
-        weights, table_bits = docs.sparkSession.sparkContext.broadcast(self.weights), self.table_bits
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        table_bits = self.table_bits
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(convnet.predict(weights.value, convnet.embedding_rows(texts, table_bits)))
+            return pa.array(
+                convnet.predict(weights.value, convnet.embedding_rows(texts, table_bits))
+            )
 
         return docs.withColumn("score", map_texts(scores, text, "double"))
 
@@ -56,12 +59,16 @@ class ToxicityModel:
         """The ``threshold`` of each ``lang``, from all labelled rows of ``scored`` not fitted on.
 
         It minimizes the share of toxic documents missed plus ``false_alarm_weight`` times the share
-        of clean ones flagged. Among equals, the one nearest to the default wins, and then the higher.
-        A language that is null, or lacks ``min_examples`` of either class, gets no row.
+        of clean ones flagged. Among equals, the one nearest to the default wins, and then the
+        higher. A language that is null, or lacks ``min_examples`` of either class, gets no row.
         """
-        unseen = binary_labels(labels, "toxic").join(F.broadcast(self.sample), "doc_id", "left_anti")
+        unseen = binary_labels(labels, "toxic").join(
+            F.broadcast(self.sample), "doc_id", "left_anti"
+        )
         histogram = (
-            scored.selectExpr("doc_id", "string(lang) AS lang", f"int(score * {_SCORE_BINS}) AS bin")
+            scored.selectExpr(
+                "doc_id", "string(lang) AS lang", f"int(score * {_SCORE_BINS}) AS bin"
+            )
             .dropna()
             .distinct()
             .join(unseen, "doc_id")
@@ -83,7 +90,9 @@ class ToxicityModel:
             F.abs(F.col("threshold") - DEFAULT_THRESHOLD),
             -F.col("threshold"),
         )
-        return stage(errors.groupBy("lang").agg(F.min_by("threshold", preference).alias("threshold")))
+        return stage(
+            errors.groupBy("lang").agg(F.min_by("threshold", preference).alias("threshold"))
+        )
 
 
 def fit_toxicity(
@@ -93,7 +102,7 @@ def fit_toxicity(
     max_bytes: int = 32 * 2**20,
     settings: ConvSettings = ConvSettings(),
 ) -> ToxicityModel:
-    """Fit on the whole texts of a sample of the ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
+    """Fit on the whole texts of a sample of ``docs`` with ``labels`` (``doc_id``, ``toxic``).
 
     The sample is all that leaves the executors. It has at most ``max_examples`` documents and
     ``max_bytes`` of text, a third of either for the toxic class. Copies and near copies count once,

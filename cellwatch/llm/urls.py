@@ -134,15 +134,12 @@ def judge_urls(
     """Add ``host``, ``path``, the host's scores, the ``rule`` that fits, if any, and a ``verdict``.
 
     The longest rule that fits decides; between equally long ones, a block. Without one, seeds keep
-    their standing, and another host is blocked if its distrust exceeds both ``max_distrust`` and its
-    trust. Everything else is allowed, also a null or malformed URL, whose host and path are empty.
+    their standing, and another host is blocked if its distrust exceeds both ``max_distrust`` and
+    its trust. Everything else is allowed, also a null or malformed URL, whose host and path are
+    empty.
     """
-    judged = reputation.selectExpr(
-        "host AS key",
-        "trust",
-        "distrust",
-        f"coalesce(NOT is_trusted_seed, distrust > greatest(trust, {max_distrust}D)) AS host_blocked",
-    )
+    blocked = f"coalesce(NOT is_trusted_seed, distrust > greatest(trust, {max_distrust}D))"
+    judged = reputation.selectExpr("host AS key", "trust", "distrust", f"{blocked} AS host_blocked")
     located = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     fitting = F.when(F.lit(False), F.lit(["", ""]))
     for rule in _longest_first(rules):

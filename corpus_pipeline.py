@@ -3,8 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns of ``documents`` and ignore any others. Null texts are
 empty, so the quality rules remove them; a null language gets the default threshold and the overall
-cutoffs, and a null source is a source of its own. Repeated rows are judged alike, and reduced to one
-with the near duplicates. An empty table stays empty.
+cutoffs, and a null source is a source of its own. Repeated rows are judged alike, and reduced to
+one with the near duplicates. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     model = fit_toxicity(docs, labels)
     scored = model.score(docs.select(*COLUMNS))
-    return flag_toxic(scored, model.calibrate(scored, labels)).where("NOT is_toxic").select(*COLUMNS)
+    thresholds = model.calibrate(scored, labels)
+    return flag_toxic(scored, thresholds).where("NOT is_toxic").select(*COLUMNS)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ CHAT = "<p>I read this twice and I still do not agree with a word of it.</p>"
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article>"
-    f"<aside>{CHAT * 30}</aside></main><form>{CHAT}<button>Send</button></form><footer>End</footer>",
+    f"<aside>{CHAT * 30}</aside></main><form>{CHAT}<button>Send</button></form><footer>End",
     "named": f'<div class="cookie-notice">{CHAT}</div><div class="page has-sidebar"><div id=text>'
     f'{BODY}</div><div id="readerComments">{CHAT * 30}</div></div><p role=contentinfo>End',
     "anonymous": f"<div>{LINKS}</div><div>We count visits to this site.</div><div>{BODY}</div>"
@@ -50,7 +50,8 @@ def test_the_article_is_found_whole_and_alone(layout):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p> a\n\t<b>b</b><i>c</i> &lt;p&gt; &amp;amp; &#x1F600; &eacute;", ["a bc <p> &amp; 😀 é"]),
+        ("<p> a\n\t<b>b</b><i>c</i> ", ["a bc"]),
+        ("&lt;p&gt; &amp;amp; &#x1F600; &eacute;", ["<p> &amp; 😀 é"]),
         ("<p>one<br>line<br> <br>next<hr>last", ["one line", "next", "last"]),
         ("1 < 2 & 3 > 2", ["1 < 2 & 3 > 2"]),
         ("</div></b>stray</p>tags", ["stray", "tags"]),
@@ -77,7 +78,9 @@ def test_equally_heavy_stretches_are_both_kept():
 
 TAGS = [
     f"<{slash}{tag}>"
-    for tag in ("p", "div", "a", "li", "td", "tr", "nav", "main", "article", "b class=ad", "br", "svg")
+    for tag in (
+        "p", "div", "a", "li", "td", "tr", "nav", "main", "article", "b class=ad", "br", "svg"
+    )
     for slash in ("", "/")
 ]
 

@@ -14,7 +14,9 @@ from tests.llm.samples import documents, numbered, odd_rows, prose, with_clashes
 def plain_fingerprint(text):
     lanes = [0] * LANES
     for paragraph in filter(words_of, (text or "").split("\n")):
-        vector = struct.unpack(f"<{LANES}h", hashlib.shake_128(paragraph.encode()).digest(2 * LANES))
+        vector = struct.unpack(
+            f"<{LANES}h", hashlib.shake_128(paragraph.encode()).digest(2 * LANES)
+        )
         lanes = [(lane + entry) % 2**32 for lane, entry in zip(lanes, vector)]
     return struct.pack(f"<{LANES}I", *lanes)
 

@@ -20,9 +20,13 @@ def plain_matches(text):
     """Every template against every stretch of the text."""
     shingles, matches = trigrams(text), []
     for template in TEMPLATES:
-        wanted, reach = set(trigrams(template.text)), math.ceil(STRETCH * len(trigrams(template.text)))
+        wanted, reach = set(trigrams(template.text)), math.ceil(
+            STRETCH * len(trigrams(template.text))
+        )
         starts = (at for at, shingle in enumerate(shingles) if shingle in wanted)
-        most = max((len(wanted.intersection(shingles[at : at + reach])) for at in starts), default=0)
+        most = max(
+            (len(wanted.intersection(shingles[at : at + reach])) for at in starts), default=0
+        )
         if 5 * most >= 4 * len(wanted):
             matches.append((template.license, most / len(wanted)))
     return sorted(matches)

@@ -85,7 +85,8 @@ def test_slots_are_filled_by_one_source_without_gaps(mix):
 
 def test_the_plan_depends_on_the_seed_but_not_on_the_partitioning(spark, usage):
     with session_setting(spark, "spark.sql.shuffle.partitions", 9):
-        assert sorted(planned(documents(spark, ROWS[::-1]).repartition(5)).usage().collect()) == usage
+        rearranged = documents(spark, ROWS[::-1]).repartition(5)
+        assert sorted(planned(rearranged).usage().collect()) == usage
     assert sorted(planned(documents(spark, ROWS), seed=1).usage().collect()) != usage
 
 

@@ -20,7 +20,9 @@ from tests.llm.samples import documents, odd_rows, prose, with_clashes
 from tests.support import physical_plan
 
 END = 2
-FRAGMENTS = [*"aZéÉßÿ÷İΣǅŉªµ'sd.,!1 \n\x1c\x85\u00a0\u0301\u030c\u2028漢😀\x00", "<|endoftext|>", "'ll"]
+FRAGMENTS = [
+    *"aZéÉßÿ÷İΣǅŉªµ'sd.,!1 \n\x1c\x85\u00a0\u0301\u030c\u2028漢😀\x00", "<|endoftext|>", "'ll"
+]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ def test_every_item_is_placed_and_no_bin_is_closed_while_one_still_fits(items):
     for number, held in enumerate(bins):
         room = capacity - demands[:, held].sum(axis=1)
         assert (room >= 0).all()
-        assert all((demands[:, item] > room).any() for later in bins[number + 1 :] for item in later)
+        assert all(
+            (demands[:, item] > room).any() for later in bins[number + 1 :] for item in later
+        )
 
 
 def test_items_with_opposite_needs_are_paired():
@@ -89,8 +93,10 @@ def test_items_with_opposite_needs_are_paired():
 
 def test_instructions_are_packed_under_all_three_limits(spark, definition, ids_of):
     # The instructions and answers are made up for this test.
-    rows = [(n, prose(-n, 7 * n % 45) or None, prose(n, 11 * n % 30 + n // 299 * 200)) for n in range(300)]
-    examples, limits = local_rows(spark, rows, "doc_id long, ask string, text string"), Limits(256, 4, 96)
+    sizes = [11 * n % 30 for n in range(299)] + [219]
+    rows = [(n, prose(-n, 7 * n % 45) or None, prose(n, size)) for n, size in enumerate(sizes)]
+    examples = local_rows(spark, rows, "doc_id long, ask string, text string")
+    limits = Limits(tokens=256, segments=4, loss_tokens=96)
     packed = pack_examples(examples, definition, END, limits, prompt="ask", pool_size=120)
     sequences = packed.collect()
     assert_within(sequences, limits)
@@ -127,7 +133,8 @@ def test_the_order_of_rows_does_not_matter(spark, definition):
 
 
 def test_the_sample_documents_leave_little_padding(spark, medium_dir, ids_of):
-    pieces, by_document = sequence_layout(spark, medium_dir).orderBy("start").collect(), defaultdict(list)
+    pieces = sequence_layout(spark, medium_dir).orderBy("start").collect()
+    by_document = defaultdict(list)
     for piece in pieces:
         by_document[piece.doc_id].append(piece)
     for doc in read_corpus_table(spark, medium_dir, "documents").collect():

@@ -47,7 +47,9 @@ def test_counts_match_plain_loops_on_odd_and_repetitive_texts(spark):
 @pytest.mark.parametrize(("failures", "trials"), [(0, 1), (0, 59), (3, 100), (19, 20), (400, 900)])
 def test_the_bound_is_where_the_exact_binomial_tail_equals_the_risk(failures, trials):
     rate = upper_bound(failures, trials, 0.01)
-    terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1))
+    terms = (
+        math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1)
+    )
     assert sum(terms) == pytest.approx(0.01, rel=1e-6)
 
 
@@ -92,7 +94,8 @@ def test_each_stratum_gets_its_own_cutoff_and_small_ones_the_overall_one(spark):
     assert cutoffs.by_stratum["low"].bound == pytest.approx(upper_bound(0, 200, 0.05 / 3))
     for row in cutoffs.judge(measured).join(labels, "doc_id").collect():
         assert (row.kept, row.own_cutoffs) == (row.quality == 1, row.lang in ("low", "high"))
-    assert calibrate_rules(measured, labels, rules=SIGNAL, max_strata=1).by_stratum.keys() == {"high"}
+    fewer = calibrate_rules(measured, labels, rules=SIGNAL, max_strata=1)
+    assert fewer.by_stratum.keys() == {"high"}
 
 
 def test_repeated_null_and_contradictory_labels_certify_nothing(spark):
@@ -111,7 +114,9 @@ def test_junk_goes_and_prose_stays(spark):
         "echoed_words": lambda n: " ".join(word for word in words_of(prose(n, 20)) for _ in "123"),
         "duplicate_lines": lambda n: prose(n, 90).replace("\n", " ") + "\nsee also" * 3,
     }
-    texts = [prose(n, 80) for n in range(150)] + [make(n) for make in junk.values() for n in range(8)]
+    texts = [prose(n, 80) for n in range(150)] + [
+        make(n) for make in junk.values() for n in range(8)
+    ]
     labels = local_rows(spark, [(n, int(n < 150), 0) for n in range(len(texts)) if n % 4], LABELS)
     measured = measure_texts(with_clashes(numbered(spark, texts), "kept", "label", "stratum"))
     judged = calibrate_rules(measured, labels).judge(measured).orderBy("doc_id").collect()

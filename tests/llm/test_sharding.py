@@ -20,7 +20,8 @@ from tests.support import physical_plan
 
 
 def matrix(sources, targets, seed):
-    rows = (communication_row(np.array(sources), np.array(targets), n, seed) for n in range(len(sources)))
+    sizes = np.array(sources), np.array(targets)
+    rows = (communication_row(*sizes, n, seed) for n in range(len(sources)))
     return tuple(tuple(row.tolist()) for row in rows)
 
 
@@ -79,7 +80,9 @@ def test_odd_rows_arrive_unchanged(spark, rows, shards):
     found = sharded.collect()
     assert sharded.columns == [*docs.columns, "shard", "slot"]
     assert_exact_shards(found, shards)
-    assert Counter(repr(row[:-2]) for row in found) == Counter(repr(row[:]) for row in docs.collect())
+    assert Counter(repr(row[:-2]) for row in found) == Counter(
+        repr(row[:]) for row in docs.collect()
+    )
 
 
 def test_written_shards_read_back_in_slot_order(spark, tmp_path):

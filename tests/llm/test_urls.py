@@ -56,10 +56,12 @@ def test_the_longest_rule_decides_and_else_the_host(spark, limit):
 def test_only_real_links_to_other_hosts_are_edges(spark):
     html = (
         "<A class=x HREF = 'HTTP://One.net/a'><a href=//two.net>t</a><a href=\"https://one.net?q\">"
-        '<a href="/local"><a href="http://own.net/"><a data-href="http://no.net"><img src="//no.net">'
+        '<a href="/local"><a href="http://own.net/"><a data-href="//no.net"><img src="//no.net">'
         '<!-- <a href="http://no.net"> --><a href="mailto:a@no.net">' + "<a " * 10**5
     )
-    pages = local_rows(spark, [("http://own.net", html)] * 2 + [(None, html), ("x://y", None)], PAGES)
+    pages = local_rows(
+        spark, [("http://own.net", html)] * 2 + [(None, html), ("x://y", None)], PAGES
+    )
     assert sorted(host_links(pages).collect()) == [("own.net", "one.net"), ("own.net", "two.net")]
 
 
