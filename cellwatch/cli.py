@@ -188,7 +188,9 @@ def _scope_options(parser: argparse.ArgumentParser) -> None:
     add("--end", type=dt.date.fromisoformat, help="last day; today if not given")
     add("--window-length", type=int, help="rows per window; the model's, or 5, if not given")
     add("--period", type=int, help="rows per season; the model's, or 7, if not given")
-    add("--rolling-window", type=int, help="rows per rolling mean; the model's, or 15, if not given")
+    add(
+        "--rolling-window", type=int, help="rows per rolling mean; the model's, or 15, if not given"
+    )
 
 
 def _training_options(parser: argparse.ArgumentParser) -> None:

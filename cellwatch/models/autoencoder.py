@@ -42,11 +42,15 @@ class SequenceAutoencoderModel(SequenceModel):
     def signals(self) -> SignalSettings:
         """How the model's input is prepared: as in its training, or else by the defaults."""
         names = (field.name for field in fields(SignalSettings))
-        return SignalSettings(**{name: self.settings[name] for name in names if name in self.settings})
+        return SignalSettings(
+            **{name: self.settings[name] for name in names if name in self.settings}
+        )
 
     def with_signals(self, signals: SignalSettings | None) -> Self:
         """The same weights, for input that is prepared in another way."""
-        return self if signals is None else type(self)(self.weights, self.settings | asdict(signals))
+        return self if signals is None else type(self)(
+            self.weights, self.settings | asdict(signals)
+        )
 
     def encode(self, windows: DataFrame, output: str = "latent") -> DataFrame:
         """Add the encoder's state after it has read each window."""

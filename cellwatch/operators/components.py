@@ -61,7 +61,7 @@ def first_connected(order: np.ndarray, one: np.ndarray, other: np.ndarray) -> np
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node of a partition with the first node, its ``component``, that it reaches within it."""
+    """Each node of a partition, with the first node that it reaches there as ``component``."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):

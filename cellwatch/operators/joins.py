@@ -84,7 +84,8 @@ def count_salts(df: DataFrame, *keys: str) -> list[Column]:
 
     One pass over ``df`` serves all the keys.
     """
-    needed = f"int(least(count, ceil({2 * shuffle_partitions(df.sparkSession)} * (count / n_rows))))"
+    partitions = shuffle_partitions(df.sparkSession)
+    needed = f"int(least(count, ceil({2 * partitions} * (count / n_rows))))"
     frequent = most_frequent(df.select(*keys), keys, _HOT_KEYS, _TRACKED_KEYS)
     counts = [F.when(F.lit(False), 1) for _ in keys]
     for place, value, salts in frequent.selectExpr("place", "item", needed).collect():

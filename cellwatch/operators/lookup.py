@@ -84,7 +84,8 @@ def _by_day(
 
     def dealt(side: DataFrame, task: str) -> DataFrame:
         with_day = side.join(days, F.expr("unix_date(day) <=> day_number"))
-        return with_day.selectExpr(*side.columns, f"{task} AS task").repartitionById(n_tasks, "task")
+        with_task = with_day.selectExpr(*side.columns, f"{task} AS task")
+        return with_task.repartitionById(n_tasks, "task")
 
     cells = dealt(lookup, "explode(sequence(first_task, first_task + n_tasks - 1))")
     rows = dealt(rows, f"first_task + pmod(hash({', '.join(rows.columns)}), n_tasks)")
@@ -100,7 +101,7 @@ def _by_day(
 def _deal_days(
     counts: Mapping[int | None, int], sizes: Mapping[int, int], max_rows: int, max_bytes: int
 ) -> Iterator[tuple[int | None, int, int]]:
-    """Each day's first task and number of tasks: quiet days share one, and busy days get several."""
+    """Each day's first task and number of tasks: quiet days share one, busy days get several."""
     task, held_rows, held_bytes = -1, max_rows, 0
     for day in sorted(counts, key=lambda day: (day is None, day)):
         n_tasks, size = math.ceil(counts[day] / max_rows), sizes.get(day, 0)

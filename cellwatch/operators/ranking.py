@@ -28,7 +28,9 @@ def top_per_group(
     that limit it would gather them all, so the rows are ranked by a range sort instead.
     """
     if k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        ranked = df.withColumn(
+            rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        )
         return ranked.where(F.col(rank) <= k)
     first = rank_rows(df, order, groups).where(f"row_rank < {k}")
     return first.selectExpr(*df.columns, f"int(row_rank + 1) AS {rank}")
@@ -78,7 +80,8 @@ def exact_percentile(df: DataFrame, value: str, identity: Sequence[str], percent
     """
     ends = (min(max(percent / 100 + side * 4 / _SKETCH_ACCURACY, 0), 1) for side in (-1, 1))
     bracket = F.percentile_approx(value, [float(end) for end in ends], _SKETCH_ACCURACY)
-    n_rows, bounds, lowest, highest = df.agg(F.count(value), bracket, F.min(value), F.max(value)).first()
+    summary = df.agg(F.count(value), bracket, F.min(value), F.max(value))
+    ((n_rows, bounds, lowest, highest),) = summary.collect()
     wanted = (percent * n_rows + 99) // 100
     if wanted <= 1 or wanted == n_rows:
         return F.lit(lowest if wanted <= 1 else highest).cast(df.schema[value].dataType)

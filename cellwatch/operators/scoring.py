@@ -44,7 +44,9 @@ def score_residuals(
     get errors too, but ``is_scored`` is false on them and reports leave them out.
     """
     rows = zero_fill(residuals.selectExpr("series", "day", *keep, *RESIDUALS))
-    blocks = model.predict(series_blocks(rows, length=model.signals.window_length), "reconstruction")
+    blocks = model.predict(
+        series_blocks(rows, length=model.signals.window_length), "reconstruction"
+    )
     aligned = align_predictions(blocks, {"reconstruction": RECONSTRUCTIONS})
     return (
         score_errors(aligned, {"auto": RECONSTRUCTIONS})

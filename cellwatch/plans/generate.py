@@ -120,7 +120,9 @@ def generate_series(
 
     def measured_series() -> DataFrame:
         rows = series.distinct_series(series_days, keys) if keys else facts.select().where("false")
-        covered = series.series_coverage(rows, stage(cells.count_active_days(moments)), pairs, n_days)
+        covered = series.series_coverage(
+            rows, stage(cells.count_active_days(moments)), pairs, n_days
+        )
         return series.widen_stats(covered, stats, pairs)
 
     run.store("series", _SERIES_DESCRIPTION, measured_series)

@@ -1,8 +1,8 @@
 """Supervised detection: learning financial risk, the known degree of anomaly, from orders.
 
-A saved model appears whole or not at all, in the place of any earlier one. Without a single training
-example none is fitted or saved. The jobs then log a warning and give every example a neutral
-prediction.
+A saved model appears whole or not at all, in the place of any earlier one. Without a single
+training example none is fitted or saved. The jobs then log a warning and give every example a
+neutral prediction.
 """
 
 from __future__ import annotations

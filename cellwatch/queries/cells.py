@@ -11,7 +11,12 @@ from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.pairs import filter_pairs
 from cellwatch.operators.risk import attach_risk
 from cellwatch.operators.spikes import share_spikes
-from cellwatch.plans.generate import read_pair, store_cell_daily_stats, store_cell_stats, store_pairs
+from cellwatch.plans.generate import (
+    read_pair,
+    store_cell_daily_stats,
+    store_cell_stats,
+    store_pairs,
+)
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import stage
 

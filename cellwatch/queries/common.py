@@ -40,7 +40,7 @@ class Dataset(Inputs):
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The risk, summarized per account and stored, since joins measure it before they read it."""
+        """The risk per account. It is stored, since joins measure it before they read it."""
         return stage(summarize_accounts(self.risk))
 
     def panel_daily_stats(self, *statistics: str) -> DataFrame:

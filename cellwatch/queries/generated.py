@@ -40,7 +40,7 @@ _CONTROL_COLUMNS = {
 
 
 def detect_generated_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build series that also tell the hour of the day apart, and score them with the saved model."""
+    """Build series that also tell the hours apart, and score them with the saved model."""
     data = Dataset(spark, data_dir)
     dimensions = data.dimensions | ORDER_HOUR
     scores = detect.generate_and_detect(

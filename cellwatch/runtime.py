@@ -36,7 +36,7 @@ _FEW_SPLITS = 8
 
 _staged: ContextVar[list[Folder]] = ContextVar("staged")
 
-# For each session and setting that is being overridden: its own value, then those of the open blocks.
+# For each overridden setting of a session: its own value, then those of the open blocks.
 _overrides: dict[tuple[int, str], list[str | None]] = {}
 _overrides_lock = threading.Lock()
 
@@ -76,7 +76,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give the session a setting for the length of a block. Blocks of several threads may overlap."""
+    """Give the session a setting for the length of a block. Threads may overlap in this."""
     with _overrides_lock:
         values = _overrides.setdefault((id(spark), name), [spark.conf.get(name, None)])
         values.append(str(value))

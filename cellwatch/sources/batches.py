@@ -21,7 +21,7 @@ class BatchConflictError(ValueError):
 
 
 class BatchLog(NamedTuple):
-    """For each source, its ``lineage`` and the ``runs`` of consecutive numbers that were applied."""
+    """Per source: its ``lineage``, and the ``runs`` of consecutive numbers that were applied."""
 
     sources: dict[str, dict]
 
@@ -54,4 +54,6 @@ class BatchLog(NamedTuple):
 
     def of_source(self, batch: Batch | None) -> dict[str, dict]:
         """What still holds once ``batch`` has replaced all rows: the record of its own source."""
-        return {name: known for name, known in self.sources.items() if batch and name == batch.source}
+        return {
+            name: known for name, known in self.sources.items() if batch and name == batch.source
+        }

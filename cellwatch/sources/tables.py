@@ -59,7 +59,7 @@ class _Version:
         return batch is not None and BatchLog(self.batches).holds(batch, in_order)
 
     def scan(self, partitions: Collection[Partition] | None = None) -> tuple[list[str], str]:
-        """The folders to read for some partitions, or for all, and SQL that picks the right rows."""
+        """The folders that hold some partitions, or all, and SQL that picks the right rows."""
         folders = [
             folder
             for folder, supplied in self.folders.items()
@@ -212,11 +212,11 @@ class Table:
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``.
 
-        ``stored`` holds the present rows of those partitions. Others are neither read nor rewritten,
-        except for the last few of an otherwise outdated folder. Pass ``partitions`` if they are
-        known, or if stored rows move out of partitions that ``rows`` do not touch. A table without
-        ``partition_by`` is one partition. If the outcome depends on the order of the batches, say
-        ``in_order``, and one that comes after a higher-numbered one is refused.
+        ``stored`` holds the present rows of those partitions. Others are neither read nor
+        rewritten, except for the last few of an otherwise outdated folder. Pass ``partitions`` if
+        they are known, or if stored rows move out of partitions that ``rows`` do not touch. A table
+        without ``partition_by`` is one partition. If the outcome depends on the order of the
+        batches, say ``in_order``, and one that comes after a higher-numbered one is refused.
         """
         version = self._current()
         if version.holds(batch, in_order):
@@ -311,7 +311,9 @@ class Table:
         folders, schema = {**version.folders, folder: supplied}, written.schema.jsonValue()
         return replace(version, folders=folders, schema=schema, partition_by=self.partition_by)
 
-    def _commit(self, changed: _Version, batch: Batch | None, folder: str | None = None) -> _Version:
+    def _commit(
+        self, changed: _Version, batch: Batch | None, folder: str | None = None
+    ) -> _Version:
         version = replace(
             changed,
             number=changed.number + 1,
