@@ -5,15 +5,17 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellwatch.layout import ACCOUNT, SERIES_KEY
+from cellwatch.layout import ACCOUNT, ANALYSIS_START, RESIDUALS, SERIES_KEY, TOP_SERIES
 from cellwatch.operators import audits, panel
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.keys import fold_keys, unpack_series
 from cellwatch.operators.risk import attach_accounts
+from cellwatch.operators.series import top_series
 from cellwatch.operators.signals import complete_residuals, residual_signals
-from cellwatch.plans.panel import Scope
 from cellwatch.queries.common import Dataset
+from cellwatch.runtime import stage
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +55,12 @@ def panel_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, series, days and windows that each stage of the model jobs works on."""
     data = Dataset(spark, data_dir)
+    rows = stage(residual_signals(data.series).select("series", "day", *RESIDUALS))
+    best = panel.select_series(rows, top_series(panel.merge_catalog(data.catalog)), TOP_SERIES)
     stages = {
-        "all": data.series,
-        "top": Scope().of_panel(data.panel, data.catalog),
-        "complete": complete_residuals(residual_signals(data.series)),
+        "all": rows,
+        "top": panel.filter_dates(best, ANALYSIS_START, F.current_date()),
+        "complete": complete_residuals(rows),
     }
     return _stacked({name: panel.panel_shape(rows) for name, rows in stages.items()}, "stage")
 

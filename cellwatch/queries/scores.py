@@ -106,6 +106,6 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the days after July 2021 changed the scores of the days before."""
     data = Dataset(spark, data_dir)
-    model = data.model()
-    earlier = scoring.score_panel(filter_dates(data.series, end=EARLIER_RUN_END), model)
-    return unpack_series(scoring.score_revisions(earlier, scoring.score_panel(data.series, model)))
+    model, panel = data.model(), stage(data.series)
+    earlier = scoring.score_panel(filter_dates(panel, end=EARLIER_RUN_END), model)
+    return unpack_series(scoring.score_revisions(earlier, scoring.score_panel(panel, model)))
