@@ -59,10 +59,16 @@ def look_up(df: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return balanced_left_join(packed, table, "key").select("row.*", *added).drop(holder)
 
 
-def row_key(*columns: str) -> Column:
+def row_key(docs: DataFrame, *columns: str) -> Column:
     """A join key, never null, that is equal where ``doc_id`` and ``columns`` are."""
     parts = [part for name in columns for part in (F.col(name).cast("string"), F.isnull(name))]
-    return F.struct("doc_id", F.xxhash64(*parts).alias("content")).alias("row_key")
+    # With the very type that a stored key has, a join needs no cast and can reuse a shuffle.
+    stored_type = f"struct<doc_id: {id_type(docs)}, content: long>"
+    return F.struct("doc_id", F.xxhash64(*parts)).cast(stored_type).alias("row_key")
+
+
+def id_type(docs: DataFrame) -> str:
+    return docs.select("doc_id").schema[0].dataType.simpleString()
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -79,7 +79,7 @@ class JaccardJoin:
         Texts without words all stay, but rows that agree in id and text only once.
         """
         keepers = self._classify(docs, count_links=False).where("is_first").select("row_key")
-        rows = docs.select(row_key("text"), F.struct("*").alias("row"))
+        rows = docs.select(row_key(docs, "text"), F.struct("*").alias("row"))
         return rows.dropDuplicates(["row_key"]).join(keepers.distinct(), "row_key").select("row.*")
 
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
@@ -122,7 +122,7 @@ class JaccardJoin:
             return pa.record_batch(fields).to_struct_array()
 
         found = map_texts(profile, "text", f"node long, size long, screened {_SET}")
-        return with_fields(docs.select(row_key("text"), "text"), found).drop("text")
+        return with_fields(docs.select(row_key(docs, "text"), "text"), found).drop("text")
 
     def _screen(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
         """The sets that may have a partner.
@@ -148,7 +148,7 @@ class JaccardJoin:
         ngram = self.ngram
         whole_set = map_texts(lambda texts: _to_lists(_shingle_sets(texts, ngram)), "text", _SET)
         return (
-            docs.select(row_key("text"), "text")
+            docs.select(row_key(docs, "text"), "text")
             .dropDuplicates(["row_key"])
             .join(nodes, "row_key")
             .select("node", "size", "copies", whole_set.alias("shingles"))

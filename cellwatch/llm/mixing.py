@@ -59,7 +59,7 @@ class Mix:
         uses = self.pieces.groupBy("serial", "row_key", "size", "epoch").agg(
             F.sum("length").alias("taken"), F.min(F.struct("slot", "slot_offset")).alias("place")
         )
-        rows = docs.select(row_key("source", "text"), F.struct("*").alias("row"))
+        rows = docs.select(row_key(docs, "source", "text"), F.struct("*").alias("row"))
         words = F.split("row.text", f"(?<={WORD})(?={SPACE})")
         text = F.when(F.expr("taken < size"), F.array_join(F.slice(words, 1, F.col("taken")), ""))
         files = shuffle_partitions(docs.sparkSession)
@@ -97,7 +97,7 @@ def mix_sources(
         raise ValueError("budget must not be negative; max_epochs and block_words must be positive")
     sized = stage(
         docs.select(
-            row_key("source", "text"),
+            row_key(docs, "source", "text"),
             F.col("source").cast("string"),
             map_texts(_count_words, "text", "long").alias("size"),
             F.monotonically_increasing_id().alias("serial"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cellwatch.llm.frames import text_slices, whole_text
+from cellwatch.llm.frames import id_type, text_slices, whole_text
 from cellwatch.llm.tokens import TOKEN, make_encoder
 from cellwatch.llm.words import Ragged
 
@@ -72,11 +72,10 @@ def pack_examples(
     """
     if min(*limits, pool_size) < 1:
         raise ValueError("the limits and pool_size must be positive")
-    id_type = examples.select("doc_id").schema[0].dataType.simpleString()
     schema = StructType.fromDDL(
         "sequence_id long, n_tokens long, loss_tokens long, ids binary, pieces array<struct<"
-        f"doc_id: {id_type}, start: long, length: long, doc_tokens: long, offset: long, "
-        "loss_tokens: long>>"
+        f"doc_id: {id_type(examples)}, start: long, length: long, doc_tokens: long, "
+        "offset: long, loss_tokens: long>>"
     )
     arrow_schema = to_arrow_schema(schema)
     definition = examples.sparkSession.sparkContext.broadcast(tokenizer)
