@@ -36,10 +36,12 @@ def attach_active_days(
     series: DataFrame, active_days: DataFrame, pairs: Sequence[Pair]
 ) -> DataFrame:
     """Add ``st_<n>``, from 0: the active days of the series' cell in the n-th pair."""
-    days = (f"int(coalesce(cell_{pair.pair_id}[0], 0)) AS st_{n}" for n, pair in enumerate(pairs))
-    return attach_cells(series, active_days, pairs, ["active_days"]).selectExpr(
-        *series.columns, *days
-    )
+    attached = attach_cells(series, active_days, pairs, ["active_days"])
+    return attached.selectExpr(*series.columns, *_active_day_columns(pairs, 0))
+
+
+def _active_day_columns(pairs: Sequence[Pair], place: int) -> list[str]:
+    return [f"int(nvl(cell_{pair.pair_id}[{place}], 0)) AS st_{n}" for n, pair in enumerate(pairs)]
 
 
 def series_coverage(
@@ -51,11 +53,14 @@ def series_coverage(
     ``somme_bool``, the days per active cell ``avg_steps``, and the fraction ``avg_steps_percent``.
     The last two are null for a series without an active cell.
     """
-    days = [f"st_{n}" for n in range(len(pairs))]
-    flags = [f"bst_{n}" for n in range(len(pairs))]
+    return _with_coverage(attach_active_days(series, active_days, pairs), len(pairs), n_days)
+
+
+def _with_coverage(series: DataFrame, n_pairs: int, n_days: int) -> DataFrame:
+    days = [f"st_{n}" for n in range(n_pairs)]
+    flags = [f"bst_{n}" for n in range(n_pairs)]
     return (
-        attach_active_days(series, active_days, pairs)
-        .selectExpr("*", *(f"int({count} > 0) AS {flag}" for count, flag in zip(days, flags)))
+        series.selectExpr("*", *(f"int({count} > 0) AS {flag}" for count, flag in zip(days, flags)))
         .selectExpr(
             "*",
             f"{' + '.join(['0', *flags])} AS somme_bool",
@@ -108,12 +113,27 @@ def widen_stats(
     A null statistic of a matching cell stays null.
     """
     present = [statistic for statistic in STATISTICS if statistic in stats.columns]
-    columns = (
+    attached = attach_cells(series, stats, pairs, present, daily)
+    return attached.selectExpr(*series.columns, *_statistic_columns(pairs, present))
+
+
+def _statistic_columns(pairs: Sequence[Pair], statistics: Sequence[str]) -> list[str]:
+    return [
         f"IF(cell_{pair.pair_id} IS NULL, 0D, cell_{pair.pair_id}[{index}]) AS p{n}_{statistic}"
         for n, pair in enumerate(pairs, 1)
-        for index, statistic in enumerate(present)
-    )
-    return attach_cells(series, stats, pairs, present, daily).selectExpr(*series.columns, *columns)
+        for index, statistic in enumerate(statistics)
+    ]
+
+
+def measure_series(
+    series: DataFrame, cells: DataFrame, pairs: Sequence[Pair], n_days: int = HISTORY_DAYS
+) -> DataFrame:
+    """``series_coverage`` and ``widen_stats`` by one lookup, in ``cells`` that hold both inputs."""
+    attached = attach_cells(series, cells, pairs, [*STATISTICS, "active_days"])
+    with_days = attached.selectExpr("*", *_active_day_columns(pairs, len(STATISTICS)))
+    covered = _with_coverage(with_days, len(pairs), n_days)
+    coverage = covered.columns[len(attached.columns) :]
+    return covered.selectExpr(*series.columns, *coverage, *_statistic_columns(pairs, STATISTICS))
 
 
 def widen_daily_stats(

@@ -25,13 +25,14 @@ from cellwatch.operators.pairs import (
 )
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans.runs import Run
-from cellwatch.runtime import spread_small_scan, stage
+from cellwatch.runtime import concurrently, spread_small_scan, stage
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of
 from cellwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _SERIES_DESCRIPTION = "Series, with the measures of the cells they lie in"
+_DAYS_DESCRIPTION = "Observed series days, with that day's statistics of the series' cells"
 _CELL_TYPES = dict(zip(CELL, (IntegerType(), StringType(), StringType())))
 _STATISTIC_TYPES = {
     **dict.fromkeys(STATISTICS, DoubleType()),
@@ -98,36 +99,39 @@ def generate_series(
     run = Run(orders.sparkSession, target, run_name, settings, namespace)
     facts = derive_dimensions(orders, dimensions)
 
-    _report_repeated_accounts(run, risk)
-    pairs = filter_pairs(store_pairs(run, facts, names, max_cardinality), max_cardinality)
+    ranked, totals, _ = concurrently(
+        run.spark,
+        lambda: store_pairs(run, facts, names, max_cardinality),
+        lambda: run.store("daily_totals", "Each day's measures", lambda: cells.daily_totals(facts)),
+        lambda: _report_repeated_accounts(run, risk),
+    )
+    pairs = filter_pairs(ranked, max_cardinality)
     keys = retained_dimensions(names, pairs)
     log.info("%d pairs kept; dimensions dropped: %s", len(pairs), dropped_dimensions(names, pairs))
 
-    def sums() -> DataFrame:
-        accounts = stage(summarize_accounts(risk))
-        return cells.merge_moments(cells.order_moments(facts, accounts, pairs))
-
-    moments = run.store(
-        "cell_moments",
-        "Mergeable sums per cell and day, from which both statistics tables are derived",
-        sums,
+    moments, observed = concurrently(
+        run.spark,
+        lambda: _store_moments(run, facts, risk, pairs),
+        lambda: store_observed_days(run, facts, keys),
     )
-    daily_stats = store_cell_daily_stats(run, lambda: cells.with_statistics(moments))
-    overall = cells.merge_moments(moments, daily=False)
-    stats = store_cell_stats(run, lambda: cells.with_statistics(overall))
 
-    series_days = store_series_days(run, facts, keys, daily_stats, pairs)
-
-    def measured_series() -> DataFrame:
-        rows = series.distinct_series(series_days, keys) if keys else facts.select().where("false")
-        covered = series.series_coverage(
-            rows, stage(cells.count_active_days(moments)), pairs, n_days
+    def daily_tables() -> None:
+        daily_stats = store_cell_daily_stats(run, lambda: cells.with_statistics(moments))
+        store_shares(run, totals, keys, store_series_days(run, observed, daily_stats, pairs), pairs)
+
+    def overall_tables() -> None:
+        overall = cells.merge_moments(moments, daily=False)
+        stats = store_cell_stats(run, lambda: cells.with_statistics(overall))
+        with_activity = stats.join(cells.count_active_days(moments), list(CELL))
+        run.store(
+            "series",
+            _SERIES_DESCRIPTION,
+            lambda: series.measure_series(
+                _series_of(observed, keys), stage(with_activity), pairs, n_days
+            ),
         )
-        return series.widen_stats(covered, stats, pairs)
 
-    run.store("series", _SERIES_DESCRIPTION, measured_series)
-    totals = run.store("daily_totals", "Measures of every day", lambda: cells.daily_totals(facts))
-    store_shares(run, totals, keys, series_days, pairs)
+    concurrently(run.spark, daily_tables, overall_tables)
     return GeneratedSeries(run.spark, target, pairs, keys)
 
 
@@ -199,19 +203,18 @@ def store_series(
     return rows
 
 
+def store_observed_days(run: Run, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the series days on which there were orders, checked to be unique."""
+    observed = series.distinct_series_days(facts if keys else facts.where("false"), keys)
+    return run.store("series_days", _DAYS_DESCRIPTION, lambda: observed, key=["day", *keys])
+
+
 def store_series_days(
-    run: Run, facts: DataFrame, keys: Sequence[str], daily_stats: DataFrame, pairs: Sequence[Pair]
+    run: Run, observed: DataFrame, daily_stats: DataFrame, pairs: Sequence[Pair]
 ) -> DataFrame:
-    """Store the observed series days, then replace the table by its version with statistics."""
-    description = "Observed series days, with that day's statistics of the series' cells"
-    observed = series.distinct_series_days(facts if keys else facts.where("false"), keys)
-    bare = run.store("series_days", description, lambda: observed, key=["day", *keys])
-    return run.store(
-        "series_days",
-        description,
-        lambda: series.widen_daily_stats(bare, daily_stats, pairs),
-        step=1,
-    )
+    """Replace the table of the ``observed`` series days by its version with statistics."""
+    widened = partial(series.widen_daily_stats, observed, daily_stats, pairs)
+    return run.store("series_days", _DAYS_DESCRIPTION, widened, step=1)
 
 
 def store_shares(
@@ -226,6 +229,21 @@ def store_shares(
     return run.store("shares", "Each series' cell measures relative to the whole day", shares)
 
 
+def _store_moments(run: Run, facts: DataFrame, risk: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    def sums() -> DataFrame:
+        accounts = stage(summarize_accounts(risk))
+        return cells.merge_moments(cells.order_moments(facts, accounts, pairs))
+
+    description = "Mergeable sums per cell and day, from which both statistics tables are derived"
+    return run.store("cell_moments", description, sums)
+
+
+def _series_of(observed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return observed.select()
+    return spread_small_scan(stage(series.distinct_series(observed, keys)), F.struct(*keys))
+
+
 def _report_repeated_accounts(run: Run, risk: DataFrame) -> None:
     repeated = run.store(
         "repeated_risk_accounts",

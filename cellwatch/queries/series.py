@@ -78,7 +78,8 @@ def widen_series_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     stats = data.panel_daily_stats(*STATISTICS)
     run = data.new_run("wide-series-days")
-    stored = generate.store_series_days(run, data.facts, SERIES_KEY, stats, PANEL_PAIRS)
+    observed = generate.store_observed_days(run, data.facts, SERIES_KEY)
+    stored = generate.store_series_days(run, observed, stats, PANEL_PAIRS)
     return stored.selectExpr(*SERIES_KEY, "day", *_PACKED_STATISTICS)
 
 

@@ -7,11 +7,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -137,6 +140,17 @@ def scratch() -> Iterator[None]:
         _staged.reset(token)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    Returns their results. If one fails, the others are still allowed to finish.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few summary rows as part of the plan, so that reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)
