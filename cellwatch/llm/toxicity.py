@@ -124,12 +124,7 @@ def fit_toxicity(
         .groupBy("doc_id", "label", "draw")
         .agg(F.max("text").alias("text"))
     )
-    sample = stage(
-        texts.selectExpr("doc_id", "label", "draw", "octet_length(text) AS size")
-        .selectExpr("*", "sum(size) OVER (PARTITION BY label ORDER BY draw) AS so_far")
-        .where(f"3 * so_far <= IF(label, 1, 2) * {max_bytes}L")
-        .select("doc_id")
-    )
+    sample = stage(_within_budget(texts, max_bytes).select("doc_id"))
     examples = texts.join(F.broadcast(sample), "doc_id").toArrow().sort_by("draw")
     weights = convnet.fit(*_distinct_examples(examples, settings.table_bits), settings)
     return ToxicityModel(weights, settings.table_bits, sample)
@@ -145,6 +140,17 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
+def _within_budget(texts: DataFrame, max_bytes: int) -> DataFrame:
+    """Each class's first texts by ``draw``, as many as fit into its share of the bytes."""
+    room, last = {True: max_bytes // 3, False: 2 * max_bytes // 3}, {True: None, False: None}
+    sizes = texts.select("draw", "label", F.octet_length("text")).collect()
+    for draw, label, size in sorted(sizes):
+        room[label] -= size
+        if room[label] >= 0:
+            last[label] = draw
+    return texts.where(F.col("draw") <= F.when(F.col("label"), last[True]).otherwise(last[False]))
+
+
 def _distinct_examples(examples: pa.Table, table_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The words and the label of one example per label and smallest shingle hash.
 
