@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from cellwatch.llm.frames import text_slices
 from cellwatch.llm.words import Ragged, offsets_of, split_terms
 
 Weights = dict[str, np.ndarray]
@@ -65,7 +65,7 @@ def predict(weights: Weights, texts: Ragged) -> np.ndarray:
     return _classify(weights, pooled.T)[1]
 
 
-def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: ConvSettings) -> Weights:
+def fit(texts: pa.Array, labels: np.ndarray, settings: ConvSettings) -> Weights:
     """Minimize the log loss, by Adam for the filters and output and by plain steps for the table.
 
     Plain steps move a word in proportion to how often it decides, so rare words are not memorized.
@@ -73,7 +73,8 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: ConvSettings)
     share.
     """
     random = np.random.default_rng(settings.seed)
-    weights, taps = _initial_weights(texts, labels, settings, random)
+    words = _rows_of_sample(texts, settings.table_bits)
+    weights, taps = _initial_weights(words, labels, settings, random)
     if labels.all() or not labels.any():
         weights["output"][:] = 0
         weights["intercept"][:] = np.log((labels.sum() + 0.5) / ((~labels).sum() + 1))
@@ -82,9 +83,7 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: ConvSettings)
     n_batches = -(-len(texts) // settings.batch_size)
     for _ in range(settings.epochs):
         for batch in np.array_split(random.permutation(len(texts)), n_batches):
-            chosen = [texts[text] for text in batch]
-            words = Ragged(np.concatenate(chosen), offsets_of(list(map(len, chosen))))
-            dense, rows, row_gradients = gradients(weights, words, labels[batch])
+            dense, rows, row_gradients = gradients(weights, words.take(batch), labels[batch])
             dense["filters"] *= taps
             decay = 1 - step / (settings.epochs * n_batches)
             step += 1
@@ -102,7 +101,7 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: ConvSettings)
 def gradients(
     weights: Weights, texts: Ragged, labels: np.ndarray
 ) -> tuple[Weights, np.ndarray, np.ndarray]:
-    """Of the mean log loss: by the dense weights, and as rows of the table with a gradient each."""
+    """Of the mean log loss: by the dense weights, and as places in the table with one each."""
     rows, offsets = _padded(weights, texts)
     vectors, responses = _convolve(weights, rows)
     peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
@@ -124,7 +123,7 @@ def _padded(weights: Weights, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """All words with zero vectors around each text, and where each text's windows start."""
     gap = len(weights["filters"])
     at = np.repeat(texts.offsets, gap)[:-1]
-    rows = np.insert(texts.values, at, len(weights["table"]) - 1, axis=0)
+    rows = np.insert(weights["places"].take(texts.values), at, len(weights["table"]) - 1, axis=0)
     return rows, texts.offsets + gap * np.arange(len(texts) + 1)
 
 
@@ -143,11 +142,18 @@ def _classify(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hidden, np.exp(-np.logaddexp(0, -logits))
 
 
+def _rows_of_sample(texts: pa.Array, table_bits: int) -> Ragged:
+    """``embedding_rows`` of many texts, filled slice by slice into a single array."""
+    runs = list(text_slices(texts))
+    offsets = offsets_of(np.concatenate([np.diff(split_terms(texts[run]).offsets) for run in runs]))
+    rows = np.empty((offsets[-1], len(_ROW_MULTIPLIERS)), np.int32)
+    for run in runs:
+        rows[offsets[run.start] : offsets[run.stop]] = embedding_rows(texts[run], table_bits).values
+    return Ragged(rows, offsets)
+
+
 def _initial_weights(
-    texts: Sequence[np.ndarray],
-    labels: np.ndarray,
-    settings: ConvSettings,
-    random: np.random.Generator,
+    texts: Ragged, labels: np.ndarray, settings: ConvSettings, random: np.random.Generator
 ) -> tuple[Weights, np.ndarray]:
     """The starting point, and a mask of the taps that each filter's width allows.
 
@@ -155,16 +161,16 @@ def _initial_weights(
     word in a thousand is found only by luck. The first dimension therefore starts as each row's
     evidence for the label, and every other filter as a detector of it (Li et al., 2017).
     """
-    n_rows = (1 << settings.table_bits) + 1
-    counts = np.zeros((2, n_rows), np.int32)
+    counts = np.zeros((2, 1 << settings.table_bits), np.int32)
     for rows, label in zip(texts, labels, strict=True):
         counts[int(label), rows] += 1
-    seen = np.flatnonzero(counts.sum(axis=0) >= _MIN_DOCUMENTS)
-    table = np.zeros((n_rows, settings.dimensions), np.float32)
-    table[seen] = random.normal(0, settings.embedding_scale, (len(seen), settings.dimensions))
-    table[:, 0] = 0
-    telling = np.flatnonzero(counts[1] > 1)
-    table[telling, 0] = _evidence(*counts[:, telling], labels) / len(_ROW_MULTIPLIERS)
+    # Rows too rare to learn anything about all share the last place, a vector of zeros.
+    stored = np.flatnonzero((counts[0] + counts[1] >= _MIN_DOCUMENTS) | (counts[1] > 1))
+    places = np.full(counts.shape[1], len(stored), np.int32)
+    places[stored] = np.arange(len(stored))
+    table = random.normal(0, settings.embedding_scale, (len(stored) + 1, settings.dimensions))
+    table[:-1, 0] = _evidence(*counts[:, stored], labels) / len(_ROW_MULTIPLIERS)
+    table[-1] = 0
 
     widths = np.repeat(settings.widths, settings.filters)
     taps = (np.arange(widths.max())[:, None] < widths)[..., None]
@@ -172,12 +178,13 @@ def _initial_weights(
     is_detector = np.arange(len(widths)) % 2 == 0
     filters[random.integers(widths), np.arange(len(widths)), 0] = is_detector
     weights = {
+        "table": table,
         "filters": filters,
         "bias": -random.uniform(0, 1, len(widths)) * is_detector,
         "output": np.where(is_detector, 10 / is_detector.sum(), random.normal(0, 0.3, len(widths))),
         "intercept": np.array([-3.0]),
     }
-    return {name: w.astype(np.float32) for name, w in weights.items()} | {"table": table}, taps
+    return {name: w.astype(np.float32) for name, w in weights.items()} | {"places": places}, taps
 
 
 def _evidence(negative: np.ndarray, positive: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -9,12 +9,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.operators.joins import balanced_left_join
 
 _SLICE_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time from now on, unless it sets its own limit.
+
+    Spark's default of 64 MB is seldom reached by short rows, but always by texts, and a task holds
+    several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def text_slices(*columns: pa.Array) -> Iterator[slice]:
@@ -36,6 +47,7 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, return
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[run]) for run in text_slices(texts)])
 
+    use_small_batches(SparkSession.active())
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))
 

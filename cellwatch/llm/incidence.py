@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cellwatch.llm.words import Ragged, offsets_of, ranges
+from cellwatch.llm.words import Ragged
 
 # A dense multiplication costs about this much less per cell than listing a pair does.
 _DENSE_ADVANTAGE = 256
@@ -27,15 +27,15 @@ def overlap_counts(left: Ragged, right: Ragged) -> np.ndarray:
     short = np.flatnonzero(~is_long)
     cuts = np.flatnonzero(np.diff(pairs[short].cumsum() // _PAIRS_AT_ONCE)) + 1
     for columns in np.split(short, cuts):
-        x, y = _take(a, in_a[columns]), _take(b, in_b[columns])
-        partners = _take(y, x.rows)
+        x, y = a.take(in_a[columns]), b.take(in_b[columns])
+        partners = y.take(x.rows)
         cells = np.repeat(x.values, partners.sizes) * len(right) + partners.values
         counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
 
     long = np.flatnonzero(is_long)
     for done in range(0, len(long), _COLUMNS_AT_ONCE):
         columns = long[done : done + _COLUMNS_AT_ONCE]
-        x, y = _take(a, in_a[columns]), _take(b, in_b[columns])
+        x, y = a.take(in_a[columns]), b.take(in_b[columns])
         counts += (_dense(x, len(left)).T @ _dense(y, len(right))).astype(np.int64)
     return counts
 
@@ -48,11 +48,6 @@ def _transpose(sets: Ragged) -> tuple[np.ndarray, Ragged]:
     return ordered.values[starts], Ragged(sets.rows[order], np.append(starts, len(order)))
 
 
-def _take(matrix: Ragged, rows: np.ndarray) -> Ragged:
-    sizes = matrix.sizes[rows]
-    return Ragged(matrix.values[ranges(matrix.offsets[rows], sizes)], offsets_of(sizes))
-
-
 def _dense(matrix: Ragged, width: int) -> np.ndarray:
     dense = np.zeros((len(matrix), width), np.float32)
     dense[matrix.rows, matrix.values] = 1

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cellwatch.llm.frames import id_type, text_slices, whole_text
+from cellwatch.llm.frames import id_type, text_slices, use_small_batches, whole_text
 from cellwatch.llm.tokens import TOKEN, make_encoder
 from cellwatch.llm.words import Ragged
 
@@ -88,6 +88,7 @@ def pack_examples(
             next_id += len(rows)
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    use_small_batches(examples.sparkSession)
     texts = examples.select(
         "doc_id", whole_text(prompt or F.lit("")).alias("prompt"), whole_text("text").alias("text")
     )

@@ -37,7 +37,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, by the text alone. Null and empty texts get one too.
 
-        The weights are broadcast. Their size is set by ``ConvSettings``, 32 MiB by default.
+        The weights are broadcast. ``ConvSettings`` bounds their size, by default to 36 MiB.
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         table_bits = self.table_bits
@@ -125,9 +125,9 @@ def fit_toxicity(
         .agg(F.max("text").alias("text"))
     )
     sample = stage(_within_budget(texts, max_bytes).select("doc_id"))
-    examples = texts.join(F.broadcast(sample), "doc_id").toArrow().sort_by("draw")
-    weights = convnet.fit(*_distinct_examples(examples, settings.table_bits), settings)
-    return ToxicityModel(weights, settings.table_bits, sample)
+    examples = _distinct_examples(texts.join(F.broadcast(sample), "doc_id").toArrow())
+    pa.default_memory_pool().release_unused()
+    return ToxicityModel(convnet.fit(*examples, settings), settings.table_bits, sample)
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -151,16 +151,19 @@ def _within_budget(texts: DataFrame, max_bytes: int) -> DataFrame:
     return texts.where(F.col("draw") <= F.when(F.col("label"), last[True]).otherwise(last[False]))
 
 
-def _distinct_examples(examples: pa.Table, table_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The words and the label of one example per label and smallest shingle hash.
+def _distinct_examples(examples: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The text and label of the first example, by ``draw``, of each label and smallest shingle.
 
     Otherwise every word of a much-copied toxic text would look like evidence.
     """
-    texts, labels = examples["text"].combine_chunks(), examples["label"].to_pylist()
-    distinct = {}
-    for run in text_slices(texts):
-        shingled = shingles(split_words(texts[run]).hashes(), 5, keep_short=True)
-        words = convnet.embedding_rows(texts[run], table_bits)
-        for label, hashes, rows in zip(labels[run], shingled, words, strict=True):
-            distinct.setdefault((label, hashes.min() if len(hashes) else None), rows)
-    return list(distinct.values()), np.array([label for label, _ in distinct], bool)
+    smallest = [
+        hashes.min() if len(hashes) else None
+        for texts in examples["text"].chunks
+        for run in text_slices(texts)
+        for hashes in shingles(split_words(texts[run]).hashes(), 5, keep_short=True)
+    ]
+    labels, firsts = np.array(examples["label"].to_pylist(), bool), {}
+    for row in np.argsort(examples["draw"].to_numpy()):
+        firsts.setdefault((labels[row], smallest[row]), row)
+    chosen = np.fromiter(firsts.values(), np.int64)
+    return examples["text"].combine_chunks().take(chosen), labels[chosen]

@@ -75,6 +75,10 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        sizes = self.sizes[rows]
+        return Ragged(self.values.take(ranges(self.offsets[rows], sizes), 0), offsets_of(sizes))
+
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the marked values."""
         kept = np.flatnonzero(keep)

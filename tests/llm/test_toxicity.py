@@ -36,9 +36,10 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     settings, rng = ConvSettings(table_bits=4, dimensions=3, filters=2), np.random.default_rng(0)
-    texts, labels = encoded([prose(n, 9 + n) for n in range(4)], settings), np.arange(4) % 2 == 0
-    shapes = convnet.fit(list(texts), labels, settings)
-    weights = {name: rng.normal(0, 0.3, value.shape) for name, value in shapes.items()}
+    written, labels = [prose(n, 9 + n) for n in range(6)], np.arange(6) % 2 == 0
+    texts, fitted = encoded(written, settings), convnet.fit(pa.array(written), labels, settings)
+    weights = {name: rng.normal(0, 0.3, value.shape) for name, value in fitted.items()}
+    weights["places"] = fitted["places"]
     dense, rows, by_row = convnet.gradients(weights, texts, labels)
     dense["table"] = np.zeros_like(weights["table"])
     np.add.at(dense["table"], rows, by_row)
@@ -59,7 +60,7 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless_alone():
     phrases = ["worm you", "you worm"]
     texts = [f"{prose(n, n % 3)} {phrases[n % 2]} {prose(-n, n % 5)}" for n in range(1200)]
     labels = np.arange(1200) % 2 == 1
-    weights = convnet.fit(list(encoded(texts[:1000])), labels[:1000], SMALL)
+    weights = convnet.fit(pa.array(texts[:1000]), labels[:1000], SMALL)
     assert ((convnet.predict(weights, encoded(texts[1000:])) >= 0.5) == labels[1000:]).mean() > 0.95
 
 
