@@ -86,11 +86,13 @@ def count_salts(df: DataFrame, *keys: str) -> list[Column]:
     """
     partitions = shuffle_partitions(df.sparkSession)
     needed = f"int(least(count, ceil({2 * partitions} * (count / n_rows))))"
-    frequent = most_frequent(df.select(*keys), keys, _HOT_KEYS, _TRACKED_KEYS)
+    # The frequent values of all keys come back in one column, so they need one type.
+    texts = [f"string({key})" for key in keys]
+    frequent = most_frequent(df.select(*keys), texts, _HOT_KEYS, _TRACKED_KEYS)
     counts = [F.when(F.lit(False), 1) for _ in keys]
     for place, value, salts in frequent.selectExpr("place", "item", needed).collect():
         if salts > 1:
-            counts[place] = counts[place].when(F.col(keys[place]).eqNullSafe(value), salts)
+            counts[place] = counts[place].when(F.expr(texts[place]).eqNullSafe(value), salts)
     return [n_salts.otherwise(1) for n_salts in counts]
 
 
