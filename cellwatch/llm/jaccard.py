@@ -155,7 +155,7 @@ class JaccardJoin:
         )
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``prefix`` without the shingles only it has, its ``anchor`` and ``centrality``.
+        """The shared shingles in each set's ``prefix``, and its ``anchor`` and ``centrality``.
 
         The anchor is the smallest hashes after the prefix, which near copies tend to share. The
         centrality is highest for the original among them: its usual shingles less its rare ones.

@@ -35,8 +35,8 @@ class Mix:
 
     ``documents`` has every input row's ``doc_id``, ``source``, ``size`` in words, ``source_size``
     and ``target``. ``pieces`` says that ``length`` words of a document, from word ``start``, lie at
-    ``slot_offset`` in a ``slot``, as part of pass ``epoch`` over its source. Both tell rows apart by
-    ``serial``.
+    ``slot_offset`` in a ``slot``, as part of pass ``epoch`` over its source. Both tell rows apart
+    by ``serial``.
     """
 
     documents: DataFrame
@@ -114,7 +114,8 @@ def mix_sources(
             (name, place, size, targets[name], quotas[place], first_blocks[place])
             for place, (name, size) in enumerate(sizes.items())
         ],
-        "name string, source_index int, source_size long, target double, quota long, first_block long",
+        "name string, source_index int, source_size long, target double, quota long, "
+        "first_block long",
     )
     documents = sized.join(F.broadcast(sources), F.expr("source <=> name"))
     pieces = _cut_into_blocks(documents, block_words, seed).join(
@@ -203,7 +204,8 @@ def _cut_into_blocks(documents: DataFrame, block_words: int, seed: int) -> DataF
     order = ["draw", "row_key", "serial"]
     return (
         running_total(passes, "size", ["source_index", "epoch"], "bucket", order, "before")
-        .selectExpr("*", "epoch * source_size + before AS head", "least(head + size, quota) AS tail")
+        .selectExpr("*", "epoch * source_size + before AS head")
+        .selectExpr("*", "least(head + size, quota) AS tail")
         .where("head < quota")
         .selectExpr(
             "*", f"explode(sequence(head DIV {block_words}, (tail - 1) DIV {block_words})) AS rank"

@@ -56,10 +56,10 @@ def pack_examples(
 ) -> DataFrame:
     """Tokenize ``examples`` (``doc_id``, ``text``) and pack them; one row per sequence.
 
-    ``tokenizer`` is the result of ``read_tokenizer``. An example is the ids of the column ``prompt``,
-    if one is named, which bear no loss, then those of its text and ``end_id``, which do. It stays in
-    one piece unless it exceeds a limit by itself. Null texts are empty, so every row, repeated or
-    not, gives at least the end token.
+    ``tokenizer`` is the result of ``read_tokenizer``. An example is the ids of the column
+    ``prompt``, if one is named, which bear no loss, then those of its text and ``end_id``, which
+    do. It stays in one piece unless it exceeds a limit by itself. Null texts are empty, so every
+    row, repeated or not, gives at least the end token.
 
     A sequence has a unique ``sequence_id``, ``n_tokens``, ``loss_tokens``, its unpadded ``ids`` as
     little-endian unsigned 32-bit numbers, and its ``pieces``. A piece is ``length`` ids of the
