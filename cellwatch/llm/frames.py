@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwatch.operators.joins import balanced_left_join
+from cellwatch.operators.joins import balanced_left_join, lookup_bytes, lookup_limit
 
 _SLICE_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -95,6 +95,17 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
+def at_least_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a label, so that no work is spent on the texts of the others.
+
+    If the labels measure too many to broadcast, all documents are returned rather than shuffled.
+    """
+    ((size,),) = labels.select(lookup_bytes(["string(doc_id)"], 0)).collect()
+    if size > lookup_limit(docs.sparkSession):
+        return docs
+    return docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "semi")
+
+
 def running_total(
     df: DataFrame, value: str, groups: Sequence[str], bucket: str, order: Sequence[str], name: str
 ) -> DataFrame:

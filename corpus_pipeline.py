@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.llm.frames import at_least_labelled
 from cellwatch.llm.jaccard import JaccardJoin
 from cellwatch.llm.quality import calibrate_rules, measure_texts
 from cellwatch.llm.queries import is_held_out, packed_pieces, read_corpus_table, training_mix
@@ -25,16 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below their language's toxicity threshold."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     model = fit_toxicity(docs, labels)
-    scored = model.score(docs.select(*COLUMNS))
-    thresholds = model.calibrate(scored, labels)
-    return flag_toxic(scored, thresholds).where("NOT is_toxic").select(*COLUMNS)
+    thresholds = model.calibrate(model.score(at_least_labelled(docs, labels)), labels)
+    return flag_toxic(model.score(docs), thresholds).where("NOT is_toxic").select(*COLUMNS)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base checks and their language's certified cutoffs."""
-    measured = measure_texts(docs.select(*COLUMNS))
-    cutoffs = calibrate_rules(measured, read_corpus_table(spark, sf_dir, "labels"))
-    return cutoffs.judge(measured).where("kept").select(*COLUMNS)
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    cutoffs = calibrate_rules(measure_texts(at_least_labelled(docs, labels)), labels)
+    return cutoffs.judge(measure_texts(docs)).where("kept").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
