@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 
 from cellwatch.operators.joins import balanced_left_join, lookup_bytes, lookup_limit
 
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**21
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python 8 MB at a time from now on, unless it sets its own limit.
+    """Have the session hand Python 1 MB at a time from now on, unless it sets its own limit.
 
     Spark's default of 64 MB is seldom reached by short rows, but always by texts, and a task holds
-    several copies of a batch outside the heap.
+    several copies of a batch outside the heap. Small buffers are also reused instead of allocated.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+        spark.conf.set(_BATCH_BYTES_SETTING, "1m")
 
 
 def text_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows with about a megabyte of text, which bounds working memory."""
+    """Cut a batch into runs of rows with up to about 2 MB of text, which bounds working memory."""
     sizes = sum(pc.binary_length(texts).to_numpy().astype(np.int64) for texts in columns)
     run = np.cumsum(sizes) // _SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]
