@@ -9,6 +9,7 @@ room that is left, with each dimension weighted by how scarce it is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from cellwatch.llm.words import Ragged
 _SCARCITY_EXPONENT = 4
 # A pool is also full once it holds this many tokens.
 _POOL_TOKENS = 2**23
+_BATCH_TOKENS = 2**18
 _SEQUENCES_PER_TASK = 2**33
 
 
@@ -83,10 +85,14 @@ def pack_examples(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         pieces = _pieces(batches, lambda: make_encoder(definition.value), end_id, limits)
-        for sequences in _pack_in_pools(pieces, limits, pool_size):
+        packed = chain.from_iterable(_pack_in_pools(pieces, limits, pool_size))
+        while sequences := list(islice(packed, max(_BATCH_TOKENS // limits.tokens, 1))):
             rows = [_describe(number, held) for number, held in enumerate(sequences, next_id)]
             next_id += len(rows)
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        # The worker process goes on to other tasks, so it returns what the tokenizer has freed.
+        pa.system_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
     use_small_batches(examples.sparkSession)
     texts = examples.select(

@@ -52,8 +52,12 @@ def make_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
         return _flatten(_encode(tokenizer, texts.to_pylist()))
 
     by_word, probe = _WordCache(tokenizer), pa.array([_PROBE])
-    same = np.array_equal(by_word.encode(probe).values, whole_texts(probe).values)
-    return by_word.encode if same else whole_texts
+    if not np.array_equal(by_word.encode(probe).values, whole_texts(probe).values):
+        return whole_texts
+    # The model's own cache would never be hit, and its memory outlives the model.
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
+    return by_word.encode
 
 
 class _WordCache:
