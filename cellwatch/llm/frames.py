@@ -54,7 +54,7 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, return
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, replacing any of the same name."""
-    holder = _unused_name()
+    holder = unused_name()
     packed = df.withColumn(holder, struct)
     fields = packed.schema.fields[-1].dataType.names
     return packed.withColumns({field: F.col(holder)[field] for field in fields}).drop(holder)
@@ -65,7 +65,7 @@ def look_up(df: DataFrame, key: Column, table: DataFrame) -> DataFrame:
 
     ``table`` has one row per value of its text column ``key``.
     """
-    added, holder = table.drop("key").columns, _unused_name()
+    added, holder = table.drop("key").columns, unused_name()
     keyed = df.withColumn(holder, key).drop(*added)
     packed = keyed.select(F.struct("*").alias("row"), F.col(holder).alias("key"))
     return balanced_left_join(packed, table, "key").select("row.*", *added).drop(holder)
@@ -122,5 +122,5 @@ def running_total(
     return df.join(starts, keys).withColumn(name, F.col(name) + within)
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
     return f"column_{uuid.uuid4().hex}"

@@ -1,50 +1,36 @@
 """An exact Jaccard self-join on word shingles, as a blocked sparse matrix product.
 
 Let A have a row per distinct shingle set and a column per shingle. Then A·Aᵀ holds all overlaps. At
-threshold t, a set of n shingles must share at least ⌈t·n⌉ with a partner, and this bound is what
-keeps the product sparse:
+threshold t, sets of n and m shingles must share t·(n + m) / (1 + t), which is at least ⌈t·n⌉. These
+bounds are what keeps the product sparse:
 
 1. A row with too many shingles that no other row has is dropped.
 2. With columns ordered from rare to frequent, two linked rows must meet in their *prefixes*: all
    but their last ⌈t·n⌉ - 1 shingles (Chaudhuri et al., 2006). Boilerplate is seldom in one.
-3. The rows are sorted so that similar ones lie together, and cut into blocks of bounded size. A
-   *tile* is a pair of blocks, with only those rows whose prefix and size suit the other block.
-4. Each tile is multiplied in one task, and pairs below t·(n + m) / (1 + t) are discarded. It
-   returns a row per linked set, never its pairs: their number, and an edge that preserves them.
+3. Rows that first meet late in a prefix have little left to share, which limits the size of the
+   partner (Xiao et al., 2008). This rules out texts that fill one template in different ways.
+4. The rest of the product is cut into tiles (see ``linking``). Each is multiplied in one task, and
+   pairs below their bound are discarded.
 
-Equal sets are one row, so any number of exact copies costs nothing. Counting the links among g
-different sets that are all alike takes (g / block_rows)² tiles. Where only the groups are wanted,
-such sets are first linked to a *leader* among them, and no tile is spent on those that follow the
-same one. Shingles and sets are compared by 64-bit hashes.
+Counting the links among g different sets that are all alike takes (g / block_rows)² tiles. Where
+only the groups are wanted, such sets follow a leader and take none.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import map_texts, row_key, with_fields
-from cellwatch.llm.incidence import overlap_counts
-from cellwatch.llm.words import Ragged, shingles, split_words
-from cellwatch.operators.components import connected_components, first_connected
-from cellwatch.operators.joins import count_salts, salted_left_join
-from cellwatch.operators.ranking import rank_rows
-from cellwatch.runtime import checkpoint, scratch, shuffle_partitions, stage
+from cellwatch.llm import linking
+from cellwatch.llm.linking import Threshold
+from cellwatch.runtime import checkpoint, scratch, stage
 
 # Step 1 looks at this many times the share of columns in which a row may stand alone.
 _SCREENING_MARGIN = 1.75
-# A block takes half as many rows for each doubling of their size beyond 2^10 shingles.
-_SMALL_SET_BITS = 10
 _ANCHOR_SHINGLES = 6
-_HOT_SHINGLES_PER_PARTITION = 8
-_SET = "array<long>"
 
 
 @dataclass(frozen=True)
@@ -78,51 +64,37 @@ class JaccardJoin:
 
         Texts without words all stay, but rows that agree in id and text only once.
         """
-        keepers = self._classify(docs, count_links=False).where("is_first").select("row_key")
-        rows = docs.select(row_key(docs, "text"), F.struct("*").alias("row"))
-        return rows.dropDuplicates(["row_key"]).join(keepers.distinct(), "row_key").select("row.*")
+        return linking.first_members(docs, self._classify(docs, count_links=False))
 
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         with scratch():
             members = stage(self._profiles(docs))
-            first = F.expr("min(struct(isnull(row_key.doc_id) AS unnamed, row_key)) AS first")
-            by_set = members.where("size > 0").groupBy("node", "size")
-            nodes = stage(by_set.agg(F.expr("count(*) AS copies"), first))
-            sets = stage(self._sets_of(docs, stage(self._screen(members, nodes))))
-            prefixes = stage(self._prefixes(sets))
+            nodes = stage(linking.distinct_nodes(members))
+            sets = stage(linking.whole_sets(docs, stage(self._screen(members, nodes)), self.ngram))
+            rows = stage(self._prefixes(sets))
             if count_links:
-                rows = prefixes.selectExpr("*", "bigint(NULL) AS leader")
+                rows = rows.selectExpr("*", "bigint(NULL) AS leader")
             else:
-                rows = stage(prefixes.join(self._followers(sets, prefixes), "node", "left"))
-            followed = rows.where("node <> leader").selectExpr(
-                "explode(array(node, leader))", "leader", "1L"
-            )
-            links = stage(self._multiply(sets, self._tiles(self._blocks(rows))).union(followed))
-            return checkpoint(_label(members.drop("screened"), nodes, links))
+                rows = linking.with_leaders(rows, sets, self._exact, self.block_rows)
+            multiplied = self._multiply(sets, linking.plan_tiles(rows, self.block_rows))
+            links = stage(linking.leader_links(rows).union(multiplied))
+            return checkpoint(linking.label_members(members, nodes, links))
 
     @property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    def _exact(self) -> Threshold:
+        return Threshold.of(self.threshold)
 
     @property
     def _least_overlap(self) -> str:
-        above, below = self._ratio
+        above, below = self._exact
         return f"((size * {above} + {below - 1}) DIV {below})"
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
-        """Per row: its set's hash as ``node``, its ``size``, and its ``screened`` shingles."""
-        ngram = self.ngram
-        last_column = min(int(_SCREENING_MARGIN * (1 - self.threshold) * 2**64), 2**64 - 1)
-
-        def profile(texts: pa.Array) -> pa.Array:
-            sets = _shingle_sets(texts, ngram)
-            nodes = np.array([xxhash.xxh3_64_intdigest(row) for row in sets], np.uint64)
-            screened = _to_lists(sets.where(sets.values <= np.uint64(last_column)))
-            fields = {"node": nodes.view(np.int64), "size": sets.sizes, "screened": screened}
-            return pa.record_batch(fields).to_struct_array()
-
-        found = map_texts(profile, "text", f"node long, size long, screened {_SET}")
-        return with_fields(docs.select(row_key(docs, "text"), "text"), found).drop("text")
+        """Each row's set, with those of its shingles that are screened as the ``sketch``."""
+        last = np.uint64(min(int(_SCREENING_MARGIN * (1 - self.threshold) * 2**64), 2**64 - 1))
+        return linking.sketch_sets(
+            docs, self.ngram, lambda sets: sets.where(sets.values <= last).to_arrow(), "array<long>"
+        )
 
     def _screen(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
         """The sets that may have a partner.
@@ -131,185 +103,41 @@ class JaccardJoin:
         share of the columns rules out most sets, and never one that has a link.
         """
         alone = (
-            members.selectExpr("node", "explode(screened) AS shingle")
+            members.selectExpr("node", "explode(sketch) AS shingle")
             .groupBy("shingle")
             .agg(F.min("node").alias("node"), F.max("node").alias("last"))
             .where("node = last")
             .groupBy("node")
             .count()
         )
-        return (
-            nodes.join(alone, "node", "left")
-            .where(f"size - nvl(count, 0) >= {self._least_overlap}")
-            .select("first.row_key", "node", "size", "copies")
-        )
-
-    def _sets_of(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        ngram = self.ngram
-        whole_set = map_texts(lambda texts: _to_lists(_shingle_sets(texts, ngram)), "text", _SET)
-        return (
-            docs.select(row_key(docs, "text"), "text")
-            .dropDuplicates(["row_key"])
-            .join(nodes, "row_key")
-            .select("node", "size", "copies", whole_set.alias("shingles"))
-        )
+        may_link = f"size - nvl(count, 0) >= {self._least_overlap}"
+        return nodes.join(alone, "node", "left").where(may_link)
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """The shared shingles in each set's ``prefix``, and its ``anchor`` and ``centrality``.
+        """The shared shingles in each set's prefix as ``keys``, its ``anchor`` and ``centrality``.
 
         The anchor is the smallest hashes after the prefix, which near copies tend to share. The
         centrality is highest for the original among them: its usual shingles less its rare ones.
-
-        The frequent shingles, of which there is a bounded number per shuffle partition, get their
-        counts by broadcast. So no shingle brings many rows to one task.
         """
-        entries = sets.selectExpr("node", "explode(shingles) AS shingle")
-        counts = stage(entries.groupBy("shingle").count().where("count > 1"))
         ((n_entries,),) = sets.selectExpr("nvl(sum(size), 0)").collect()
-        n_hot = _HOT_SHINGLES_PER_PARTITION * shuffle_partitions(sets.sparkSession)
-        hot = F.broadcast(counts.where(F.col("count") > n_entries // n_hot))
-        cold = entries.join(hot, "shingle", "left_anti").join(counts, "shingle")
         n_prefix = f"int(size(shared) - {self._least_overlap} + 1)"
-        after_prefix = f"sort_array(slice(shared.shingle, {n_prefix}, int(size)))"
+        with_reach = f"(s, n) -> struct(s.key, {self._exact.reach('size(shared) - n')} AS reach)"
+        after_prefix = f"sort_array(slice(shared.key, {n_prefix}, int(size)))"
         usual = "filter(shared, s -> 2 * s.count >= shared[int(size(shared) / 2)].count)"
         return (
-            cold.unionByName(entries.join(hot, "shingle"))
-            .repartition("node")
-            .groupBy("node")
-            .agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS shared"))
+            linking.shared_keys(sets.selectExpr("node", "explode(shingles) AS key"), n_entries)
             .join(sets.select("node", "size"), "node")
             .where(f"{n_prefix} > 0")
             .selectExpr(
                 "node",
                 "size",
-                f"slice(shared.shingle, 1, {n_prefix}) AS prefix",
+                f"transform(slice(shared, 1, {n_prefix}), {with_reach}) AS keys",
                 f"slice({after_prefix}, 1, {_ANCHOR_SHINGLES}) AS anchor",
                 f"2 * size({usual}) - size AS centrality",
             )
         )
 
-    def _followers(self, sets: DataFrame, prefixes: DataFrame) -> DataFrame:
-        """Each ``node`` that is linked to the ``leader`` of more than a block of similar sets."""
-        above, below = self._ratio
-        leaders = stage(
-            prefixes.selectExpr("node", "centrality", "explode(anchor) AS shingle")
-            .groupBy("shingle")
-            .agg(F.expr("count(*) AS n"), F.expr("max(struct(centrality, node)).node AS leader"))
-            .where(f"n > {self.block_rows}")
-            .join(sets.selectExpr("node AS leader", "shingles AS its_set"), "leader")
-        )
-        if leaders.isEmpty():
-            return leaders.selectExpr("leader AS node", "leader")
-        anchored = prefixes.selectExpr("node", "anchor[0] AS shingle")
-        (n_salts,) = count_salts(anchored, "shingle")
-        overlap = "bigint(size(array_intersect(shingles, its_set)))"
-        return (
-            salted_left_join(anchored.join(sets, "node"), leaders, "shingle", n_salts=n_salts)
-            .where("leader IS NOT NULL")
-            .where(f"{above + below} * {overlap} >= {above} * (size + size(its_set))")
-            .select("node", "leader")
-        )
-
-    def _blocks(self, rows: DataFrame) -> DataFrame:
-        """Give each set a ``block``, and in that a ``bit`` of a ``strip`` of 64 rows.
-
-        Blocks of the same ``clan`` follow one leader. Any other block is a clan by itself.
-        """
-        level = F.expr(f"int(greatest(ceil(log2(size)) - {_SMALL_SET_BITS}, 0))")
-        ranked = rank_rows(rows.withColumn("level", level), ["anchor", "node"], ["leader", "level"])
-        n_rows = f"greatest(shiftright({self.block_rows}, level), 1)"
-        return stage(
-            ranked.selectExpr(
-                *("node", "size", "prefix"),
-                f"xxhash64(leader, level, row_rank DIV {n_rows}) AS block",
-                "nvl(leader, block) AS clan",
-                f"row_rank % {n_rows} DIV 64 AS strip",
-                f"shiftleft(1L, int(row_rank % {n_rows} % 64)) AS bit",
-            )
-        )
-
-    def _tiles(self, rows: DataFrame) -> DataFrame:
-        """Each ``node``, its ``block``, and every ``partner`` block to be multiplied with.
-
-        The rows of a strip are joined as one bit mask, and meet the other clans before those clans'
-        blocks. So a column that many prefixes hold is reduced before it is paired with itself.
-        """
-        above, below = self._ratio
-        strips = stage(
-            rows.withColumn("shingle", F.explode("prefix"))
-            .groupBy("shingle", "clan", "block", "strip")
-            .agg(*map(F.expr, ("bit_or(bit) AS mask", "min(size) AS low", "max(size) AS high")))
-        )
-        blocks = strips.groupBy("shingle", F.expr("clan AS other"), F.expr("block AS partner")).agg(
-            F.expr("min(low) AS least"), F.expr("max(high) AS most")
-        )
-        visits = (
-            strips.join(strips.selectExpr("shingle", "clan AS other").distinct(), "shingle")
-            .where("clan <> other")
-            .join(blocks, ["shingle", "other"])
-            .where(f"most * {below} >= low * {above} AND high * {below} >= least * {above}")
-            .groupBy("block", "strip", "partner")
-            .agg(F.bit_or("mask").alias("mask"))
-        )
-        away = rows.join(visits, ["block", "strip"]).where("(mask & bit) <> 0")
-        home = rows.where("clan = block").select("node", "block", "block")
-        return away.select("node", "block", "partner").union(home)
-
     def _multiply(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:
         """Per tile and linked set: its ``n_links`` there, and a ``neighbour`` in its component."""
-        above, below = self._ratio
-
-        def link(rows: pa.Table) -> pa.Table:
-            nodes, sizes, copies = (rows[name].to_numpy() for name in ("node", "size", "copies"))
-            side = rows["side"].to_numpy()
-            left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-            halves = (Ragged.from_arrow(rows["shingles"].take(half)) for half in (left, right))
-            bounds = above * np.add.outer(sizes[left], sizes[right])
-            one, other = np.nonzero((above + below) * overlap_counts(*halves) >= bounds)
-            one, other = left[one], right[other]
-            if not side.any():
-                one, other = one[one < other], other[one < other]
-            n_links = np.zeros(len(rows), np.int64)
-            np.add.at(n_links, one, copies[other])
-            np.add.at(n_links, other, copies[one])
-            neighbours = nodes[first_connected(nodes, one, other)]
-            found = pa.table({"node": nodes, "neighbour": neighbours, "n_links": n_links})
-            return found.filter(n_links > 0)
-
-        placed = tiles.selectExpr(
-            "node",
-            "least(block, partner) AS left_block",
-            "greatest(block, partner) AS right_block",
-            "int(block > partner) - int(block < partner) AS side",
-        )
-        by_tile = sets.join(placed, "node").groupBy("left_block", "right_block")
-        return by_tile.applyInArrow(link, "node long, neighbour long, n_links long")
-
-
-def _label(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Carry the components and link counts of the sets over to the rows that have them."""
-    linked = stage(
-        nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .withColumn("n_links", F.expr("nvl(n_links, 0) + copies - 1"))
-        .where("n_links > 0")
-        .join(connected_components(links.select("node", "neighbour")), "node", "left")
-        .selectExpr("node", "n_links", "first", "nvl(component, node) AS component")
-    )
-    firsts = linked.groupBy("component").agg(F.expr("min(first).row_key AS first_key"))
-    classes = salted_left_join(linked.drop("first"), firsts, "component")
-    return salted_left_join(members, classes, "node").selectExpr(
-        "row_key",
-        "size AS n_shingles",
-        "nvl(first_key, row_key).doc_id AS component_id",
-        "nvl(n_links, 0) AS n_links",
-        "nvl(first_key, row_key) = row_key AS is_first",
-    )
-
-
-def _shingle_sets(texts: pa.Array, ngram: int) -> Ragged:
-    words = split_words(pc.ascii_lower(texts)).hashes()
-    return shingles(words, ngram, keep_short=True).distinct()
-
-
-def _to_lists(sets: Ragged) -> pa.Array:
-    return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64))
+        linked = linking.compare_tiles(sets, tiles, self._exact.reached)
+        return linked.select("node", "neighbour", "n_links")

@@ -57,6 +57,11 @@ class Ragged:
         sizes = pc.list_value_length(lists).to_numpy()
         return cls(pc.list_flatten(lists).to_numpy(), offsets_of(sizes))
 
+    def to_arrow(self) -> pa.Array:
+        """One list per row. Hashes become signed, as Spark has no other 64-bit integers."""
+        values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -150,6 +155,11 @@ def split_terms(texts: pa.Array) -> Words:
     return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SIGN, " "), _IN_TERM)
 
 
+def split_search_terms(texts: pa.Array) -> Words:
+    """The runs of ASCII letters, digits and all that lies beyond ASCII, with A-Z in lower case."""
+    return _split(pc.ascii_lower(texts), _IN_TERM)
+
+
 def _split(texts: pa.Array, in_word: bytes) -> Words:
     encoded = utf8_bytes(texts)
     # The spaces keep texts apart, and let eight bytes be read wherever a word has one.

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from cellwatch.runtime import local_rows
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 
+ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
 _SYLLABLES = "ba ce di fo gu ha ji ko lu me na po ri su té vö".split()
 
 
@@ -80,3 +85,11 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Extra columns with awkward names, and with ``names`` that an operator uses itself."""
     extra = ("row", "key", "count", "size", "serial", "row_key", "left_salt", "a.b c", *names)
     return df.withColumns({name: F.lit(["mine"]) for name in extra})
+
+
+def corpus_sql(data_dir: str, statement: str) -> pa.Table:
+    """What DuckDB returns for a statement over the sample documents and benchmark."""
+    database = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return database.sql(statement).to_arrow_table()
