@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.llm.extraction import extract_main_text
+from cellwatch.llm.infill import FillInMiddle
 from cellwatch.llm.jaccard import JaccardJoin
 from cellwatch.llm.licenses import scan_licenses
+from cellwatch.llm.minhash import MinHashDedup
 from cellwatch.llm.mixing import Mix, mix_sources, repeating_weights
 from cellwatch.llm.packing import Limits, pack_examples
 from cellwatch.llm.quality import calibrate_rules, measure_texts
+from cellwatch.llm.search import Bm25, LexicalIndex
 from cellwatch.llm.sharding import shuffle_into_shards
 from cellwatch.llm.tokens import read_tokenizer
 from cellwatch.llm.toxicity import fit_toxicity, flag_toxic
@@ -135,4 +138,32 @@ def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those sharing 85% of their four-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return JaccardJoin(ngram=4, threshold=0.85).classes(docs)
+    return JaccardJoin(ngram=4, threshold=0.85).classes(docs, count_links=False)
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle, and proof that it can be restored."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    infill = FillInMiddle(percent=90, spm_percent=20, seed=1)
+    return infill.transform(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(), 256).alias("restored_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group that shares 85% of its five-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return MinHashDedup(ngram=5, threshold=0.85).classes(docs)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item, and so may have leaked it."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    index = LexicalIndex.build(docs, Bm25(k1_tenths=12, b_percent=25))
+    return index.search(items, k=20, id_column="item_id")

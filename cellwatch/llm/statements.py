@@ -1,27 +1,24 @@
 """DuckDB statements against which the corpus queries are tested."""
 
-# Every document's group of near copies, by comparing all documents that share a shingle.
-SIMILARITY_CLASSES = r"""
+_LOWERED = """translate(
+            coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        )"""
+
+
+def _components(ngram: int) -> str:
+    """Every document's group at a similarity of 85%, by comparing all that share a shingle."""
+    following = ", ".join(f"lead(word, {ahead}) OVER ahead" for ahead in range(1, ngram))
+    return rf"""
 WITH RECURSIVE worded AS MATERIALIZED (
     SELECT
         row_number() OVER () AS serial,
         doc_id,
-        regexp_extract_all(
-            translate(
-                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
-            ),
-            '[^\x20\x09-\x0D]+'
-        ) AS words
+        regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), entries AS MATERIALIZED (
     SELECT DISTINCT serial, shingle
     FROM (
-        SELECT
-            serial, place, n_words,
-            concat_ws(
-                ' ', word, lead(word, 1) OVER ahead, lead(word, 2) OVER ahead,
-                lead(word, 3) OVER ahead
-            ) AS shingle
+        SELECT serial, place, n_words, concat_ws(' ', word, {following}) AS shingle
         FROM (
             SELECT
                 serial, len(words) AS n_words, unnest(words) AS word,
@@ -30,7 +27,7 @@ WITH RECURSIVE worded AS MATERIALIZED (
         )
         WINDOW ahead AS (PARTITION BY serial ORDER BY place)
     )
-    WHERE place <= greatest(n_words - 4, 0)
+    WHERE place <= greatest(n_words - {ngram}, 0)
 ), sized AS MATERIALIZED (
     SELECT serial, doc_id, count(shingle) AS n_shingles
     FROM worded LEFT JOIN entries USING (serial)
@@ -53,7 +50,97 @@ WITH RECURSIVE worded AS MATERIALIZED (
 SELECT
     doc_id,
     n_shingles,
-    (SELECT min(doc_id) FROM reached WHERE reached.serial = sized.serial) AS component_id,
-    (SELECT count(*) FROM links WHERE one = sized.serial) AS n_links
+    (SELECT min(doc_id) FROM reached WHERE reached.serial = sized.serial) AS component_id
 FROM sized
 """
+
+
+SIMILARITY_CLASSES = _components(4)
+
+NEAR_COPY_GROUPS = f"""
+SELECT *, doc_id IS NOT DISTINCT FROM component_id AS kept FROM ({_components(5)})
+"""
+
+# Every document's fill-in-the-middle form, by slicing the list of its units.
+INFILL_EXAMPLES = """
+WITH listed AS (
+    SELECT
+        doc_id,
+        coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n,
+        sha256(concat('1:', doc_id)) AS digest,
+        [CAST('0x' || substr(digest, 8 * place + 1, 8) AS BIGINT) FOR place IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT
+        *,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        coalesce(array_to_string(units[1:a], ''), '') AS head,
+        coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(units[b + 1:n], ''), '') AS tail,
+        CASE
+            WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM listed
+)
+SELECT
+    doc_id,
+    n,
+    form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(
+        CASE form
+            WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+            WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+            ELSE whole
+        END
+    ) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+# The best documents for each benchmark item, by scoring all that share a term with it.
+BENCHMARK_MATCHES = f"""
+WITH postings AS MATERIALIZED (
+    SELECT
+        serial, doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY serial) AS n
+    FROM (
+        SELECT serial, doc_id, {_TERMS} AS term
+        FROM (SELECT row_number() OVER () AS serial, doc_id, text FROM documents)
+    )
+    GROUP BY serial, doc_id, term
+), totals AS (
+    SELECT count(DISTINCT serial) AS n_docs, sum(tf) AS n_terms FROM postings
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM postings, totals
+    GROUP BY term, n_docs
+), asked AS (
+    SELECT item, item_id, {_TERMS} AS term
+    FROM (SELECT row_number() OVER () AS item, item_id, text FROM benchmark)
+), scored AS (
+    SELECT
+        item,
+        item_id,
+        doc_id,
+        sum(w * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_docs // n_terms)))) AS total
+    FROM asked JOIN weights USING (term) JOIN postings USING (term), totals
+    GROUP BY item, item_id, serial, doc_id
+)
+SELECT
+    item_id,
+    CAST(row_number() OVER (PARTITION BY item ORDER BY total DESC, doc_id NULLS LAST) AS INT)
+        AS rank,
+    doc_id,
+    CAST(total AS BIGINT) AS score
+FROM scored
+WHERE total > 0
+QUALIFY rank <= 20
+"""
