@@ -22,6 +22,8 @@ _WORDS = 8
 # A block's row in a hash table.
 _BLOCK_BYTES = 128
 _KEYS_PER_BLOCK = (64, 48, 32, 24, 16, 12, 8, 4, 2, 1)
+# With this many keys in a block, every second absent key passes.
+_FULL_BLOCK = 160
 
 
 def screen_keys(
@@ -30,15 +32,21 @@ def screen_keys(
     keys: Sequence[str],
     false_share: float = 1e-3,
     n_wanted: int | None = None,
+    max_scans: int = 1,
 ) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and about ``false_share`` of the others.
 
     Null matches null. ``wanted`` is counted, unless ``n_wanted`` gives its number of rows. A filter
     beyond ``lookup_limit`` is applied in slices of that size, with one scan of ``rows`` for each.
+    What needs more than ``max_scans`` gets a coarser filter, or none. More rows then pass, and are
+    left to the exact join or grouping that must follow in any case.
     """
     n_wanted = wanted.count() if n_wanted is None else n_wanted
     per_block = next((n for n in _KEYS_PER_BLOCK if false_positive_rate(n) <= false_share), 1)
-    n_blocks = max(math.ceil(n_wanted / per_block), 1)
+    per_scan = max(lookup_limit(rows.sparkSession) // _BLOCK_BYTES, 1)
+    n_blocks = min(max(math.ceil(n_wanted / per_block), 1), max_scans * per_scan)
+    if n_wanted > _FULL_BLOCK * n_blocks:
+        return rows
 
     def hashed(side: DataFrame) -> DataFrame:
         keyed = side.select(F.struct("*").alias("row"), fingerprint(keys).alias("hash"))
@@ -55,7 +63,7 @@ def screen_keys(
     def through(part: DataFrame) -> DataFrame:
         return hashed(rows).join(F.broadcast(part), F.expr(passes), "semi").select("row.*")
 
-    n_slices = math.ceil(n_blocks / max(lookup_limit(rows.sparkSession) // _BLOCK_BYTES, 1))
+    n_slices = math.ceil(n_blocks / per_scan)
     if n_slices == 1:
         return through(blocks)
     blocks = stage(blocks)

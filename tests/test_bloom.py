@@ -11,7 +11,7 @@ from tests.support import physical_plan
 @pytest.mark.parametrize("limit", [2**20, 2**13], ids=["one filter", "several slices"])
 def test_every_wanted_row_passes_and_few_others(spark, limit):
     with session_setting(spark, LOOKUP_LIMIT_SETTING, limit):
-        passed = screen_keys(spark.range(400_000), spark.range(4800), ["id"], false_share=0.01)
+        passed = screen_keys(spark.range(400_000), spark.range(4800), ["id"], 0.01, max_scans=2)
     wanted, others = passed.selectExpr("count_if(id < 4800)", "count_if(id >= 4800)").first()
     assert wanted == 4800
     assert others / 395_200 == pytest.approx(false_positive_rate(48), rel=0.25)
@@ -30,3 +30,9 @@ def test_nulls_match_where_they_stand_and_types_follow_the_screened_table(spark)
 
 def test_nothing_passes_an_empty_filter(spark):
     assert screen_keys(spark.range(1000), spark.range(0), ["id"]).isEmpty()
+
+
+def test_keys_too_many_for_any_useful_filter_leave_the_table_unscreened(spark):
+    rows = spark.range(1000)
+    with session_setting(spark, LOOKUP_LIMIT_SETTING, 0):
+        assert screen_keys(rows, spark.range(500), ["id"]) is rows
