@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from functools import partial
@@ -13,14 +14,19 @@ from typing import Any
 from cellwatch import layout
 from cellwatch.models.autoencoder import LATENT_DIM, SequenceAutoencoder, SequenceAutoencoderModel
 from cellwatch.models.base import DEFAULT_MODEL
-from cellwatch.models.training import TrainingSettings
+from cellwatch.models.training import SHARDS_SETTING, TrainingSettings
 from cellwatch.operators.dimensions import order_dimensions
 from cellwatch.plans import detect, generate, train
+from cellwatch.plans.colocate import AccountBuckets
+from cellwatch.plans.generated import GeneratedSeries
 from cellwatch.plans.panel import Scope
+from cellwatch.plans.runs import RunStopped
 from cellwatch.queries.listing import all_queries
 from cellwatch.runtime import build_session, scratch
+from cellwatch.sources.batches import Batch
 from cellwatch.sources.readers import Inputs
 from cellwatch.sources.schemas import ORDERS, PANEL, PEER_FORECASTS
+from cellwatch.sources.snapshots import Snapshot
 from cellwatch.sources.tables import Table
 from cellwatch.streaming import orders, scores
 from cellwatch.streaming.runner import read_stream
@@ -42,14 +48,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellwatch").setLevel(logging.INFO)
-    with scratch():
-        args.job(Inputs(build_session(dict(args.conf)), args.data), args)
+    try:
+        with scratch():
+            args.job(Inputs(build_session(dict(args.conf)), args.data), args)
+    except RunStopped as stop:
+        raise SystemExit(f"{stop}; pass that name as --run-name to go on") from stop
+
+
+def _bucket(data: Inputs, args: argparse.Namespace) -> None:
+    """Add a load of orders, and the present risk, to the account buckets at <target>."""
+    buckets = AccountBuckets(data.spark, args.target, args.buckets)
+    buckets.add_orders(data.orders, Batch("loads", args.load))
+    buckets.replace_risk(data.risk)
 
 
 def _generate(data: Inputs, args: argparse.Namespace) -> None:
     """Build pairs, series, statistics and daily shares from orders."""
+    buckets = args.from_buckets and AccountBuckets(data.spark, args.from_buckets)
+    if buckets and not buckets.exists():
+        raise SystemExit(f"there are no account buckets at {args.from_buckets}")
+    deadline = args.stop_at and args.stop_at.timestamp()
     generate.generate_series(
-        data.spread_orders,
+        buckets.orders if buckets else data.spread_orders,
         data.risk,
         args.target,
         dimensions=order_dimensions() | dict(args.dimension),
@@ -57,9 +77,16 @@ def _generate(data: Inputs, args: argparse.Namespace) -> None:
         n_days=args.days,
         run_name=args.run_name,
         namespace=args.namespace,
+        should_stop=lambda _: deadline is not None and time.time() >= deadline,
+        accounts=buckets.accounts if buckets else None,
     )
 
 
+def _restore(data: Inputs, args: argparse.Namespace) -> None:
+    """Show readers the tables of an earlier finished run under <target> again."""
+    Snapshot.open(data.spark, args.target).restore(args.snapshot)
+
+
 def _train(data: Inputs, args: argparse.Namespace) -> None:
     """Train the autoencoder and save it as <target>/model."""
     settings = TrainingSettings(
@@ -114,8 +141,8 @@ def _model(data: Inputs, args: argparse.Namespace) -> SequenceAutoencoderModel:
     return SequenceAutoencoderModel.load(args.model or data.path("model_weights"), args.model_name)
 
 
-def _generated(data: Inputs, args: argparse.Namespace) -> generate.GeneratedSeries:
-    return generate.GeneratedSeries.load(data.spark, args.from_series)
+def _generated(data: Inputs, args: argparse.Namespace) -> GeneratedSeries:
+    return GeneratedSeries.load(data.spark, args.from_series)
 
 
 def _signals(defaults: layout.SignalSettings, args: argparse.Namespace) -> layout.SignalSettings:
@@ -138,7 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cellwatch", description="Anomaly detection over orders.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, job, option_groups in (
+        ("bucket", _bucket, [_bucket_options]),
         ("generate", _generate, [_run_options, _series_options, _catalog_options]),
+        ("restore", _restore, [_restore_options]),
         ("train", _train, [_run_options, _scope_options, _training_options]),
         ("detect", _detect, [_run_options, _scope_options, _model_options, _catalog_options]),
         ("stream", _stream, [_stream_options, _model_options]),
@@ -151,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
         options.set_defaults(job=job)
-        options.add_argument("--data", required=True, help="folder of the input tables")
+        options.add_argument("--data", required=job is not _restore, help="folder of the inputs")
         options.add_argument("--target", required=True, help="folder for the output")
         options.add_argument("--conf", help="a Spark setting", **_assignments())
         for add_options in option_groups:
@@ -176,6 +205,18 @@ def _series_options(parser: argparse.ArgumentParser) -> None:
     add("--dimension", help="a further dimension, as a SQL expression", **_assignments())
     add("--max-cardinality", type=int, default=layout.MAX_CARDINALITY, help="cell limit of a pair")
     add("--days", type=int, default=layout.HISTORY_DAYS, help="days of full coverage")
+    add("--from-buckets", metavar="FOLDER", help="read the orders from the bucket job's target")
+    add("--stop-at", type=dt.datetime.fromisoformat, help="start no further table after this time")
+
+
+def _bucket_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--load", type=int, required=True, help="the number of this load; none is added twice")
+    add("--buckets", type=int, help="fixed by the first load; the shuffle partitions if not given")
+
+
+def _restore_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("snapshot", type=int, help="finished runs are numbered from 1")
 
 
 def _scope_options(parser: argparse.ArgumentParser) -> None:
@@ -200,7 +241,7 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
     add("--batch-size", type=int, default=defaults.batch_size, help="windows per step")
     add("--learning-rate", type=float, default=defaults.learning_rate, help="Adam's step size")
     add("--seed", type=int, default=defaults.seed, help="fixes weights and batches")
-    add("--shards", type=int, default=defaults.shards, help="tasks that train in parallel")
+    add("--shards", type=int, help=f"tasks that train in parallel; else {SHARDS_SETTING} or 8")
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator
@@ -65,6 +66,31 @@ class Folder:
         return self._path_class(self._path, name)
 
 
+class RecordLog:
+    """JSON records numbered from 1 without gaps. Of two writers of one number, the later fails."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def last_number(self) -> int:
+        """Found by a galloping search, so the folder is never listed; 0 if there is no record."""
+        last, step = 0, 1
+        while step:
+            if self._folder.has(f"{last + step}.json"):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return last
+
+    def read(self, number: int) -> dict:
+        if not self._folder.has(f"{number}.json"):
+            raise FileNotFoundError(f"{self._folder.uri} has no record {number}")
+        return json.loads(self._folder.read_text(f"{number}.json"))
+
+    def add(self, number: int, record: dict) -> None:
+        self._folder.publish_text(f"{number}.json", json.dumps(record))
+
+
 @contextmanager
 def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new path to fill, which takes the place of ``path`` if the block succeeds.

@@ -42,6 +42,8 @@ PANEL_PAIRS = tuple(
 )
 
 ACCOUNT = "idnt_comp_fact"
+# Splits the orders of a very frequent account in bucketed storage.
+ACCOUNT_SALT = "account_salt"
 PRICE = "total_price_ttc"
 
 CELL = ("pair_id", "val_1", "val_2")

@@ -7,11 +7,14 @@ from dataclasses import asdict, fields
 from typing import Self
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cellwatch.layout import SIGNALS, WINDOW_LENGTH, SignalSettings
 from cellwatch.models.base import InvalidModelError, SequenceModel
 from cellwatch.models.networks import Layer
+from cellwatch.models.params import HasSignalSettings, HasTrainingSettings, param
 from cellwatch.models.training import Trainer, TrainingSettings
 
 LATENT_DIM = 256
@@ -29,14 +32,26 @@ def autoencoder_layers(latent_dim: int, window_length: int = WINDOW_LENGTH) -> l
     ]
 
 
+def window_mae(window: str, prediction: str | None = None) -> Column:
+    """The mean absolute difference between a window's values and their prediction, or else 0."""
+    errors = F.flatten(window)
+    if prediction is not None:
+        errors = F.zip_with(errors, F.flatten(prediction), lambda actual, guess: actual - guess)
+    total = F.aggregate(errors, F.lit(0.0), lambda so_far, error: so_far + F.abs(error))
+    return total / F.size(F.flatten(window))
+
+
 class SequenceAutoencoderModel(SequenceModel):
     """A fitted autoencoder. Its prediction is the reconstruction of the window."""
 
     def _layers(self) -> Sequence[Layer]:
         if "encoder/recurrent_kernel" not in self.weights:
             raise InvalidModelError("encoder/recurrent_kernel is missing")
-        latent_dim = len(self.weights["encoder/recurrent_kernel"])
-        return autoencoder_layers(latent_dim, self.signals.window_length)
+        return autoencoder_layers(self.latent_dim, self.signals.window_length)
+
+    @property
+    def latent_dim(self) -> int:
+        return len(self.weights["encoder/recurrent_kernel"])
 
     @property
     def signals(self) -> SignalSettings:
@@ -58,21 +73,17 @@ class SequenceAutoencoderModel(SequenceModel):
 
     def window_errors(self, windows: DataFrame) -> DataFrame:
         """Add each window's mean absolute error, ``model_mae``, and ``zero_mae`` for a 0 output."""
-
-        def mean_size(values: str) -> str:
-            return f"aggregate({values}, 0D, (total, v) -> total + abs(v)) / size(flatten(x))"
-
-        errors = "zip_with(flatten(x), flatten(reconstruction), (a, b) -> a - b)"
-        return self.predict(windows, "reconstruction").selectExpr(
-            *windows.columns,
-            f"{mean_size('flatten(x)')} AS zero_mae",
-            f"{mean_size(errors)} AS model_mae",
-        )
+        errors = {"zero_mae": window_mae("x"), "model_mae": window_mae("x", "reconstruction")}
+        return self.predict(windows, "reconstruction").withColumns(errors).drop("reconstruction")
 
 
-class SequenceAutoencoder(Estimator):
+class SequenceAutoencoder(
+    Estimator, HasTrainingSettings, HasSignalSettings, DefaultParamsReadable, DefaultParamsWritable
+):
     """Fits one autoencoder to the windows of all series, minimizing the mean absolute error."""
 
+    latentDim = param("latentDim", "units of the encoder")
+
     def __init__(
         self,
         latent_dim: int = LATENT_DIM,
@@ -80,9 +91,13 @@ class SequenceAutoencoder(Estimator):
         signals: SignalSettings = SignalSettings(),
     ) -> None:
         super().__init__()
-        self.latent_dim = latent_dim
-        self.settings = settings
-        self.signals = signals
+        self._set(latentDim=latent_dim)
+        self._hold(settings)
+        self._hold(signals)
+
+    @property
+    def latent_dim(self) -> int:
+        return self.getOrDefault(self.latentDim)
 
     def trainer(self, windows: DataFrame) -> Trainer:
         """The windows, prepared once for any number of autoencoders."""

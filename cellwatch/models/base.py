@@ -10,15 +10,25 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.param.shared import HasInputCol, HasPredictionCol
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.arrays import to_arrow, to_numpy
+from cellwatch.files import Folder, replacing_folder
 from cellwatch.models.networks import Layer, Weights, forward, tensor_shapes
+from cellwatch.models.params import param
 from cellwatch.sources.readers import read_table
 from cellwatch.sources.schemas import MODEL_WEIGHTS, check_schema
-from cellwatch.sources.tables import Table
 
 DEFAULT_MODEL = "production"
 
@@ -30,13 +40,29 @@ class InvalidModelError(ValueError):
     """A saved model has a missing, repeated, misshapen or non-finite tensor."""
 
 
-class SequenceModel(Model):
-    """A fitted network. ``transform`` adds ``prediction``, its output for the windows in ``x``."""
+def save_replacing(model: MLWritable, path: str) -> None:
+    """Save any Spark ML model or pipeline in place of the last one, whole or not at all.
+
+    Spark's own ``overwrite`` deletes the old model before it has written the new one.
+    """
+    with replacing_folder(SparkSession.active(), path) as draft:
+        model.write().save(draft)
+
+
+class SequenceModel(Model, HasInputCol, HasPredictionCol, MLReadable, MLWritable):
+    """A fitted network. ``transform`` adds ``prediction``, its output for the windows in ``x``.
+
+    It is saved in Spark ML's format, alone or as a stage of a pipeline: its parameters under
+    ``metadata``, and its tensors as Parquet under ``data``.
+    """
+
+    fitSettings = param("fitSettings", "how the network was built, trained and fed", dict)
 
     def __init__(self, weights: Weights, settings: Mapping[str, Any] | None = None) -> None:
         super().__init__()
+        self._setDefault(inputCol="x")
+        self._set(fitSettings=settings or {})
         self.weights = weights
-        self.settings = dict(settings or {})
         self.layers = self._layers()
         expected = tensor_shapes(self.layers)
         for path in sorted(expected.keys() | weights.keys()):
@@ -50,6 +76,10 @@ class SequenceModel(Model):
         """The architecture, as implied by ``weights`` and ``settings``."""
         raise NotImplementedError
 
+    @property
+    def settings(self) -> dict[str, Any]:
+        return self.getOrDefault(self.fitSettings)
+
     @property
     def n_parameters(self) -> int:
         return sum(tensor.size for tensor in self.weights.values())
@@ -60,12 +90,18 @@ class SequenceModel(Model):
         tensors = (self.weights[path].tobytes() for path in sorted(self.weights))
         return hashlib.sha256(b"".join(tensors)).hexdigest()
 
+    def setInputCol(self, value: str) -> Self:
+        return self._set(inputCol=value)
+
+    def setPredictionCol(self, value: str) -> Self:
+        return self._set(predictionCol=value)
+
     def predict(self, windows: DataFrame, output: str) -> DataFrame:
         """Add ``output``: the network's matrix for ``x``, in double precision; null for null."""
         return self._apply(windows, output, self.layers, last_step_only=False)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.predict(dataset, "prediction")
+        return self.predict(dataset, self.getPredictionCol())
 
     def _apply(
         self, windows: DataFrame, output: str, layers: Sequence[Layer], last_step_only: bool
@@ -86,7 +122,7 @@ class SequenceModel(Model):
             present = column.is_valid().to_numpy(zero_copy_only=False)
             return to_arrow(results).take(pa.array(present.cumsum() - 1, mask=~present))
 
-        return windows.withColumn(output, run_network("x"))
+        return windows.withColumn(output, run_network(self.getInputCol()))
 
     def to_rows(self, spark: SparkSession, name: str = DEFAULT_MODEL) -> DataFrame:
         """One row per tensor, in the layout of the weights table, plus the ``settings`` as JSON."""
@@ -104,15 +140,29 @@ class SequenceModel(Model):
         )
         return spark.createDataFrame(rows).coalesce(1)
 
-    def save(self, path: str, name: str = DEFAULT_MODEL) -> None:
-        """Store the model at ``path``, whole or not at all."""
-        spark = SparkSession.active()
-        Table(spark, path, "Weights of a sequence model").replace(self.to_rows(spark, name))
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    def save(self, path: str) -> None:
+        """Store the model at ``path`` in place of the last one, whole or not at all."""
+        save_replacing(self, path)
+
+    @classmethod
+    def read(cls) -> MLReader[Self]:
+        return _ModelReader(cls)
 
     @classmethod
     def load(cls, path: str, name: str = DEFAULT_MODEL) -> Self:
-        """Read a saved model, or one model of a weights table."""
-        return cls.from_rows(read_table(SparkSession.active(), path), name)
+        """Read a saved model, the one in a saved pipeline, or the model ``name`` of a table."""
+        spark = SparkSession.active()
+        if not Folder(spark, path).has("metadata"):
+            return cls.from_rows(read_table(spark, path), name)
+        if not Folder(spark, path).has("stages"):
+            return cls.read().load(path)
+        found = [stage for stage in PipelineModel.load(path).stages if isinstance(stage, cls)]
+        if len(found) != 1:
+            raise InvalidModelError(f"{path} has {len(found)} stages of type {cls.__name__}")
+        return found[0]
 
     @classmethod
     def from_rows(cls, rows: DataFrame, name: str = DEFAULT_MODEL) -> Self:
@@ -129,3 +179,20 @@ class SequenceModel(Model):
                 raise InvalidModelError(f"the values of {path} do not fill its shape {shape}")
             weights[path] = values.values.to_numpy(zero_copy_only=False).reshape(shape)
         return cls(weights, json.loads(row.get("settings") or "{}"))
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.to_rows(self.sparkSession).write.parquet(f"{path}/data")
+        # Readers start from the metadata, so a model that was cut short is not found at all.
+        super().saveImpl(path)
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> SequenceModel:
+        metadata = self.loadMetadata(path, self.sparkSession)
+        if metadata["class"] != f"{self.cls.__module__}.{self.cls.__name__}":
+            raise InvalidModelError(f"{path} holds a {metadata['class']}")
+        model = self.cls.from_rows(self.sparkSession.read.parquet(f"{path}/data"))
+        self.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
+        return model

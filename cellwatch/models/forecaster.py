@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.ml import Estimator
+from pyspark.ml.param import TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from cellwatch.layout import SIGNALS
 from cellwatch.models.base import InvalidModelError, SequenceModel
 from cellwatch.models.networks import Layer
+from cellwatch.models.params import HasTrainingSettings, param
 from cellwatch.models.training import Trainer, TrainingSettings
 
 # The recurrent layers of each forecaster, by its name in the results table.
@@ -43,9 +46,14 @@ class RecurrentForecasterModel(SequenceModel):
         return forecaster_layers(self.settings["architecture"], self.settings["units"])
 
 
-class RecurrentForecaster(Estimator):
+class RecurrentForecaster(
+    Estimator, HasTrainingSettings, DefaultParamsReadable, DefaultParamsWritable
+):
     """Fits one network to predict ``y`` from ``x`` for all series, minimizing the squared error."""
 
+    layerStack = param("layerStack", f"one of {', '.join(ARCHITECTURES)}", TypeConverters.toString)
+    layerUnits = param("layerUnits", "units of each recurrent layer")
+
     def __init__(
         self,
         architecture: str = "lstm",
@@ -53,9 +61,16 @@ class RecurrentForecaster(Estimator):
         settings: TrainingSettings = FORECAST_TRAINING,
     ) -> None:
         super().__init__()
-        self.architecture = architecture
-        self.units = units
-        self.settings = settings
+        self._set(layerStack=architecture, layerUnits=units)
+        self._hold(settings)
+
+    @property
+    def architecture(self) -> str:
+        return self.getOrDefault(self.layerStack)
+
+    @property
+    def units(self) -> int:
+        return self.getOrDefault(self.layerUnits)
 
     def trainer(self, examples: DataFrame) -> Trainer:
         """The examples, prepared once for any number of forecasters."""

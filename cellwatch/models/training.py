@@ -1,27 +1,32 @@
 """Data-parallel training: local Adam steps with periodic averaging (Stich, 2019).
 
-Windows are dealt into shards, and each shard into rounds of bounded size. In each Spark job every
-shard starts from the same broadcast state and takes mini-batch steps over its windows of one round;
-the resulting weights and Adam moments are then averaged by shard size. Shards, batches and sums all
-have a fixed order, so a seed gives the same model on any partitioning of the input, and a retried
-task repeats its result.
+Windows are dealt into shards, and each shard into rounds of bounded size. They are shuffled once,
+into a folder per round with a bucket per shard. In each Spark job every shard starts from the same
+broadcast state and takes mini-batch steps over its own bucket of one round; the resulting weights
+and Adam moments are then averaged by shard size. Shards, batches and sums all have a fixed order,
+so a seed gives the same model on any partitioning of the input, and a retried task repeats its
+result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.arrays import to_arrow, to_numpy
 from cellwatch.models.networks import Layer, Weights, forward, initial_weights, tensor_shapes
-from cellwatch.runtime import stage
+from cellwatch.sources.buckets import Bucketing, key_of_bucket
+
+SHARDS_SETTING = "spark.cellwatch.trainingShards"
+_DEFAULT_SHARDS = 8
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
@@ -38,23 +43,30 @@ class TrainingSettings:
 
     Each of the ``epochs`` covers every window. ``shards`` optimizers run in parallel, and are
     averaged after about ``local_steps`` steps or ``local_epochs`` epochs, whichever comes first. No
-    task or collection ever holds more than ``fan_in`` of their states.
+    task or collection ever holds more than ``fan_in`` of their states. Unless given, ``shards`` is
+    the session's ``spark.cellwatch.trainingShards``, or else 8.
     """
 
     epochs: int = 200
     batch_size: int = 50
     learning_rate: float = 0.01
     seed: int = 0
-    shards: int = 8
+    shards: int | None = None
     local_steps: int = 200
     local_epochs: int = 20
     fan_in: int = 32
 
     def __post_init__(self) -> None:
-        sizes = (self.batch_size, self.shards, self.local_steps, self.local_epochs)
+        shards = 1 if self.shards is None else self.shards
+        sizes = (self.batch_size, shards, self.local_steps, self.local_epochs)
         if min(sizes) < 1 or self.epochs < 0 or self.fan_in < 2:
             raise ValueError(f"invalid training settings: {self}")
 
+    def in_session(self, spark: SparkSession) -> TrainingSettings:
+        """These settings with a definite number of shards."""
+        default = int(spark.conf.get(SHARDS_SETTING, str(_DEFAULT_SHARDS)))
+        return replace(self, shards=self.shards or default)
+
 
 class TrainingState(NamedTuple):
     """All that training needs to go on. ``tensors`` has three rows: weights and both moments."""
@@ -76,7 +88,8 @@ class Trainer:
     """Trains networks to map ``x`` to ``target`` on one set of windows, by ``mae`` or ``mse``.
 
     The windows, identified by ``series`` and ``window_id``, are scanned twice and then stored by
-    round. So a job reads only the windows that it trains on, and several networks can share them.
+    round and shard. So a task reads only the windows that it trains on, no job shuffles them again,
+    and several networks can share them.
     """
 
     def __init__(
@@ -84,7 +97,7 @@ class Trainer:
     ) -> None:
         self._target = target
         self._loss = loss
-        self.settings = settings
+        self.settings = settings = settings.in_session(windows.sparkSession)
         self.n_windows = windows.count()
         steps_per_epoch = max(math.ceil(self.n_windows / settings.shards / settings.batch_size), 1)
         self.n_rounds = math.ceil(steps_per_epoch / settings.local_steps)
@@ -97,7 +110,9 @@ class Trainer:
             f"int(pmod(ticket, {settings.shards})) AS shard",
             f"int(pmod(ticket DIV {settings.shards}, {self.n_rounds})) AS round",
         )
-        self._rounds = stage(dealt.hint("rebalance", "round"), partition_by="round")
+        shard_key = key_of_bucket(windows.sparkSession, F.col("shard"), settings.shards)
+        layout = Bucketing(("shard_key",), settings.shards, then_by=("ticket",), folder_by="round")
+        self._rounds = layout.stage(dealt.withColumn("shard_key", shard_key))
 
     def fit(self, layers: Sequence[Layer]) -> Weights:
         """Train a network from fresh, seeded weights."""
@@ -114,30 +129,35 @@ class Trainer:
         return state._replace(epoch=epoch)
 
     def windows_of(self, round_number: int) -> DataFrame:
-        """All that one round's job reads, with each shard in a partition of its own."""
-        return (
-            self._rounds.where(F.col("round") == round_number)
-            .repartitionById(self.settings.shards, "shard")
-            .sortWithinPartitions("ticket", *self._matrices)
-        )
+        """All that one round's job reads, with each shard in a bucket of its own."""
+        return self._rounds.where(F.col("round") == round_number)
+
+    def local_updates(
+        self, layers: Sequence[Layer], start: Broadcast, steps: int, in_round: int, epochs: range
+    ) -> DataFrame:
+        """Each shard's state after training on one round, from the tensors at ``start``."""
+        target, loss, settings = self._target, self._loss, self.settings
+
+        def train_shard(shard: pa.Table) -> pa.Table:
+            number, tensors = shard["shard"][0].as_py(), start.value.copy()
+            x, y = to_numpy(shard["x"]), to_numpy(shard[target])
+            values = np.hstack([x.reshape(len(x), -1), y.reshape(len(y), -1)])
+            order = np.lexsort([*values.T[::-1], shard["ticket"].to_numpy()])
+            batches = (order[at] for at in _batches(len(x), number, epochs, settings))
+            examples = ((x[at], y[at]) for at in batches)
+            taken = _descend(layers, tensors, steps, examples, loss, settings)
+            return pa.table(_update(number, len(shard), taken, tensors))
+
+        by_shard = self.windows_of(in_round).groupBy("shard_key")
+        return by_shard.applyInArrow(train_shard, _UPDATE_SCHEMA)
 
     def _train_round(
         self, layers: Sequence[Layer], state: TrainingState, round_number: int, epochs: range
     ) -> TrainingState:
-        target, loss, settings, steps = self._target, self._loss, self.settings, state.steps
+        settings = self.settings
         # Three values per parameter of the network, whatever the amount of data.
         shared = self._rounds.sparkSession.sparkContext.broadcast(state.tensors)
-
-        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                shard, tensors = pa.Table.from_batches(batches), shared.value.copy()
-                number = shard["shard"][0].as_py()
-                x, y = to_numpy(shard["x"]), to_numpy(shard[target])
-                examples = ((x[at], y[at]) for at in _batches(len(x), number, epochs, settings))
-                taken = _descend(layers, tensors, steps, examples, loss, settings)
-                yield _update(number, len(shard), taken, tensors)
-
-        updates = self.windows_of(round_number).mapInArrow(train_shard, _UPDATE_SCHEMA)
+        updates = self.local_updates(layers, shared, state.steps, round_number, epochs)
         n_updates = settings.shards
         while n_updates > settings.fan_in:
             groups = updates.withColumn("shard", F.expr(f"int(shard DIV {settings.fan_in})"))

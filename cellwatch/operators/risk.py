@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import finite, negative_part, positive_part
-from cellwatch.layout import ACCOUNT
+from cellwatch.layout import ACCOUNT, ACCOUNT_SALT
 from cellwatch.operators.joins import balanced_left_join
 
 
@@ -47,7 +47,14 @@ def summarize_accounts(risk: DataFrame) -> DataFrame:
 def attach_accounts(
     orders: DataFrame, accounts: DataFrame, cluster_by: str | None = None
 ) -> DataFrame:
-    """Add its account's summary to each order, or nulls. Rows are neither added nor lost."""
+    """Add its account's summary to each order, or nulls. Rows are neither added nor lost.
+
+    If both sides come from the same ``AccountBuckets``, neither is shuffled or broadcast.
+    """
+    if ACCOUNT_SALT in accounts.columns:
+        if ACCOUNT_SALT in orders.columns:
+            return orders.join(accounts.hint("merge"), [ACCOUNT, ACCOUNT_SALT], "left")
+        accounts = accounts.where(f"{ACCOUNT_SALT} = 0").drop(ACCOUNT_SALT)
     return balanced_left_join(orders, accounts, ACCOUNT, cluster_by=cluster_by)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cellwatch.functions import mse
 from cellwatch.layout import FORECASTS, RESIDUALS
 from cellwatch.models.forecaster import RecurrentForecaster
+from cellwatch.operators.signals import residual_windows
 from cellwatch.operators.windows import forecast_targets
-from cellwatch.plans.train import residual_windows
 from cellwatch.runtime import stage
 
 
@@ -39,7 +39,7 @@ def train_forecasters(
         if forecaster.settings not in trainers:
             trainers[forecaster.settings] = forecaster.trainer(examples.where("NOT is_holdout"))
         model = forecaster.fit_with(trainers[forecaster.settings])
-        model.save(f"{target}/{name}", name)
+        model.save(f"{target}/{name}")
         predicted = model.predict(predicted, name)
     by_name = ", ".join(f"'{each.architecture}', {each.architecture}" for each in forecasters)
     return (

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from cellwatch.layout import ACCOUNT, CELL, HISTORY_DAYS, MAX_CARDINALITY, RATIOS, STATISTICS, Pair
+from cellwatch.layout import ACCOUNT, CELL, HISTORY_DAYS, MAX_CARDINALITY, Pair
 from cellwatch.operators import cells, series
 from cellwatch.operators.audits import repeated_keys
 from cellwatch.operators.cardinality import pair_cardinalities
@@ -21,54 +20,30 @@ from cellwatch.operators.pairs import (
     filter_pairs,
     rank_pairs,
     retained_dimensions,
-    select_pair,
 )
 from cellwatch.operators.risk import summarize_accounts
-from cellwatch.plans.runs import Run
+from cellwatch.plans.generated import GeneratedSeries
+from cellwatch.plans.runs import JointRun, Run
 from cellwatch.runtime import concurrently, spread_small_scan, stage
-from cellwatch.sources.schemas import ORDERS, RISK, check_schema, schema_of
-from cellwatch.sources.tables import Table
+from cellwatch.sources.months import MONTH, with_month
+from cellwatch.sources.schemas import CELL_DAILY_STATS, CELL_STATS, ORDERS, RISK, check_schema
 
 log = logging.getLogger(__name__)
 
+TABLES = (
+    "pairs",
+    "series",
+    "series_days",
+    "shares",
+    "cell_stats",
+    "cell_daily_stats",
+    "cell_moments",
+    "daily_totals",
+    "repeated_risk_accounts",
+)
+
 _SERIES_DESCRIPTION = "Series, with the measures of the cells they lie in"
 _DAYS_DESCRIPTION = "Observed series days, with that day's statistics of the series' cells"
-_CELL_TYPES = dict(zip(CELL, (IntegerType(), StringType(), StringType())))
-_STATISTIC_TYPES = {
-    **dict.fromkeys(STATISTICS, DoubleType()),
-    **dict.fromkeys(("price_sum", "price_min", "price_max"), DecimalType(38, 2)),
-    "count_tot": LongType(),
-}
-
-
-@dataclass(frozen=True)
-class GeneratedSeries:
-    """What series building stored under ``target``: its kept pairs, series key and tables."""
-
-    spark: SparkSession
-    target: str
-    pairs: list[Pair]
-    keys: list[str]
-
-    @classmethod
-    def load(cls, spark: SparkSession, target: str) -> GeneratedSeries:
-        pairs = _stored_pairs(spark, target)
-        columns = Table(spark, f"{target}/series").read().columns
-        return cls(spark, target, pairs, retained_dimensions(columns, pairs))
-
-    def table(self, name: str) -> DataFrame:
-        return Table(self.spark, f"{self.target}/{name}").read()
-
-    def long_shares(self) -> DataFrame:
-        """The shares with one row per series, day and ``pair_id``."""
-        rows = ", ".join(
-            f"struct({pair.pair_id}, {', '.join(f'{ratio}_{n} AS {ratio}' for ratio in RATIOS)})"
-            for n, pair in enumerate(self.pairs)
-        )
-        fields = ", ".join(["pair_id: int", *(f"{ratio}: double" for ratio in RATIOS)])
-        return self.table("shares").selectExpr(
-            "day", *self.keys, f"inline(CAST(array({rows}) AS array<struct<{fields}>>))"
-        )
 
 
 def generate_series(
@@ -81,13 +56,15 @@ def generate_series(
     n_days: int = HISTORY_DAYS,
     run_name: str | None = None,
     namespace: str | None = None,
+    should_stop: Callable[[str], bool] | None = None,
+    accounts: DataFrame | None = None,
 ) -> GeneratedSeries:
-    """Build and store all series tables under ``target``.
+    """Build all ``TABLES`` under ``target``, and show them to readers together once all are stored.
 
-    They are ``repeated_risk_accounts``, ``pairs``, ``cell_moments``, ``cell_daily_stats``,
-    ``cell_stats``, ``series_days``, ``series``, ``daily_totals`` and ``shares``. With a
-    ``namespace`` they can also be read there by name. Run again under the same ``run_name`` to
-    resume after a stop.
+    Until then readers get those of the last finished run. With a ``namespace`` the tables can also
+    be read there by name. ``should_stop`` is asked before each table, and may end the run with
+    ``RunStopped``. Run again under the same ``run_name`` to resume after any kind of stop.
+    ``accounts`` is the summary of ``risk``, if it is stored already, as in ``AccountBuckets``.
     """
     check_schema(orders, ORDERS)
     check_schema(risk, RISK)
@@ -96,7 +73,7 @@ def generate_series(
     if len(names) < 2:
         raise ValueError("series are built from pairs, so at least two dimensions are needed")
     settings = (dimensions, max_cardinality, n_days)
-    run = Run(orders.sparkSession, target, run_name, settings, namespace)
+    run = JointRun(orders.sparkSession, target, run_name, settings, namespace, should_stop)
     facts = derive_dimensions(orders, dimensions)
 
     ranked, totals, _ = concurrently(
@@ -111,7 +88,7 @@ def generate_series(
 
     moments, observed = concurrently(
         run.spark,
-        lambda: _store_moments(run, facts, risk, pairs),
+        lambda: _store_moments(run, facts, risk, accounts, pairs),
         lambda: store_observed_days(run, facts, keys),
     )
 
@@ -132,26 +109,7 @@ def generate_series(
         )
 
     concurrently(run.spark, daily_tables, overall_tables)
-    return GeneratedSeries(run.spark, target, pairs, keys)
-
-
-def read_pair(spark: SparkSession, target: str, one: str, other: str) -> DataFrame:
-    """The stored statistics of the pair of two dimensions; no rows if it was not kept.
-
-    ``grain`` is ``daily`` for a cell's days, and ``overall``, with a null day, for the whole cell.
-    """
-    kept = {frozenset(pair[1:]): pair.pair_id for pair in _stored_pairs(spark, target)}
-    daily, overall = (
-        select_pair(Table(spark, f"{target}/{table}").read(), kept.get(frozenset((one, other))))
-        .selectExpr("pair_id", f"'{grain}' AS grain", "* EXCEPT (pair_id)")
-        for grain, table in (("daily", "cell_daily_stats"), ("overall", "cell_stats"))
-    )
-    return daily.unionByName(overall, allowMissingColumns=True)
-
-
-def _stored_pairs(spark: SparkSession, target: str) -> list[Pair]:
-    kept = Table(spark, f"{target}/pairs").read().where("kept").select(*Pair._fields)
-    return sorted(Pair(*row) for row in kept.collect())
+    return GeneratedSeries(run.finish(*TABLES))
 
 
 def store_pairs(
@@ -172,19 +130,20 @@ def store_cell_stats(run: Run, build: Callable[[], DataFrame]) -> DataFrame:
         "Volume, price and risk statistics of every cell",
         build,
         key=CELL,
-        schema=schema_of({**_CELL_TYPES, **_STATISTIC_TYPES}),
+        schema=CELL_STATS,
     )
 
 
 def store_cell_daily_stats(run: Run, build: Callable[[], DataFrame]) -> DataFrame:
-    """As ``store_cell_stats``, per day. Rows are clustered by pair, for ``select_pair``."""
+    """As ``store_cell_stats``, per day. Each month is clustered by pair, for ``select_pair``."""
     return run.store(
         "cell_daily_stats",
         "Volume, price and risk statistics of every cell and day",
-        lambda: build().sortWithinPartitions("pair_id"),
+        lambda: with_month(build()).sortWithinPartitions(MONTH, "pair_id"),
         key=[*CELL, "day"],
-        schema=schema_of({**_CELL_TYPES, "day": DateType(), **_STATISTIC_TYPES}),
-    )
+        schema=StructType([*CELL_DAILY_STATS, StructField(MONTH, DateType())]),
+        folder_by=MONTH,
+    ).drop(MONTH)
 
 
 def store_series(
@@ -213,8 +172,11 @@ def store_series_days(
     run: Run, observed: DataFrame, daily_stats: DataFrame, pairs: Sequence[Pair]
 ) -> DataFrame:
     """Replace the table of the ``observed`` series days by its version with statistics."""
-    widened = partial(series.widen_daily_stats, observed, daily_stats, pairs)
-    return run.store("series_days", _DAYS_DESCRIPTION, widened, step=1)
+
+    def widened() -> DataFrame:
+        return with_month(series.widen_daily_stats(observed, daily_stats, pairs))
+
+    return run.store("series_days", _DAYS_DESCRIPTION, widened, step=1, folder_by=MONTH).drop(MONTH)
 
 
 def store_shares(
@@ -224,15 +186,18 @@ def store_shares(
 
     def shares() -> DataFrame:
         ratios = series.normalize_by_daily_totals(wide, totals, len(pairs))
-        return ratios.selectExpr(*keys, "day", *series.ratio_columns(len(pairs)))
+        return with_month(ratios.selectExpr(*keys, "day", *series.ratio_columns(len(pairs))))
 
-    return run.store("shares", "Each series' cell measures relative to the whole day", shares)
+    description = "Each series' cell measures relative to the whole day"
+    return run.store("shares", description, shares, folder_by=MONTH).drop(MONTH)
 
 
-def _store_moments(run: Run, facts: DataFrame, risk: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+def _store_moments(
+    run: Run, facts: DataFrame, risk: DataFrame, accounts: DataFrame | None, pairs: Sequence[Pair]
+) -> DataFrame:
     def sums() -> DataFrame:
-        accounts = stage(summarize_accounts(risk))
-        return cells.merge_moments(cells.order_moments(facts, accounts, pairs))
+        summary = stage(summarize_accounts(risk)) if accounts is None else accounts
+        return cells.merge_moments(cells.order_moments(facts, summary, pairs))
 
     description = "Mergeable sums per cell and day, from which both statistics tables are derived"
     return run.store("cell_moments", description, sums)

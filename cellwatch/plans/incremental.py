@@ -6,15 +6,22 @@ Loads of orders may arrive in any order of their numbers.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.functions import to_day
 from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, SERIES_KEY
 from cellwatch.operators import cells
+from cellwatch.runtime import stage
 from cellwatch.sources.batches import Batch
-from cellwatch.sources.schemas import ORDERS, check_schema
-from cellwatch.sources.tables import Table
+from cellwatch.sources.months import MONTH, with_month
+from cellwatch.sources.schemas import CELL_DAILY_STATS, ORDERS, check_schema
+from cellwatch.sources.tables import DuplicateKeyError, Table
+
+log = logging.getLogger(__name__)
 
 # Of an order's deliveries, the one that is highest in these columns survives. Nulls are lowest.
 _SURVIVAL_ORDER = ("loaded_at", PRICE, "recorded_date")
@@ -78,6 +85,31 @@ def merge_cell_stats(table: Table, facts: DataFrame, accounts: DataFrame, batch:
     table.merge(moments, combined, batch, table.partitions_of(facts))
 
 
+def final_stats_table(spark: SparkSession, path: str) -> Table:
+    """A typed table of daily cell statistics to which rows are added, but never twice."""
+    description = "Statistics of every cell and day, each stored once and for all"
+    return Table(spark, path, description, [*CELL, "day"], CELL_DAILY_STATS, partition_by="day")
+
+
+def append_months(table: Table, rows: DataFrame, source: str) -> dict[dt.date | None, DataFrame]:
+    """Offer ``rows`` to a keyed table as one load per month of ``day``, and one of undated rows.
+
+    A load that repeats a key, its own or a stored one, is refused whole, and the others go on.
+    Returns the offending keys of each refused load, under the first day of its month or None.
+    Months that the same ``source`` has appended before are skipped.
+    """
+    loads, refusals = stage(with_month(rows), partition_by=MONTH), {}
+    months = (month for (month,) in loads.select(MONTH).distinct().collect())
+    for number, month in sorted((12 * m.year + m.month if m else 0, m) for m in months):
+        load = loads.where(F.col(MONTH).eqNullSafe(month)).drop(MONTH)
+        try:
+            table.append(load, Batch(source, number))
+        except DuplicateKeyError as refusal:
+            log.warning("the load of %s was refused: %s", month or "undated rows", refusal)
+            refusals[month] = refusal.keys
+    return refusals
+
+
 def cell_shares_table(spark: SparkSession, path: str) -> Table:
     """The table that ``merge_cell_shares`` keeps."""
     return Table(spark, path, "Every panel cell's shares of its day", partition_by="day")

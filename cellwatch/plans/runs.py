@@ -10,15 +10,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.sources.batches import Batch
+from cellwatch.sources.snapshots import Snapshot, run_folder
 from cellwatch.sources.tables import Table
 
 
+class RunStopped(Exception):
+    """A run was told to stop between two stages. It can be resumed under its name."""
+
+
 class Run:
-    """Stores a job's stages as tables under ``target``.
+    """Stores a job's stages as tables under ``target``, each visible as soon as it is whole.
 
     A run with the ``name`` and ``settings`` of an earlier one resumes it, skipping the stages that
     are finished. Any other run, and any run without a name, builds every stage anew. With a
     ``namespace``, each table is also published there under its own name, for any SQL reader.
+    ``should_stop`` is asked, with its name, before a table is built.
     """
 
     def __init__(
@@ -28,14 +34,17 @@ class Run:
         name: str | None = None,
         settings: object = None,
         namespace: str | None = None,
+        should_stop: Callable[[str], bool] | None = None,
     ) -> None:
         self.spark = spark
         self.target = target
+        self._name = name or uuid.uuid4().hex
+        self._settings = settings
         self._namespace = namespace
+        self._should_stop = should_stop
         if namespace:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
-        self._source = f"{name or uuid.uuid4().hex}/{digest}"
+        self._source = f"{self._name}/{_digest(settings)[:12]}"
 
     def path(self, table: str) -> str:
         return f"{self.target}/{table}"
@@ -57,6 +66,49 @@ class Run:
 
         A higher ``step`` replaces what an earlier one stored in the same table.
         """
-        name = f"{self._namespace}.{table}" if self._namespace else None
+
+        def build_unless_stopped() -> DataFrame:
+            if self._should_stop and self._should_stop(table):
+                raise RunStopped(f"run {self._name} stopped before {table}")
+            return build()
+
+        name = self._name_at_once(table)
         stored = Table(self.spark, self.path(table), description, key, name=name, **layout)
-        return stored.materialize(build, self.batch(step), rejects)
+        return stored.materialize(build_unless_stopped, self.batch(step), rejects)
+
+    def jointly(self) -> JointRun:
+        """The part of this run that stores tables which only make sense together."""
+        return JointRun(
+            self.spark, self.target, self._name, self._settings, self._namespace, self._should_stop
+        )
+
+    def _name_at_once(self, table: str) -> str | None:
+        return f"{self._namespace}.{table}" if self._namespace else None
+
+
+class JointRun(Run):
+    """A run whose tables all stay hidden until ``finish`` shows them together.
+
+    It works in a folder of its own. So other runs, finished or not, neither disturb it nor suffer
+    from it, and it can be resumed after them.
+    """
+
+    def path(self, table: str) -> str:
+        return f"{run_folder(self.target, self._folder)}/{table}"
+
+    def finish(self, *tables: str) -> Snapshot:
+        """Let ``tables``, which must all be stored, replace those that readers have seen so far."""
+        if missing := [name for name in tables if not Table(self.spark, self.path(name)).exists()]:
+            raise FileNotFoundError(f"run {self._name} has not stored {', '.join(missing)}")
+        return Snapshot.open(self.spark, self.target).advance(self._folder, tables, self._namespace)
+
+    @property
+    def _folder(self) -> str:
+        return _digest(self._source)[:32]
+
+    def _name_at_once(self, table: str) -> None:
+        return None
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()

@@ -14,8 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.files import replacing_folder
 from cellwatch.layout import CELL, PANEL_PAIRS, PRICE, RATIOS, SERIES_KEY
+from cellwatch.models.base import save_replacing
 from cellwatch.models.supervised import order_risk_classifier, series_risk_regressor
 from cellwatch.operators import cells, series
 from cellwatch.operators.dimensions import derive_dimensions, order_dimensions
@@ -45,8 +45,7 @@ def learn_order_risk(
     if not n_training:
         return examples.select(*columns, F.lit(0.5).alias("probability"))
     model = order_risk_classifier(list(dimensions), n_training).fit(training)
-    with replacing_folder(orders.sparkSession, model_path) as draft:
-        model.save(draft)
+    save_replacing(model, model_path)
     probability = vector_to_array(F.col("probabilities"))[1].alias("probability")
     return model.transform(examples).select(*columns, probability)
 
@@ -81,8 +80,7 @@ def learn_series_risk(
         return examples.select(*columns, F.lit(0.0).alias("prediction"))
     with compilable_code(orders.sparkSession):
         model = series_risk_regressor(SERIES_KEY, ratios).fit(training)
-    with replacing_folder(orders.sparkSession, model_path) as draft:
-        model.save(draft)
+    save_replacing(model, model_path)
     return model.transform(examples).select(*columns, "prediction")
 
 

@@ -11,12 +11,8 @@ from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.pairs import filter_pairs
 from cellwatch.operators.risk import attach_risk
 from cellwatch.operators.spikes import share_spikes
-from cellwatch.plans.generate import (
-    read_pair,
-    store_cell_daily_stats,
-    store_cell_stats,
-    store_pairs,
-)
+from cellwatch.plans.generate import store_cell_daily_stats, store_cell_stats, store_pairs
+from cellwatch.plans.generated import read_pair
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import stage
 
@@ -50,11 +46,12 @@ def build_cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the statistics of all kept pairs, and read back those of channel by delivery area."""
     data = Dataset(spark, data_dir)
-    run = data.new_run("statistics")
+    run = data.new_run("statistics").jointly()
     kept = filter_pairs(store_pairs(run, data.facts, data.dimensions))
     moments = stage(cells.merge_moments(cells.order_moments(data.facts, data.accounts, kept)))
     store_cell_daily_stats(run, lambda: cells.with_statistics(moments))
     store_cell_stats(run, lambda: cells.with_statistics(cells.merge_moments(moments, daily=False)))
+    run.finish("pairs", "cell_stats", "cell_daily_stats")
     return read_pair(spark, run.target, "end_sales_context_sales_ch", "departement_livraison")
 
 

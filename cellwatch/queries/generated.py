@@ -5,14 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwatch.layout import SCORE_COLUMNS, SIGNALS, SignalSettings, suffixed
 from cellwatch.models.autoencoder import SequenceAutoencoder, SequenceAutoencoderModel
+from cellwatch.operators.ranking import top_rows
 from cellwatch.operators.signals import signal_channels
 from cellwatch.plans import detect, generate, train
+from cellwatch.plans.generated import GeneratedSeries
 from cellwatch.plans.panel import Scope
+from cellwatch.plans.runs import RunStopped
 from cellwatch.queries.common import Dataset, all_dimensions
 from cellwatch.runtime import local_rows, new_folder
 
@@ -27,6 +33,9 @@ PUBLICATIONS = (
     ("true", Scope()),
 )
 
+YEAR_END_PERIOD = (dt.date(2021, 12, 20), dt.date(2022, 1, 19))
+PEAK_DAYS = 3
+
 # The columns of each published table whose sum tells a reader which rows it holds.
 _CONTROL_COLUMNS = {
     "pairs": "cardinality",
@@ -89,6 +98,42 @@ def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_rows(spark, report, columns)
 
 
+def rerun_series_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the series without order types, and report what readers see at a stop and after."""
+    data, target = Dataset(spark, data_dir), new_folder(spark, "series")
+    build = partial(generate.generate_series, data.spread_orders, data.risk, target)
+    build(dimensions=data.dimensions)
+    fewer = {name: sql for name, sql in data.dimensions.items() if name != "concat_type_order"}
+    rebuild = partial(build, dimensions=fewer, run_name="without order types")
+    with suppress(RunStopped):
+        rebuild(should_stop=lambda table: table == "shares")
+    stopped = GeneratedSeries.load(spark, target).control_totals()
+    rebuild()
+    finished = GeneratedSeries.load(spark, target).control_totals()
+    return stopped.selectExpr("'stopped' AS moment", "*").union(
+        finished.selectExpr("'finished'", "*")
+    )
+
+
+def read_daily_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all series, and read the weeks around New Year from the folders of their months."""
+    data, target = Dataset(spark, data_dir), new_folder(spark, "series")
+    generate.generate_series(data.spread_orders, data.risk, target)
+    stored = GeneratedSeries.load(spark, target)
+    rows = stored.period(*YEAR_END_PERIOD)
+    measures = rows.drop("day", *stored.keys).columns
+    return rows.selectExpr("day", *all_dimensions(data.dimensions, stored.keys), *measures)
+
+
+def read_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all series, and read the cells of the three busiest days from only their months."""
+    data, target = Dataset(spark, data_dir), new_folder(spark, "series")
+    stored = generate.generate_series(data.spread_orders, data.risk, target)
+    dated = stored.table("daily_totals").dropna(subset="day")
+    peaks = top_rows(dated, [F.desc("count_tot"), F.asc("day")], PEAK_DAYS, "peak_rank")
+    return stored.on_days("cell_daily_stats", peaks)
+
+
 def _inspect(spark: SparkSession, namespace: str, table: str) -> tuple[str, str, int, float]:
     rows = spark.table(f"{namespace}.{table}")
     measures = (column for column in rows.columns if re.fullmatch(_CONTROL_COLUMNS[table], column))

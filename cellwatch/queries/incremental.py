@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.layout import PRICE, SCORE_COLUMNS, SERIES_KEY, STATISTICS
+from cellwatch.layout import ACCOUNT, PRICE, SCORE_COLUMNS, SERIES_KEY, STATISTICS
+from cellwatch.operators.cells import pair_daily_stats
+from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.panel import filter_dates
+from cellwatch.operators.risk import attach_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.plans import incremental
+from cellwatch.plans.colocate import AccountBuckets
 from cellwatch.queries.cells import CHANNEL_CELL_DAY
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import new_folder, stage
@@ -54,6 +59,64 @@ def upsert_rescored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().selectExpr(*SERIES_KEY, "day", "run_no", *SCORE_COLUMNS)
 
 
+def append_unique_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the later orders' statistics to the stored ones by month, and report on every row."""
+    data = Dataset(spark, data_dir)
+    table = incremental.final_stats_table(spark, new_folder(spark, "final-stats"))
+    initial, later = (
+        pair_daily_stats(data.facts.where(load), data.accounts, data.kept_pairs)
+        for load in (_loaded_before(FIRST_INCREMENT), f"NOT {_loaded_before(FIRST_INCREMENT)}")
+    )
+    table.append(initial, Batch("initial load"))
+    offered = stage(later)
+    refusals = incremental.append_months(table, offered, "later loads")
+
+    key, month = F.struct(*table.key).alias("key"), F.trunc("key.day", "month")
+    conflicts = (keys.where("is_stored").select(key) for keys in refusals.values())
+    conflicts = reduce(DataFrame.union, conflicts, offered.select(key).limit(0))
+    is_refused = reduce(lambda a, b: a | b, map(month.eqNullSafe, refusals), F.lit(False))
+    final = table.read(table.partitions_of(offered))
+    return (
+        offered.select(key, "count_tot")
+        .join(conflicts.selectExpr("key", "true AS was_stored"), "key", "left")
+        .join(final.select(key, F.col("count_tot").alias("stored_count")), "key", "left")
+        .select(
+            "key.*",
+            month.alias("load_month"),
+            "count_tot",
+            F.isnotnull("was_stored").alias("is_conflict"),
+            (~is_refused).alias("is_appended"),
+            "stored_count",
+        )
+    )
+
+
+def bucketed_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its account's risk summary, joined from buckets without any shuffle."""
+    buckets = _filled_buckets(Dataset(spark, data_dir))
+    return attach_accounts(buckets.orders, buckets.accounts).selectExpr(
+        "order_id", ACCOUNT, PRICE, "nvl(matches, 0) AS n_risk_rows", "max_risk"
+    )
+
+
+def bucketed_cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily statistics of the kept pairs' cells, from orders and risk stored in buckets."""
+    data = Dataset(spark, data_dir)
+    buckets = _filled_buckets(data)
+    facts = derive_dimensions(buckets.orders, data.dimensions)
+    return pair_daily_stats(facts, buckets.accounts, data.kept_pairs)
+
+
+def _filled_buckets(data: Dataset) -> AccountBuckets:
+    """Buckets that have taken the initial load, then the risk, and then the later orders."""
+    buckets = AccountBuckets(data.spark, new_folder(data.spark, "account-buckets"))
+    buckets.add_orders(data.orders.where(_loaded_before(FIRST_INCREMENT)), Batch("loads", 0))
+    buckets.replace_risk(data.risk)
+    later = data.orders.where(f"NOT {_loaded_before(FIRST_INCREMENT)}")
+    buckets.add_orders(later, Batch("loads", 1))
+    return buckets
+
+
 def _loaded_before(day: dt.date) -> str:
     return f"loaded_at < TIMESTAMP_NTZ '{day}'"
 

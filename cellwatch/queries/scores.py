@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.layout import (
@@ -17,14 +18,17 @@ from cellwatch.layout import (
     SIGNALS,
     suffixed,
 )
+from cellwatch.models.base import save_replacing
+from cellwatch.models.stages import WindowError
 from cellwatch.operators import scoring
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.panel import filter_dates
 from cellwatch.operators.peers import attach_peer_scores
 from cellwatch.operators.results import FULL_RESULTS, RESULT_KEY, detailed_scores
+from cellwatch.operators.signals import residual_windows
 from cellwatch.operators.windows import align_predictions
 from cellwatch.plans import detect
-from cellwatch.plans.train import residual_windows
+from cellwatch.plans.train import staged_windows
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import new_folder, stage
 from cellwatch.sources.exports import export_csv
@@ -57,6 +61,25 @@ def reconstruct_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_series(rows, "series", "day", "window_id", "step", *RECONSTRUCTIONS)
 
 
+def reload_native_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both models in turn within a Spark ML pipeline, and score with what Spark loads."""
+    data, path = Dataset(spark, data_dir), new_folder(spark, "pipeline")
+    windows = staged_windows(data.series)
+
+    def reloaded(name: str) -> DataFrame:
+        save_replacing(PipelineModel([data.model(name), WindowError()]), path)
+        pipeline = PipelineModel.load(path)
+        model = pipeline.stages[0]
+        return unpack_series(
+            pipeline.transform(windows),
+            *(f"'{name}' AS model_name", "series", "window_id"),
+            *(f"{model.latent_dim} AS latent_dim", f"{model.n_parameters}L AS n_weights"),
+            *("prediction AS reconstruction", "mae"),
+        )
+
+    return reloaded("production").union(reloaded("candidate"))
+
+
 def encode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's latent vector of every window, as features for other models."""
     data = Dataset(spark, data_dir)

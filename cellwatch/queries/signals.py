@@ -12,7 +12,6 @@ from cellwatch.operators.panel import merge_catalog, order_series
 from cellwatch.operators.series import top_series
 from cellwatch.operators.windows import forecast_targets
 from cellwatch.plans.panel import Scope
-from cellwatch.plans.train import residual_windows
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import stage
 
@@ -94,7 +93,7 @@ def complete_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' residuals in five-row windows, each with the next row as forecast target."""
-    windows = forecast_targets(residual_windows(Dataset(spark, data_dir).series))
+    windows = forecast_targets(signals.residual_windows(Dataset(spark, data_dir).series))
     columns = ("window_id", "start_day", "target_day", "x", "y[0] AS y")
     return unpack_series(windows, "series", *columns)
 

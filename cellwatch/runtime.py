@@ -73,6 +73,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which an enclosing ``scratch`` block will remove."""
+    path = new_folder(spark, "stage")
+    if (made := _staged.get(None)) is not None:
+        made.append(Folder(spark, path))
+    return path
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -114,11 +122,13 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     later steps prune columns and tells the optimizer its true size. The shuffle files behind it
     are released at once. A filter on ``partition_by`` opens only the files that it selects.
     """
-    path = new_folder(df.sparkSession, "stage")
+    return write_and_read(df, scratch_folder(df.sparkSession), partition_by)
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Like ``stage``, but into a new folder that is the caller's to keep or remove."""
     with compilable_code(df.sparkSession), session_setting(df.sparkSession, _CLEANUP_SETTING, True):
         df.write.parquet(path, partitionBy=partition_by)
-    if (made := _staged.get(None)) is not None:
-        made.append(Folder(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -155,7 +165,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     """A few summary rows as part of the plan, so that reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def spread_small_scan(scan: DataFrame, key: Column) -> DataFrame:

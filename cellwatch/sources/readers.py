@@ -11,16 +11,21 @@ from pyspark.sql.types import StructType
 from cellwatch.functions import to_day
 from cellwatch.runtime import spread_small_scan
 from cellwatch.sources import schemas
+from cellwatch.sources.snapshots import Snapshot
 from cellwatch.sources.tables import Table
 
 
 def read_table(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
     """Scan a table stored by a job, plain Parquet, or a catalog table (a name without ``/``).
 
+    ``<target>/<name>`` finds a table that is stored together with others in the last finished run.
     With a ``schema``, a source that does not match it is refused before any row is read.
     """
+    target, _, name = source.rstrip("/").rpartition("/")
     if "/" not in source:
         df = spark.read.table(source)
+    elif name in (snapshot := Snapshot.open(spark, target)).runs:
+        df = snapshot.table(name).read()
     elif (stored := Table(spark, source)).exists():
         df = stored.read()
     else:

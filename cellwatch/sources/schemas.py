@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables and of the stored statistics."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cellwatch.layout import CHANNELS, FORECASTS, SERIES_KEY
+from cellwatch.layout import CELL, CHANNELS, FORECASTS, SERIES_KEY, STATISTICS
 
 
 class SchemaMismatchError(ValueError):
@@ -83,6 +83,17 @@ MODEL_WEIGHTS = schema_of(
     }
 )
 
+_CELL_TYPES = dict(zip(CELL, (IntegerType(), StringType(), StringType())))
+_STATISTIC_TYPES = {
+    **dict.fromkeys(STATISTICS, DoubleType()),
+    **dict.fromkeys(("price_sum", "price_min", "price_max"), DecimalType(38, 2)),
+    "count_tot": LongType(),
+}
+
+CELL_STATS = schema_of({**_CELL_TYPES, **_STATISTIC_TYPES})
+
+CELL_DAILY_STATS = schema_of({**_CELL_TYPES, "day": DateType(), **_STATISTIC_TYPES})
+
 
 def check_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Return ``df`` if it has every declared column with its declared type. Extra ones may stay."""

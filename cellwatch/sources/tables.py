@@ -8,20 +8,23 @@ exists readers see the previous rows. Nothing is ever overwritten.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellwatch.files import Folder
-from cellwatch.operators.keys import duplicate_keys, same_key
-from cellwatch.runtime import compilable_code
+from cellwatch.files import Folder, RecordLog
+from cellwatch.operators.keys import same_key
+from cellwatch.operators.uniqueness import offending_keys, suspect_keys
+from cellwatch.runtime import compilable_code, stage
 from cellwatch.sources.batches import Batch, BatchLog
+from cellwatch.sources.catalog import publish_view
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +37,20 @@ _FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2),
 
 
 class DuplicateKeyError(ValueError):
-    """A change was refused because it would repeat a key."""
+    """A change was refused whole. ``keys`` holds its ``offending_keys``."""
+
+    def __init__(self, message: str, keys: DataFrame) -> None:
+        super().__init__(message)
+        self.keys = keys
+
+
+class _Written(NamedTuple):
+    """A new folder, with what was observed while its rows were written."""
+
+    folder: str
+    rows: DataFrame
+    n_rows: int
+    partitions: list[Partition] | None
 
 
 @dataclass
@@ -42,7 +58,7 @@ class _Version:
     """What a table consists of.
 
     ``folders`` maps each folder to the partitions it still supplies, or to None without partitions.
-    ``outdated`` counts the partitions that it also holds but that have been replaced since.
+    ``outdated`` counts those that have been replaced since, and ``sizes`` all its rows.
     """
 
     number: int = 0
@@ -50,8 +66,10 @@ class _Version:
     name: str | None = None
     schema: dict = field(default_factory=dict)
     partition_by: str | None = None
+    folder_by: str | None = None
     folders: dict[str, list[Partition] | None] = field(default_factory=dict)
     outdated: dict[str, int] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
     rejects: str | None = None
     batches: dict = field(default_factory=dict)
 
@@ -85,6 +103,12 @@ class _Version:
                     outdated[folder] = count
         return replace(self, folders=folders, outdated=outdated)
 
+    def plus(self, written: _Written) -> _Version:
+        folders = {**self.folders, written.folder: written.partitions}
+        sizes = {name: self.sizes.get(name, 0) for name in folders}
+        sizes[written.folder] = written.n_rows
+        return replace(self, folders=folders, sizes=sizes, schema=written.rows.schema.jsonValue())
+
     def stragglers(self) -> set[Partition]:
         """The partitions that keep a mostly outdated folder in use."""
         return {
@@ -111,6 +135,8 @@ class Table:
     ``key`` columns are checked to be unique before a change becomes visible. ``schema`` fixes the
     names, order and types of the columns, which are filled by name. ``partition_by`` names a date
     or integer column with few values, such as the day; its values can be replaced one by one.
+    ``folder_by`` gives the values of the last column folders of their own, which filters and joins
+    on it prune. Such a table is only ever replaced whole.
 
     ``name`` publishes the table in the catalog as a described view, which follows this and every
     later change, whoever makes it. With ``keep_versions``, a folder that this very object wrote is
@@ -125,10 +151,11 @@ class Table:
     partition_by: str | None = None
     name: str | None = None
     keep_versions: int | None = None
+    folder_by: str | None = None
     _last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
-        return Folder(self.spark, self.path).exists() and self._versions.has("1.json")
+        return Folder(self.spark, self.path).exists() and self._versions.last_number() > 0
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been applied."""
@@ -138,6 +165,10 @@ class Table:
         """The description that the table was stored with."""
         return self._current().description
 
+    def sizes(self) -> list[int]:
+        """The rows in each of the table's folders, oldest first, without reading any."""
+        return list(self._current().sizes.values())
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as they are now, optionally of some partitions only, in a single scan.
 
@@ -163,6 +194,10 @@ class Table:
         self.name = name
         self._commit(self._stored(), None)
 
+    def show_as(self, name: str) -> None:
+        """Let a ``name`` in the catalog show the present rows, without following later changes."""
+        self._publish(replace(self._stored(), name=name))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be a query over this very table, its whole content."""
         return self.materialize(lambda: rows, None)
@@ -179,28 +214,30 @@ class Table:
         if version.holds(batch, in_order=True):
             self._catch_up(version)
             return self._read(version)
-        folder, written = self._write(build())
+        written = self._write(build())
         self._check_unique(written)
-        renewed = replace(
-            version,
-            schema=written.schema.jsonValue(),
-            partition_by=self.partition_by,
-            folders={folder: self.partitions_of(written) if self.partition_by else None},
-            outdated={},
-            rejects=None if rejects is None else self._write(_conform(rejects, written.schema))[0],
-            batches=BatchLog(version.batches).of_source(batch),
-        )
-        return self._read(self._commit(renewed, batch, folder))
+        aside = None if rejects is None else self._write(_conform(rejects, written.rows.schema))
+        batches = BatchLog(version.batches).of_source(batch)
+        emptied = replace(version, folders={}, outdated={}, batches=batches)
+        renewed = replace(emptied.plus(written), rejects=aside and aside.folder)
+        return self._read(self._commit(renewed, batch, written.folder))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows``, creating the table if need be. Batches may come in any order."""
+        """Add ``rows``, creating the table if need be. Batches may come in any order.
+
+        Stored rows are neither rewritten nor compared with each other. If the ``key`` includes
+        ``partition_by``, only the keys of the load's own partitions are even scanned.
+        """
         version = self._current()
         if version.holds(batch):
             return self._catch_up(version)
-        folder, written = self._write(self._like_stored(rows, version))
-        self._check_unique(written.unionByName(self._read(version)) if version.number else written)
-        supplied = self.partitions_of(written) if self.partition_by else None
-        self._commit(self._extended(version, folder, supplied, written), batch, folder)
+        written, suspects = self._write(self._like_stored(rows, version)), None
+        if self.key and version.number:
+            touched = written.partitions if self.partition_by in self.key else None
+            sizes = sum(version.sizes.values()), written.n_rows
+            suspects = suspect_keys(self._read(version, touched), written.rows, self.key, *sizes)
+        self._check_unique(written, suspects)
+        self._commit(version.plus(written), batch, written.folder)
 
     def merge(
         self,
@@ -232,9 +269,9 @@ class Table:
             rest = version.without(supplied)
         else:
             supplied, rest = None, replace(version, folders={})
-        folder, written = self._write(merged)
+        written = self._write(merged)._replace(partitions=supplied)
         self._check_unique(written)
-        self._commit(self._extended(rest, folder, supplied, written), batch, folder)
+        self._commit(rest.plus(written), batch, written.folder)
 
     def upsert(self, rows: DataFrame, on: Sequence[str], batch: Batch) -> None:
         """Add ``rows``, dropping the stored rows that equal one of them in the columns ``on``.
@@ -254,20 +291,12 @@ class Table:
         return [row[0] for row in values.selectExpr(f"string({self.partition_by})").collect()]
 
     @cached_property
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
+    def _versions(self) -> RecordLog:
+        return RecordLog(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
-        # Versions are numbered without gaps, so a galloping search finds the last one.
-        last, step = 0, 1
-        while step:
-            if self._versions.has(f"{last + step}.json"):
-                last, step = last + step, step * 2
-            else:
-                step //= 2
-        if not last:
-            return _Version()
-        return _Version(**json.loads(self._versions.read_text(f"{last}.json")))
+        last = self._versions.last_number()
+        return _Version(**self._versions.read(last)) if last else _Version()
 
     def _stored(self) -> _Version:
         if not (version := self._current()).number:
@@ -284,36 +313,43 @@ class Table:
     def _like_stored(self, rows: DataFrame, version: _Version) -> DataFrame:
         if not version.number:
             return rows
+        if version.folder_by or self.folder_by:
+            raise ValueError(f"{self.path} can only be replaced whole")
         if version.partition_by != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {version.partition_by}")
         return _conform(rows, StructType.fromJson(version.schema))
 
-    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(self, rows: DataFrame) -> _Written:
         if self.schema is not None:
             rows = _conform(rows, self.schema)
-        if self.partition_by:
+        observation, metrics = Observation(), ["count(*) AS n_rows"]
+        if by := self.partition_by:
             # Clustered values let Parquet statistics skip the partitions a reader does not want.
-            rows = rows.sortWithinPartitions(self.partition_by)
+            rows = rows.sortWithinPartitions(by)
+            metrics.append(f"CAST(collect_set(struct({by})).{by} AS array<string>) AS partitions")
         folder = f"data-{uuid.uuid4().hex}"
+        path, observed = f"{self.path}/{folder}", rows.observe(observation, *map(F.expr, metrics))
         with compilable_code(rows.sparkSession):
-            rows.write.parquet(f"{self.path}/{folder}")
-        return folder, self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
-
-    def _check_unique(self, rows: DataFrame) -> None:
-        if self.key and (repeated := duplicate_keys(rows, self.key).count()):
-            raise DuplicateKeyError(
-                f"{self.path} must be unique on {', '.join(self.key)}: {repeated} keys repeat"
-            )
-
-    def _extended(
-        self, version: _Version, folder: str, supplied: list[Partition] | None, written: DataFrame
-    ) -> _Version:
-        folders, schema = {**version.folders, folder: supplied}, written.schema.jsonValue()
-        return replace(version, folders=folders, schema=schema, partition_by=self.partition_by)
+            observed.write.parquet(path, partitionBy=self.folder_by)
+        seen = observation.get
+        if self.folder_by and not seen["n_rows"]:
+            # Other readers need a file to learn the columns from.
+            rows.limit(0).write.parquet(path, mode="append")
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return _Written(folder, stored, seen["n_rows"], seen.get("partitions"))
+
+    def _check_unique(self, written: _Written, suspects: DataFrame | None = None) -> None:
+        if self.key and (n := (keys := offending_keys(written.rows, self.key, suspects)).count()):
+            message = f"{self.path} must be unique on {', '.join(self.key)}: {n} keys repeat"
+            refusal = DuplicateKeyError(message, stage(keys))
+            Folder(self.spark, f"{self.path}/{written.folder}").delete()
+            raise refusal
 
     def _commit(
         self, changed: _Version, batch: Batch | None, folder: str | None = None
     ) -> _Version:
+        if folder:
+            changed = replace(changed, partition_by=self.partition_by, folder_by=self.folder_by)
         version = replace(
             changed,
             number=changed.number + 1,
@@ -321,7 +357,7 @@ class Table:
             name=self.name or changed.name,
             batches=BatchLog(changed.batches).with_batch(batch),
         )
-        self._versions.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
+        self._versions.add(version.number, asdict(version))
         log.info("stored version %d of %s", version.number, self.path)
         self._publish(version)
         if folder and self.keep_versions:
@@ -336,18 +372,12 @@ class Table:
             self._commit(version, None)
 
     def _publish(self, version: _Version) -> None:
-        if (name := version.name) is None:
+        if version.name is None:
             return
         folders, condition = version.scan()
         location = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
         query = f"SELECT * FROM parquet.`{Folder(self.spark, self.path).uri}/{location}`"
-        comment = version.description.replace("\\", "\\\\").replace("'", "\\'")
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(f"CREATE VIEW {name} COMMENT '{comment}' AS {query} WHERE {condition}")
-            return
-        # Unlike replacing a view, altering it leaves no moment in which the name is missing.
-        self.spark.sql(f"ALTER VIEW {name} AS {query} WHERE {condition}")
-        self.spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = '{comment}')")
+        publish_view(self.spark, version.name, f"{query} WHERE {condition}", version.description)
 
     def _reclaim(self, version: _Version, written: str) -> None:
         for folder in (written, *self._last_used):

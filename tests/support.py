@@ -7,6 +7,7 @@ import io
 import itertools
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from unittest import mock
 
 import duckdb
@@ -152,3 +153,28 @@ def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain()
     return text.getvalue()
+
+
+@dataclass
+class Work:
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """What the session's tasks did within the block, by Spark's own metrics, once it has ended."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker, work.jobs = spark.sparkContext.statusTracker(), len(jobs)
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+            work.rows_written += stage.outputRecords()

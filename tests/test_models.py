@@ -21,9 +21,9 @@ from cellwatch.models.forecaster import (
     forecaster_layers,
 )
 from cellwatch.models.networks import forward, initial_weights, tensor_shapes
-from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
-from cellwatch.runtime import stage
-from tests.support import assert_same_rows, physical_plan
+from cellwatch.models.training import SHARDS_SETTING, Trainer, TrainingSettings, TrainingState
+from cellwatch.runtime import session_setting, stage
+from tests.support import assert_same_rows, measured_work, physical_plan
 
 QUICK = TrainingSettings(epochs=6, batch_size=10, shards=5, local_steps=40)
 ALL_NAN = "transform(weights, w -> float('nan'))"
@@ -136,6 +136,30 @@ def test_an_epoch_of_several_rounds_reads_each_window_once_in_the_shards_asked_f
     assert (model.settings["epochs"], model.settings["shards"]) == (1, 3)
 
 
+def test_no_job_of_training_shuffles_and_each_reads_its_windows_once(spark, windows):
+    settings = TrainingSettings(epochs=2, batch_size=5, shards=8, local_steps=5)
+    trainer = Trainer(windows, "x", "mae", settings)
+    with measured_work(spark) as work:
+        trainer.fit(autoencoder_layers(2))
+    assert (work.jobs, work.rows_read, work.rows_shuffled) == (2 * trainer.n_rounds, 2 * 600, 0)
+    updates = trainer.local_updates(autoencoder_layers(2), None, 0, 0, range(1))
+    assert "Exchange" not in physical_plan(updates)
+    by_task = trainer.windows_of(0).groupBy("shard_key").count().select(F.spark_partition_id())
+    assert sorted(task for (task,) in by_task.collect()) == list(range(8))
+
+
+def test_the_weights_do_not_depend_on_the_buckets(spark, model, windows):
+    with session_setting(spark, "spark.sql.sources.bucketing.enabled", False):
+        assert SequenceAutoencoder(8, QUICK).fit(windows).digest == model.digest
+
+
+def test_the_session_says_how_many_shards_train_unless_the_settings_do(spark, model, windows):
+    with session_setting(spark, SHARDS_SETTING, QUICK.shards):
+        fitted = SequenceAutoencoder(8, replace(QUICK, shards=None)).fit(windows)
+        assert TrainingSettings(shards=2).in_session(spark).shards == 2
+    assert (fitted.digest, fitted.settings) == (model.digest, model.settings)
+
+
 def test_without_windows_the_model_keeps_its_first_weights(windows):
     untrained = SequenceAutoencoderModel(initial_weights(autoencoder_layers(8), QUICK.seed))
     assert SequenceAutoencoder(8, QUICK).fit(windows.where("false")).digest == untrained.digest
