@@ -59,9 +59,14 @@ def causal_scores(
     due = windows.where(F.col("day") > history_end)
     if changes is not None:
         due = due.join(changes, "series").where("day >= changed_from")
+    return score_last_steps(due, model)
+
+
+def score_last_steps(windows: DataFrame, model: SequenceAutoencoderModel) -> DataFrame:
+    """Compare each row's residuals with the last step of the reconstruction of its window."""
     last_step = (f"element_at(output, -1)[{n}] AS {name}" for n, name in enumerate(RECONSTRUCTIONS))
     return (
-        model.predict(due, "output")
+        model.predict(windows, "output")
         .selectExpr("series", "day", *RESIDUALS, *last_step)
         .withColumn("mse_auto", mse(RESIDUALS, RECONSTRUCTIONS))
     )

@@ -43,8 +43,9 @@ def stream_cell_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series discovered in the stream, with its first and last activity."""
-    job = partial(orders.maintain_series_registry, _orders(Dataset(spark, data_dir)))
-    return _backfill(spark, job, "series_registry").drop("bucket")
+    target = new_folder(spark, "stream")
+    orders.maintain_series_registry(_orders(Dataset(spark, data_dir)), target).awaitTermination()
+    return orders.read_series_registry(spark, target)
 
 
 def stream_pair_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:

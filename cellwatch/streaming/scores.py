@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellwatch.layout import RESIDUALS, SERIES_KEY
 from cellwatch.models.autoencoder import SequenceAutoencoderModel
 from cellwatch.operators import peers
-from cellwatch.operators.causal import causal_scores
+from cellwatch.operators.causal import causal_scores, score_last_steps
 from cellwatch.operators.keys import series_bucket, unpack_series
 from cellwatch.operators.panel import (
     keyed_rows,
@@ -26,19 +26,23 @@ from cellwatch.runtime import stage
 from cellwatch.sources.batches import Batch
 from cellwatch.sources.schemas import CATALOG, PANEL, PEER_FORECASTS, check_schema
 from cellwatch.streaming.runner import start, streamed_table
+from cellwatch.streaming.tracking import SeriesTracker
 
 
 class _ReceivedPanel:
-    """The merged panel rows so far, from which the series of a micro-batch are loaded anew."""
+    """The merged panel rows so far, from which a series can be loaded anew."""
 
     def __init__(self, catalog: DataFrame, target: str, name: str) -> None:
-        self._catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
+        self.catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
         self._table = streamed_table(catalog.sparkSession, target, name, "Panel rows so far", "day")
 
-    def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Merge ``rows`` into their days, and return the loaded history of their series."""
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Merge ``rows`` into their days. No other day is read."""
         self._table.merge(rows, lambda stored, new: merge_repeats(stored.unionByName(new)), batch)
-        touched = self._catalog.join(rows.select("series").distinct(), "series", "semi")
+
+    def load(self, wanted: DataFrame) -> DataFrame:
+        """All that has been received of the series in ``wanted``."""
+        touched = self.catalog.join(wanted.select("series").distinct(), "series", "semi")
         return select_series(self._table.read(), touched, at_most=touched.count())
 
 
@@ -60,7 +64,8 @@ def maintain_scores(
     )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        rescored = score_panel(received.add(rows, batch), model)
+        received.add(rows, batch)
+        rescored = score_panel(received.load(rows), model)
         bucketed = rescored.withColumn("bucket", series_bucket("series"))
         scores.upsert(stage(unpack_series(bucketed)), [*SERIES_KEY, "day"], batch)
 
@@ -74,22 +79,31 @@ def maintain_causal_scores(
     target: str,
     history_end: dt.date,
     interval: str | None = None,
+    late_rows: int = SeriesTracker.late_rows,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the table ``causal_scores`` current for the days after ``history_end``.
 
     No score depends on a later day, so only those from a series' earliest new day on are revised.
+    They come from the stream's state (see ``SeriesTracker``), and a new day reads no stored row.
+    Only a series with a row that is later than ``late_rows`` is loaded from storage again. The
+    first start fixes ``history_end`` and ``state_partitions`` for good.
     """
+    tracker = SeriesTracker(history_end, model.signals.window_length, late_rows)
     received = _ReceivedPanel(catalog, target, "causal_scores_panel")
     scores = streamed_table(
         panel.sparkSession, target, "causal_scores", "Scores against earlier days only", "day"
     )
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        changes = rows.groupBy("series").agg(F.expr("min(day) AS changed_from"))
-        affected = causal_scores(received.add(rows, batch), model, history_end, changes)
-        scores.upsert(stage(unpack_series(affected)), [*SERIES_KEY, "day"], batch)
+    def apply(changes: DataFrame, batch: Batch) -> None:
+        received.add(tracker.received(changes), batch)
+        revised = score_last_steps(tracker.windows(select_series(changes, received.catalog)), model)
+        if not (replays := tracker.replays(changes)).isEmpty():
+            replayed = causal_scores(received.load(replays), model, history_end, replays)
+            revised = revised.unionByName(replayed)
+        scores.upsert(stage(unpack_series(revised)), [*SERIES_KEY, "day"], batch)
 
-    return start(_panel_rows(panel), scores, apply, interval)
+    return start(tracker.track(_panel_rows(panel)), scores, apply, interval, state_partitions)
 
 
 def maintain_forecast_errors(

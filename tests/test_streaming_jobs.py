@@ -56,7 +56,6 @@ def interrupted(spark, job, target, name):
     ("maintain", "table", "statement"),
     [
         (orders.maintain_daily_totals, "daily_totals", "daily_totals"),
-        (orders.maintain_series_registry, "series_registry", "stream_series_registry"),
         (orders.maintain_cell_shares, "cell_daily_shares", "cell_daily_shares"),
         (orders.maintain_pair_cardinalities, "pairs", "stream_pair_cardinalities"),
     ],
@@ -66,6 +65,13 @@ def test_order_streams(odd, odd_sql, tmp_path, maintain, table, statement):
     assert_same_rows(rows.select(*odd_sql[statement].column_names), odd_sql[statement])
 
 
+def test_series_registry(odd, odd_sql, tmp_path):
+    job = partial(orders.maintain_series_registry, order_stream(odd))
+    interrupted(odd.spark, job, tmp_path, "series_registry")
+    registry = orders.read_series_registry(odd.spark, str(tmp_path))
+    assert_same_rows(registry, odd_sql["stream_series_registry"])
+
+
 def test_cell_statistics(odd, odd_sql, tmp_path):
     job = partial(orders.maintain_cell_stats, order_stream(odd), odd.risk)
     expected = odd_sql["stream_cell_daily_stats"]
