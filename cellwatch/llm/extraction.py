@@ -2,60 +2,107 @@
 
 Without its markup, a page is a column of lines. Summed over a sliding window of a few lines, their
 lengths surge where the article begins and dive to zero where it ends, because an article is dense
-text while its surroundings are links and layout (the line-block method; Chen, 2010).
+text while its surroundings are links and layout (the line-block method; Chen, 2010). The heaviest
+such stretch is the core of the article. It extends over every short gap to the next surge.
+
+What the markup says of a line changes its weight. So a misleading class name costs a page nothing
+as long as no better text competes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellwatch.llm.frames import map_texts
-from cellwatch.llm.markup import Line, strip_markup
+from cellwatch.llm.markup import Doubt, Line, strip_markup
+
+# How much a character counts under each doubt, and how many times more within an article element.
+_CREDITS = {Doubt.NONE: 1.0, Doubt.HINTED: 1 / 4, Doubt.NAMED: 1 / 256, Doubt.DECLARED: 0.0}
+_ARTICLE_CREDIT = 8
+# Text that is named as furniture is the article only if it is as long as this many surges.
+_SURGES_AGAINST_A_NAME = 4
+
+
+@dataclass(frozen=True)
+class LineBlocks:
+    """The settings of the method.
 
-# Text that the page itself calls an article counts this many times.
-_ARTICLE_WEIGHT = 4
+    ``window`` lines are summed, so that many empty ones are a dive. A sum of ``surge`` characters
+    is a surge. Up to ``max_gap`` lines of dives between two surges are bridged, and the minor
+    stretches among them, such as tables and headings, are kept too.
+    """
+
+    window: int = 3
+    surge: int = 120
+    max_gap: int = 16
+
+    def __post_init__(self) -> None:
+        if min(self.window, self.surge) < 1 or self.max_gap < 0:
+            raise ValueError("window and surge must be positive, and max_gap not negative")
+
+    def main_blocks(self, lines: Sequence[Line]) -> list[str]:
+        """The texts of the lines from the article's first surge to its last dive."""
+        # Inside an article even a bare link has a length, so that a list of them is no dive.
+        lengths = np.array([line.length + line.in_article for line in lines], np.int64)
+        credits = np.array([_credit(line) for line in lines])
+        if not (weights := lengths * credits).any():
+            return []
+        stretches = surges_and_dives(weights, self.window)
+        core = slice(*max(stretches, key=lambda stretch: weights[slice(*stretch)].sum()))
+        peak = core.start + weights[core].argmax()
+        doubt = max(lines[peak].doubt, Doubt.HINTED)
+        if doubt == Doubt.NAMED and lengths[core].sum() < _SURGES_AGAINST_A_NAME * self.surge:
+            return []
+
+        # An advert or an aside interrupts the article without ending it.
+        shown = np.flatnonzero([line.doubt <= doubt for line in lines])
+        against_core = (lengths * np.minimum(credits / credits[peak], 1))[shown]
+        kept = self._extended(against_core, np.searchsorted(shown, peak))
+        return [lines[n].text for surge, dive in kept for n in shown[surge:dive] if lines[n].text]
+
+    def _extended(self, weights: np.ndarray, peak: int) -> list[tuple[int, int]]:
+        """The stretch around ``peak``, and all as far as surges follow it at short gaps."""
+        stretches = surges_and_dives(weights, self.window)
+        sums = np.convolve(weights, np.ones(self.window))
+        core = next(n for n, (_, dive) in enumerate(stretches) if peak < dive)
+
+        def furthest(outwards: range) -> int:
+            reached, gap = core, 0
+            for n in outwards:
+                upper, lower = sorted((stretches[n - outwards.step], stretches[n]))
+                if (gap := gap + lower[0] - upper[1]) > self.max_gap:
+                    break
+                if sums[slice(*stretches[n])].max() >= self.surge:
+                    reached, gap = n, 0
+            return reached
+
+        first, last = furthest(range(core - 1, -1, -1)), furthest(range(core + 1, len(stretches)))
+        return stretches[first : last + 1]
 
 
 def extract_main_text(
-    pages: DataFrame, window: int = 3, min_share: float = 0.5, html: str = "html"
+    pages: DataFrame, method: LineBlocks = LineBlocks(), html: str = "html"
 ) -> DataFrame:
     """Add ``text``: the blocks of each page's article, in page order and joined by blank lines.
 
-    Character references are decoded, and white space inside a block becomes one space. ``window``
-    is the number of lines summed, and so the number of empty ones that end the article. Apart from
-    the heaviest stretch between a surge and a dive, those with ``min_share`` of its weight are
-    kept, so a tie keeps both. A page that is null, empty or all furniture gives an empty text.
-    Unclosed and stray tags are tolerated, and the whole page is read, however long or deeply
-    nested.
+    Character references are decoded, and white space inside a block becomes one space. Of equally
+    heavy stretches the first is the core. A page that is null, empty or all furniture gives an
+    empty text. Unclosed and stray tags are tolerated, and the whole page is read, however long or
+    deeply nested.
     """
-    if window < 1 or not 0 < min_share <= 1:
-        raise ValueError("window must be positive, and min_share must lie between 0 and 1")
 
     def extract(documents: pa.Array) -> pa.Array:
         lines = map(strip_markup, documents.to_pylist())
-        return pa.array(
-            ["\n\n".join(main_blocks(page, window, min_share)) for page in lines], "str"
-        )
+        return pa.array(["\n\n".join(method.main_blocks(page)) for page in lines], "str")
 
     return pages.withColumn("text", map_texts(extract, html, "string"))
 
 
-def main_blocks(lines: Sequence[Line], window: int, min_share: float) -> list[str]:
-    """The texts of the lines that lie between the page's main surges and their dives."""
-    weights = np.array([_weight(line) for line in lines], np.int64)
-    if not weights.any():
-        return []
-    stretches = surges_and_dives(weights, window)
-    masses = [weights[surge:dive].sum() for surge, dive in stretches]
-    least = min_share * max(masses)
-    kept = (lines[surge:dive] for (surge, dive), mass in zip(stretches, masses) if mass >= least)
-    return [line.text for stretch in kept for line in stretch if line.text]
-
-
 def surges_and_dives(lengths: np.ndarray, window: int) -> list[tuple[int, int]]:
     """The line at which the window sum leaves zero and the one after its last text, each time."""
     sums = np.convolve(lengths, np.ones(window, np.int64))
@@ -63,6 +110,5 @@ def surges_and_dives(lengths: np.ndarray, window: int) -> list[tuple[int, int]]:
     return list(zip(turns[::2].tolist(), (turns[1::2] - window + 1).tolist(), strict=True))
 
 
-def _weight(line: Line) -> int:
-    """Inside an article even a bare link weighs something, so that a list of them is no dive."""
-    return _ARTICLE_WEIGHT * line.length + 1 if line.in_article else line.length
+def _credit(line: Line) -> float:
+    return _CREDITS[line.doubt] * (_ARTICLE_CREDIT if line.in_article else 1)

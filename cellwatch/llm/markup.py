@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ _UNSEEN = frozenset(
     "video".split()
 )
 # Elements, ARIA roles and words in a class or id by which a page marks what surrounds its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -36,9 +37,17 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sidebar social "
     "sponsor sponsored subscribe".split()
 )
+# Words that say where or what kind of box something is. "ad-slot" means no more than "ad" does.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form inline inner item items left "
+    "links list main media outer page post posts primary reader right secondary section signup "
+    "site slot stories thread top unit user widget wrap wrapper".split()
+)
 # Class names such as "has-sidebar" or "tag-menu" tell about an element without saying what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# With a first-level heading, this much text shows that an element holds an article.
+_ARTICLE_LENGTH = 200
 # The open elements that a start tag ends, when they are the innermost block.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -67,22 +76,35 @@ _RAW_TEXT_ENDS = {
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Doubt(IntEnum):
+    """How strongly the markup suggests that a line is page furniture."""
+
+    NONE = 0
+    # A class or id has a furniture word among others, like "related-work".
+    HINTED = 1
+    # A class or id means nothing else, like "related-posts".
+    NAMED = 2
+    # The element or its role says so, like <nav>.
+    DECLARED = 3
+
+
 class Line(NamedTuple):
     """A block's text and how many of its characters, spaces aside, are not link text."""
 
     text: str = ""
     length: int = 0
     in_article: bool = False
+    doubt: Doubt = Doubt.NONE
 
 
 BLANK = Line()
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The page's blocks in order, without what is unseen or declares itself page furniture.
+    """All the blocks that the page shows, in order.
 
     A container leaves one blank line on either side, or two if it groups several blocks. An article
-    leaves three, and has none inside.
+    leaves three, and has none inside. A table of single blocks is part of the running text.
     """
     page, done = _Page(), 0
     while markup := _MARKUP.search(html, done):
@@ -99,14 +121,24 @@ def strip_markup(html: str) -> list[Line]:
     return page.finish()
 
 
+class _Tally(NamedTuple):
+    """What a page has had so far, or what an element holds."""
+
+    blocks: int
+    length: int
+    cells: int
+    headings: int
+    articles: int
+    mains: int
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
-    is_furniture: bool
+    is_unseen: bool
+    doubt: Doubt
     first_line: int
-    blocks_before: int
-    articles_before: int
-    mains_before: int
+    before: _Tally
     # The tag of the nearest block, this element included.
     block: str | None
 
@@ -118,11 +150,14 @@ class _Page:
         self._slots: list[tuple[Line, ...]] = []
         self._stack: list[_Element] = []
         self._open: Counter[str] = Counter()
+        self._started: Counter[str] = Counter(td=0, th=0, h1=0, article=0, main=0)
         self._text: list[str] = []
-        self._link_length = self._blocks = self._articles = self._mains = 0
+        self._link_length = self._blocks = self._length = 0
         self._after_break = False
         # Where the text stood when each open inline element that is to be dropped began.
         self._marks: dict[int, tuple[int, int]] = {}
+        # The slots of each doubted element, in the order in which they ended.
+        self._doubted: list[tuple[int, int, Doubt]] = []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -137,16 +172,14 @@ class _Page:
             self.end("a")
         if tag in _VOID:
             return
-        in_content = self._open["article"] + self._open["main"] > 0
-        is_furniture = _is_furniture(tag, attributes, in_content)
-        if is_furniture and not is_block:
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        is_unseen, doubt = _is_unseen(tag, values), self._doubt(tag, values)
+        if not is_block and (is_unseen or doubt >= Doubt.NAMED):
             self._marks[len(self._stack)] = len(self._text), self._link_length
-        if not is_furniture:
-            self._articles += tag == "article"
-            self._mains += tag == "main"
-        counts = len(self._slots), self._blocks, self._articles, self._mains
-        self._stack.append(_Element(tag, is_furniture, *counts, tag if is_block else self._block()))
+        block = tag if is_block else self._block()
+        self._stack.append(_Element(tag, is_unseen, doubt, len(self._slots), self._tally(), block))
         self._open[tag] += 1
+        self._started[tag] += 1
         if tag in _CONTAINERS:
             self._slots.append(())
 
@@ -173,7 +206,36 @@ class _Page:
         while self._stack:
             self._pop(closed=False)
         self._end_line()
-        return [line for slot in self._slots for line in slot]
+        lines, open_doubts, waiting = [], [], sorted(self._doubted, key=lambda d: (-d[0], d[1]))
+        for place, slot in enumerate(self._slots):
+            while open_doubts and open_doubts[-1][0] <= place:
+                open_doubts.pop()
+            doubt = open_doubts[-1][1] if open_doubts else Doubt.NONE
+            while waiting and waiting[-1][0] == place:
+                _, end, own = waiting.pop()
+                open_doubts.append((end, doubt := max(doubt, own)))
+            lines += (line._replace(doubt=doubt) for line in slot) if doubt else slot
+        return lines
+
+    def _tally(self) -> _Tally:
+        tags = self._started
+        counts = tags["td"] + tags["th"], tags["h1"], tags["article"], tags["main"]
+        return _Tally(self._blocks, self._length, *counts)
+
+    def _doubt(self, tag: str, values: dict[str, str]) -> Doubt:
+        """Inside the content, a header holds the title. In code, a class names a kind of token."""
+        in_content = self._open["article"] + self._open["main"] > 0
+        if tag in _FURNITURE_TAGS and not (tag == "header" and in_content):
+            return Doubt.DECLARED
+        if values.get("role", "").lower() in _FURNITURE_ROLES:
+            return Doubt.DECLARED
+        # Some sites put the whole page into a form, so that tag is no more certain than a name.
+        if tag == "form":
+            return Doubt.NAMED
+        if not values or tag in ("html", "body") or self._open["pre"] + self._open["code"]:
+            return Doubt.NONE
+        names = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}").split()
+        return max((_doubt_of_name(name, in_content) for name in names), default=Doubt.NONE)
 
     def _block(self) -> str | None:
         return self._stack[-1].block if self._stack else None
@@ -190,7 +252,7 @@ class _Page:
             text = " ".join(words)
             length = len(text) - len(words) + 1 - self._link_length
             self._slots.append((Line(text, length, self._open["article"] > 0),))
-            self._blocks += 1
+            self._blocks, self._length = self._blocks + 1, self._length + length
         self._text, self._link_length, self._after_break = [], 0, False
         self._marks.clear()
 
@@ -199,39 +261,56 @@ class _Page:
         if element.tag == element.block:
             self._end_line()
         self._open[element.tag] -= 1
-        n_parts, link_length = self._marks.pop(len(self._stack), (0, 0))
-        if element.is_furniture and not self._wraps_article(element, closed):
-            del self._slots[element.first_line :], self._text[n_parts:]
-            self._blocks, self._link_length = element.blocks_before, link_length
-        elif element.tag in _CONTAINERS and not self._open["article"]:
-            blocks = self._blocks - element.blocks_before
-            gap = {"article": 3, "section": 1}.get(element.tag, min(blocks, 2)) if blocks else 0
-            self._slots[element.first_line] = (BLANK,) * gap
-            self._slots.append((BLANK,) * gap)
-
-    def _wraps_article(self, element: _Element, closed: bool) -> bool:
-        """Some sites put the whole page into a form, and a menu left open swallows what follows."""
-        holds_article = self._articles > element.articles_before
-        holds_main = self._mains > element.mains_before
-        return holds_main or (holds_article and (element.tag == "form" or not closed))
-
-
-def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
-    """Inside the content, a header holds the article's title and is kept."""
-    if tag in _UNSEEN or (tag in _FURNITURE_TAGS and not (tag == "header" and in_content)):
+        if mark := self._marks.pop(len(self._stack), None):
+            self._text[mark[0] :], self._link_length = [], mark[1]
+        if not (element.is_unseen or element.doubt or element.tag in _CONTAINERS):
+            return
+        held = _Tally(*(now - before for now, before in zip(self._tally(), element.before)))
+        doubt = Doubt.NONE if _wraps_article(element, held, closed) else element.doubt
+        if element.is_unseen or doubt >= Doubt.NAMED:
+            self._blocks, self._length = element.before[:2]
+        if element.is_unseen:
+            self._forget(element.first_line, whole_line=not mark)
+            return
+        if element.tag in _CONTAINERS and not self._open["article"]:
+            self._slots[element.first_line] = (BLANK,) * _gap(element.tag, held)
+            self._slots.append(self._slots[element.first_line])
+        if doubt and element.first_line < len(self._slots):
+            self._doubted.append((element.first_line, len(self._slots), doubt))
+
+    def _forget(self, first_line: int, whole_line: bool) -> None:
+        del self._slots[first_line:]
+        while self._doubted and self._doubted[-1][0] >= first_line:
+            self._doubted.pop()
+        if whole_line:
+            self._text, self._link_length = [], 0
+
+
+def _gap(tag: str, held: _Tally) -> int:
+    if not held.blocks or (tag == "table" and held.blocks <= held.cells):
+        return 0
+    return {"article": 3, "section": 1}.get(tag, min(held.blocks, 2))
+
+
+def _wraps_article(element: _Element, held: _Tally, closed: bool) -> bool:
+    """Whether its content clears an element of doubt. One left open has swallowed what follows."""
+    if held.mains or (held.articles and not closed):
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if element.doubt == Doubt.DECLARED:
         return False
-    return any(
-        _marks_furniture(name.lower(), "".join(value), in_content)
-        for name, *value in _ATTRIBUTE.findall(attributes)
-    )
-
-
-def _marks_furniture(attribute: str, value: str, in_content: bool) -> bool:
-    if attribute in ("class", "id"):
-        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", value))}
-        return bool((words - {"header"} if in_content else words) & _FURNITURE_WORDS)
-    if attribute == "style":
-        return "display:none" in value.lower().replace(" ", "")
-    return attribute == "hidden" or (attribute == "role" and value.lower() in _FURNITURE_ROLES)
+    holds_first_article = held.articles > 0 and not element.before.articles
+    may_hold_it = element.doubt == Doubt.HINTED or element.tag in ("form", "article")
+    is_titled_text = held.headings > 0 and held.length >= _ARTICLE_LENGTH
+    return is_titled_text or (holds_first_article and may_hold_it)
+
+
+def _is_unseen(tag: str, values: dict[str, str]) -> bool:
+    style = values.get("style", "").lower().replace(" ", "")
+    return tag in _UNSEEN or "hidden" in values or "display:none" in style
+
+
+def _doubt_of_name(name: str, in_content: bool) -> Doubt:
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if not (words - {"header"} if in_content else words) & _FURNITURE_WORDS:
+        return Doubt.NONE
+    return Doubt.HINTED if words - _FURNITURE_WORDS - _LAYOUT_WORDS else Doubt.NAMED

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellwatch.llm.extraction import extract_main_text, main_blocks, surges_and_dives
+from cellwatch.llm import extraction
+from cellwatch.llm.extraction import LineBlocks, extract_main_text, surges_and_dives
 from cellwatch.llm.markup import strip_markup
 from cellwatch.llm.queries import page_texts, read_corpus_table
 from cellwatch.runtime import local_rows
@@ -33,13 +34,21 @@ LAYOUTS = {
     "menu left open": f"<nav>{LINKS}<article>{BODY}</article>",
     "wrapped blocks": "<div>" + "".join(f"<div><p>{block}</div>" for block in BLOCKS) + "</div>",
     "adverts within": BODY.replace("<p>", '<div class="ad">Buy</div><p><span class=ad>Now</span>'),
+    "misleading article": f'<article class="post comments-open">{BODY}</article><div>Bye</div>',
+    "misleading wrapper": f'<div class="content-sidebar-wrap"><article>{BODY}</article>'
+    f'<div class="sidebar">{CHAT * 30}</div></div><div>All of it is ours.</div>',
+    "misleading page": f'<div class="site sticky-header">{BODY}</div><div>All of it is ours.</div>',
+    "wrongly named": f'<div class="sidebar">{BODY}</div><div>All of it is ours.</div>',
+    "comments as articles": f'<article>{BODY}</article><div id="comments">'
+    f"{f'<article>{CHAT * 30}</article>' * 3}</div>",
+    "long aside within": BODY.replace("<p>", f"<aside>{CHAT * 30}</aside><p>"),
     "unseen": "<title>Tab</title><style>p{}</style><script>w('</p><p>no')</script><!-- <p>no -->"
     f'{BODY}<p hidden>no</p><div style="display: none">no</div><svg><text>no</text></svg>',
 }
 
 
 def blocks_of(page):
-    return main_blocks(strip_markup(page), window=3, min_share=0.5)
+    return LineBlocks().main_blocks(strip_markup(page))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -59,6 +68,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<article><header><h1>Top</h1></header><p>Text</article>", ["Top", "Text"]),
         (f"<article>Up{LINKS}Down</article>", ["Up", *["Another page of this site"] * 6, "Down"]),
         (f"{LINKS}<footer>End</footer>", []),
+        (f'{LINKS}<div class="cookie-notice">{CHAT}</div>', []),
+        (f'<div class="sidebar">{f"<p>{BLOCKS[1]}" * 3}</div>', [BLOCKS[1]] * 3),
+        ('<pre>go() <span class="comment"># now</span></pre>', ["go() # now"]),
     ],
 )
 def test_blocks_are_decoded_and_trimmed(page, blocks):
@@ -72,6 +84,38 @@ def test_a_stretch_ends_where_a_whole_window_is_empty(lengths, window):
     assert surges_and_dives(np.array(lengths), window) == expected
 
 
+def words(n):
+    return " ".join(prose(n, n).split())
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_sections_and_headings_with_misleading_ids_stay(wrapper):
+    parts = f'<section id="related-work"><h2>Others</h2><p>{words(9)}</section>'
+    parts += f'<h2 id="social-history">Past</h2><p>{words(5)}'
+    page = f"<nav>{LINKS}</nav><{wrapper}>{BODY}{parts}</{wrapper}><div>All of it is ours.</div>"
+    assert blocks_of(page) == [*BLOCKS, "Others", words(9), "Past", words(5)]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p>{}</p>{}<p>{}</p></div>",
+        "<div>{}</div><div>{}</div><div><div>{}</div></div>",
+    ],
+)
+def test_a_table_and_the_shorter_text_after_it_stay(layout):
+    table = "<table>" + "<tr><td>1<td>2" * 40 + "</table>"
+    page = f"<div>{LINKS}</div>{layout.format(words(200), table, words(60))}<div>Bye</div>"
+    assert blocks_of(page) == [words(200), *"12" * 40, words(60)]
+
+
+@pytest.mark.parametrize("sizes", [(300, 120), (40, 900, 30)])
+def test_all_parts_of_an_article_stay_however_unequal(sizes):
+    parts = "".join(f"<div><h2>Part</h2><p>{words(size)}</p></div>" for size in sizes)
+    found = blocks_of(f"<div>We count visits.</div>{parts}<div>All of it is ours.</div>")
+    assert found == [block for size in sizes for block in ("Part", words(size))]
+
+
 def test_equally_heavy_stretches_are_both_kept():
     assert blocks_of(f"<div>{BODY}</div><div>{LINKS}</div><div>{BODY}</div>") == BLOCKS * 2
 
@@ -113,3 +157,18 @@ def test_sample_pages_give_the_text_of_their_article_element(spark, medium_dir):
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         text = "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         assert found[page.page_id][1:] == (page.url, text, len(text))
+
+
+def test_without_any_hint_the_surges_and_dives_still_find_the_articles(
+    spark, large_dir, monkeypatch
+):
+    pages = [page.html for page in read_corpus_table(spark, large_dir, "pages").collect()]
+    articles = [blocks_of(page) for page in pages]
+    bare = [re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+
+    def share_found():
+        return np.mean([blocks_of(page) == article for page, article in zip(bare, articles)])
+
+    assert share_found() >= 0.97
+    monkeypatch.setattr(extraction, "surges_and_dives", lambda lengths, _: [(0, len(lengths))])
+    assert share_found() == 0
