@@ -69,8 +69,8 @@ def pack_examples(
     its last ``loss_tokens`` bear loss.
 
     Nothing is shuffled. Each task packs its own rows, ``pool_size`` pieces at a time, and carries
-    its last, unfilled sequence into the next pool. Small partitions are merged first, for which the
-    rows are counted. The result depends on which rows a partition holds, but not on their order.
+    its last, unfilled sequence into the next pool. So a partition leaves about one sequence part
+    empty. The result depends on which rows a partition holds, but not on their order.
     """
     if min(*limits, pool_size) < 1:
         raise ValueError("the limits and pool_size must be positive")
@@ -98,15 +98,33 @@ def pack_examples(
     texts = examples.select(
         "doc_id", whole_text(prompt or F.lit("")).alias("prompt"), whole_text("text").alias("text")
     )
-    return (
-        texts.coalesce(min(max(texts.count() // pool_size, 1), 2**31 - 1))
-        .sortWithinPartitions(F.xxhash64(*texts.columns), "doc_id")
-        .mapInArrow(pack, schema)
+    return texts.sortWithinPartitions(F.xxhash64(*texts.columns), "doc_id").mapInArrow(pack, schema)
+
+
+def instruction_examples(turns: DataFrame, answering_role: str = "assistant") -> DataFrame:
+    """An example for each answer in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
+
+    Its ``prompt`` is the turn before, unless that is an answer too, and null if there is none. Of
+    several rows for that turn, the greatest text counts. Its ``doc_id`` holds ``conv_id`` and
+    ``turn``. Turns are joined in twos, so no conversation is gathered, however long.
+    """
+    is_answer = F.col("role").eqNullSafe(answering_role)
+    prompts = (
+        turns.where(~is_answer)
+        .groupBy("conv_id", F.try_add("turn", F.lit(1)).alias("turn"))
+        .agg(F.max("text").alias("prompt"))
+    )
+    answers = turns.where(is_answer).select("conv_id", "turn", "text")
+    return answers.join(prompts, ["conv_id", "turn"], "left").selectExpr(
+        "struct(conv_id, turn) AS doc_id", "prompt", "text"
     )
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
-    """The items of each bin, for ``demands`` with one row per dimension and one column per item."""
+    """The items of each bin, for ``demands`` with one row per dimension and one column per item.
+
+    Of items that suit a bin equally well, the first is taken.
+    """
     if (demands > capacity[:, None]).any():
         raise ValueError("an item exceeds the capacity of a bin")
     shares = demands / capacity[:, None]

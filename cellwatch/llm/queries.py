@@ -11,7 +11,7 @@ from cellwatch.llm.jaccard import JaccardJoin
 from cellwatch.llm.licenses import scan_licenses
 from cellwatch.llm.minhash import MinHashDedup
 from cellwatch.llm.mixing import Mix, mix_sources, repeating_weights
-from cellwatch.llm.packing import Limits, pack_examples
+from cellwatch.llm.packing import Limits, instruction_examples, pack_examples
 from cellwatch.llm.quality import calibrate_rules, measure_texts
 from cellwatch.llm.search import Bm25, LexicalIndex
 from cellwatch.llm.sharding import shuffle_into_shards
@@ -31,6 +31,7 @@ SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096)
+INSTRUCTION_LIMITS = Limits(tokens=4096, segments=12, loss_tokens=3072)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -135,6 +136,20 @@ def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
+def instruction_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each answer of the conversations lies, after its prompt, in the packed sequences."""
+    examples = instruction_examples(read_corpus_table(spark, data_dir, "conversations"))
+    tokenizer = read_tokenizer(spark, TOKENIZER_FILE)
+    return (
+        pack_examples(examples, tokenizer, END_OF_DOCUMENT, INSTRUCTION_LIMITS, prompt="prompt")
+        .selectExpr("sequence_id", "inline(pieces)")
+        .selectExpr(
+            *("doc_id.*", "start", "length", "loss_tokens", "doc_tokens AS example_tokens"),
+            *("sequence_id", "offset"),
+        )
+    )
+
+
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those sharing 85% of their four-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from itertools import chain
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,8 +25,18 @@ _CACHE_SLOTS = 2**21
 _CACHE_TOKENS = 2**23
 _END_OF_LATIN = 0x250
 
-# Text on which a tokenizer shows whether white space, capitals or a word's neighbours matter to it.
-_PROBE = "The cat sat, so I sat.  It's\tNew York,\n\nnew york. Übung 12. A, b., (c). Tokenizing "
+# The steps of a tokenizer that are known to treat each word alone and to ignore its case: Unicode
+# composition, single spaces and small letters, and then a split into letters, digits and signs.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -39,25 +52,46 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
 def make_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     """A function from whole texts to their ids, without any added special token.
 
-    Where the tokenizer treats words one by one and ignores their case, each distinct word is
-    tokenized only once, which is about ten times as fast. The ids are the same either way.
+    Where its definition shows that the tokenizer treats words one by one, each distinct word is
+    tokenized only once, which is about ten times as fast. Any other tokenizer gets whole texts, and
+    so does this one for a text that holds an added token. The ids are the same either way.
     """
     # A task has one core; the library's own threads would only take it from other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    parts = json.loads(definition) | {"truncation": None, "padding": None}
+    added = [token["content"] for token in parts["added_tokens"]]
+    complete = cache(partial(Tokenizer.from_str, json.dumps(parts)))
 
     def whole_texts(texts: pa.Array) -> Ragged:
-        return _flatten(_encode(tokenizer, texts.to_pylist()))
+        return _flatten(_encode(complete(), texts.to_pylist()))
 
-    by_word, probe = _WordCache(tokenizer), pa.array([_PROBE])
-    if not np.array_equal(by_word.encode(probe).values, whole_texts(probe).values):
+    if not _works_by_word(parts):
         return whole_texts
-    # The model's own cache would never be hit, and its memory outlives the model.
-    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
-        resize_cache(0)
-    return by_word.encode
+    by_word = _WordCache(Tokenizer.from_str(json.dumps(parts | {"added_tokens": []})))
+
+    def encode(texts: pa.Array) -> Ragged:
+        holds_added = np.zeros(len(texts), bool)
+        for token in added:
+            holds_added |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if not holds_added.any():
+            return by_word.encode(texts)
+        plain = by_word.encode(texts.filter(~holds_added))
+        rest = whole_texts(texts.filter(holds_added))
+        sizes = np.concatenate([plain.sizes, rest.sizes])
+        both = Ragged(np.concatenate([plain.values, rest.values]), offsets_of(sizes))
+        return both.take(np.argsort(np.argsort(holds_added, kind="stable")))
+
+    return encode
+
+
+def _works_by_word(parts: dict) -> bool:
+    """An added token that is looked for after normalization cannot be seen in the raw text."""
+    return (
+        parts["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and parts["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and not parts["model"].get("dropout")
+        and not any(token["normalized"] for token in parts["added_tokens"])
+    )
 
 
 class _WordCache:
@@ -65,6 +99,9 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        # The model's own cache would never be hit, and its memory outlives the model.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._spelling = _spelling_of_letters(tokenizer)
         self._letters = frozenset(map(chr, self._spelling))
         self._slots = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("size", "i4")])

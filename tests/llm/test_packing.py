@@ -9,11 +9,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
+from tokenizers import AddedToken, Tokenizer
 
 from cellwatch.llm import tokens
-from cellwatch.llm.packing import Limits, fill_bins, pack_examples
-from cellwatch.llm.queries import TOKENIZER_FILE, read_corpus_table, sequence_layout
+from cellwatch.llm.packing import Limits, fill_bins, instruction_examples, pack_examples
+from cellwatch.llm.queries import (
+    INSTRUCTION_LIMITS,
+    TOKENIZER_FILE,
+    instruction_layout,
+    read_corpus_table,
+    sequence_layout,
+)
 from cellwatch.llm.tokens import TOKEN, make_encoder, read_tokenizer
 from cellwatch.runtime import local_rows
 from tests.llm.samples import documents, odd_rows, prose, with_clashes
@@ -72,6 +79,28 @@ def test_ids_are_exactly_the_tokenizers_own(spark, monkeypatch, name, cache):
         assert [row.tolist() for row in encode(pa.array(texts))] == expected
 
 
+@pytest.mark.parametrize("normalized", [False, True])
+def test_added_tokens_get_their_own_ids(definition, normalized):
+    tokenizer, added = Tokenizer.from_str(definition), ["USER:", "New York", "zork", "so."]
+    tokenizer.add_tokens([AddedToken(token, normalized=normalized) for token in added])
+    # The chat turns are made up for this test.
+    texts = ["USER: hello", "user: hi", "in New York, NY", "new york", "a zork", "Zork", "So.", ""]
+    encode = make_encoder(tokenizer.to_str())
+    for batch in (texts, texts[:1]):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [row.tolist() for row in encode(pa.array(batch))] == expected
+
+
+def test_of_equally_good_items_the_first_is_taken():
+    assert fill_bins(np.ones((3, 5), int), np.array([9, 2, 9])) == [[0, 1], [2, 3], [4]]
+
+
+def test_a_few_long_texts_keep_all_their_tasks(spark, definition):
+    docs = spark.range(0, 12, 1, 3).selectExpr("id AS doc_id", "repeat('word ', 50000) AS text")
+    tasks = pack_examples(docs, definition, END).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == 3
+
+
 @given(st.lists(st.tuples(st.integers(1, 20), st.just(1), st.integers(0, 9)), min_size=1))
 @settings(deadline=None)
 def test_every_item_is_placed_and_no_bin_is_closed_while_one_still_fits(items):
@@ -95,7 +124,7 @@ def test_instructions_are_packed_under_all_three_limits(spark, definition, ids_o
     # The instructions and answers are made up for this test.
     sizes = [11 * n % 30 for n in range(299)] + [219]
     rows = [(n, prose(-n, 7 * n % 45) or None, prose(n, size)) for n, size in enumerate(sizes)]
-    examples = local_rows(spark, rows, "doc_id long, ask string, text string")
+    examples = local_rows(spark, rows, "doc_id long, ask string, text string").coalesce(2)
     limits = Limits(tokens=256, segments=4, loss_tokens=96)
     packed = pack_examples(examples, definition, END, limits, prompt="ask", pool_size=120)
     sequences = packed.collect()
@@ -126,8 +155,8 @@ def test_every_token_of_every_odd_row_is_packed_once(spark, definition, ids_of,
 def test_the_order_of_rows_does_not_matter(spark, definition):
     rows = [(n % 50, prose(n, n % 60), "en", "src", 0) for n in range(200)]
     one, other = (
-        pack_examples(documents(spark, ordered), definition, END, Limits(tokens=128)).collect()
-        for ordered in (rows, rows[::-1])
+        pack_examples(docs.coalesce(1), definition, END, Limits(tokens=128)).collect()
+        for docs in (documents(spark, rows), documents(spark, rows[::-1]))
     )
     assert one == other
 
@@ -146,3 +175,44 @@ def test_the_sample_documents_leave_little_padding(spark, medium_dir, ids_of):
         assert done == len(ids)
     room = 4096 * len({piece.sequence_id for piece in pieces})
     assert sum(piece.length for piece in pieces) > 0.99 * room
+
+
+def test_an_answer_follows_the_turn_before_it(spark):
+    # The chat turns are made up for this test.
+    turns = [
+        *[(1, 1, "user", "q"), (1, 1, "user", "p"), (1, 2, "assistant", "a")],
+        *[(1, 3, "assistant", None)] * 2,
+        *[(2, 0, None, "n"), (2, 1, "assistant", "b"), (2, None, "assistant", "c")],
+    ]
+    rows = local_rows(spark, turns, "conv_id long, turn int, role string, text string")
+    found = instruction_examples(with_clashes(rows, "prompt", "doc_id")).collect()
+    expected = [((1, 2), "q", "a"), ((2, 1), "n", "b"), ((2, None), None, "c")]
+    assert Counter(found) == Counter([*expected, *[((1, 3), None, None)] * 2])
+    assert instruction_examples(rows.limit(0)).collect() == []
+
+
+def test_the_sample_answers_bear_the_loss_within_all_limits(spark, large_dir, ids_of):
+    turns = read_corpus_table(spark, large_dir, "conversations").collect()
+    texts, expected = {row[:2]: row.text for row in turns}, {}
+    for conv_id, turn, _, text in (row for row in turns if row.role == "assistant"):
+        n_loss = len(ids_of(text)) + 1
+        expected[conv_id, turn] = [len(ids_of(texts[conv_id, turn - 1])) + n_loss, n_loss]
+    pieces = instruction_layout(spark, large_dir).toPandas().assign(segments=1)
+    examples = pieces.groupby(["conv_id", "turn"])[["length", "loss_tokens"]].sum()
+    assert dict(zip(examples.index, examples.to_numpy().tolist())) == expected
+    used = pieces.groupby("sequence_id")[["length", "segments", "loss_tokens"]].sum()
+    assert (used.max() <= INSTRUCTION_LIMITS).all()
+    assert (used.mean() / INSTRUCTION_LIMITS).max() > 0.9
+
+
+@pytest.mark.parametrize("scarce", Limits._fields)
+def test_whichever_limit_is_scarce_for_instructions_gets_filled(
+    spark, large_dir, definition, scarce
+):
+    examples = instruction_examples(read_corpus_table(spark, large_dir, "conversations"))
+    limit = getattr(INSTRUCTION_LIMITS, scarce) // 2
+    limits = INSTRUCTION_LIMITS._replace(**{scarce: limit})
+    sequences = pack_examples(examples, definition, END, limits, prompt="prompt").collect()
+    assert_within(sequences, limits)
+    used = [Limits(each.n_tokens, len(each.pieces), each.loss_tokens) for each in sequences]
+    assert np.mean([getattr(each, scarce) for each in used]) > 0.95 * limit
