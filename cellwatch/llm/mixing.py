@@ -9,24 +9,21 @@ draws would be off by the square root of the run.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import map_texts, row_key, running_total
-from cellwatch.llm.words import SPACE, WORD, offsets_of, split_words
+from cellwatch.llm.frames import look_up, map_texts, row_key, running_total
+from cellwatch.llm.words import SPACE, WORD, split_words
+from cellwatch.operators.ranking import rank_rows
 from cellwatch.runtime import local_rows, shuffle_partitions, stage
 
-MAX_SOURCES = 100_000
-
-Weights = Mapping[str | None, float]
+# The sources that one task sums, and the blocks of a source that one task schedules, at a time.
+_RUN = 2**16
 
 
 @dataclass(frozen=True)
@@ -76,7 +73,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[list[str | None]], Weights],
+    weights: Mapping[str | None, float] | Column,
     budget: float = 1.0,
     max_epochs: float = 4.0,
     block_words: int = 2048,
@@ -84,14 +81,14 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``budget`` times the words in ``docs`` (``doc_id``, ``source``, ``text``).
 
-    ``weights`` gives each source's weight, or is a function that does so for the sources in code
-    point order. Null is a source like any other, and comes last; a source without a weight gets
-    nothing. No source is used more than ``max_epochs`` times, and what it cannot give is shared out
-    among the others. Each source gives its target, rounded to a whole word.
+    ``weights`` maps sources to their weights. Or it computes them from ``source``, ``source_size``
+    and ``source_index``, the place in code point order. Null is a source like any other, and comes
+    last; a source without a weight gets nothing. No source is used more than ``max_epochs`` times,
+    and what it cannot give is shared out among the others. Each source gives its target, rounded
+    to a whole word. There may be any number of sources.
 
     Texts without words have size 0 and are never taken. Repeated rows count once each. The plan
-    depends on the rows and the seed, not on how the table is split. One row per source reaches the
-    planning process, so more than ``MAX_SOURCES`` are refused.
+    depends on the rows and the seed, not on how the table is split.
     """
     if budget < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("budget must not be negative; max_epochs and block_words must be positive")
@@ -103,77 +100,77 @@ def mix_sources(
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    sizes = _source_sizes(sized)
-    shares = weights(list(sizes)) if callable(weights) else weights
-    targets = capped_targets(sizes, shares, budget * sum(sizes.values()), max_epochs)
-    quotas = [min(round(targets[name]), math.floor(max_epochs * sizes[name])) for name in sizes]
-    first_blocks = offsets_of([-(-quota // block_words) for quota in quotas]).tolist()
-    sources = local_rows(
-        docs.sparkSession,
-        [
-            (name, place, size, targets[name], quotas[place], first_blocks[place])
-            for place, (name, size) in enumerate(sizes.items())
-        ],
-        "name string, source_index int, source_size long, target double, quota long, "
-        "first_block long",
-    )
-    documents = sized.join(F.broadcast(sources), F.expr("source <=> name"))
-    pieces = _cut_into_blocks(documents, block_words, seed).join(
-        source_schedule(docs.sparkSession, first_blocks), "block"
+    targets = capped_targets(stage(_weighted_sources(sized, weights)), budget, max_epochs)
+    quotas = targets.selectExpr(
+        *("source", "source_index", "source_size", "target"),
+        f"least(bigint(bround(target)), floor({float(max_epochs)}D * source_size)) AS quota",
+        f"(quota + {block_words - 1}) DIV {block_words} AS n_blocks",
+        f"source_index DIV {_RUN} AS run",
     )
+    sources = stage(running_total(quotas, "n_blocks", [], "run", ["source_index"], "first_block"))
+    ((n_slots,),) = sources.selectExpr("nvl(sum(n_blocks), 0)").collect()
+    key = F.expr("nvl(concat('=', source), '') AS key")
+    documents = look_up(sized, key, sources.select(key, "*").drop("source", "run"))
+    schedule = source_schedule(sources, n_slots)
+    pieces = _cut_into_blocks(documents, block_words, seed).join(schedule, "block")
     return Mix(
         documents.select("serial", "row_key.doc_id", "source", "size", "source_size", "target"),
         pieces.drop("block").withColumn("doc_id", F.col("row_key.doc_id")),
-        first_blocks[-1],
+        n_slots,
     )
 
 
-def repeating_weights(*weights: float) -> Callable[[list[str | None]], Weights]:
+def repeating_weights(*weights: float) -> Column:
     """Weights for ``mix_sources`` that are dealt to the sorted sources in turn."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return F.lit(list(map(float, weights)))[(F.col("source_index") % len(weights)).cast("int")]
 
 
-def capped_targets(
-    sizes: Mapping[str | None, int], weights: Weights, total: float, max_epochs: float
-) -> dict[str | None, float]:
-    """Share ``total`` by weight, giving no source more than ``max_epochs`` times its size."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    shares = {name: Fraction(weights[name]) for name in sizes if weights.get(name)}
-    targets = dict.fromkeys(sizes, 0.0)
-    words_left, weight_left = Fraction(total), sum(shares.values())
-    # Sources run out in this order, so one pass settles every cap.
-    for name in sorted(shares, key=lambda name: sizes[name] / shares[name]):
-        target = min(words_left * shares[name] / weight_left, Fraction(max_epochs) * sizes[name])
-        targets[name] = float(target)
-        words_left, weight_left = words_left - target, weight_left - shares[name]
-    return targets
+def capped_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Add ``target``: a share by ``weight`` of the budget, up to ``max_epochs`` times the size.
 
-
-def source_schedule(spark: SparkSession, first_blocks: Sequence[int]) -> DataFrame:
-    """The ``block`` of each ``slot``; source ``i`` owns ``first_blocks[i]`` up to the next one.
+    Each pass over the stored ``sources`` shares out what those at their cap cannot give, until no
+    further one reaches it.
+    """
+    most, weight = F.col("source_size") * float(max_epochs), F.col("weight")
+    words_per_weight, n_capped = 0.0, -1
+    while True:
+        is_capped = (weight > 0) & (most <= words_per_weight * weight)
+        words = F.sum("source_size"), F.sum(F.when(is_capped, F.col("source_size")).otherwise(0))
+        summary = sources.agg(F.count_if(is_capped), F.sum(F.when(~is_capped, weight)), *words)
+        ((count, free_weight, all_words, capped_words),) = summary.collect()
+        if count <= n_capped or not free_weight:
+            return sources.withColumn("target", F.least(words_per_weight * weight, most))
+        words_left = budget * all_words - max_epochs * capped_words
+        words_per_weight, n_capped = words_left / float(free_weight), count
+
+
+def source_schedule(sources: DataFrame, n_slots: int) -> DataFrame:
+    """The ``block`` of each ``slot``, where a source owns ``n_blocks`` from its ``first_block`` on.
 
     Scaled by 2^k, the first 2^k van der Corput points hit every integer below 2^k once. So a source
     gets exactly as many points as it has blocks, and points beyond the last block are skipped.
-    Ranks follow from the digits of the step, so the schedule needs no sort and no shuffle.
+    Reversing a point's digits gives its step, and ranks follow from those digits without a sort.
     """
-    bounds = np.array(first_blocks, np.int64)
-    bits = max(first_blocks[-1] - 1, 0).bit_length()
+    bits = max(n_slots - 1, 0).bit_length()
 
     def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = batch["id"].to_numpy()
-            points = np.zeros_like(steps)
+            low, high, points = (column.to_numpy() for column in batch.columns)
+            steps = np.zeros_like(points)
             for bit in range(bits):
-                points |= (steps >> bit & 1) << (bits - 1 - bit)
-            steps, points = steps[points < bounds[-1]], points[points < bounds[-1]]
-            source = np.searchsorted(bounds, points, side="right") - 1
-            slot = _earlier_hits(steps, points, bits, 0, bounds[-1])
-            rank = _earlier_hits(steps, points, bits, bounds[source], bounds[source + 1])
-            yield pa.record_batch({"slot": slot, "block": bounds[source] + rank})
+                steps |= (points >> bit & 1) << (bits - 1 - bit)
+            slot = _earlier_hits(steps, points, bits, 0, n_slots)
+            rank = _earlier_hits(steps, points, bits, low, high)
+            yield pa.record_batch({"slot": slot, "block": low + rank})
 
-    steps = spark.range(2**bits, numPartitions=max(2**bits >> 22, 1))
-    return steps.mapInArrow(schedule, "slot long, block long")
+    return (
+        sources.where("n_blocks > 0")
+        .selectExpr("first_block AS low", "first_block + n_blocks AS high")
+        .selectExpr("*", f"explode(sequence(low, high - 1, {_RUN})) AS run")
+        .repartition(n_slots // (16 * _RUN) + 1, "run")
+        .selectExpr("low", "high", f"explode(sequence(run, least(run + {_RUN}, high) - 1))")
+        .mapInArrow(schedule, "slot long, block long")
+    )
 
 
 def _earlier_hits(
@@ -221,11 +218,17 @@ def _cut_into_blocks(documents: DataFrame, block_words: int, seed: int) -> DataF
     )
 
 
-def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
-    totals = sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
-    return dict(sorted(totals, key=lambda total: (total[0] is None, total[0])))
+def _weighted_sources(sized: DataFrame, weights: Mapping[str | None, float] | Column) -> DataFrame:
+    """Weights become decimals, so that their sums do not depend on the order of the rows."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = rank_rows(sizes, [F.asc_nulls_last("source")]).selectExpr(
+        "source", "source_size", "row_rank AS source_index"
+    )
+    if not isinstance(weights, Column):
+        given = local_rows(sized.sparkSession, weights.items(), "name string, given double")
+        sources, weights = sources.join(given, F.expr("source <=> name"), "left"), F.col("given")
+    checked = F.when(weights < 0, F.raise_error("weights must not be negative")).otherwise(weights)
+    return sources.withColumn("weight", F.nvl(checked, F.lit(0)).cast("decimal(38, 16)"))
 
 
 def _count_words(texts: pa.Array) -> pa.Array:

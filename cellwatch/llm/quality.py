@@ -11,8 +11,7 @@ so each rule then takes whichever certified step makes the fewest mistakes on th
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -23,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import binary_labels, map_texts, with_fields
+from cellwatch.llm.frames import binary_labels, look_up, map_texts, unused_name, with_fields
 from cellwatch.llm.words import Ragged, offsets_of, shingles, split_words, utf8_bytes
-from cellwatch.runtime import scratch, stage
+from cellwatch.runtime import stage
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -72,11 +71,11 @@ class Cutoffs(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityFilter:
-    """Cutoffs for each stratum that had enough labels, and ``overall`` for the rest."""
+    """A table of ``Cutoffs`` for each ``stratum`` with enough labels, and ``overall`` ones."""
 
     rules: Sequence[Rule]
     stratum: str
-    by_stratum: Mapping[str, Cutoffs]
+    by_stratum: DataFrame
     overall: Cutoffs
 
     def judge(self, measured: DataFrame) -> DataFrame:
@@ -86,18 +85,20 @@ class QualityFilter:
         false, the stratum is null or had too few labels. The overall cutoffs judge it, and their
         guarantee is for the corpus as a whole.
         """
-        stratum = F.col(self.stratum).cast("string")
-        own = F.when(F.lit(False), F.lit(None).cast("array<double>"))
-        for name, cutoffs in self.by_stratum.items():
-            own = own.when(stratum == name, F.lit(list(cutoffs.limits)))
+        holder = unused_name()
+        table, own = self.by_stratum.select("stratum", "limits").toDF("key", holder), F.col(holder)
         limits = F.coalesce(own, F.lit(list(self.overall.limits)))
         broken = (
             F.when(F.expr(rule.signal) > limits[place], rule.name)
             for place, rule in enumerate(self.rules)
         )
-        return measured.withColumns(
-            {"failed_rules": F.array_compact(F.array(*broken)), "own_cutoffs": own.isNotNull()}
-        ).withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+        return (
+            look_up(measured, F.col(self.stratum).cast("string"), table)
+            .withColumn("failed_rules", F.array_compact(F.array(*broken)))
+            .withColumn("own_cutoffs", own.isNotNull())
+            .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+            .drop(holder)
+        )
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -119,39 +120,39 @@ def calibrate_rules(
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
     rules: Sequence[Rule] = RULES,
-    max_strata: int = 200,
 ) -> QualityFilter:
     """Choose cutoffs from all ``measured`` rows that have ``labels`` (``doc_id``, ``quality``).
 
     If those are a random sample, then with probability ``confidence`` the rules reject at most
     ``max_false_rejection`` of the good documents that pass the base checks, in all strata with
-    cutoffs of their own at once. These are the ``max_strata`` best-labelled ones, as far as their
-    labels can certify anything. Where nothing is certified, as without labels, no rule rejects.
+    cutoffs of their own at once. These are all whose labels can certify anything, however many
+    they are. Where nothing is certified, as without labels, no rule rejects.
     Null and contradictory labels are ignored, and a repeated row is one observation.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("max_false_rejection and confidence must lie between 0 and 1")
-    with scratch():
-        tallies = stage(_tally(measured, labels, stratum, rules))
-        largest = (
-            tallies.where("label AND rule = 0 AND stratum IS NOT NULL")
-            .groupBy("stratum")
-            .agg(F.sum("count").alias("n_good"))
-            .orderBy(F.desc("n_good"), "stratum")
-            .take(max_strata)
-        )
-        strata = [
-            name
-            for tests, (name, n_good) in enumerate(largest, start=2)
-            if upper_bound(0, n_good, (1 - confidence) / tests) <= max_false_rejection
-        ]
-        counts = _collect_tallies(tallies, strata, len(rules))
-
-    def cutoffs(name: str | None) -> Cutoffs:
-        risk = (1 - confidence) / (len(strata) + 1)
-        return _choose_cutoffs(*counts[name], rules, max_false_rejection, risk)
-
-    return QualityFilter(rules, stratum, {name: cutoffs(name) for name in strata}, cutoffs(None))
+    tallies = stage(_tally(measured, labels, stratum, rules))
+    sizes = tallies.where("label AND rule = 0 AND stratum IS NOT NULL").groupBy("stratum")
+    sizes = sizes.agg(F.sum("count").alias("n_good"))
+    least_good, n_strata = _certifiable(sizes, max_false_rejection, 1 - confidence)
+    risk = (1 - confidence) / (n_strata + 1)
+
+    def cutoffs(rows: pa.Table) -> Cutoffs:
+        counts = np.zeros((2, len(rules) + 1, len(LADDER) + 1), np.int64)
+        places = tuple(rows[name].to_numpy().astype(int) for name in ("label", "rule", "step"))
+        counts[places] = rows["count"].to_numpy()
+        return _choose_cutoffs(*counts, rules, max_false_rejection, risk)
+
+    def of_stratum(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([{"stratum": rows["stratum"][0]} | cutoffs(rows)._asdict()])
+
+    by_stratum = (
+        tallies.join(sizes.where(F.col("n_good") >= least_good), "stratum", "semi")
+        .groupBy("stratum")
+        .applyInArrow(of_stratum, "stratum string, limits array<double>, n_good long, bound double")
+    )
+    overall = tallies.groupBy("label", "rule", "step").agg(F.sum("count").alias("count"))
+    return QualityFilter(rules, stratum, stage(by_stratum), cutoffs(overall.toArrow()))
 
 
 def upper_bound(failures: int, trials: int, risk: float) -> float:
@@ -199,17 +200,20 @@ def _steps_passed(rule: Rule) -> Column:
     return steps.otherwise(len(LADDER))
 
 
-def _collect_tallies(
-    tallies: DataFrame, strata: list[str], n_rules: int
-) -> Mapping[str | None, np.ndarray]:
-    """An array by label, rule and step for each of ``strata``, and for all documents under None."""
-    counts = defaultdict(lambda: np.zeros((2, n_rules + 1, len(LADDER) + 1), np.int64))
-    named = F.when(F.col("stratum").isin(strata), F.col("stratum"))
-    merged = tallies.groupBy(named, F.col("label").cast("int"), "rule", "step").sum("count")
-    for name, label, rule, step, count in merged.collect():
-        for group in {name, None}:
-            counts[group][label, rule, step] += count
-    return counts
+def _certifiable(sizes: DataFrame, max_rate: float, risk: float) -> tuple[int, int]:
+    """The fewest good labels that are worth a share of the risk, and how many strata have them.
+
+    Strata whose labels would do among any number of others are counted together. So the histogram
+    that is collected has a size that follows from the rate and the risk alone.
+    """
+    plenty = math.ceil(math.log(risk / 2**63) / math.log1p(-max_rate))
+    histogram = sizes.groupBy(F.least("n_good", F.lit(plenty))).count().collect()
+    least_good, n_strata = plenty, 0
+    for n_good, count in sorted(histogram, reverse=True):
+        if upper_bound(0, n_good, risk / (n_strata + count + 1)) > max_rate:
+            break
+        least_good, n_strata = n_good, n_strata + count
+    return least_good, n_strata
 
 
 def _choose_cutoffs(

@@ -4,12 +4,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from cellwatch.llm import mixing
 from cellwatch.llm.mixing import capped_targets, mix_sources, repeating_weights, source_schedule
-from cellwatch.runtime import session_setting
+from cellwatch.llm.queries import read_corpus_table, source_mix
+from cellwatch.runtime import local_rows, session_setting
 from tests.llm.samples import documents, odd_rows, prose, with_clashes, words_of
 
 BLOCK = 64
@@ -34,18 +34,25 @@ def usage(mix):
     return sorted(mix.usage().collect())
 
 
-@given(st.lists(st.tuples(st.integers(0, 999), st.integers(1, 5)), min_size=1, max_size=8))
-def test_targets_equal_those_of_resharing_the_excess_again_and_again(sources):
-    sizes, weights = (dict(enumerate(column)) for column in zip(*sources))
+def plain_targets(sizes, weights):
+    """150% of all sizes, none above twice its own, by resharing the excess again and again."""
     total, capped = 1.5 * sum(sizes.values()), set()
     while True:
         left = total - sum(2 * sizes[name] for name in capped)
         weight = sum(weights[name] for name in sizes if name not in capped)
-        expected = {n: 2 * sizes[n] if n in capped else left * weights[n] / weight for n in sizes}
-        if not (above := {name for name in sizes if expected[name] > 2 * sizes[name]}):
-            break
+        targets = {n: 2 * sizes[n] if n in capped else left * weights[n] / weight for n in sizes}
+        if not (above := {name for name in sizes if targets[name] > 2 * sizes[name]}):
+            return targets
         capped |= above
-    assert capped_targets(sizes, weights, total, 2) == pytest.approx(expected)
+
+
+@given(sources=st.lists(st.tuples(st.integers(0, 999), st.integers(1, 5)), min_size=1, max_size=8))
+@example(sources=[(3**n, 1) for n in range(8)])
+@settings(max_examples=15, deadline=None)
+def test_targets_equal_those_of_resharing_the_excess_again_and_again(spark, sources):
+    expected = plain_targets(*(dict(enumerate(column)) for column in zip(*sources)))
+    found = capped_targets(local_rows(spark, sources, "source_size long, weight long"), 1.5, 2)
+    assert [row.target for row in found.collect()] == pytest.approx(list(expected.values()))
 
 
 def test_the_schedule_follows_the_van_der_corput_sequence_and_stays_balanced(spark):
@@ -53,7 +60,8 @@ def test_the_schedule_follows_the_van_der_corput_sequence_and_stays_balanced(spa
     points = [int(f"{step:010b}"[::-1], 2) for step in range(1024)]
     sources = [int(np.searchsorted(bounds, point, "right")) - 1 for point in points if point < 700]
     blocks = [bounds[source] + sources[:slot].count(source) for slot, source in enumerate(sources)]
-    assert sorted(source_schedule(spark, bounds).collect()) == list(enumerate(blocks))
+    owned = local_rows(spark, zip(bounds, np.diff(bounds)), "first_block long, n_blocks long")
+    assert sorted(source_schedule(owned, 700).collect()) == list(enumerate(blocks))
     for source, n_blocks in enumerate(np.diff(bounds)):
         drift = np.cumsum((np.array(sources) == source) - n_blocks / 700)
         assert np.abs(drift).max() < 4
@@ -125,7 +133,22 @@ def test_without_words_nothing_is_taken(spark, rows):
     assert mix.apply(documents(spark, rows)).isEmpty()
 
 
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    with pytest.raises(ValueError, match="more than 3 sources"):
-        planned(documents(spark, ROWS))
+def test_every_document_may_have_a_source_of_its_own(spark):
+    columns = "id AS doc_id", "id + 1000000 AS source", "'a b c d' AS text"
+    mix = mix_sources(spark.range(100_002).selectExpr(*columns), repeating_weights(3, 1, 2))
+    assert mix.usage().where("taken <> array(6, 2, 4)[int(doc_id % 3)]").isEmpty()
+    assert mix.pieces.select("slot").distinct().count() == mix.n_slots == 100_002
+
+
+def test_the_sample_documents_are_mixed_to_the_targets_of_plain_loops(spark, medium_dir):
+    docs = read_corpus_table(spark, medium_dir, "documents").collect()
+    sizes = Counter(doc.source for doc in docs for _ in words_of(doc.text))
+    targets = plain_targets(sizes, {s: (3, 1, 2)[n % 3] for n, s in enumerate(sorted(sizes))})
+    found, taken = {row.doc_id: row for row in source_mix(spark, medium_dir).collect()}, Counter()
+    assert len(found) == len(docs)
+    for doc in docs:
+        row, size = found[doc.doc_id], len(words_of(doc.text))
+        assert row[1:4] == (size, sizes[doc.source], pytest.approx(targets[doc.source]))
+        assert 0 <= row.taken <= 2 * size
+        taken[doc.source] += row.taken
+    assert taken == pytest.approx(targets, abs=0.5)

@@ -9,6 +9,7 @@ import pytest
 
 from cellwatch.llm import quality
 from cellwatch.llm.quality import COUNTS, LADDER, Rule, calibrate_rules, measure_texts, upper_bound
+from cellwatch.llm.queries import quality_verdicts, read_corpus_table
 from cellwatch.runtime import local_rows
 from tests.llm.samples import LABELS, documents, numbered, odd_rows, prose, with_clashes, words_of
 
@@ -90,12 +91,17 @@ def test_each_stratum_gets_its_own_cutoff_and_small_ones_the_overall_one(spark):
         },
     )
     cutoffs = calibrate_rules(measured, labels, rules=SIGNAL)
-    assert cutoffs.by_stratum.keys() == {"low", "high"}
-    assert cutoffs.by_stratum["low"].bound == pytest.approx(upper_bound(0, 200, 0.05 / 3))
+    bounds = dict(cutoffs.by_stratum.select("stratum", "bound").collect())
+    assert bounds.keys() == {"low", "high"}
+    assert bounds["low"] == pytest.approx(upper_bound(0, 200, 0.05 / 3))
     for row in cutoffs.judge(measured).join(labels, "doc_id").collect():
         assert (row.kept, row.own_cutoffs) == (row.quality == 1, row.lang in ("low", "high"))
-    fewer = calibrate_rules(measured, labels, rules=SIGNAL, max_strata=1)
-    assert fewer.by_stratum.keys() == {"high"}
+
+
+def test_any_number_of_well_labelled_strata_get_cutoffs(spark):
+    measured, labels = signals(spark, {str(n): ([0.1] * 200, [0.6] * 3) for n in range(250)})
+    judged = calibrate_rules(measured, labels, rules=SIGNAL).judge(measured)
+    assert judged.where("NOT own_cutoffs OR kept <> (signal < 0.5)").isEmpty()
 
 
 def test_repeated_null_and_contradictory_labels_certify_nothing(spark):
@@ -131,3 +137,14 @@ def test_without_labels_only_the_base_checks_reject(spark, rows):
     judged = calibrate_rules(measured, local_rows(spark, [], LABELS)).judge(measured).collect()
     assert len(judged) == len(rows)
     assert all(row.kept is not row.base_failed for row in judged)
+
+
+def test_the_sample_documents_are_counted_and_judged_as_by_plain_loops(spark, medium_dir):
+    found = {row.doc_id: row for row in quality_verdicts(spark, medium_dir).collect()}
+    for doc in read_corpus_table(spark, medium_dir, "documents").collect():
+        *counts, _, _, base_failed = plain_counts(doc.text)
+        verdict = not base_failed and not found[doc.doc_id].failed_rules
+        assert found[doc.doc_id][1:8] == (*counts, base_failed, verdict)
+    labels = read_corpus_table(spark, medium_dir, "labels").where("quality = 1").collect()
+    good = [found[row.doc_id] for row in labels]
+    assert np.mean([row.kept for row in good if not row.base_failed]) >= 0.95
