@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 
@@ -13,7 +15,7 @@ class Template(NamedTuple):
 
 
 # Common one-line notices and the standard passages of public licenses, by SPDX identifier.
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "released under the MIT License"),
     Template("MIT", "licensed under the MIT License"),
     Template(
@@ -51,6 +53,7 @@ TEMPLATES = (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    Template("GPL-1.0-only", "licensed under the GNU General Public License, version 1"),
     Template("GPL-2.0-only", "licensed under the GNU General Public License, version 2"),
     Template("GPL-3.0-only", "licensed under the GNU General Public License, version 3"),
     Template(
@@ -79,14 +82,37 @@ TEMPLATES = (
         "Unlicense", "This is free and unencumbered software released into the public domain."
     ),
     Template("CC0-1.0", "CC0 1.0 Universal"),
-    Template("CC-BY-4.0", "CC BY 4.0"),
-    Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    Template("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    Template("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    Template("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    Template("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    Template("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+)
+
+# The elements of Creative Commons licenses with their names, and the published combinations.
+_CC_ELEMENTS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial"],
+    "ND": ["NoDerivatives", "NoDerivs"],
+    "SA": ["ShareAlike"],
+}
+_CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The versions of the GNU licenses. Each may apply alone or together with the later ones.
+_GNU_VERSIONS = ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+
+
+def _creative_commons() -> Iterator[Template]:
+    for kind, version in product(_CC_KINDS, _CC_VERSIONS):
+        yield Template(f"CC-{kind}-{version}", f"CC {kind} {version}")
+        for names in product(*(_CC_ELEMENTS[element] for element in kind.split("-"))):
+            yield Template(f"CC-{kind}-{version}", f"Creative Commons {'-'.join(names)} {version}")
+
+
+def _with_identifier_lines(worded: Sequence[Template]) -> Iterator[Template]:
+    yield from worded
+    gnu = (f"{name}-{scope}" for name, scope in product(_GNU_VERSIONS, ("only", "or-later")))
+    for name in dict.fromkeys([*(template.license for template in worded), *gnu]):
+        yield Template(name, f"SPDX-License-Identifier: {name}")
+
+
+TEMPLATES = (
+    *_with_identifier_lines([*_NOTICES, *_creative_commons()]),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

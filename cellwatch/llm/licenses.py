@@ -42,12 +42,12 @@ def scan_licenses(
     """Add ``license_matches`` and the sorted names of the ``licenses`` that they establish.
 
     A template matches if a stretch of text, at most a quarter longer than it, holds
-    ``min_containment`` of its three-word shingles; case and punctuation are ignored. Such a match
-    is missed with at most ``miss_probability``, and no other is reported. Each template gives its
-    best occurrence, the first among equals, with its ``containment`` and the code points from
-    ``start`` to before ``end``. A match names a license unless a closer one overlaps it, so that
-    neighbouring versions of a wording are not reported along with it. Null and empty texts get
-    empty lists.
+    ``min_containment`` of its three-word shingles, and among them all that end in a number, so that
+    the version is right. Case and punctuation are ignored. Such a match is missed with at most
+    ``miss_probability``, and no other is reported. Each template gives its best occurrence, the
+    first among equals, with its ``containment`` and the code points from ``start`` to before
+    ``end``. A match names a license unless a closer one overlaps it, so that related wordings are
+    not reported along with it. Null and empty texts get empty lists.
     """
     index = _TemplateIndex(templates, min_containment, miss_probability)
     overshadowed = "o.containment > m.containment AND o.start < m.end AND m.start < o.end"
@@ -63,11 +63,15 @@ def bands_needed(similarity: float, miss_probability: float) -> int:
 
 
 class _Pattern(NamedTuple):
-    """A template's distinct shingles, ``needed`` of which must lie within ``reach`` positions."""
+    """A template's distinct shingles, ``needed`` of which must lie within ``reach`` positions.
+
+    The ``required`` ones must be among those.
+    """
 
     number: int
     license: str
     shingles: np.ndarray
+    required: np.ndarray
     needed: int
     reach: int
 
@@ -76,12 +80,14 @@ class _Pattern(NamedTuple):
         places = np.searchsorted(self.shingles, window) % len(self.shingles)
         hits = np.flatnonzero(self.shingles[places] == window)
         # A hit counts for the stretches that hold it but not the same shingle's previous hit.
-        changes, previous = np.zeros(len(window) + 1, np.int64), {}
+        changes, previous = np.zeros((len(window) + 1, 2), np.int64), {}
         for hit, place in zip(hits.tolist(), places[hits].tolist(), strict=True):
-            changes[max(previous.get(place, -1), hit - self.reach) + 1] += 1
-            changes[hit + 1] -= 1
+            change = 1, self.required[place]
+            changes[max(previous.get(place, -1), hit - self.reach) + 1] += change
+            changes[hit + 1] -= change
             previous[place] = hit
-        counts = changes.cumsum()
+        counts, n_required = changes.cumsum(axis=0).T
+        counts = counts * (n_required == self.required.sum())
         start = counts.argmax()
         inside = hits[(hits >= start) & (hits < start + self.reach)]
         return int(counts[start]), int(inside.min(initial=len(window))), int(inside.max(initial=0))
@@ -140,14 +146,18 @@ class _TemplateIndex:
         if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
             raise ValueError("min_containment and miss_probability must lie between 0 and 1")
         wordings = pa.array([template.text for template in templates], pa.string())
-        shingled = shingles(split_terms(wordings).hashes(), SHINGLE_WORDS)
+        terms = split_terms(wordings)
+        shingled = shingles(terms.hashes(), SHINGLE_WORDS)
+        digits = np.array([terms.data[at : at + 1].isdigit() for at in terms.starts], bool)
+        is_number = Ragged(digits, terms.offsets)
         by_stride = defaultdict(list)
         for number, (template, sequence) in enumerate(zip(templates, shingled, strict=True)):
             if not len(sequence):
                 raise ValueError(f"{template} has fewer than {SHINGLE_WORDS} words")
             distinct, reach = np.unique(sequence), math.ceil(STRETCH * len(sequence))
             needed = math.ceil(round(min_containment * len(distinct), 9))
-            pattern = _Pattern(number, template.license, distinct, needed, reach)
+            required = np.isin(distinct, sequence[is_number[number][SHINGLE_WORDS - 1 :]])
+            pattern = _Pattern(number, template.license, distinct, required, needed, reach)
             by_stride[1 << (reach - 1).bit_length()].append(pattern)
         self._classes = [_SizeClass(*size, miss_probability) for size in by_stride.items()]
         self._maybe_known = np.zeros(1 << (64 - int(_FILTER_SHIFT)), bool)

@@ -8,6 +8,7 @@ import regex
 
 from cellwatch.llm.license_templates import TEMPLATES, Template
 from cellwatch.llm.licenses import STRETCH, bands_needed, scan_licenses
+from cellwatch.llm.queries import license_findings, read_corpus_table
 from tests.llm.samples import documents, edited, numbered, odd_rows, prose, with_clashes
 
 
@@ -16,19 +17,20 @@ def trigrams(text):
     return list(zip(terms, terms[1:], terms[2:]))
 
 
+WORDINGS = [(template.license, trigrams(template.text)) for template in TEMPLATES]
+
+
 def plain_matches(text):
     """Every template against every stretch of the text."""
     shingles, matches = trigrams(text), []
-    for template in TEMPLATES:
-        wanted, reach = set(trigrams(template.text)), math.ceil(
-            STRETCH * len(trigrams(template.text))
-        )
+    for name, wording in WORDINGS:
+        wanted, reach = set(wording), math.ceil(STRETCH * len(wording))
+        versions = {shingle for shingle in wanted if shingle[-1][0].isdigit()}
         starts = (at for at, shingle in enumerate(shingles) if shingle in wanted)
-        most = max(
-            (len(wanted.intersection(shingles[at : at + reach])) for at in starts), default=0
-        )
+        held = (wanted.intersection(shingles[at : at + reach]) for at in starts)
+        most = max((len(found) for found in held if versions <= found), default=0)
         if 5 * most >= 4 * len(wanted):
-            matches.append((template.license, most / len(wanted)))
+            matches.append((name, most / len(wanted)))
     return sorted(matches)
 
 
@@ -55,11 +57,26 @@ def test_a_match_is_located_in_code_points_whatever_its_case_and_line_breaks(spa
     assert text[match.start : match.end] == "LICENSED under the\n * Apache license — version 2.0"
 
 
-def test_a_neighbouring_version_is_matched_but_not_named(spark):
-    text = "This is licensed under the GNU General Public License, version 3. All rights reserved."
-    (row,) = scanned(spark, [text])
-    assert row.licenses == ["GPL-3.0-only", "LicenseRef-All-Rights-Reserved"]
-    assert "GPL-2.0-only" in [match.license for match in row.license_matches]
+def test_a_related_wording_is_matched_but_not_named(spark):
+    (row,) = scanned(spark, ["SPDX-License-Identifier: GPL-3.0-or-later. All rights reserved."])
+    assert row.licenses == ["GPL-3.0-or-later", "LicenseRef-All-Rights-Reserved"]
+    assert "GPL-3.0-only" in [match.license for match in row.license_matches]
+
+
+def test_common_forms_match_their_own_license_and_no_other_version(spark):
+    cases = {
+        "SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+        "SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1-only"],
+        "CC BY-NC 3.0": ["CC-BY-NC-3.0"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["CC-BY-NC-SA-4.0"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International": ["CC-BY-ND-4.0"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["CC-BY-NC-ND-4.0"],
+        "licensed under the GNU General Public License, version 1": ["GPL-1.0-only"],
+        "licensed under the GNU General Public License, version 3": ["GPL-3.0-only"],
+        "licensed under the GNU General Public License, version 9": [],
+    }
+    found = [[match.license for match in row.license_matches] for row in scanned(spark, cases)]
+    assert found == list(cases.values())
 
 
 def test_scattered_shingles_and_those_of_the_next_text_make_no_match(spark):
@@ -95,3 +112,12 @@ def test_odd_rows_name_no_license(spark, rows):
     assert [(row.licenses, row.license_matches, row.m) for row in found] == [
         ([], [], ["mine"])
     ] * len(rows)
+
+
+def test_the_sample_documents_match_comparing_everything(spark, medium_dir):
+    docs = read_corpus_table(spark, medium_dir, "documents").collect()
+    expected = {doc.doc_id: plain_matches(doc.text) for doc in docs}
+    found = license_findings(spark, medium_dir).collect()
+    assert {row.doc_id: sorted(m[:2] for m in row.license_matches) for row in found} == expected
+    assert all(bool(row.licenses) == bool(expected[row.doc_id]) for row in found)
+    assert any(expected.values())

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.llm import sharding
+from cellwatch.llm.queries import read_corpus_table, shard_assignment
 from cellwatch.llm.sharding import (
     communication_row,
     draw_hypergeometric,
@@ -91,3 +93,15 @@ def test_written_shards_read_back_in_slot_order(spark, tmp_path):
         files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
         assert len(files) > 1 and slots == list(range(50))
+
+
+def test_the_sample_documents_keep_their_bytes_in_sixteen_equal_shards(spark, medium_dir):
+    found = shard_assignment(spark, medium_dir).collect()
+    docs = read_corpus_table(spark, medium_dir, "documents").collect()
+    encoded = {doc.doc_id: doc.text.encode() for doc in docs}
+    expected = [(n, len(text) + 1, zlib.crc32(text), "rows") for n, text in encoded.items()]
+    assert sorted(row[:4] for row in found) == sorted(expected)
+    sizes = Counter(row.shard for row in found)
+    assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
+    places = [(shard, slot, None) for shard in range(16) for slot in range(sizes[shard])]
+    assert sorted(row[4:] for row in found) == places

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cellwatch.llm import urls
-from cellwatch.llm.queries import URL_RULES
+from cellwatch.llm.queries import URL_RULES, read_corpus_table, url_verdicts
 from cellwatch.llm.urls import filter_urls, host_links, judge_urls, propagate_reputation
 from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING
 from cellwatch.runtime import local_rows, session_setting
@@ -108,3 +108,21 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
 
 def test_no_pages_give_no_verdicts(spark):
     assert filter_urls(local_rows(spark, [], PAGES), URL_RULES).select("verdict").collect() == []
+
+
+def test_the_sample_pages_are_judged_as_by_plain_loops(spark, medium_dir):
+    expected = []
+    for page_id, url, _ in read_corpus_table(spark, medium_dir, "pages").collect():
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        fitting = [
+            rule
+            for rule in URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        # No page links to another host, so distrust stays with the hosts that it starts from.
+        words = set(re.split("[^a-z]+", host.lower()))
+        by_host = "block" if words & urls.BLOCKED_WORDS else "allow"
+        verdict = (rule.name, rule.verdict) if rule else (None, by_host)
+        expected.append((page_id, host.lower(), path, *verdict))
+    assert sorted(row[:5] for row in url_verdicts(spark, medium_dir).collect()) == sorted(expected)
