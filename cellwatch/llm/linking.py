@@ -90,7 +90,7 @@ def distinct_nodes(members: DataFrame, *alike: str) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, ngram: int) -> DataFrame:
-    """The ``shingles`` of some stored ``nodes``. Hardly any other text is shuffled."""
+    """The ``shingles`` of some stored ``nodes``. Other texts are screened out at the scan."""
     wanted = nodes.select("first.row_key", "node", "size", "copies")
     as_set = map_texts(lambda texts: shingle_sets(texts, ngram).to_arrow(), "text", "array<long>")
     return (

@@ -140,4 +140,5 @@ class MinHashDedup:
         def are_close(left: pa.Table, right: pa.Table) -> np.ndarray:
             return index.are_close(*(signatures.from_arrow(t["sketch"]) for t in (left, right)))
 
-        return linking.compare_tiles(candidates.select("node", "copies", "sketch"), tiles, are_close)
+        signed = candidates.select("node", "copies", "sketch")
+        return linking.compare_tiles(signed, tiles, are_close)

@@ -1,7 +1,8 @@
 """Scoring texts for toxicity with a convolutional network, and thresholds for each language.
 
 The network is fitted on a bounded sample of the labelled documents. It then scores every word of
-every text, and all labelled documents outside the sample set the thresholds.
+every text, and all labelled documents set the thresholds. Those in the sample do so by cross-fitted
+scores, from a network that has seen neither them nor their copies.
 """
 
 from __future__ import annotations
@@ -15,20 +16,18 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm import convnet
 from cellwatch.llm.convnet import ConvSettings
-from cellwatch.llm.frames import binary_labels, look_up, map_texts, text_slices, whole_text
-from cellwatch.llm.words import shingles, split_words
-from cellwatch.runtime import stage
+from cellwatch.llm.frames import binary_labels, id_type, look_up, map_texts, text_slices, whole_text
+from cellwatch.llm.words import scramble, shingles, split_words
+from cellwatch.runtime import local_rows, stage
 
 DEFAULT_THRESHOLD = 0.5
 
-# One labelled document in so many is never fitted on, so that some are left for the thresholds.
-_RESERVE_ONE_IN = 10
 _SCORE_BINS = 50
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network, and the ``doc_id`` of the documents in its ``sample``."""
+    """A fitted network, and each ``doc_id`` of its ``sample`` with an ``unseen_score``."""
 
     weights: convnet.Weights
     table_bits: int
@@ -56,22 +55,19 @@ class ToxicityModel:
         false_alarm_weight: float = 10.0,
         min_examples: int = 10,
     ) -> DataFrame:
-        """The ``threshold`` of each ``lang``, from all labelled rows of ``scored`` not fitted on.
+        """The ``threshold`` of each ``lang``, from all labelled rows of ``scored``.
 
         It minimizes the share of toxic documents missed plus ``false_alarm_weight`` times the share
         of clean ones flagged. Among equals, the one nearest to the default wins, and then the
         higher. A language that is null, or lacks ``min_examples`` of either class, gets no row.
         """
-        unseen = binary_labels(labels, "toxic").join(
-            F.broadcast(self.sample), "doc_id", "left_anti"
-        )
         histogram = (
-            scored.selectExpr(
-                "doc_id", "string(lang) AS lang", f"int(score * {_SCORE_BINS}) AS bin"
-            )
+            scored.selectExpr("doc_id", "string(lang) AS lang", "score")
+            .join(F.broadcast(self.sample), "doc_id", "left")
+            .selectExpr("doc_id", "lang", f"int(nvl(unseen_score, score) * {_SCORE_BINS}) AS bin")
             .dropna()
             .distinct()
-            .join(unseen, "doc_id")
+            .join(binary_labels(labels, "toxic"), "doc_id")
             .groupBy("lang", "bin")
             .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
         )
@@ -101,19 +97,22 @@ def fit_toxicity(
     max_examples: int = 8000,
     max_bytes: int = 32 * 2**20,
     settings: ConvSettings = ConvSettings(),
+    folds: int = 2,
 ) -> ToxicityModel:
     """Fit on the whole texts of a sample of ``docs`` with ``labels`` (``doc_id``, ``toxic``).
 
     The sample is all that leaves the executors. It has at most ``max_examples`` documents and
     ``max_bytes`` of text, a third of either for the toxic class. Copies and near copies count once,
     and null or contradictory labels not at all. Without labels, nothing is scored as toxic.
+    One more network is fitted without each of the ``folds`` of the sample, to score that fold.
     """
+    if folds < 2:
+        raise ValueError("cross-fitting needs at least two folds")
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     eligible = (
         binary_labels(labels, "toxic")
         .join(docs.select("doc_id").distinct(), "doc_id")
         .withColumn("draw", draw)
-        .where(f"pmod(draw, {_RESERVE_ONE_IN}) > 0")
     )
     toxic = eligible.where("label").orderBy("draw").limit(max_examples // 3)
     clean = eligible.where("NOT label").orderBy("draw").limit(2 * max_examples // 3)
@@ -124,10 +123,12 @@ def fit_toxicity(
         .groupBy("doc_id", "label", "draw")
         .agg(F.max("text").alias("text"))
     )
-    sample = stage(_within_budget(texts, max_bytes).select("doc_id"))
-    examples = _distinct_examples(texts.join(F.broadcast(sample), "doc_id").toArrow())
+    examples = _within_budget(texts, max_bytes).toArrow().sort_by("draw").combine_chunks()
     pa.default_memory_pool().release_unused()
-    return ToxicityModel(convnet.fit(*examples, settings), settings.table_bits, sample)
+    weights, unseen = _cross_fit(examples, settings, folds)
+    scores = zip(examples["doc_id"].to_pylist(), unseen.tolist(), strict=True)
+    sample = local_rows(docs.sparkSession, scores, f"doc_id {id_type(texts)}, unseen_score double")
+    return ToxicityModel(weights, settings.table_bits, sample)
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -151,19 +152,31 @@ def _within_budget(texts: DataFrame, max_bytes: int) -> DataFrame:
     return texts.where(F.col("draw") <= F.when(F.col("label"), last[True]).otherwise(last[False]))
 
 
-def _distinct_examples(examples: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The text and label of the first example, by ``draw``, of each label and smallest shingle.
+def _cross_fit(
+    examples: pa.Table, settings: ConvSettings, folds: int
+) -> tuple[convnet.Weights, np.ndarray]:
+    """The weights from all ``examples``, and each one's score by the weights from the other folds.
 
-    Otherwise every word of a much-copied toxic text would look like evidence.
+    Texts with the same smallest shingle are a family. It lies in one fold, and only its first text
+    of either label is fitted on. Otherwise every word of a much-copied toxic text would look like
+    evidence.
     """
+    texts, labels = examples["text"].combine_chunks(), np.array(examples["label"].to_pylist(), bool)
     smallest = [
-        hashes.min() if len(hashes) else None
-        for texts in examples["text"].chunks
+        hashes.min(initial=2**64 - 1)
         for run in text_slices(texts)
         for hashes in shingles(split_words(texts[run]).hashes(), 5, keep_short=True)
     ]
-    labels, firsts = np.array(examples["label"].to_pylist(), bool), {}
-    for row in np.argsort(examples["draw"].to_numpy()):
-        firsts.setdefault((labels[row], smallest[row]), row)
-    chosen = np.fromiter(firsts.values(), np.int64)
-    return examples["text"].combine_chunks().take(chosen), labels[chosen]
+    families, is_first = scramble(np.array(smallest, np.uint64)), np.zeros(len(texts), bool)
+    is_first[np.unique(families + labels, return_index=True)[1]] = True
+
+    def fitted_on(chosen: np.ndarray) -> convnet.Weights:
+        return convnet.fit(texts.filter(chosen), labels[chosen], settings)
+
+    unseen = np.zeros(len(texts))
+    for fold in np.unique(families % folds):
+        is_aside = families % folds == fold
+        weights, aside = fitted_on(is_first & ~is_aside), texts.filter(is_aside)
+        rows = (convnet.embedding_rows(aside[at], settings.table_bits) for at in text_slices(aside))
+        unseen[is_aside] = np.concatenate([convnet.predict(weights, words) for words in rows])
+    return fitted_on(is_first), unseen

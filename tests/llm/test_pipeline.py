@@ -6,9 +6,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cellwatch.files import Folder
 from cellwatch.llm.queries import TOKENIZER_FILE, read_corpus_table
 from cellwatch.llm.tokens import read_tokenizer
-from cellwatch.runtime import local_rows, stage
+from cellwatch.runtime import local_rows, shared_folder, stage
 from corpus_pipeline import COLUMNS, STAGES
 from tests.llm.samples import LABELS, documents, edited, odd_rows, prose, with_clashes, words_of
 
@@ -83,5 +84,9 @@ def test_each_later_stage_also_takes_odd_rows_directly(spark, folder, function):
     assert 0 < function(spark, docs, folder).where("doc_id = 100").count() <= 4
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_only_the_last_stage_is_kept(spark, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+    # Spark names a checkpoint "rdd". That of the near duplicates holds no text.
+    assert {name.split("-")[0] for name in set(shared.names()) - before} == {"packing", "rdd"}

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,23 @@ def test_gradients_match_finite_differences():
         np.testing.assert_allclose(gradient.ravel(), slopes, atol=1e-6, err_msg=name)
 
 
+def test_the_forward_pass_matches_plain_loops(model):
+    weights, texts = model.weights, ["", "zorkwit", *TEXTS[:6]]
+    width, expected = len(weights["filters"]), []
+    for words in encoded(texts):
+        vectors = [sum(weights["table"][weights["places"][row]] for row in rows) for rows in words]
+        padded = [0] * width + vectors + [0] * (width - 1)
+        logit = float(weights["intercept"][0])
+        for n, (bias, output) in enumerate(zip(weights["bias"], weights["output"])):
+            responses = [
+                sum(np.sum(weights["filters"][tap, n] * padded[at + tap]) for tap in range(width))
+                for at in range(len(padded) - width + 1)
+            ]
+            logit += output * max(max(responses) + bias, 0)
+        expected.append(1 / (1 + np.exp(-logit)))
+    assert convnet.predict(weights, encoded(texts)) == pytest.approx(expected, abs=1e-5)
+
+
 def test_wider_filters_learn_a_phrase_whose_words_are_harmless_alone():
     phrases = ["worm you", "you worm"]
     texts = [f"{prose(n, n % 3)} {phrases[n % 2]} {prose(-n, n % 5)}" for n in range(1200)]
@@ -93,7 +111,7 @@ def test_the_sample_is_bounded_and_independent_of_the_partitioning(spark):
     assert all(np.array_equal(one.weights[name], other.weights[name]) for name in one.weights)
 
 
-def test_each_language_gets_the_threshold_that_separates_its_unfitted_rows(spark):
+def test_each_language_gets_the_threshold_that_separates_its_unseen_scores(spark):
     bands = {"shy": (0.05, 0.21), "loud": (0.79, 0.95), None: (0.79, 0.95), "fitted": (0.7, 0.9)}
     rows = [
         (100 * place + n, lang, scores[n % 4 == 0])
@@ -101,10 +119,11 @@ def test_each_language_gets_the_threshold_that_separates_its_unfitted_rows(spark
         for n in range(60)
     ] + [(400, "rare", 0.5), (401, "rare", 0.6)]
     scored = local_rows(spark, rows, "doc_id long, lang string, score double")
-    model = ToxicityModel({}, 0, scored.where("lang = 'fitted'").select("doc_id"))
+    sample = scored.where("lang = 'fitted'").selectExpr("doc_id", "score - 0.59 AS unseen_score")
+    model = ToxicityModel({}, 0, sample)
     thresholds = model.calibrate(scored, labels_of(spark, range(402)))
     flagged = flag_toxic(with_clashes(scored, "threshold", "is_toxic"), thresholds).collect()
-    expected = {"shy": 0.2, "loud": 0.8, None: 0.5, "fitted": 0.5, "rare": 0.5}
+    expected = {"shy": 0.2, "loud": 0.8, None: 0.5, "fitted": 0.3, "rare": 0.5}
     assert {(row.lang, row.threshold) for row in flagged} == set(expected.items())
     assert all(row.is_toxic == (row.score >= row.threshold) for row in flagged)
 
@@ -129,9 +148,11 @@ def test_every_odd_row_gets_a_score(spark, rows, labels):
     assert len({row.score for row in flagged if not row.text}) <= 1
 
 
-def test_held_out_accuracy_on_the_sample_tables(spark, large_dir):
+def test_held_out_accuracy_and_calibration_on_the_sample_tables(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
-    rows = toxicity_scores(spark, large_dir).join(labels, "doc_id").toPandas()
+    with mock.patch("cellwatch.llm.queries.flag_toxic", wraps=flag_toxic) as flagging:
+        rows = toxicity_scores(spark, large_dir).join(labels, "doc_id").toPandas()
+    assert {row.lang for row in flagging.call_args.args[1].collect()} == {"de", "en", "es", "fr"}
     assert rows.held_out.tolist() == [zlib.crc32(str(n).encode()) % 5 == 0 for n in rows.doc_id]
     flagged = rows[rows.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
