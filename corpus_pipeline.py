@@ -5,6 +5,10 @@ tables. All but the last return the columns of ``documents`` and ignore any othe
 empty, so the quality rules remove them; a null language gets the default threshold and the overall
 cutoffs, and a null source is a source of its own. Repeated rows are judged alike, and reduced to
 one with the near duplicates. An empty table stays empty.
+
+Texts are read whole, however long; packing cuts one that outgrows a sequence into several pieces.
+Ties go as follows: a toxicity score at its threshold is toxic, a quality signal at its cutoff
+passes, a similarity at its threshold links, and the smallest ``doc_id`` of a group stays.
 """
 
 from __future__ import annotations
@@ -12,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.files import Folder
 from cellwatch.llm.frames import at_least_labelled
 from cellwatch.llm.jaccard import JaccardJoin
 from cellwatch.llm.quality import calibrate_rules, measure_texts
 from cellwatch.llm.queries import is_held_out, packed_pieces, read_corpus_table, training_mix
 from cellwatch.llm.toxicity import fit_toxicity, flag_toxic
-from cellwatch.runtime import stage
+from cellwatch.runtime import new_folder, scratch, write_and_read
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,8 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each one's stored result replaces the one before."""
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, function in STAGES:
+        with scratch():
+            docs = write_and_read(function(spark, docs, sf_dir), path := new_folder(spark, name))
+        if earlier is not None:
+            Folder(spark, earlier).delete()
+        earlier = path
     return docs
