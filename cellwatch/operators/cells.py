@@ -1,9 +1,9 @@
 """Volume, price and risk aggregates of cells and days.
 
 The thirteen statistics are derived from *moments*: counts, sums and extremes, which can be merged
-across days or loads without going back to the orders. Price moments are exact decimals, so merged
-statistics equal those of a single pass and the deviation suffers no cancellation. The squares are
-also summed in floating point, which takes over in a cell where they outgrow a decimal.
+across days or loads without going back to the orders. Price moments are exact, so merged statistics
+equal those of a single pass and the deviation suffers no cancellation. The sum of squared cents can
+outgrow a decimal, so it is held in three parts, which count ones, 10^18 and 10^27.
 """
 
 from __future__ import annotations
@@ -18,6 +18,23 @@ from cellwatch.layout import CELL, PRICE, STATISTICS, Pair
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.operators.risk import attach_accounts
 
+_BILLION = f"{10**9}L"
+
+
+def _squared(cents: str) -> tuple[str, str]:
+    """SQL for two 64-bit numbers that make up a square: one counts ones, the other 10^18."""
+    high, low = f"(abs({cents}) DIV {_BILLION})", f"(abs({cents}) % {_BILLION})"
+    mixed = f"(2 * {high} * {low})"
+    ones = f"({low} * {low} + {mixed} % {_BILLION} * {_BILLION})"
+    return ones, f"({high} * {high} + {mixed} DIV {_BILLION})"
+
+
+def _wide(number: str) -> str:
+    return f"CAST({number} AS decimal(19, 0))"
+
+
+_LOW_SQUARE, _HIGH_SQUARE = _squared("price_cents")
+
 # Each moment: what one order contributes to it, and how contributions combine. An order counts
 # once for each risk row of its account, and once if there is none.
 _WEIGHT = "coalesce(matches, 1)"
@@ -25,8 +42,9 @@ _MOMENTS = {
     "count_tot": (_WEIGHT, "sum"),
     "n_prices": (f"IF({PRICE} IS NULL, 0, {_WEIGHT})", "sum"),
     "price_sum": (f"{PRICE} * {_WEIGHT}", "sum"),
-    "price_squares": (f"try_multiply({PRICE} * {PRICE}, {_WEIGHT})", "try_sum"),
-    "rough_squares": (f"double({PRICE}) * double({PRICE}) * {_WEIGHT}", "sum"),
+    "low_squares": (f"{_wide(_LOW_SQUARE)} * {_WEIGHT}", "sum"),
+    "middle_squares": (f"{_HIGH_SQUARE} % {_BILLION} * {_WEIGHT}", "sum"),
+    "high_squares": (f"{_HIGH_SQUARE} DIV {_BILLION} * {_WEIGHT}", "sum"),
     "lowest_price": (PRICE, "min"),
     "highest_price": (PRICE, "max"),
     "n_risks": ("n_risks", "sum"),
@@ -41,7 +59,8 @@ def order_moments(
 ) -> DataFrame:
     """What each fact adds to the moments of its cells, given the summary of the ``accounts``."""
     with_risk = attach_accounts(facts, accounts, cluster_by="day" if daily else None)
-    parts = with_risk.withColumns({name: F.expr(part) for name, (part, _) in _MOMENTS.items()})
+    in_cents = with_risk.withColumn("price_cents", F.expr(f"bigint({PRICE} * 100)"))
+    parts = in_cents.withColumns({name: F.expr(part) for name, (part, _) in _MOMENTS.items()})
     return explode_pairs(parts, pairs, *_grain(daily), *_MOMENTS)
 
 
@@ -60,21 +79,23 @@ def _grain(daily: bool) -> list[str]:
 
 def with_statistics(moments: DataFrame) -> DataFrame:
     """Add to the moments those of the thirteen statistics that are derived from them."""
-    # The squares are re-centred, still exactly, on the mean rounded to cents. What remains is
-    # small enough to finish in floating point.
-    centre = "CAST(try_divide(price_sum, n_prices) AS decimal(18, 2))"
-    squares = "double(price_squares - centre * (price_sum + excess))"
-    exact = f"try_divide({squares}, n_prices) - pow(try_divide(double(excess), n_prices), 2)"
-    rough = "rough_squares / n_prices - pow(double(price_sum) / n_prices, 2)"
-    widest = "pow(double(highest_price - lowest_price) / 2, 2)"
-    variance = f"IF(rough_squares > 1e33, least(greatest({rough}, 0), {widest}), {exact})"
+    # The squares are re-centred, still exactly, on the mean rounded to cents. Once the carry has
+    # left both parts positive, nothing is left that floating point could cancel.
+    centre = "bigint(round(try_divide(price_sum, n_prices), 2) * 100) AS centre"
+    excess = f"bigint(price_sum * 100 - {_wide('centre')} * n_prices) AS excess"
+    own_low, own_high = (f"{_wide(part)} * n_prices" for part in _squared("centre"))
+    low = f"low_squares - {own_low} - {_wide('2 * centre')} * excess AS low"
+    high = f"{_wide('high_squares')} * {_BILLION} + middle_squares - {own_high} AS high"
+    rest = f"pmod(low, {10**18})"
+    carried = f"double(high + (low - {rest}) DIV {10**18}) * 1e18 + double({rest})"
+    squares = f"IF(high = 0, double(low), {carried})"
+    variance = f"try_divide({squares}, n_prices) - pow(try_divide(double(excess), n_prices), 2)"
     return (
-        moments.selectExpr("*", f"{centre} AS centre")
-        .selectExpr("*", "price_sum - centre * n_prices AS excess")
+        moments.selectExpr("*", centre, excess, low, high)
         .withColumns(
             {
                 "price_avg": safe_ratio("price_sum", "n_prices"),
-                "price_std": F.expr(f"sqrt({variance})"),
+                "price_std": F.expr(f"sqrt({variance}) / 100"),
                 "price_min": F.expr("CAST(lowest_price AS decimal(38, 2))"),
                 "price_max": F.expr("CAST(highest_price AS decimal(38, 2))"),
                 "frisk_tot_sum": F.expr("frisk_tot_neg + frisk_tot_pos"),
@@ -84,7 +105,7 @@ def with_statistics(moments: DataFrame) -> DataFrame:
             }
         )
         .withColumn("price_rsd", safe_ratio("price_std", "price_avg"))
-        .drop("centre", "excess")
+        .drop("centre", "excess", "low", "high")
     )
 
 

@@ -32,14 +32,14 @@ def attach_account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the thirteen statistics of every cell of the kept pairs."""
     data = Dataset(spark, data_dir)
-    stats = cells.pair_stats(data.facts, data.accounts, data.kept_pairs)
+    stats = cells.pair_stats(*data.cell_inputs())
     return store_cell_stats(data.new_run("cell-stats"), lambda: stats)
 
 
 def build_cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the thirteen statistics of every cell of the kept pairs, day by day."""
     data = Dataset(spark, data_dir)
-    stats = cells.pair_daily_stats(data.facts, data.accounts, data.kept_pairs)
+    stats = cells.pair_daily_stats(*data.cell_inputs())
     return store_cell_daily_stats(data.new_run("cell-daily-stats"), lambda: stats)
 
 

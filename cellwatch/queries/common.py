@@ -18,7 +18,7 @@ from cellwatch.operators.panel import load_series
 from cellwatch.operators.risk import summarize_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.plans.runs import Run
-from cellwatch.runtime import new_folder, stage
+from cellwatch.runtime import concurrently, new_folder, stage
 from cellwatch.sources.readers import Inputs
 
 
@@ -43,6 +43,10 @@ class Dataset(Inputs):
         """The risk per account. It is stored, since joins measure it before they read it."""
         return stage(summarize_accounts(self.risk))
 
+    def cell_inputs(self) -> tuple[DataFrame, DataFrame, list[Pair]]:
+        """The facts, the accounts and the kept pairs. The last two are computed side by side."""
+        return self.facts, *concurrently(self.spark, lambda: self.accounts, lambda: self.kept_pairs)
+
     def panel_daily_stats(self, *statistics: str) -> DataFrame:
         """Some of the daily statistics of the panel's cells, computed once."""
         stats = pair_daily_stats(self.facts, self.accounts, PANEL_PAIRS)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -45,6 +47,20 @@ def test_prices_whose_squares_outgrow_a_decimal_still_have_a_deviation(spark):
     assert values(rows, "price_std", order="val_1") == [pytest.approx(1e16), 0]
 
 
+def test_the_deviation_is_exact_at_every_size_and_spread_of_prices(spark):
+    rng, weights = random.Random(0), {None: 1, "many": 300}
+    middles = [factor * 10**n for n in range(18) for factor in (1, -1, 5, -7)]
+    cents = {
+        f"{middle} {spread}": [(a, middle + rng.randint(-spread, spread)) for a in [*weights] * 3]
+        for middle in middles
+        for spread in (0, 2, 10**9, 10**17)
+    }
+    orders = [(cell, a, f"{price}e-2") for cell, prices in cents.items() for a, price in prices]
+    for row in stats_of(spark, orders, [("many", 1.0)] * 300).collect():
+        prices = [price for account, price in cents[row.val_1] for _ in range(weights[account])]
+        assert row.price_std == pytest.approx(statistics.pstdev(prices) / 100, rel=1e-13, abs=0)
+
+
 def test_each_risk_average_has_its_own_divisor(spark):
     orders = [("p", "up", "1"), ("p", "down", "1"), ("p", "unknown", "1")]
     row = stats_of(spark, orders, [("up", 10.0), ("down", -4.0)]).first()
