@@ -119,13 +119,13 @@ class JaccardJoin:
         The anchor is the smallest hashes after the prefix, which near copies tend to share. The
         centrality is highest for the original among them: its usual shingles less its rare ones.
         """
-        ((n_entries,),) = sets.selectExpr("nvl(sum(size), 0)").collect()
+        entries = sets.selectExpr("node", "explode(shingles) AS key")
         n_prefix = f"int(size(shared) - {self._least_overlap} + 1)"
         with_reach = f"(s, n) -> struct(s.key, {self._exact.reach('size(shared) - n')} AS reach)"
         after_prefix = f"sort_array(slice(shared.key, {n_prefix}, int(size)))"
         usual = "filter(shared, s -> 2 * s.count >= shared[int(size(shared) / 2)].count)"
         return (
-            linking.shared_keys(sets.selectExpr("node", "explode(shingles) AS key"), n_entries)
+            linking.shared_keys(entries, linking.repeated_counts(entries))
             .join(sets.select("node", "size"), "node")
             .where(f"{n_prefix} > 0")
             .selectExpr(

@@ -15,6 +15,7 @@ Shingles and sets are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 from typing import NamedTuple
@@ -101,13 +102,18 @@ def whole_sets(docs: DataFrame, nodes: DataFrame, ngram: int) -> DataFrame:
     )
 
 
-def shared_keys(entries: DataFrame, n_entries: int) -> DataFrame:
+def repeated_counts(entries: DataFrame) -> DataFrame:
+    """The ``count`` of each ``key`` that several of the ``entries`` have."""
+    return stage(entries.groupBy("key").count().where("count > 1"))
+
+
+def shared_keys(entries: DataFrame, counts: DataFrame) -> DataFrame:
     """Per ``node`` of ``entries``, the keys that it has ``shared`` with others, by their ``count``.
 
     The frequent keys, of which there is a bounded number per shuffle partition, get their counts by
     broadcast. So no key brings many rows to one task.
     """
-    counts = stage(entries.groupBy("key").count().where("count > 1"))
+    ((n_entries,),) = counts.selectExpr("nvl(sum(count), 0)").collect()
     n_hot = _HOT_KEYS_PER_PARTITION * shuffle_partitions(entries.sparkSession)
     hot = F.broadcast(counts.where(F.col("count") > n_entries // n_hot))
     cold = entries.join(hot, "key", "left_anti").join(counts, "key")
@@ -119,9 +125,7 @@ def shared_keys(entries: DataFrame, n_entries: int) -> DataFrame:
     )
 
 
-def with_leaders(
-    rows: DataFrame, sets: DataFrame, threshold: Threshold, crowd: int
-) -> DataFrame:
+def with_leaders(rows: DataFrame, sets: DataFrame, threshold: Threshold, crowd: int) -> DataFrame:
     """Add the ``leader`` to which each row is linked, if it lies in more than a ``crowd``.
 
     Near copies tend to share the keys in their ``anchor``. Each such key is led by its row of the
@@ -132,15 +136,17 @@ def with_leaders(
         .groupBy("key")
         .agg(F.expr("count(*) AS n"), F.expr("max(struct(centrality, node)).node AS leader"))
         .where(f"n > {crowd}")
-        .join(sets.selectExpr("node AS leader", "shingles AS its_set"), "leader")
     )
     if leaders.isEmpty():
         return rows.selectExpr("*", "bigint(NULL) AS leader")
-    anchored = rows.selectExpr("node", "anchor[0] AS key")
+    anchored = stage(screen_keys(rows.selectExpr("node", "anchor[0] AS key"), leaders, ["key"]))
+    with_sets = anchored.join(screen_keys(sets, anchored, ["node"]), "node")
+    their_sets = sets.selectExpr("node AS leader", "shingles AS its_set")
+    leaders = leaders.join(screen_keys(their_sets, leaders, ["leader"]), "leader")
     (n_salts,) = count_salts(anchored, "key")
     overlap = "size(array_intersect(shingles, its_set))"
     followers = (
-        salted_left_join(anchored.join(sets, "node"), leaders, "key", n_salts=n_salts)
+        salted_left_join(with_sets, leaders, "key", n_salts=n_salts)
         .where(f"leader IS NOT NULL AND size(its_set) <= {threshold.reach(overlap)}")
         .select("node", "leader")
     )
@@ -158,17 +164,21 @@ def plan_tiles(rows: DataFrame, block_rows: int) -> DataFrame:
     """Each ``node``, its ``block``, and every ``partner`` block that it must be compared with.
 
     ``keys`` holds each ``key`` of a row with its ``reach``: the largest partner that it can find.
-    The rows of a strip are joined as one bit mask, and meet the other clans before those clans'
-    blocks. So a key of many rows is reduced, and then salted, before it is paired with itself.
+    A block's rows with one key are joined as a single bit mask, and meet the other clans before
+    those clans' blocks. So a key of many rows is reduced, and then salted, before it meets itself.
     """
-    rows = _in_blocks(rows, block_rows)
-    strips = stage(
+    rows, words = _in_blocks(rows, block_rows), range(math.ceil(block_rows / 64))
+    bit = "shiftleft(1L, place % 64)"
+    own_bits = ", ".join(f"bit_or(IF(place DIV 64 = {word}, {bit}, 0L))" for word in words)
+    all_bits = ", ".join(f"bit_or(mask[{word}])" for word in words)
+    holders = stage(
         rows.selectExpr("*", "inline(keys)")
-        .groupBy("key", "clan", "block", "strip")
-        .agg(*map(F.expr, ("bit_or(bit) AS mask", "min(size) AS low", "max(reach) AS reach")))
+        .groupBy("key", "clan", "block")
+        .agg(F.expr(f"array({own_bits})"), F.min("size"), F.max("reach"))
+        .toDF("key", "clan", "block", "mask", "low", "reach")
     )
-    (n_salts,) = count_salts(strips, "key")
-    salted = strips.withColumn("salt", F.pmod("block", n_salts).cast("int"))
+    (n_salts,) = count_salts(holders, "key")
+    salted = holders.withColumn("salt", F.pmod("block", n_salts).cast("int"))
     extent = [F.expr("min(low) AS its_low"), F.expr("max(reach) AS its_reach")]
 
     def meeting(mine: DataFrame, others: DataFrame, *on: str) -> DataFrame:
@@ -176,16 +186,18 @@ def plan_tiles(rows: DataFrame, block_rows: int) -> DataFrame:
         met = mine.join(copied, ["key", "salt", *on])
         return met.where("its_low <= reach AND low <= its_reach").drop("its_low", "its_reach")
 
-    spans = strips.groupBy("key").agg(*extent, F.expr("min(clan) < max(clan) AS spans_clans"))
+    spans = holders.groupBy("key").agg(*extent, F.expr("min(clan) < max(clan) AS spans_clans"))
     live = stage(meeting(salted, spans.where("spans_clans")))
     clans = live.groupBy("key", F.expr("clan AS other")).agg(*extent)
-    blocks = live.groupBy("key", F.expr("clan AS other"), F.expr("block AS partner")).agg(*extent)
+    blocks = live.selectExpr(
+        "key", "clan AS other", "block AS partner", "low AS its_low", "reach AS its_reach"
+    )
     visits = (
         meeting(meeting(live, clans).where("clan <> other"), blocks, "other")
-        .groupBy("block", "strip", "partner")
-        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("block", "partner")
+        .agg(F.expr(f"array({all_bits}) AS mask"))
     )
-    away = rows.join(visits, ["block", "strip"]).where("(mask & bit) <> 0")
+    away = rows.join(visits, "block").where(f"(mask[int(place DIV 64)] & {bit}) <> 0")
     home = rows.where("clan = block").select("node", "block", "block")
     return away.select("node", "block", "partner").union(home)
 
@@ -252,7 +264,7 @@ def first_members(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Give each node a ``block``, and in that a ``bit`` of a ``strip`` of 64 rows.
+    """Give each node a ``block`` and a ``place`` in it.
 
     Blocks of the same ``clan`` follow one leader. Any other block is a clan by itself.
     """
@@ -264,7 +276,6 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
             *("node", "size", "keys"),
             f"xxhash64(leader, level, row_rank DIV {n_rows}) AS block",
             "nvl(leader, block) AS clan",
-            f"row_rank % {n_rows} DIV 64 AS strip",
-            f"shiftleft(1L, int(row_rank % {n_rows} % 64)) AS bit",
+            f"int(row_rank % {n_rows}) AS place",
         )
     )

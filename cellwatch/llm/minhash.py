@@ -24,10 +24,12 @@ from cellwatch.arrays import to_arrow
 from cellwatch.llm import linking
 from cellwatch.llm.hamming import MultiIndex, Signatures
 from cellwatch.llm.linking import Threshold
+from cellwatch.operators.bloom import screen_keys
 from cellwatch.runtime import checkpoint, scratch, stage
 
 # The fullest buckets of a signature, among which it looks for a leader.
 _ANCHOR_KEYS = 24
+_KEYS_PER_TASK = 2**20
 
 
 @dataclass(frozen=True)
@@ -78,13 +80,13 @@ class MinHashDedup:
         with scratch():
             members = stage(self._signed(docs))
             nodes = stage(linking.distinct_nodes(members, "sketch"))
-            candidates = stage(self._sharing_a_key(nodes))
-            sets = stage(linking.whole_sets(docs, candidates, self.ngram))
-            rows = stage(self._buckets(candidates, exact))
-            rows = linking.with_leaders(rows, sets, exact, self.block_rows)
-            tiles, followed = linking.plan_tiles(rows, self.block_rows), linking.leader_links(rows)
-            close = stage(self._within_radius(candidates, tiles))
-            confirmed = linking.compare_tiles(sets, close, exact.reached).select(*followed.columns)
+            rows = stage(self._buckets(nodes, exact))
+            sets = stage(linking.whole_sets(docs, rows, self.ngram))
+            rows = linking.with_leaders(rows.drop("first"), sets, exact, self.block_rows)
+            tiles = linking.plan_tiles(rows.drop("sketch"), self.block_rows)
+            close, followed = stage(self._within_radius(rows, tiles)), linking.leader_links(rows)
+            needed = screen_keys(sets, close, ["node"])
+            confirmed = linking.compare_tiles(needed, close, exact.reached).select(followed.columns)
             links = stage(followed.union(confirmed))
             return checkpoint(linking.label_members(members, nodes, links))
 
@@ -107,26 +109,18 @@ class MinHashDedup:
             "node", "explode(keys) AS key"
         )
 
-    def _sharing_a_key(self, nodes: DataFrame) -> DataFrame:
-        alone = (
-            self._entries(nodes)
-            .groupBy("key")
-            .agg(F.min("node").alias("node"), F.count("*").alias("n_nodes"))
-            .where("n_nodes = 1")
-            .groupBy("node")
-            .count()
-        )
-        return nodes.join(alone.where(f"count = {len(self.index.masks)}"), "node", "anti")
-
-    def _buckets(self, candidates: DataFrame, exact: Threshold) -> DataFrame:
-        """Each node's shared ``keys``. The original of a crowd lies in the most and the fullest."""
-        n_entries = candidates.count() * len(self.index.masks)
+    def _buckets(self, nodes: DataFrame, exact: Threshold) -> DataFrame:
+        """The nodes that have shared ``keys``. The original of a crowd has the most and fullest."""
+        # A signature turns into many times its size, so tasks are sized by their keys.
+        n_tasks = nodes.count() * len(self.index.masks) // _KEYS_PER_TASK + 1
+        spread = nodes.select("node", "sketch").repartition(n_tasks, "node")
+        counts = linking.repeated_counts(self._entries(spread))
+        entries = stage(screen_keys(self._entries(nodes), counts, ["key"], false_share=0.01))
         return (
-            linking.shared_keys(self._entries(candidates), n_entries)
-            .join(candidates.select("node", "size"), "node")
+            linking.shared_keys(entries, counts)
+            .join(nodes, "node")
             .selectExpr(
-                "node",
-                "size",
+                *nodes.columns,
                 f"transform(shared, s -> struct(s.key, {exact.reach('size')} AS reach)) AS keys",
                 f"slice(reverse(shared.key), 1, {_ANCHOR_KEYS}) AS anchor",
                 "aggregate(shared, 0L, (total, s) -> total + s.count) AS centrality",
