@@ -26,11 +26,16 @@ from pyspark.sql import functions as F
 from cellwatch.llm.frames import id_type, map_texts, text_slices, whole_text
 from cellwatch.llm.intervals import PostingLists, top_documents
 from cellwatch.llm.words import Ragged, offsets_of, split_search_terms
+from cellwatch.operators.bloom import screen_keys
+from cellwatch.operators.joins import lookup_limit
 from cellwatch.operators.ranking import top_per_group
 from cellwatch.runtime import shuffle_partitions, stage
 
 _IMPACT_BITS = 20
 _SHARDS_PER_TASK = 2**32
+_DOCS_PER_SALT = 2**22
+# The size in a hash table of a term with the queries that hold it.
+_ASKED_TERM_BYTES = "128 + 32 * nvl(array_size(askers), 0)"
 
 
 @dataclass(frozen=True)
@@ -100,7 +105,7 @@ class LexicalIndex:
             f"doc_ids array<{id_type(docs)}>"
         )
         lists = docs.select("doc_id", whole_text("text").alias("text")).mapInArrow(invert, schema)
-        return cls(stage(lists.withColumn("n_holders", F.size("docs"))), n_docs, scoring)
+        return cls(stage(lists.withColumn("n_holders", F.array_size("docs"))), n_docs, scoring)
 
     def search(
         self, queries: DataFrame, k: int = 10, id_column: str = "query_id", block_size: int = 1024
@@ -140,7 +145,8 @@ class LexicalIndex:
     def _lists_for(self, asked: DataFrame, n_blocks: int) -> DataFrame:
         """The rows of the index that each ``block`` needs, with the ``askers`` of their terms.
 
-        Terms are reduced per block before any join, so one that all queries hold is no hot key.
+        Terms are reduced per block before any join, so one that all queries hold is no hot key. If
+        they measure too many to broadcast, the join is salted by shard for the same reason.
         """
         uses = stage(
             asked.selectExpr("query", "explode(terms) AS term")
@@ -150,16 +156,25 @@ class LexicalIndex:
             .agg(F.expr("collect_list(struct(query, count)) AS askers"))
         )
         weights = (
-            self.lists.join(uses, "term", "semi")
+            screen_keys(self.lists.select("term", "n_holders"), uses, ["term"])
             .groupBy("term")
             .agg(self.scoring.weight(F.sum("n_holders"), self.n_docs).alias("weight"))
         )
         weighted = uses.join(weights.where("weight > 0"), "term")
         for_doc_ids = uses.select("block").distinct()
         wanted = stage(weighted.unionByName(for_doc_ids, allowMissingColumns=True))
-        return self.lists.join(wanted, self.lists["term"].eqNullSafe(wanted["term"])).select(
-            "shard", "block", "docs", "impacts", "doc_ids", "weight", "askers"
-        )
+
+        ((size,),) = wanted.selectExpr(f"nvl(sum({_ASKED_TERM_BYTES}), 0)").collect()
+        lists, same = self.lists, "held.term <=> wanted.term"
+        if size <= lookup_limit(wanted.sparkSession):
+            wanted = F.broadcast(wanted)
+        else:
+            n_salts = self.n_docs // _DOCS_PER_SALT + 1
+            lists = screen_keys(lists, wanted, ["term"])
+            wanted = wanted.selectExpr("*", f"explode(sequence(0L, {n_salts - 1})) AS salt")
+            same += f" AND pmod(xxhash64(shard), {n_salts}) = salt"
+        joined = lists.alias("held").join(wanted.alias("wanted"), F.expr(same))
+        return joined.select("shard", "block", "docs", "impacts", "doc_ids", "weight", "askers")
 
 
 class _Postings(NamedTuple):

@@ -10,13 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellwatch.llm import intervals
+from cellwatch.llm import intervals, search
 from cellwatch.llm.intervals import PostingLists, top_documents
 from cellwatch.llm.queries import benchmark_matches
 from cellwatch.llm.search import Bm25, LexicalIndex
 from cellwatch.llm.statements import BENCHMARK_MATCHES
 from cellwatch.llm.words import offsets_of
-from cellwatch.runtime import local_rows
+from cellwatch.operators.joins import LOOKUP_LIMIT_SETTING
+from cellwatch.runtime import local_rows, session_setting
 from tests.llm.samples import (
     ASCII_LOWER,
     ODD_TEXTS,
@@ -115,6 +116,15 @@ def test_search_matches_scoring_every_document(spark, scoring, k, shard_postings
     assert Counter(found) == Counter(plain_search(tied_rows(), odd_queries(), k, *scoring))
 
 
+def test_queries_too_many_to_broadcast_are_joined_with_salt(spark, monkeypatch):
+    monkeypatch.setattr(search, "_DOCS_PER_SALT", 50)
+    index = LexicalIndex.build(documents(spark, tied_rows()), shard_postings=500)
+    queries = [(n, prose(-n, 9)) for n in range(100)]
+    with session_setting(spark, LOOKUP_LIMIT_SETTING, 4096):
+        found = index.search(local_rows(spark, queries, QUERIES), block_size=30).collect()
+    assert Counter(found) == Counter(plain_search(tied_rows(), queries, 10, 12, 75))
+
+
 def test_the_commonest_word_has_no_list_longer_than_a_shard(spark):
     text = "repeat('the ', id % 9 + 1) AS text"
     docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", text)
