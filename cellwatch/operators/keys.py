@@ -44,11 +44,6 @@ def series_label(keys: Sequence[str] = SERIES_KEY, missing: str = "-1") -> Colum
     return F.array_join(F.array(*(f"series.{key}" for key in keys)), "/", missing)
 
 
-def series_bucket(*columns: str, n_buckets: int = 256) -> Column:
-    """A stable number for each series, by which a table of series can be updated in parts."""
-    return F.pmod(F.hash(*columns), F.lit(n_buckets))
-
-
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """An equi-join condition between two aliased DataFrames in which null matches null."""
     return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))

@@ -11,10 +11,13 @@ from cellwatch.runtime import stage
 
 # The sketch behind a percentile misses its rank by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
+_ROWS_FOR_ONE_TASK = 10_000
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in the column ``rank``."""
+    if k > _ROWS_FOR_ONE_TASK:
+        return _top_by_range_sort(df, [], order, k, rank)
     first = df.orderBy(*order).limit(k)
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
@@ -32,6 +35,12 @@ def top_per_group(
             rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         )
         return ranked.where(F.col(rank) <= k)
+    return _top_by_range_sort(df, groups, order, k, rank)
+
+
+def _top_by_range_sort(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str
+) -> DataFrame:
     first = rank_rows(df, order, groups).where(f"row_rank < {k}")
     return first.selectExpr(*df.columns, f"int(row_rank + 1) AS {rank}")
 

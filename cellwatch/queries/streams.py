@@ -13,8 +13,8 @@ from cellwatch.layout import STATISTICS
 from cellwatch.queries.cells import CHANNEL_CELL_DAY, SHARE_COLUMNS
 from cellwatch.queries.common import Dataset
 from cellwatch.runtime import new_folder
+from cellwatch.sources.readers import read_table
 from cellwatch.sources.schemas import ORDERS, PANEL, PEER_FORECASTS
-from cellwatch.sources.tables import Table
 from cellwatch.streaming import orders, scores
 from cellwatch.streaming.runner import replay
 
@@ -43,9 +43,8 @@ def stream_cell_daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series discovered in the stream, with its first and last activity."""
-    target = new_folder(spark, "stream")
-    orders.maintain_series_registry(_orders(Dataset(spark, data_dir)), target).awaitTermination()
-    return orders.read_series_registry(spark, target)
+    job = partial(orders.maintain_series_registry, _orders(Dataset(spark, data_dir)))
+    return _backfill(spark, job, "series_registry")
 
 
 def stream_pair_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def stream_rescore_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores, kept current by rescoring each series that receives a row."""
     data = Dataset(spark, data_dir)
     job = partial(scores.maintain_scores, _panel(data), data.catalog, data.model())
-    return _backfill(spark, job, "scores").drop("bucket")
+    return _backfill(spark, job, "scores")
 
 
 def stream_causal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +86,4 @@ def _panel(data: Dataset) -> DataFrame:
 def _backfill(spark: SparkSession, job: Callable[[str], StreamingQuery], table: str) -> DataFrame:
     target = new_folder(spark, "stream")
     job(target).awaitTermination()
-    return Table(spark, f"{target}/{table}").read()
+    return read_table(spark, f"{target}/{table}")

@@ -31,6 +31,8 @@ _SESSION_DEFAULTS = {
     _METHOD_LIMIT_SETTING: "8000",
     # One job generates more classes than the default cache holds; an evicted one is recompiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task holds several copies of an Arrow batch outside the heap, and texts fill any batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

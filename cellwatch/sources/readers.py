@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cellwatch.functions import to_day
 from cellwatch.runtime import spread_small_scan
 from cellwatch.sources import schemas
+from cellwatch.sources.changes import current_rows
 from cellwatch.sources.snapshots import Snapshot
 from cellwatch.sources.tables import Table
 
@@ -21,18 +22,23 @@ def read_table(spark: SparkSession, source: str, schema: StructType | None = Non
     ``<target>/<name>`` finds a table that is stored together with others in the last finished run.
     With a ``schema``, a source that does not match it is refused before any row is read.
     """
-    target, _, name = source.rstrip("/").rpartition("/")
     if "/" not in source:
         df = spark.read.table(source)
-    elif name in (snapshot := Snapshot.open(spark, target)).runs:
-        df = snapshot.table(name).read()
-    elif (stored := Table(spark, source)).exists():
-        df = stored.read()
+    elif (stored := _table_at(spark, source)).exists():
+        df = current_rows(stored.read())
     else:
         df = spark.read.parquet(source)
     return df if schema is None else schemas.check_schema(df, schema)
 
 
+def _table_at(spark: SparkSession, path: str) -> Table:
+    target, _, name = path.rstrip("/").rpartition("/")
+    is_root = target.endswith(":/")
+    if not is_root and name in (snapshot := Snapshot.open(spark, target)).runs:
+        return snapshot.table(name)
+    return Table(spark, path)
+
+
 @dataclass
 class Inputs:
     """The input tables in one folder, each named ``<table>.parquet`` and checked on first use."""

@@ -135,8 +135,8 @@ class Table:
     ``key`` columns are checked to be unique before a change becomes visible. ``schema`` fixes the
     names, order and types of the columns, which are filled by name. ``partition_by`` names a date
     or integer column with few values, such as the day; its values can be replaced one by one.
-    ``folder_by`` gives the values of the last column folders of their own, which filters and joins
-    on it prune. Such a table is only ever replaced whole.
+    Rows are sorted by it, ``then_by`` others. ``folder_by`` instead gives the values of the last
+    column folders, which filters and joins prune. Such a table is only ever replaced whole.
 
     ``name`` publishes the table in the catalog as a described view, which follows this and every
     later change, whoever makes it. With ``keep_versions``, a folder that this very object wrote is
@@ -152,6 +152,7 @@ class Table:
     name: str | None = None
     keep_versions: int | None = None
     folder_by: str | None = None
+    then_by: Sequence[str] = ()
     _last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
@@ -325,7 +326,7 @@ class Table:
         observation, metrics = Observation(), ["count(*) AS n_rows"]
         if by := self.partition_by:
             # Clustered values let Parquet statistics skip the partitions a reader does not want.
-            rows = rows.sortWithinPartitions(by)
+            rows = rows.sortWithinPartitions(by, *self.then_by)
             metrics.append(f"CAST(collect_set(struct({by})).{by} AS array<string>) AS partitions")
         folder = f"data-{uuid.uuid4().hex}"
         path, observed = f"{self.path}/{folder}", rows.observe(observation, *map(F.expr, metrics))

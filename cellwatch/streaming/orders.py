@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +15,10 @@ from cellwatch.operators.risk import summarize_accounts
 from cellwatch.plans import incremental
 from cellwatch.runtime import spread_small_scan, stage
 from cellwatch.sources.batches import Batch
+from cellwatch.sources.changes import add_changes
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema
-from cellwatch.sources.tables import Table
 from cellwatch.streaming.runner import start, streamed_table
 
-_REGISTRY = "series_registry"
-
 
 def maintain_daily_totals(
     orders: DataFrame, target: str, interval: str | None = None
@@ -37,15 +35,14 @@ def maintain_daily_totals(
 def maintain_series_registry(
     orders: DataFrame, target: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep ``read_series_registry`` current. The state is each series with its set of days.
-
-    A batch upserts its new and changed series by adding their rows, and reads none. Once the added
-    rows outnumber the others, the outdated ones are dropped. So in the long run a batch costs what
-    it changes, and a reader little more than twice the registry.
+    """Keep the table ``series_registry`` current. The state is each series with its set of days.
 
-    The first start fixes its ``state_partitions`` for good; by default, the shuffle partitions.
+    A batch adds only its new and changed series (see ``add_changes``). The first start fixes
+    ``state_partitions`` for good; by default, the shuffle partitions.
     """
-    table = streamed_table(orders.sparkSession, target, _REGISTRY, "When each series was active")
+    table = streamed_table(
+        orders.sparkSession, target, "series_registry", "When each series was active"
+    )
     registry = (
         _facts(orders)
         .groupBy(*SERIES_KEY)
@@ -59,26 +56,11 @@ def maintain_series_registry(
     )
 
     def apply(changed: DataFrame, batch: Batch) -> None:
-        n_settled, *n_added = table.sizes() or [0]
-        if sum(n_added) > n_settled:
-            table.materialize(lambda: _latest_entries(table.read().union(changed)), batch)
-        else:
-            table.append(changed, batch)
+        add_changes(table, changed, SERIES_KEY, batch)
 
     return start(registry, table, apply, interval, state_partitions)
 
 
-def read_series_registry(spark: SparkSession, target: str) -> DataFrame:
-    """One row for each series that ``maintain_series_registry`` has seen."""
-    return _latest_entries(Table(spark, f"{target}/{_REGISTRY}").read())
-
-
-def _latest_entries(entries: DataFrame) -> DataFrame:
-    """Every change adds an order, so the entry with the most is the latest."""
-    latest = F.max_by(F.struct(*entries.drop(*SERIES_KEY).columns), "n_orders").alias("latest")
-    return entries.groupBy(*SERIES_KEY).agg(latest).select(*SERIES_KEY, "latest.*")
-
-
 def maintain_cell_stats(
     orders: DataFrame, risk: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -12,7 +12,7 @@ from cellwatch.layout import RESIDUALS, SERIES_KEY
 from cellwatch.models.autoencoder import SequenceAutoencoderModel
 from cellwatch.operators import peers
 from cellwatch.operators.causal import causal_scores, score_last_steps
-from cellwatch.operators.keys import series_bucket, unpack_series
+from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.panel import (
     keyed_rows,
     load_series,
@@ -24,10 +24,14 @@ from cellwatch.operators.scoring import score_panel
 from cellwatch.operators.signals import residual_signals
 from cellwatch.runtime import stage
 from cellwatch.sources.batches import Batch
+from cellwatch.sources.changes import add_changes
 from cellwatch.sources.schemas import CATALOG, PANEL, PEER_FORECASTS, check_schema
 from cellwatch.streaming.runner import start, streamed_table
 from cellwatch.streaming.tracking import SeriesTracker
 
+# Each day's rows are sorted into so many slots of series, for Parquet's page index to skip by.
+_SLOTS = 4096
+
 
 class _ReceivedPanel:
     """The merged panel rows so far, from which a series can be loaded anew."""
@@ -35,15 +39,24 @@ class _ReceivedPanel:
     def __init__(self, catalog: DataFrame, target: str, name: str) -> None:
         self.catalog = stage(merge_catalog(check_schema(catalog, CATALOG)))
         self._table = streamed_table(catalog.sparkSession, target, name, "Panel rows so far", "day")
+        self._table.then_by = ["slot"]
+        self._slot = F.pmod(F.hash("series"), _SLOTS)
 
     def add(self, rows: DataFrame, batch: Batch) -> None:
         """Merge ``rows`` into their days. No other day is read."""
-        self._table.merge(rows, lambda stored, new: merge_repeats(stored.unionByName(new)), batch)
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.drop("slot").unionByName(new)
+            return merge_repeats(both).withColumn("slot", self._slot)
+
+        self._table.merge(rows, merged, batch)
 
     def load(self, wanted: DataFrame) -> DataFrame:
         """All that has been received of the series in ``wanted``."""
         touched = self.catalog.join(wanted.select("series").distinct(), "series", "semi")
-        return select_series(self._table.read(), touched, at_most=touched.count())
+        counts = dict(touched.groupBy(self._slot).count().collect())
+        near = self._table.read().where(f"slot IN ({', '.join(map(str, [-1, *counts]))})")
+        return select_series(near.drop("slot"), touched, at_most=sum(counts.values()))
 
 
 def maintain_scores(
@@ -56,18 +69,16 @@ def maintain_scores(
     """Keep the table ``scores`` equal to a batch scoring of ``panel``, the rows received.
 
     A new row moves its series' mean, trend and weekly pattern, so the series is rescored whole.
-    A batch rewrites only its own days of ``scores_panel``, and its series' buckets of the scores.
+    A batch rewrites only its own days of ``scores_panel``, and adds only the scores of its own
+    series (see ``add_changes``).
     """
     received = _ReceivedPanel(catalog, target, "scores_panel")
-    scores = streamed_table(
-        panel.sparkSession, target, "scores", "Anomaly scores per series and day", "bucket"
-    )
+    scores = streamed_table(panel.sparkSession, target, "scores", "Scores per series and day")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         received.add(rows, batch)
         rescored = score_panel(received.load(rows), model)
-        bucketed = rescored.withColumn("bucket", series_bucket("series"))
-        scores.upsert(stage(unpack_series(bucketed)), [*SERIES_KEY, "day"], batch)
+        add_changes(scores, unpack_series(rescored), SERIES_KEY, batch)
 
     return start(_panel_rows(panel), scores, apply, interval)
 

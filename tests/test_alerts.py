@@ -119,3 +119,9 @@ def test_top_rows_per_group_are_found_without_gathering_a_group(many_ranges, k):
     top = ranking.top_per_group(rows, ["kind"], [F.desc("id")], k, "place")
     assert values(top.where("kind"), "id", order="place") == list(range(5997, -1, -3))[:k]
     assert ("row_number" in physical_plan(top)) == ("WindowGroupLimit" in physical_plan(top))
+
+
+def test_many_top_rows_are_numbered_without_gathering_them(spark):
+    top = ranking.top_rows(spark.range(30_000), [F.desc("id")], 20_000, "place")
+    assert top.count() == top.where("id + place = 30000").count() == 20_000
+    assert "TakeOrdered" not in physical_plan(top) and "SinglePartition" not in physical_plan(top)

@@ -11,7 +11,10 @@ from pyspark.errors import StreamingQueryException
 from cellwatch.layout import CHANNELS, SERIES_KEY, SignalSettings
 from cellwatch.operators.causal import causal_scores
 from cellwatch.operators.keys import unpack_series
-from cellwatch.operators.panel import load_series
+from cellwatch.operators.panel import keyed_rows, load_series
+from cellwatch.runtime import session_setting
+from cellwatch.sources.batches import Batch
+from cellwatch.sources.readers import read_table
 from cellwatch.sources.schemas import ORDERS, PANEL
 from cellwatch.sources.tables import Table
 from cellwatch.streaming import orders, scores
@@ -93,6 +96,19 @@ def test_a_history_that_arrives_last_and_is_shorter_than_the_window(odd, tmp_pat
     stream.assert_equals_batch()
 
 
+def test_loading_one_series_again_skips_the_pages_of_most_others(spark, tmp_path):
+    keys = [f"string(id % 8000) AS {key}" for key in SERIES_KEY]
+    catalog = spark.range(1).selectExpr(*keys, "12 AS somme_bool", "1D AS avg_steps_percent")
+    day = f"DATE '{HISTORY_END}' + int(id DIV 8000) AS recorded_date"
+    rows = spark.range(3 * 8000).selectExpr(day, *keys, *(f"1D AS {name}" for name in CHANNELS))
+    received = scores._ReceivedPanel(catalog, str(tmp_path), "panel")
+    with session_setting(spark, "parquet.page.row.count.limit", 100):
+        received.add(keyed_rows(rows), Batch("loads"))
+    with measured_work(spark) as work:
+        assert len(received.load(received.catalog).collect()) == 3
+    assert work.rows_read < 3 * 8000 / 5
+
+
 def test_the_registry_writes_what_changed_and_drops_outdated_rows_in_time(odd, tmp_path):
     spark, inbox = odd.spark, f"{tmp_path}/inbox"
     columns = {name: f"CAST(NULL AS {kind})" for name, kind in odd.orders.dtypes}
@@ -112,5 +128,5 @@ def test_the_registry_writes_what_changed_and_drops_outdated_rows_in_time(odd, t
     deliver(5000)
     deliver(1)
     assert Table(spark, f"{tmp_path}/series_registry").sizes() == [5000]
-    counts = orders.read_series_registry(spark, str(tmp_path)).groupBy("n_orders").count()
+    counts = read_table(spark, f"{tmp_path}/series_registry").groupBy("n_orders").count()
     assert dict(counts.collect()) == {2: 4990, 3: 9, 4: 1}

@@ -16,6 +16,7 @@ from cellwatch.operators import causal
 from cellwatch.operators.cardinality import new_sightings, pair_growth
 from cellwatch.queries.streams import HISTORY_END, stream_causal_scores
 from cellwatch.sources.batches import Batch
+from cellwatch.sources.readers import read_table
 from cellwatch.sources.schemas import ORDERS, PANEL, PEER_FORECASTS
 from cellwatch.sources.tables import Table
 from cellwatch.streaming import orders, scores
@@ -49,13 +50,14 @@ def interrupted(spark, job, target, name):
         job(str(target)).awaitTermination()
     assert table.holds(Batch("stream", 0)) and not table.holds(Batch("stream", 1))
     job(str(target)).awaitTermination()
-    return table.read().withColumnRenamed("pair_id", "channel").drop("bucket")
+    return read_table(spark, table.path).withColumnRenamed("pair_id", "channel")
 
 
 @pytest.mark.parametrize(
     ("maintain", "table", "statement"),
     [
         (orders.maintain_daily_totals, "daily_totals", "daily_totals"),
+        (orders.maintain_series_registry, "series_registry", "stream_series_registry"),
         (orders.maintain_cell_shares, "cell_daily_shares", "cell_daily_shares"),
         (orders.maintain_pair_cardinalities, "pairs", "stream_pair_cardinalities"),
     ],
@@ -65,13 +67,6 @@ def test_order_streams(odd, odd_sql, tmp_path, maintain, table, statement):
     assert_same_rows(rows.select(*odd_sql[statement].column_names), odd_sql[statement])
 
 
-def test_series_registry(odd, odd_sql, tmp_path):
-    job = partial(orders.maintain_series_registry, order_stream(odd))
-    interrupted(odd.spark, job, tmp_path, "series_registry")
-    registry = orders.read_series_registry(odd.spark, str(tmp_path))
-    assert_same_rows(registry, odd_sql["stream_series_registry"])
-
-
 def test_cell_statistics(odd, odd_sql, tmp_path):
     job = partial(orders.maintain_cell_stats, order_stream(odd), odd.risk)
     expected = odd_sql["stream_cell_daily_stats"]
@@ -142,7 +137,7 @@ def test_rescoring(odd, odd_sql, tmp_path):
     assert_same_rows(interrupted(odd.spark, job, tmp_path, "scores"), odd_sql["score_all_series"])
 
 
-def test_a_late_row_rewrites_only_the_bucket_of_its_series(odd, odd_sql, tmp_path):
+def test_a_late_row_writes_only_the_scores_of_its_series(odd, odd_sql, tmp_path):
     late = "recorded_date <=> DATE '2021-07-01' AND rtrim(departement_livraison) <=> '13'"
     table = Table(odd.spark, f"{tmp_path}/scores")
 
@@ -154,8 +149,8 @@ def test_a_late_row_rewrites_only_the_bucket_of_its_series(odd, odd_sql, tmp_pat
 
     old_files = deliver(f"NOT ({late})")
     rewritten = odd.spark.read.parquet(*(deliver(late) - old_files))
-    assert rewritten.select("departement_livraison").distinct().collect() == [("13",)]
-    assert_same_rows(table.read().drop("bucket"), odd_sql["score_all_series"])
+    assert rewritten.select("change_key.departement_livraison").distinct().collect() == [("13",)]
+    assert_same_rows(read_table(odd.spark, table.path), odd_sql["score_all_series"])
 
 
 def test_forecast_errors_and_quarantine(odd, odd_sql, tmp_path):
