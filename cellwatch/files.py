@@ -87,6 +87,10 @@ class RecordLog:
             raise FileNotFoundError(f"{self._folder.uri} has no record {number}")
         return json.loads(self._folder.read_text(f"{number}.json"))
 
+    def pattern(self, *numbers: int) -> str:
+        """A path by which Spark reads those of these records that exist."""
+        return f"{self._folder.uri}/{{{','.join(map(str, numbers))}}}.json"
+
     def add(self, number: int, record: dict) -> None:
         self._folder.publish_text(f"{number}.json", json.dumps(record))
 

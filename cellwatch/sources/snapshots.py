@@ -4,6 +4,9 @@ The tables of one job refer to each other, for instance by a ``pair_id`` that ea
 anew. So a run builds all of them in a folder of its own, which no reader knows. Its last step adds
 one numbered record that names that folder. A reader fetches the record once and finds every table
 through it, so it sees one whole run whatever happens meanwhile.
+
+A catalog changes only one name at a time. So each name is first made to ask that same record which
+of the two runs it should show, and all of them change when the record appears.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from cellwatch.files import Folder, RecordLog
+from cellwatch.sources.catalog import publish_view
 from cellwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -78,13 +82,40 @@ class Snapshot:
         following = self
         if (runs, names) != (self.runs, self.names):
             following = Snapshot(self.spark, self.target, self.number + 1, runs, names)
+            for table in self._in_catalog():
+                if runs[table] != self.runs[table]:
+                    self._publish(table, self._until(following, table))
             _records(self.spark, self.target).add(following.number, {"runs": runs, "names": names})
             log.info("%s is now at snapshot %d", self.target, following.number)
-        for table, name in names.items():
-            if self.spark.catalog.databaseExists(name.rpartition(".")[0]):
-                following.table(table).show_as(name)
+        for table in following._in_catalog():
+            following._publish(table, following.table(table).query())
         return following
 
+    def _in_catalog(self) -> list[str]:
+        """The named tables. A session may have another catalog than the one that named them."""
+        exists = self.spark.catalog.databaseExists
+        return [table for table, name in self.names.items() if exists(name.rpartition(".")[0])]
+
+    def _publish(self, table: str, query: str) -> None:
+        publish_view(self.spark, self.names[table], query, self.table(table).describe())
+
+    def _until(self, following: Snapshot, table: str) -> str:
+        """SQL for this snapshot's rows until ``following`` is committed, and for its rows after."""
+        records = _records(self.spark, self.target).pattern(self.number, following.number)
+        names_new_run = f"get_json_object(value, '$.runs.{table}') = '{following.runs[table]}'"
+        is_committed = f"(SELECT any({names_new_run}) FROM text.`{records}`)"
+        old, new = self.table(table), following.table(table)
+        of_old, of_new = old.read().columns, new.read().columns
+
+        def padded(stored: Table, own: list[str]) -> str:
+            columns = (c if c in own else f"NULL AS {c}" for c in dict.fromkeys(of_old + of_new))
+            return f"SELECT {', '.join(columns)} FROM ({stored.query()})"
+
+        return (
+            f"{padded(old, of_old)} WHERE NOT {is_committed} "
+            f"UNION ALL {padded(new, of_new)} WHERE {is_committed}"
+        )
+
 
 def _records(spark: SparkSession, target: str) -> RecordLog:
     return RecordLog(spark, f"{target}/_snapshots")

@@ -195,9 +195,9 @@ class Table:
         self.name = name
         self._commit(self._stored(), None)
 
-    def show_as(self, name: str) -> None:
-        """Let a ``name`` in the catalog show the present rows, without following later changes."""
-        self._publish(replace(self._stored(), name=name))
+    def query(self) -> str:
+        """SQL that any session can run for the present rows."""
+        return self._query(self._stored())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be a query over this very table, its whole content."""
@@ -373,12 +373,14 @@ class Table:
             self._commit(version, None)
 
     def _publish(self, version: _Version) -> None:
-        if version.name is None:
-            return
+        if version.name:
+            publish_view(self.spark, version.name, self._query(version), version.description)
+
+    def _query(self, version: _Version) -> str:
         folders, condition = version.scan()
-        location = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
-        query = f"SELECT * FROM parquet.`{Folder(self.spark, self.path).uri}/{location}`"
-        publish_view(self.spark, version.name, f"{query} WHERE {condition}", version.description)
+        names = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+        location = f"{Folder(self.spark, self.path).uri}/{names}"
+        return f"SELECT * FROM parquet.`{location}` WHERE {condition}"
 
     def _reclaim(self, version: _Version, written: str) -> None:
         for folder in (written, *self._last_used):

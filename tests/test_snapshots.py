@@ -14,9 +14,10 @@ from cellwatch.plans import detect, generate
 from cellwatch.plans.generated import GeneratedSeries, read_pair
 from cellwatch.plans.panel import Scope
 from cellwatch.plans.runs import JointRun, RunStopped
+from cellwatch.sources import snapshots
+from cellwatch.sources.catalog import publish_view
 from cellwatch.sources.readers import read_table
 from cellwatch.sources.snapshots import Snapshot
-from cellwatch.sources.tables import Table
 from tests.support import Stopped, assert_same_rows, stop_before_commit
 
 BRAND_BY_CHANNEL = {"brand": "device_brand_label", "channel": "end_sales_context_sales_ch"}
@@ -110,15 +111,25 @@ def test_a_run_cannot_finish_without_a_table_and_leaves_other_jobs_alone(spark,
     assert sizes(spark, tmp_path / "a", tmp_path / "c") == [1, 2]
 
 
-def test_names_catch_up_after_a_stop_and_follow_a_restored_snapshot(spark, tmp_path):
+def test_all_names_change_at_once_wherever_the_switch_stops_and_follow_a_restore(spark, tmp_path):
+    def stopping_after(n_names):
+        steps = iter([publish_view] * n_names + [mock.Mock(side_effect=Stopped)])
+        return mock.patch.object(snapshots, "publish_view", lambda *args: next(steps)(*args))
+
     store_numbers(spark, tmp_path, 1, namespace="restored").finish("a", "b")
-    run = store_numbers(spark, tmp_path, 2)
-    for owner, step in ((RecordLog, "add"), (Table, "show_as")):
-        with mock.patch.object(owner, step, side_effect=Stopped), pytest.raises(Stopped):
+    run = store_numbers(spark, tmp_path, 2, tables=["a"])
+    run.store("b", "With another column", lambda: spark.range(2).toDF("other"))
+    for stop, n_rows in (
+        (stopping_after(1), 1),
+        (mock.patch.object(RecordLog, "add", side_effect=Stopped), 1),
+        (stopping_after(2), 2),
+        (stopping_after(1), 2),
+    ):
+        with stop, pytest.raises(Stopped):
             run.finish("a", "b")
-        assert sizes(spark, "restored.a", "restored.b") == [1, 1]
+        assert sizes(spark, "restored.a", "restored.b", tmp_path / "b") == [n_rows] * 3
     run.finish("a", "b")
-    assert sizes(spark, "restored.a", "restored.b") == [2, 2]
+    assert spark.table("restored.b").columns == ["other"]
     main(["restore", "1", "--target", str(tmp_path)])
     assert sizes(spark, "restored.a", "restored.b", tmp_path / "a") == [1, 1, 1]
     assert spark.catalog.getTable("restored.b").description == "Table b"
