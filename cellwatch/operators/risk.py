@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def attach_risk(orders: DataFrame, risk: DataFrame) -> DataFrame:
     Adds ``matched``, ``risk`` and its two sides ``risk_neg`` and ``risk_pos``.
     """
     amounts = _amounts(risk).selectExpr("*", "true AS matched")
-    return balanced_left_join(orders, amounts, ACCOUNT, right_is_unique=False).withColumns(
+    return _left_join(orders, amounts, right_is_unique=False).withColumns(
         {
             "matched": F.isnotnull("matched"),
             "risk_neg": negative_part("risk"),
@@ -51,12 +53,17 @@ def attach_accounts(
 
     If both sides come from the same ``AccountBuckets``, neither is shuffled or broadcast.
     """
-    if ACCOUNT_SALT in accounts.columns:
+    return _left_join(orders, accounts, cluster_by=cluster_by)
+
+
+def _left_join(orders: DataFrame, by_account: DataFrame, **how: Any) -> DataFrame:
+    if ACCOUNT_SALT in by_account.columns:
         if ACCOUNT_SALT in orders.columns:
-            return orders.join(accounts.hint("merge"), [ACCOUNT, ACCOUNT_SALT], "left")
-        accounts = accounts.where(f"{ACCOUNT_SALT} = 0").drop(ACCOUNT_SALT)
-    return balanced_left_join(orders, accounts, ACCOUNT, cluster_by=cluster_by)
+            return orders.join(by_account.hint("merge"), [ACCOUNT, ACCOUNT_SALT], "left")
+        by_account = by_account.where(f"{ACCOUNT_SALT} = 0").drop(ACCOUNT_SALT)
+    return balanced_left_join(orders, by_account, ACCOUNT, **how)
 
 
 def _amounts(risk: DataFrame) -> DataFrame:
-    return risk.where(f"{ACCOUNT} IS NOT NULL").select(ACCOUNT, finite("mtt_rk_12").alias("risk"))
+    key = [ACCOUNT, ACCOUNT_SALT] if ACCOUNT_SALT in risk.columns else [ACCOUNT]
+    return risk.where(f"{ACCOUNT} IS NOT NULL").select(*key, finite("mtt_rk_12").alias("risk"))

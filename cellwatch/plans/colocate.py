@@ -1,8 +1,9 @@
 """Orders and account risk stored side by side, so that joining them never shuffles again.
 
 Both are bucketed by billing account. An order is shuffled once, when its load is added, and a new
-delivery of the risk shuffles only the accounts. An account with a large part of a load, such as the
+delivery of the risk shuffles only that. An account with a large part of a load, such as the
 walk-in account or null, has its orders salted over many buckets and its risk copied to each.
+An account that is itself crowded with risk rows has only its summary in the buckets.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cellwatch.files import RecordLog
 from cellwatch.layout import ACCOUNT, ACCOUNT_SALT
-from cellwatch.operators.risk import summarize_accounts
+from cellwatch.operators.joins import balanced_left_join
+from cellwatch.operators.risk import attach_accounts, attach_risk, summarize_accounts
 from cellwatch.operators.sketches import most_frequent
-from cellwatch.runtime import local_rows, shuffle_partitions
+from cellwatch.runtime import local_rows, scratch, shuffle_partitions, stage
 from cellwatch.sources.batches import Batch, BatchLog
 from cellwatch.sources.buckets import Bucketing
 from cellwatch.sources.schemas import ORDERS, RISK, check_schema
@@ -27,22 +29,22 @@ _SALTS_PER_BUCKET = 16
 _LEAST_ORDERS_PER_SALT = 16
 _HOT_ACCOUNTS = 100
 _TRACKED_ACCOUNTS = 10_000
+_IS_CROWDED = "nvl(matches, 0) > 1000"
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The folders of either side, and over how many ``salts`` each hot account is spread."""
+    """The ``parts`` of each table, and over how many ``salts`` each hot account is spread."""
 
     n_buckets: int
     number: int = 0
-    orders: list[str] = field(default_factory=list)
-    accounts: list[str] = field(default_factory=list)
+    parts: dict[str, list[str]] = field(default_factory=dict)
     salts: dict[str, int] = field(default_factory=dict)
     batches: dict = field(default_factory=dict)
 
 
 class AccountBuckets:
-    """The orders and account summaries at ``path``. Every change is all or nothing.
+    """The orders, risk rows and account summaries at ``path``. Every change is all or nothing.
 
     The first change fixes ``n_buckets`` for good; by default, the shuffle partitions. Pass
     ``orders`` and ``accounts`` to ``attach_accounts``, the cell statistics or series building.
@@ -65,14 +67,23 @@ class AccountBuckets:
 
     @property
     def orders(self) -> DataFrame:
-        no_orders = local_rows(self._spark, [], ORDERS.toDDL())
-        return self._read("orders", self._layout.orders, no_orders)
+        return self._read("orders")
 
     @property
     def accounts(self) -> DataFrame:
         """``summarize_accounts`` of the risk, with a row for each salt of a hot account."""
-        no_accounts = summarize_accounts(local_rows(self._spark, [], RISK.toDDL()))
-        return self._read("accounts", self._layout.accounts, no_accounts)
+        return self._read("accounts")
+
+    def orders_with_risk(self) -> DataFrame:
+        """``attach_risk`` of what is stored. Only crowded accounts may need a shuffle."""
+        if not (crowded := self._layout.parts.get("crowded")):
+            return attach_risk(self.orders, self._read("risk")).drop(ACCOUNT_SALT)
+        marked = attach_accounts(self.orders, self.accounts)
+        usual = marked.where(f"NOT {_IS_CROWDED}").select(*ORDERS.names, ACCOUNT_SALT)
+        others = stage(marked.where(_IS_CROWDED).select(*ORDERS.names))
+        their_risk = self._spark.read.parquet(self._folder("crowded", *crowded))
+        joined = attach_risk(usual, self._read("risk")).drop(ACCOUNT_SALT)
+        return joined.unionByName(attach_risk(others, their_risk))
 
     def add_orders(self, load: DataFrame, batch: Batch) -> None:
         """Add a load, unless ``batch`` already has. It is scanned twice; nothing is rewritten."""
@@ -84,21 +95,27 @@ class AccountBuckets:
         # The input partition separates even exact copies of an order.
         salt = F.pmod(F.hash("order_id", F.spark_partition_id()), F.expr("nvl(n_salts, 1)"))
         salted = self._with_n_salts(load, needed).withColumn(ACCOUNT_SALT, salt).drop("n_salts")
-        orders, accounts = [*layout.orders, self._write("orders", salted)], layout.accounts
+        added = {"orders": self._write("orders", salted)}
 
         raised = {a: n for a, n in needed.items() if a is not None and n > layout.salts.get(a, 1)}
-        if raised and accounts:
-            known = self.accounts.where(F.col(ACCOUNT).isin(*raised))
-            originals = known.where(f"{ACCOUNT_SALT} = 0").drop(ACCOUNT_SALT)
-            copies = self._copied(originals, raised).join(known, [ACCOUNT, ACCOUNT_SALT], "anti")
-            accounts = [*accounts, self._write("accounts", copies)]
-        salts, taken = layout.salts | raised, batches.with_batch(batch)
-        self._commit(orders=orders, accounts=accounts, salts=salts, batches=taken)
+        for table in {"accounts", "risk"} & layout.parts.keys() if raised else ():
+            added[table] = self._write(table, self._further_copies(table, raised))
+        parts = {table: [*layout.parts.get(table, ()), part] for table, part in added.items()}
+        self._commit(parts, salts=layout.salts | raised, batches=batches.with_batch(batch))
 
     def replace_risk(self, risk: DataFrame) -> None:
         """Let a new delivery of the whole risk table take effect. No order is read."""
-        accounts = self._copied(summarize_accounts(check_schema(risk, RISK)), self._layout.salts)
-        self._commit(accounts=[self._write("accounts", accounts)])
+        risk = check_schema(risk, RISK).select(*RISK.names).dropna(subset=ACCOUNT)
+        with scratch():
+            accounts = stage(summarize_accounts(risk))
+            crowded, parts = accounts.where(_IS_CROWDED).select(ACCOUNT, "matches"), {"crowded": []}
+            if not crowded.isEmpty():
+                marked, part = balanced_left_join(risk, crowded, ACCOUNT), uuid.uuid4().hex
+                marked.where(_IS_CROWDED).write.parquet(self._folder("crowded", part))
+                risk, parts["crowded"] = marked.where(f"NOT {_IS_CROWDED}").drop("matches"), [part]
+            for table, rows in (("accounts", accounts), ("risk", risk)):
+                parts[table] = [self._write(table, self._copied(rows, self._layout.salts))]
+        self._commit(parts)
 
     def _salts_needed(self, load: DataFrame) -> dict[str | None, int]:
         by_share = f"ceil({_SALTS_PER_BUCKET * self._layout.n_buckets} * (count / n_rows))"
@@ -115,21 +132,33 @@ class AccountBuckets:
         copied = self._with_n_salts(accounts, salts).withColumn(ACCOUNT_SALT, every_salt)
         return copied.drop("n_salts")
 
-    def _write(self, side: str, rows: DataFrame) -> str:
+    def _further_copies(self, table: str, raised: dict[str, int]) -> DataFrame:
+        """The rows that some accounts lack, now that they have more salts."""
+        own = self._read(table).where(F.col(ACCOUNT).isin(*raised) & (F.col(ACCOUNT_SALT) == 0))
+        copies = self._with_n_salts(self._copied(own, raised), self._layout.salts)
+        return copies.where(f"{ACCOUNT_SALT} >= nvl(n_salts, 1)").drop("n_salts")
+
+    def _folder(self, table: str, part: str) -> str:
+        return f"{self._path}/{table}/part={part}"
+
+    def _write(self, table: str, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
-        self._bucketing.write(rows, f"{self._path}/{side}/part={part}")
+        self._bucketing.write(rows, self._folder(table, part))
         return part
 
-    def _read(self, side: str, parts: list[str], without_rows: DataFrame) -> DataFrame:
-        without_rows = without_rows.withColumn(ACCOUNT_SALT, F.lit(0))
-        if not parts:
-            return without_rows
-        schema = without_rows.withColumn("part", F.lit("")).schema
+    def _read(self, table: str) -> DataFrame:
+        nothing = local_rows(self._spark, [], (ORDERS if table == "orders" else RISK).toDDL())
+        nothing = summarize_accounts(nothing) if table == "accounts" else nothing
+        nothing = nothing.withColumn(ACCOUNT_SALT, F.lit(0))
+        if table not in self._layout.parts:
+            return nothing
+        schema = nothing.withColumn("part", F.lit("")).schema
         by_part = replace(self._bucketing, folder_by="part")
-        stored = by_part.read(self._spark, f"{self._path}/{side}", schema)
-        return stored.where(F.col("part").isin(parts)).drop("part")
+        stored = by_part.read(self._spark, f"{self._path}/{table}", schema)
+        return stored.where(F.col("part").isin(self._layout.parts[table])).drop("part")
 
-    def _commit(self, **changes: object) -> None:
-        layout = replace(self._layout, number=self._layout.number + 1, **changes)
+    def _commit(self, parts: dict[str, list[str]], **changes: object) -> None:
+        layout = self._layout
+        layout = replace(layout, number=layout.number + 1, parts=layout.parts | parts, **changes)
         self._records.add(layout.number, asdict(layout))
         self._layout = layout

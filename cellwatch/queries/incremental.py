@@ -13,7 +13,6 @@ from cellwatch.operators.cells import pair_daily_stats
 from cellwatch.operators.dimensions import derive_dimensions
 from cellwatch.operators.keys import unpack_series
 from cellwatch.operators.panel import filter_dates
-from cellwatch.operators.risk import attach_accounts
 from cellwatch.operators.scoring import score_panel
 from cellwatch.plans import incremental
 from cellwatch.plans.colocate import AccountBuckets
@@ -92,11 +91,9 @@ def append_unique_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its account's risk summary, joined from buckets without any shuffle."""
-    buckets = _filled_buckets(Dataset(spark, data_dir))
-    return attach_accounts(buckets.orders, buckets.accounts).selectExpr(
-        "order_id", ACCOUNT, PRICE, "nvl(matches, 0) AS n_risk_rows", "max_risk"
-    )
+    """Every order with each risk amount of its account, joined from buckets without a shuffle."""
+    joined = _filled_buckets(Dataset(spark, data_dir)).orders_with_risk()
+    return joined.select("order_id", ACCOUNT, PRICE, "matched", "risk", "risk_neg", "risk_pos")
 
 
 def bucketed_cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,3 @@
--- Every order with the number of risk rows of its account, and the highest amount among them.
-SELECT
-    order_id, order_facts.idnt_comp_fact, total_price_ttc,
-    coalesce(n_rows, 0) AS n_risk_rows, max_risk
-FROM order_facts LEFT JOIN (
-    SELECT
-        idnt_comp_fact, count(*) AS n_rows,
-        max(mtt_rk_12) FILTER (isfinite(mtt_rk_12)) AS max_risk
-    FROM account_risk
-    GROUP BY ALL
-) AS accounts ON order_facts.idnt_comp_fact = accounts.idnt_comp_fact
+-- How orders and risk are stored changes no row of their join.
+-- uses: attach_account_risk
+SELECT * FROM attach_account_risk

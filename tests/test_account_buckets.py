@@ -11,7 +11,7 @@ from cellwatch.cli import main
 from cellwatch.files import RecordLog
 from cellwatch.layout import ACCOUNT, ACCOUNT_SALT
 from cellwatch.operators.dimensions import derive_dimensions
-from cellwatch.operators.risk import attach_accounts, summarize_accounts
+from cellwatch.operators.risk import attach_accounts, attach_risk, summarize_accounts
 from cellwatch.plans.colocate import AccountBuckets
 from cellwatch.plans.generated import GeneratedSeries
 from cellwatch.sources.batches import Batch
@@ -62,6 +62,23 @@ def test_the_join_has_no_exchange_and_the_rows_of_a_plain_one(odd, loads, path):
     assert not [name for _, name, _ in odd.spark.sql("SHOW TABLES LIKE 'cellwatch_*'").collect()]
 
 
+def test_every_risk_row_is_joined_without_an_exchange(odd, loads, path):
+    found = AccountBuckets(odd.spark, path).orders_with_risk()
+    risk = odd.risk.union(odd.spark.sql("SELECT 'A3', 5D"))
+    assert "Exchange" not in physical_plan(found)
+    assert_same_rows(found, attach_risk(loads[0].union(loads[1]), risk))
+
+
+def test_an_account_crowded_with_risk_rows_fills_no_bucket(odd, tmp_path):
+    orders = odd.orders.where("order_id BETWEEN 100 AND 160")
+    risk = odd.risk.union(odd.spark.range(1500).selectExpr("'HOT'", "double(id)"))
+    buckets = AccountBuckets(odd.spark, str(tmp_path), 3)
+    buckets.replace_risk(risk)
+    buckets.add_orders(orders, Batch("loads"))
+    assert odd.spark.read.parquet(f"{tmp_path}/risk").where(f"{ACCOUNT} = 'HOT'").isEmpty()
+    assert_same_rows(buckets.orders_with_risk(), attach_risk(orders, risk))
+
+
 def test_hot_accounts_and_null_are_spread_over_the_buckets(odd, path):
     rows = joined(AccountBuckets(odd.spark, path)).withColumn("task", F.spark_partition_id())
     assert max(n for _, n in rows.groupBy("task").count().collect()) < 2 * 60_000 / 12
