@@ -248,13 +248,21 @@ class _Page:
         self._after_break = True
 
     def _end_line(self) -> None:
-        if words := "".join(self._text).split():
+        """What stands before an inline element that is to be dropped makes a line of its own."""
+        n_parts, link_length = next(iter(self._marks.values()), (0, 0))
+        self._add_line(self._text[:n_parts], link_length)
+        for element in (self._stack[depth] for depth in self._marks):
+            element.first_line, element.before = len(self._slots), self._tally()
+        self._add_line(self._text[n_parts:], self._link_length - link_length)
+        self._text, self._link_length, self._after_break = [], 0, False
+        self._marks.clear()
+
+    def _add_line(self, parts: list[str], link_length: int) -> None:
+        if words := "".join(parts).split():
             text = " ".join(words)
-            length = len(text) - len(words) + 1 - self._link_length
+            length = len(text) - len(words) + 1 - link_length
             self._slots.append((Line(text, length, self._open["article"] > 0),))
             self._blocks, self._length = self._blocks + 1, self._length + length
-        self._text, self._link_length, self._after_break = [], 0, False
-        self._marks.clear()
 
     def _pop(self, closed: bool) -> None:
         element = self._stack.pop()

@@ -70,6 +70,8 @@ def test_the_article_is_found_whole_and_alone(layout):
         (f"{LINKS}<footer>End</footer>", []),
         (f'{LINKS}<div class="cookie-notice">{CHAT}</div>', []),
         (f'<div class="sidebar">{f"<p>{BLOCKS[1]}" * 3}</div>', [BLOCKS[1]] * 3),
+        ("<div>up<noscript><p>no</p></noscript>down</div>", ["up", "down"]),
+        ("<div>up<span class=ad>no<div>no</div></span>down</div>", ["up", "down"]),
         ('<pre>go() <span class="comment"># now</span></pre>', ["go() # now"]),
     ],
 )
@@ -129,7 +131,7 @@ TAGS = [
 ]
 
 
-@given(st.lists(st.sampled_from([*TAGS, "word ", "<", "<![", "<!--", "-->", "&#", "<div/>"])))
+@given(st.lists(st.sampled_from([*TAGS, "word ", *"<form> < <![ <!-- --> &# <div/>".split()])))
 @settings(max_examples=500, deadline=None)
 def test_any_soup_of_tags_gives_tidy_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in blocks_of("".join(parts)))
