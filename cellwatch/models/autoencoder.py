@@ -69,7 +69,7 @@ class SequenceAutoencoderModel(SequenceModel):
 
     def encode(self, windows: DataFrame, output: str = "latent") -> DataFrame:
         """Add the encoder's state after it has read each window."""
-        return self._apply(windows, output, self.layers[:1], last_step_only=True)
+        return self._apply(windows, "x", output, self.layers[:1], last_step_only=True)
 
     def window_errors(self, windows: DataFrame) -> DataFrame:
         """Add each window's mean absolute error, ``model_mae``, and ``zero_mae`` for a 0 output."""

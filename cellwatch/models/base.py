@@ -96,15 +96,20 @@ class SequenceModel(Model, HasInputCol, HasPredictionCol, MLReadable, MLWritable
     def setPredictionCol(self, value: str) -> Self:
         return self._set(predictionCol=value)
 
-    def predict(self, windows: DataFrame, output: str) -> DataFrame:
-        """Add ``output``: the network's matrix for ``x``, in double precision; null for null."""
-        return self._apply(windows, output, self.layers, last_step_only=False)
+    def predict(self, windows: DataFrame, output: str, source: str = "x") -> DataFrame:
+        """Add ``output``: the network's matrix for each window, as doubles; null for null."""
+        return self._apply(windows, source, output, self.layers, last_step_only=False)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.predict(dataset, self.getPredictionCol())
+        return self.predict(dataset, self.getPredictionCol(), self.getInputCol())
 
     def _apply(
-        self, windows: DataFrame, output: str, layers: Sequence[Layer], last_step_only: bool
+        self,
+        windows: DataFrame,
+        source: str,
+        output: str,
+        layers: Sequence[Layer],
+        last_step_only: bool,
     ) -> DataFrame:
         # The size of the weights is fixed by the architecture, which has been checked.
         shared = windows.sparkSession.sparkContext.broadcast(self.weights)
@@ -122,7 +127,7 @@ class SequenceModel(Model, HasInputCol, HasPredictionCol, MLReadable, MLWritable
             present = column.is_valid().to_numpy(zero_copy_only=False)
             return to_arrow(results).take(pa.array(present.cumsum() - 1, mask=~present))
 
-        return windows.withColumn(output, run_network(self.getInputCol()))
+        return windows.withColumn(output, run_network(source))
 
     def to_rows(self, spark: SparkSession, name: str = DEFAULT_MODEL) -> DataFrame:
         """One row per tensor, in the layout of the weights table, plus the ``settings`` as JSON."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def learn_order_risk(
     if not n_training:
         return examples.select(*columns, F.lit(0.5).alias("probability"))
     model = order_risk_classifier(list(dimensions), n_training).fit(training)
-    save_replacing(model, model_path)
+    model = _saved(model, model_path)
     probability = vector_to_array(F.col("probabilities"))[1].alias("probability")
     return model.transform(examples).select(*columns, probability)
 
@@ -80,7 +81,7 @@ def learn_series_risk(
         return examples.select(*columns, F.lit(0.0).alias("prediction"))
     with compilable_code(orders.sparkSession):
         model = series_risk_regressor(SERIES_KEY, ratios).fit(training)
-    save_replacing(model, model_path)
+    model = _saved(model, model_path)
     return model.transform(examples).select(*columns, "prediction")
 
 
@@ -91,3 +92,13 @@ def _split(examples: DataFrame, holdout_start: dt.date) -> tuple[DataFrame, Data
     if not (n_training := training.count()):
         log.warning("there is no example before %s to learn from", holdout_start)
     return examples, training, n_training
+
+
+def _saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Save the model, and return it as loaded, without its training summary.
+
+    That summary refers to the session, which Spark 4.1 cannot send to a task any more once it has
+    used an ``Observation``, as every write of a table does.
+    """
+    save_replacing(model, path)
+    return PipelineModel.load(path)

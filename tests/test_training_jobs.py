@@ -204,6 +204,11 @@ def test_order_risk_with_one_class_or_none(odd, tmp_path, amount, holdout_start,
     assert result.select("probability").distinct().collect() == [(probability,)]
 
 
+def test_order_risk_works_in_a_session_that_has_stored_a_table(odd, tmp_path):
+    orders = Table(odd.spark, f"{tmp_path}/orders").replace(odd.orders)
+    assert supervised.learn_order_risk(orders, odd.risk, HOLDOUT, f"{tmp_path}/model").collect()
+
+
 def test_series_risk_keeps_every_odd_example(odd, odd_sql, tmp_path):
     result = supervised.learn_series_risk(odd.orders, odd.risk, HOLDOUT, f"{tmp_path}/model")
     expected = {}
