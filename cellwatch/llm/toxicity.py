@@ -7,6 +7,7 @@ scores, from a network that has seen neither them nor their copies.
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from cellwatch.llm import convnet
 from cellwatch.llm.convnet import ConvSettings
 from cellwatch.llm.frames import binary_labels, id_type, look_up, map_texts, text_slices, whole_text
-from cellwatch.llm.words import scramble, shingles, split_words
-from cellwatch.runtime import local_rows, stage
+from cellwatch.llm.words import shingles, split_words
+from cellwatch.runtime import stage
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -101,10 +102,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on the whole texts of a sample of ``docs`` with ``labels`` (``doc_id``, ``toxic``).
 
-    The sample is all that leaves the executors. It has at most ``max_examples`` documents and
-    ``max_bytes`` of text, a third of either for the toxic class. Copies and near copies count once,
-    and null or contradictory labels not at all. Without labels, nothing is scored as toxic.
-    One more network is fitted without each of the ``folds`` of the sample, to score that fold.
+    The sample has at most ``max_examples`` documents and ``max_bytes`` of text, a third of either
+    for the toxic class. Copies and near copies count once, and null or contradictory labels not at
+    all. Without labels, nothing is scored as toxic. One more network is fitted without each of the
+    ``folds`` of the sample, to score that fold. Each network is fitted in a task of its own.
     """
     if folds < 2:
         raise ValueError("cross-fitting needs at least two folds")
@@ -123,12 +124,20 @@ def fit_toxicity(
         .groupBy("doc_id", "label", "draw")
         .agg(F.max("text").alias("text"))
     )
-    examples = _within_budget(texts, max_bytes).toArrow().sort_by("draw").combine_chunks()
-    pa.default_memory_pool().release_unused()
-    weights, unseen = _cross_fit(examples, settings, folds)
-    scores = zip(examples["doc_id"].to_pylist(), unseen.tolist(), strict=True)
-    sample = local_rows(docs.sparkSession, scores, f"doc_id {id_type(texts)}, unseen_score double")
-    return ToxicityModel(weights, settings.table_bits, sample)
+    examples = (
+        _within_budget(texts, max_bytes)
+        .withColumn("family", map_texts(_smallest_shingles, "text", "long"))
+        .selectExpr("*", f"pmod(xxhash64(family), {folds}) + 1 AS fold")
+        .selectExpr("*", f"explode(sequence(0, {folds})) AS left_out")
+    )
+    schema = f"doc_id {id_type(texts)}, unseen_score double, weights binary"
+    by_network = examples.repartitionById(folds + 1, "left_out").groupBy("left_out")
+    fitted = stage(by_network.applyInArrow(lambda rows: _fit_without_fold(rows, settings), schema))
+    if saved := fitted.select("weights").dropna().collect():
+        weights = dict(np.load(io.BytesIO(saved[0].weights)))
+    else:
+        weights = convnet.fit(pa.array([], pa.string()), np.zeros(0, bool), settings)
+    return ToxicityModel(weights, settings.table_bits, fitted.drop("weights").dropna())
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -152,31 +161,35 @@ def _within_budget(texts: DataFrame, max_bytes: int) -> DataFrame:
     return texts.where(F.col("draw") <= F.when(F.col("label"), last[True]).otherwise(last[False]))
 
 
-def _cross_fit(
-    examples: pa.Table, settings: ConvSettings, folds: int
-) -> tuple[convnet.Weights, np.ndarray]:
-    """The weights from all ``examples``, and each one's score by the weights from the other folds.
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    """A hash that a text shares with its copies, and most likely with its near copies."""
+    hashes = shingles(split_words(texts).hashes(), 5, keep_short=True)
+    return pa.array(np.array([row.min(initial=2**64 - 1) for row in hashes]).view(np.int64))
+
 
-    Texts with the same smallest shingle are a family. It lies in one fold, and only its first text
-    of either label is fitted on. Otherwise every word of a much-copied toxic text would look like
-    evidence.
+def _fit_without_fold(examples: pa.Table, settings: ConvSettings) -> pa.Table:
+    """The scores of the fold that is ``left_out``, or the ``weights`` if that is 0 and so none.
+
+    A ``family`` of texts lies in one fold, and only its first text of either label is fitted on.
+    Otherwise every word of a much-copied toxic text would look like evidence.
     """
-    texts, labels = examples["text"].combine_chunks(), np.array(examples["label"].to_pylist(), bool)
-    smallest = [
-        hashes.min(initial=2**64 - 1)
-        for run in text_slices(texts)
-        for hashes in shingles(split_words(texts[run]).hashes(), 5, keep_short=True)
-    ]
-    families, is_first = scramble(np.array(smallest, np.uint64)), np.zeros(len(texts), bool)
-    is_first[np.unique(families + labels, return_index=True)[1]] = True
-
-    def fitted_on(chosen: np.ndarray) -> convnet.Weights:
-        return convnet.fit(texts.filter(chosen), labels[chosen], settings)
-
-    unseen = np.zeros(len(texts))
-    for fold in np.unique(families % folds):
-        is_aside = families % folds == fold
-        weights, aside = fitted_on(is_first & ~is_aside), texts.filter(is_aside)
-        rows = (convnet.embedding_rows(aside[at], settings.table_bits) for at in text_slices(aside))
-        unseen[is_aside] = np.concatenate([convnet.predict(weights, words) for words in rows])
-    return fitted_on(is_first), unseen
+    left_out, labels = examples["left_out"][0].as_py(), examples["label"].to_numpy()
+    is_aside, firsts = examples["fold"].to_numpy() == left_out, {}
+    for row in np.argsort(examples["draw"].to_numpy()):
+        if not is_aside[row]:
+            firsts.setdefault((labels[row], examples["family"][row].as_py()), row)
+    chosen = np.fromiter(firsts.values(), np.int64)
+    weights = convnet.fit(examples["text"].take(chosen).combine_chunks(), labels[chosen], settings)
+
+    if left_out:
+        ids, texts = (examples[n].filter(is_aside).combine_chunks() for n in ("doc_id", "text"))
+        rows = (convnet.embedding_rows(texts[at], settings.table_bits) for at in text_slices(texts))
+        scores = np.concatenate([convnet.predict(weights, words) for words in rows])
+        saved = pa.nulls(len(ids), pa.binary())
+    else:
+        np.savez_compressed(file := io.BytesIO(), **weights)
+        ids, scores = pa.nulls(1, examples["doc_id"].type), pa.nulls(1, pa.float64())
+        saved = [file.getvalue()]
+    # The worker process goes on to other tasks, so it returns the copies of the texts.
+    pa.default_memory_pool().release_unused()
+    return pa.table({"doc_id": ids, "unseen_score": scores, "weights": saved})
