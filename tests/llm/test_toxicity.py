@@ -156,6 +156,7 @@ def test_held_out_accuracy_and_calibration_on_the_sample_tables(spark, large_dir
     assert rows.held_out.tolist() == [zlib.crc32(str(n).encode()) % 5 == 0 for n in rows.doc_id]
     flagged = rows[rows.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+    assert rows[rows.held_out & (rows.toxic == 1)].is_toxic.mean() >= 0.9
 
 
 def test_held_out_labels_never_affect_a_score_or_threshold(spark, medium_dir, tmp_path):
