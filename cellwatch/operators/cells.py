@@ -2,15 +2,20 @@
 
 The thirteen statistics are derived from *moments*: counts, sums and extremes, which can be merged
 across days or loads without going back to the orders. Price moments are exact, so merged statistics
-equal those of a single pass and the deviation suffers no cancellation. The sum of squared cents can
-outgrow a decimal, so it is held in three parts, which count ones, 10^18 and 10^27.
+equal those of a single pass and the deviation suffers no cancellation.
+
+Cents and their squares are summed digit by digit, in base one million. Those sums fit in 64 bits
+for 10^12 orders a cell, whatever the prices. Sums of wide decimals would instead be unpacked into
+objects for every order and pair, and would rule out Spark's generated hash map.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from itertools import accumulate, zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import safe_ratio
@@ -18,22 +23,41 @@ from cellwatch.layout import CELL, PRICE, STATISTICS, Pair
 from cellwatch.operators.pairs import explode_pairs
 from cellwatch.operators.risk import attach_accounts
 
-_BILLION = f"{10**9}L"
+_BASE = 10**6
+# The sums of each digit, lowest first. A price has 18 decimal digits.
+_CENTS = [f"cents_{place}" for place in range(3)]
+_SQUARES = [f"squares_{place}" for place in range(6)]
+
+
+def _digits(cents: str) -> list[str]:
+    """SQL for the digits of a number, lowest first, each with the number's sign."""
+    return [f"({cents} DIV {_BASE**place} % {_BASE})" for place in range(len(_CENTS))]
 
 
-def _squared(cents: str) -> tuple[str, str]:
-    """SQL for two 64-bit numbers that make up a square: one counts ones, the other 10^18."""
-    high, low = f"(abs({cents}) DIV {_BILLION})", f"(abs({cents}) % {_BILLION})"
-    mixed = f"(2 * {high} * {low})"
-    ones = f"({low} * {low} + {mixed} % {_BILLION} * {_BILLION})"
-    return ones, f"({high} * {high} + {mixed} DIV {_BILLION})"
+def _square_digits(cents: str) -> list[str]:
+    """SQL for the digits of a square. They are carried once, which leaves each below four bases."""
+    low, middle, high = _digits(cents)
+    products = [
+        f"{low} * {low}",
+        f"2 * {low} * {middle}",
+        f"2 * {low} * {high} + {middle} * {middle}",
+        f"2 * {middle} * {high}",
+        f"{high} * {high}",
+    ]
+    places = zip([*products, "0"], ["0", *products])
+    return [f"(({own}) % {_BASE} + ({lower}) DIV {_BASE})" for own, lower in places]
 
 
-def _wide(number: str) -> str:
-    return f"CAST({number} AS decimal(19, 0))"
+def _price_sum() -> Column:
+    """The amount that the sums of the digits come to."""
+    worths = (
+        f"CAST({digits} AS decimal(19, 0)) * {Decimal(_BASE**place) / 100}"
+        for place, digits in enumerate(_CENTS)
+    )
+    return F.expr(f"CAST({' + '.join(worths)} AS decimal(38, 2))")
 
 
-_LOW_SQUARE, _HIGH_SQUARE = _squared("price_cents")
+_PRICE_DIGITS = dict(zip(_CENTS + _SQUARES, _digits("price_cents") + _square_digits("price_cents")))
 
 # Each moment: what one order contributes to it, and how contributions combine. An order counts
 # once for each risk row of its account, and once if there is none.
@@ -41,10 +65,7 @@ _WEIGHT = "coalesce(matches, 1)"
 _MOMENTS = {
     "count_tot": (_WEIGHT, "sum"),
     "n_prices": (f"IF({PRICE} IS NULL, 0, {_WEIGHT})", "sum"),
-    "price_sum": (f"{PRICE} * {_WEIGHT}", "sum"),
-    "low_squares": (f"{_wide(_LOW_SQUARE)} * {_WEIGHT}", "sum"),
-    "middle_squares": (f"{_HIGH_SQUARE} % {_BILLION} * {_WEIGHT}", "sum"),
-    "high_squares": (f"{_HIGH_SQUARE} DIV {_BILLION} * {_WEIGHT}", "sum"),
+    **{name: (f"{digit} * {_WEIGHT}", "sum") for name, digit in _PRICE_DIGITS.items()},
     "lowest_price": (PRICE, "min"),
     "highest_price": (PRICE, "max"),
     "n_risks": ("n_risks", "sum"),
@@ -79,23 +100,12 @@ def _grain(daily: bool) -> list[str]:
 
 def with_statistics(moments: DataFrame) -> DataFrame:
     """Add to the moments those of the thirteen statistics that are derived from them."""
-    # The squares are re-centred, still exactly, on the mean rounded to cents. Once the carry has
-    # left both parts positive, nothing is left that floating point could cancel.
-    centre = "bigint(round(try_divide(price_sum, n_prices), 2) * 100) AS centre"
-    excess = f"bigint(price_sum * 100 - {_wide('centre')} * n_prices) AS excess"
-    own_low, own_high = (f"{_wide(part)} * n_prices" for part in _squared("centre"))
-    low = f"low_squares - {own_low} - {_wide('2 * centre')} * excess AS low"
-    high = f"{_wide('high_squares')} * {_BILLION} + middle_squares - {own_high} AS high"
-    rest = f"pmod(low, {10**18})"
-    carried = f"double(high + (low - {rest}) DIV {10**18}) * 1e18 + double({rest})"
-    squares = f"IF(high = 0, double(low), {carried})"
-    variance = f"try_divide({squares}, n_prices) - pow(try_divide(double(excess), n_prices), 2)"
     return (
-        moments.selectExpr("*", centre, excess, low, high)
+        _with_deviation(moments)
+        .withColumn("price_sum", _price_sum())
         .withColumns(
             {
                 "price_avg": safe_ratio("price_sum", "n_prices"),
-                "price_std": F.expr(f"sqrt({variance}) / 100"),
                 "price_min": F.expr("CAST(lowest_price AS decimal(38, 2))"),
                 "price_max": F.expr("CAST(highest_price AS decimal(38, 2))"),
                 "frisk_tot_sum": F.expr("frisk_tot_neg + frisk_tot_pos"),
@@ -105,10 +115,42 @@ def with_statistics(moments: DataFrame) -> DataFrame:
             }
         )
         .withColumn("price_rsd", safe_ratio("price_std", "price_avg"))
-        .drop("centre", "excess", "low", "high")
     )
 
 
+def _with_deviation(moments: DataFrame) -> DataFrame:
+    """Add ``price_std``, the population deviation of the prices.
+
+    The squares are re-centred, still exactly, on the mean rounded to cents. Once their digits have
+    been carried, nothing is left that floating point could cancel.
+    """
+    places = zip_longest(_SQUARES, _square_digits("centre"), _digits("centre"), fillvalue="0")
+    centred = {
+        f"centred_{squares}": F.expr(f"{squares} - {own} * n_prices - 2 * {digit} * excess")
+        for squares, own, digit in places
+    }
+    *lower, highest = accumulate(centred, lambda below, own: f"({own} + {below} DIV {_BASE})")
+    total = f"double({highest})"
+    for carried in reversed(lower):
+        total = f"({total} * {_BASE} + {carried} % {_BASE})"
+    variance = f"try_divide({total}, n_prices) - pow(try_divide(excess, n_prices), 2)"
+    return (
+        moments.withColumns(_rounded_mean())
+        .withColumns(centred)
+        .selectExpr(*moments.columns, f"sqrt({variance}) / 100 AS price_std")
+    )
+
+
+def _rounded_mean() -> dict[str, Column]:
+    """By long division, the ``centre`` and least ``excess`` with cents = centre * n + excess."""
+    n, quotient, rest = "greatest(n_prices, 1)", "0", _CENTS[-1]
+    for digits in reversed(_CENTS[:-1]):
+        quotient = f"({quotient} + {rest} DIV {n}) * {_BASE}"
+        rest = f"({rest} % {n} * {_BASE} + {digits})"
+    last = f"bigint(rint({rest} / {n}))"
+    return {"centre": F.expr(f"{quotient} + {last}"), "excess": F.expr(f"{rest} - {last} * {n}")}
+
+
 def pair_stats(facts: DataFrame, accounts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """The thirteen statistics of every cell."""
     moments = merge_moments(order_moments(facts, accounts, pairs, daily=False), daily=False)

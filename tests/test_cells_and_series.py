@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import statistics
 from decimal import Decimal
@@ -15,19 +16,30 @@ from tests.support import assert_same_rows, values
 PAIR = [Pair(1, "a", "b")]
 
 
-def stats_of(spark, orders, risks=()):
-    """The statistics of orders given as (cell value, account, price)."""
+def facts_of(spark, orders):
+    """The facts of orders given as (cell value, account, price)."""
     rows = [
         (a, "x", account, price and Decimal(price), dt.datetime(2021, 1, 2))
         for a, account, price in orders
     ]
-    facts = spark.createDataFrame(
+    return spark.createDataFrame(
         rows,
         "a string, b string, idnt_comp_fact string, total_price_ttc decimal(18, 2), "
         "loaded_at timestamp_ntz",
     )
+
+
+def stats_of(spark, orders, risks=()):
     risk = spark.createDataFrame(list(risks), "idnt_comp_fact string, mtt_rk_12 double")
-    return cells.pair_stats(facts, summarize_accounts(risk), PAIR)
+    return cells.pair_stats(facts_of(spark, orders), summarize_accounts(risk), PAIR)
+
+
+def accounts_weighing(spark, weights):
+    """The summary of accounts that have these numbers of risk rows."""
+    return spark.createDataFrame(
+        [(account, weight, weight, 0.0, 0.0) for account, weight in weights.items()],
+        "idnt_comp_fact string, matches long, n_risks long, risk_neg double, risk_pos double",
+    )
 
 
 def test_price_statistics_use_the_population_deviation(spark):
@@ -61,6 +73,42 @@ def test_the_deviation_is_exact_at_every_size_and_spread_of_prices(spark):
         assert row.price_std == pytest.approx(statistics.pstdev(prices) / 100, rel=1e-13, abs=0)
 
 
+def test_sums_and_deviations_stay_exact_for_a_trillion_orders_a_cell(spark):
+    rng, weights = random.Random(1), {"one": 1, "third": 10**12 // 3, "rest": 2 * 10**12 // 3}
+    top = 10**18 - 1
+    # Prices on both sides of a carry, of mixed signs, and with the largest digits.
+    cases = [(10**n - 1, 10**n, 10**n + 1) for n in (0, 6, 12)]
+    cases += [(top, top, top), (top - 1, top, top), (0, -top, -top), (1, top, -top), (top, 0, 0)]
+    cases += [tuple(rng.randint(-(10**n), 10**n) for _ in weights) for n in range(18)]
+    cases += [(price - 1, price, price) for price in (rng.randint(0, top) for _ in range(200))]
+    orders = [
+        (str(cell), account, f"{price}e-2")
+        for cell, prices in enumerate(cases)
+        for account, price in zip(weights, prices)
+    ]
+    rows = cells.pair_stats(facts_of(spark, orders), accounts_weighing(spark, weights), PAIR)
+    found = {int(row.val_1): row for row in rows.collect()}
+    n = sum(weights.values())
+    for cell, prices in enumerate(cases):
+        total, squares = (sum(w * p**k for w, p in zip(weights.values(), prices)) for k in (1, 2))
+        deviation = math.sqrt((n * squares - total**2) / n**2) / 100
+        assert found[cell].price_sum == Decimal(f"{total}e-2")
+        assert found[cell].price_std == pytest.approx(deviation, rel=1e-13, abs=0)
+
+
+def test_moments_of_days_merge_into_the_statistics_of_one_pass(spark):
+    prices = ["9999.99", "0.01", "-10000.00", "123456789012.34", None, "-0.01"]
+    facts = facts_of(spark, [*(("p", "two", price) for price in prices), ("unpriced", None, None)])
+    dated = facts.selectExpr("*", "date_from_unix_date(hash(total_price_ttc) % 3) AS day")
+    accounts = accounts_weighing(spark, {"two": 2})
+    days = cells.merge_moments(cells.order_moments(dated, accounts, PAIR))
+    merged = cells.with_statistics(cells.merge_moments(days, daily=False))
+    at_once = cells.pair_stats(facts, accounts, PAIR)
+    assert sorted(merged.select(at_once.columns).collect()) == sorted(at_once.collect())
+    unpriced = merged.where("val_1 = 'unpriced'").first()
+    assert (unpriced.count_tot, unpriced.price_sum, unpriced.price_std) == (1, None, None)
+
+
 def test_each_risk_average_has_its_own_divisor(spark):
     orders = [("p", "up", "1"), ("p", "down", "1"), ("p", "unknown", "1")]
     row = stats_of(spark, orders, [("up", 10.0), ("down", -4.0)]).first()

@@ -48,6 +48,12 @@ def test_all_pairs_share_one_scan_of_the_orders(odd):
     assert physical_plan(stats).count("FileScan") == 2
 
 
+def test_cell_moments_are_summed_in_the_generated_hash_map(odd, capsys):
+    with session_setting(odd.spark, "spark.sql.adaptive.enabled", False):
+        pair_daily_stats(odd.facts, odd.accounts, PANEL_PAIRS).explain("codegen")
+    assert "FastHashMap" in capsys.readouterr().out
+
+
 def test_a_days_top_scores_are_cut_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(alerts.top_anomalies(spark, odd_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
