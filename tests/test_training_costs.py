@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 
 from cellwatch.models import training
-from cellwatch.models.autoencoder import autoencoder_layers
+from cellwatch.models.autoencoder import (
+    SequenceAutoencoder,
+    SequenceAutoencoderModel,
+    autoencoder_layers,
+)
 from cellwatch.models.networks import initial_weights
 from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
+from cellwatch.plans import train
 from cellwatch.runtime import stage
+from tests.support import day
 
 QUICK = TrainingSettings(epochs=2, batch_size=10, shards=2)
 
@@ -50,3 +58,21 @@ def test_adam_gives_the_same_state_in_blocks_of_any_size(monkeypatch):
 def test_values_order_only_the_windows_that_share_a_ticket(tickets, order):
     x = np.array([2.0, 1.0, 3.0]).reshape(3, 1, 1)
     assert training._fixed_order(np.array(tickets), x, x).tolist() == order
+
+
+def fit_only_in_twos(monkeypatch):
+    """From now on a fit fails unless another one is under way."""
+    fit, meeting = Trainer.fit, Barrier(2, timeout=60)
+
+    def together(trainer, layers):
+        meeting.wait()
+        return fit(trainer, layers)
+
+    monkeypatch.setattr(Trainer, "fit", together)
+
+
+def test_sizes_train_side_by_side_as_each_would_alone(windows, tmp_path, monkeypatch):
+    alone = SequenceAutoencoder(2, QUICK).fit(windows)
+    fit_only_in_twos(monkeypatch)
+    train.search_latent_sizes(windows, day(100), [3, 2], QUICK, str(tmp_path))
+    assert SequenceAutoencoderModel.load(str(tmp_path)).digest == alone.digest
