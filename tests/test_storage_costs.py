@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from cellwatch.layout import PANEL_PAIRS, RATIOS, SERIES_KEY
+from cellwatch.operators import uniqueness
 from cellwatch.operators.cells import daily_totals
 from cellwatch.plans import generate
+from cellwatch.sources import tables
+from cellwatch.sources.tables import DuplicateKeyError, Table
 
 
 def last_write_plan(spark):
@@ -23,3 +29,22 @@ def test_wide_daily_tables_reach_their_month_folders_unsorted(spark, odd):
     shares = generate.store_shares(run, daily_totals(odd.facts), SERIES_KEY, wide, pairs)
     assert ") Sort" not in last_write_plan(spark)
     assert shares.count() == wide.count() == observed.count() > 0
+
+
+def test_unique_keys_are_cleared_by_their_fingerprints_alone(spark, tmp_path, monkeypatch):
+    rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), (NULL, NULL), ('', NULL) AS t(p, q)")
+    monkeypatch.setattr(tables, "offending_keys", lambda *_: pytest.fail("keys were shuffled"))
+    assert Table(spark, str(tmp_path), key=["p", "q"]).replace(rows).count() == 4
+
+
+def test_keys_that_share_only_a_fingerprint_are_accepted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uniqueness, "fingerprint", lambda keys: F.col("id") % 2)
+    assert Table(spark, str(tmp_path), key=["id"]).replace(spark.range(5)).count() == 5
+
+
+@pytest.mark.parametrize(
+    "key", ["string(NULL)", "double(IF(id = 0, '0', '-0'))", "chr(65 + 32 * id) COLLATE UTF8_LCASE"]
+)
+def test_keys_that_compare_equal_are_refused(spark, tmp_path, key):
+    with pytest.raises(DuplicateKeyError):
+        Table(spark, str(tmp_path), key=["k"]).replace(spark.range(2).selectExpr(f"{key} AS k"))
