@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from cellwatch.layout import PANEL_PAIRS, RATIOS, SERIES_KEY
 from cellwatch.operators import uniqueness
 from cellwatch.operators.cells import daily_totals
 from cellwatch.plans import generate
+from cellwatch.queries.scores import write_results_table
+from cellwatch.runtime import session_setting
 from cellwatch.sources import tables
 from cellwatch.sources.tables import DuplicateKeyError, Table
+from tests.support import assert_same_rows, physical_plan
 
 
 def last_write_plan(spark):
@@ -48,3 +53,17 @@ def test_keys_that_share_only_a_fingerprint_are_accepted(spark, tmp_path, monkey
 def test_keys_that_compare_equal_are_refused(spark, tmp_path, key):
     with pytest.raises(DuplicateKeyError):
         Table(spark, str(tmp_path), key=["k"]).replace(spark.range(2).selectExpr(f"{key} AS k"))
+
+
+def test_full_results_meet_their_forecasts_without_a_shuffle(spark, odd_dir, odd_sql, monkeypatch):
+    write, plans = Table._write, []
+
+    def explained(table, rows):
+        plans.append(physical_plan(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", explained)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        results = write_results_table(spark, odd_dir)
+    assert plans and not re.search(r"Exchange hashpartitioning\(series#\d+, day", "".join(plans))
+    assert_same_rows(results, odd_sql["write_results_table"])
