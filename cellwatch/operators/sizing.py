@@ -24,7 +24,7 @@ def dimension_retention(
         facts.sparkSession,
         [
             (name, n_values, n_null_rows, sum(name in pair for pair in kept), name not in dropped)
-            for name, (n_values, n_null_rows, _) in profiles.items()
+            for name, (n_values, n_null_rows, *_) in profiles.items()
         ],
         "dimension string, n_values long, n_null_rows long, kept_pairs int, retained boolean",
     )

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from cellwatch.layout import PANEL_PAIRS, Pair
 from cellwatch.operators import cardinality, pairs
 from cellwatch.operators.dimensions import derive_dimensions
-from tests.support import values
+from cellwatch.runtime import stage
+from tests.support import physical_plan, values
 
 NAMES = ["two", "ten", "fifty", "unique"]
 
@@ -54,6 +56,26 @@ def test_counts_are_exact_around_the_limits_of_the_bit_sets(spark, n_values, siz
     }
 
 
+@pytest.mark.parametrize(("n_rows", "tasks"), [(500, (10, 7)), (1000, (20, 12))])
+def test_more_cells_get_more_tasks_on_both_sides(spark, monkeypatch, n_rows, tasks):
+    """A row is in three groups, and there are at most 1.5 * n_rows + 250 groups in all."""
+    plans = []
+
+    def explained(rows):
+        plans.append(physical_plan(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(cardinality, "_GROUPS_PER_TASK", 150)
+    monkeypatch.setattr(cardinality, "stage", explained)
+    facts = spark.range(n_rows).selectExpr(
+        "string(id DIV 2) AS a", "string(nullif(id % 250, 0)) AS b", "string(id % 2) AS c"
+    )
+    counted = set(cardinality.pair_cardinalities(facts, "abc").collect())
+    assert counted == {("a", "b", n_rows), ("a", "c", n_rows), ("b", "c", 250)}
+    for first_key, n_tasks in zip(("a", "stem"), tasks):
+        assert re.search(rf"Exchange hashpartitioning\({first_key}#.*, {n_tasks}\)", plans[0])
+
+
 def test_one_pair_can_be_taken_from_the_cells(facts):
     cells = pairs.explode_pairs(facts, cardinality.kept_pairs(facts, NAMES, 500)).distinct()
     assert [pairs.select_pair(cells, pair_id).count() for pair_id in (1, 2, 3)] == [20, 100, 0]
