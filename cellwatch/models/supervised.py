@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from cellwatch.layout import PRICE
 
@@ -55,7 +55,8 @@ def series_risk_regressor(keys: Sequence[str], ratios: Sequence[str]) -> Pipelin
             _derive({**damped, "weekday": "string(weekday(day))"}),
             FeatureHasher(inputCols=[*keys, "weekday"], outputCol="categories", numFeatures=2**10),
             VectorAssembler(inputCols=[*damped, "categories"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1.0),
+            # LinearRegression solves the same equations, but then reads all rows for a summary.
+            GeneralizedLinearRegression(family="gaussian", link="identity", regParam=1.0),
         ]
     )
 

@@ -21,7 +21,7 @@ from cellwatch.models.supervised import order_risk_classifier, series_risk_regre
 from cellwatch.operators import cells, series
 from cellwatch.operators.dimensions import derive_dimensions, order_dimensions
 from cellwatch.operators.risk import attach_accounts, summarize_accounts
-from cellwatch.runtime import compilable_code, stage
+from cellwatch.runtime import compilable_code, concurrently, stage
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +61,18 @@ def learn_series_risk(
     every series day that has a label, with its ``prediction``.
     """
     facts, n_pairs = derive_dimensions(orders), len(PANEL_PAIRS)
-    stats = cells.pair_daily_stats(facts, summarize_accounts(risk), PANEL_PAIRS)
-    wide = series.widen_daily_stats(
-        series.distinct_series_days(facts, SERIES_KEY),
-        stage(stats.selectExpr(*CELL, "day", *RATIOS.values(), "frisk_avg_pos")),
-        PANEL_PAIRS,
+
+    def cell_days() -> DataFrame:
+        stats = cells.pair_daily_stats(facts, stage(summarize_accounts(risk)), PANEL_PAIRS)
+        return stage(stats.selectExpr(*CELL, "day", *RATIOS.values(), "frisk_avg_pos"))
+
+    # Accounts and series days are stored, since their joins measure them before they read them.
+    observed, daily_stats = concurrently(
+        orders.sparkSession,
+        lambda: stage(series.distinct_series_days(facts, SERIES_KEY)),
+        cell_days,
     )
+    wide = series.widen_daily_stats(observed, daily_stats, PANEL_PAIRS)
     at_risk = " + ".join(f"p{n + 1}_frisk_avg_pos" for n in range(n_pairs))
     busy_cells = " + ".join(f"int(p{n + 1}_count_tot > 0)" for n in range(n_pairs))
     ratios = series.ratio_columns(n_pairs)

@@ -14,10 +14,11 @@ from cellwatch.models.autoencoder import (
     autoencoder_layers,
 )
 from cellwatch.models.networks import initial_weights
+from cellwatch.models.supervised import series_risk_regressor
 from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
 from cellwatch.plans import train
 from cellwatch.runtime import stage
-from tests.support import day
+from tests.support import day, measured_work
 
 QUICK = TrainingSettings(epochs=2, batch_size=10, shards=2)
 
@@ -76,3 +77,12 @@ def test_sizes_train_side_by_side_as_each_would_alone(windows, tmp_path, monkeyp
     fit_only_in_twos(monkeypatch)
     train.search_latent_sizes(windows, day(100), [3, 2], QUICK, str(tmp_path))
     assert SequenceAutoencoderModel.load(str(tmp_path)).digest == alone.digest
+
+
+def test_the_risk_regression_reads_its_examples_once(spark):
+    examples = spark.range(0, 20_000, 1, 2).selectExpr(
+        "string(id % 5) AS name", "DATE '2021-01-01' AS day", "sin(id) AS share", "cos(id) AS label"
+    )
+    with measured_work(spark) as work:
+        series_risk_regressor(["name"], ["share"]).fit(examples)
+    assert 20_000 <= work.rows_read < 30_000
