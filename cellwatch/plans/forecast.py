@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cellwatch.layout import FORECASTS, RESIDUALS
 from cellwatch.models.forecaster import RecurrentForecaster
 from cellwatch.operators.signals import residual_windows
 from cellwatch.operators.windows import forecast_targets
-from cellwatch.runtime import stage
+from cellwatch.runtime import concurrently, stage
 
 
 def train_forecasters(
@@ -35,12 +36,13 @@ def train_forecasters(
     )
     predicted, trainers = examples, {}
     for forecaster in forecasters:
-        name = forecaster.architecture
         if forecaster.settings not in trainers:
             trainers[forecaster.settings] = forecaster.trainer(examples.where("NOT is_holdout"))
-        model = forecaster.fit_with(trainers[forecaster.settings])
-        model.save(f"{target}/{name}")
-        predicted = model.predict(predicted, name)
+    # Side by side, each network uses the cores while another is being averaged.
+    fits = (partial(each.fit_with, trainers[each.settings]) for each in forecasters)
+    for forecaster, model in zip(forecasters, concurrently(panel.sparkSession, *fits)):
+        model.save(f"{target}/{forecaster.architecture}")
+        predicted = model.predict(predicted, forecaster.architecture)
     by_name = ", ".join(f"'{each.architecture}', {each.architecture}" for each in forecasters)
     return (
         predicted.selectExpr("*", f"explode(map({by_name})) AS (model_name, forecast)")

@@ -13,12 +13,13 @@ from cellwatch.models.autoencoder import (
     SequenceAutoencoderModel,
     autoencoder_layers,
 )
+from cellwatch.models.forecaster import RecurrentForecaster, RecurrentForecasterModel
 from cellwatch.models.networks import initial_weights
 from cellwatch.models.supervised import series_risk_regressor
 from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
-from cellwatch.plans import train
+from cellwatch.plans import forecast, train
 from cellwatch.runtime import stage
-from tests.support import day, measured_work
+from tests.support import daily_rows, day, measured_work
 
 QUICK = TrainingSettings(epochs=2, batch_size=10, shards=2)
 
@@ -86,3 +87,14 @@ def test_the_risk_regression_reads_its_examples_once(spark):
     with measured_work(spark) as work:
         series_risk_regressor(["name"], ["share"]).fit(examples)
     assert 20_000 <= work.rows_read < 30_000
+
+
+def test_forecasters_train_side_by_side_and_keep_their_names(spark, tmp_path, monkeypatch):
+    shares = np.random.default_rng(0).random((60, 2))
+    panel = daily_rows(spark, "fs_0 fp_0", {"a": shares}).selectExpr("*", "1 AS somme_bool")
+    names = ["rnn", "gru"]
+    fit_only_in_twos(monkeypatch)
+    forecasters = [RecurrentForecaster(name, 2, QUICK) for name in names]
+    forecast.train_forecasters(panel, forecasters, day(50), str(tmp_path))
+    saved = (RecurrentForecasterModel.load(f"{tmp_path}/{name}") for name in names)
+    assert [model.settings["architecture"] for model in saved] == names
