@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from cellwatch.operators.scoring import SCORE_TOLERANCE, score_panel
 from cellwatch.operators.signals import residual_signals, signal_channels, zero_fill
 from cellwatch.operators.windows import align_predictions, series_blocks
 from cellwatch.runtime import stage
+from cellwatch.sources.buckets import stage_by_series
 
 
 def spike_recall(
@@ -30,18 +32,22 @@ def spike_recall(
     One row per series and ``spike_percent``, with that day's ``mse_before`` and ``mse_after``. The
     spike is ``detected`` if the latter exceeds the alert ``threshold`` of the unchanged panel, and
     ``recall`` is the detected share of all spikes of that size.
+
+    The panel is stored in buckets of series, from which every size is scored without a shuffle.
     """
+    panel = stage_by_series(panel)
     scored = stage(score_panel(panel, model).where("is_scored").select("series", "day", "mse_auto"))
     threshold = exact_percentile(scored, "mse_auto", ["series", "day"], alert_percentile)
     middle = f"row_number() OVER ({IN_DAY_ORDER}) = (count(*) OVER ({WHOLE_SERIES}) + 1) DIV 2"
-    targets = (
+    targets = stage(
         scored.withColumn("is_middle", F.expr(middle))
         .where("is_middle")
         .selectExpr("series", "day AS spike_day", "mse_auto AS mse_before")
     )
-    spiked = _with_spikes(panel.join(targets.hint("shuffle_hash"), "series"), spike_percents)
+    aimed = panel.join(targets.hint("shuffle_hash"), "series")
+    spiked = (_with_spike(aimed, percent) for percent in sorted(set(spike_percents)))
     trials = stage(
-        _score_spike_days(spiked, model)
+        reduce(DataFrame.union, (_score_spike_days(version, model) for version in spiked))
         .withColumn("threshold", threshold)
         .withColumn("detected", F.expr(f"mse_after - threshold > {SCORE_TOLERANCE}D"))
     )
@@ -50,25 +56,24 @@ def spike_recall(
     return trials.join(F.broadcast(recalls), "spike_percent").select(*trials.columns, "recall")
 
 
-def _with_spikes(panel: DataFrame, spike_percents: Sequence[int]) -> DataFrame:
-    """One version of every series per spike size, each as a series of its own."""
+def _with_spike(panel: DataFrame, percent: int) -> DataFrame:
+    """The panel with all channels raised on each series' ``spike_day``."""
     factor = F.expr("IF(day = spike_day, 1 + spike_percent / 100, 1)")
     channels = chain(*signal_channels(panel).values())
-    return (
-        panel.withColumn("spike_percent", F.explode(F.lit(sorted(set(spike_percents)))))
-        .withColumns({channel: F.col(channel) * factor for channel in channels})
-        .withColumn("series", F.struct("series", "spike_percent"))
+    return panel.withColumn("spike_percent", F.lit(percent)).withColumns(
+        {channel: F.col(channel) * factor for channel in channels}
     )
 
 
 def _score_spike_days(spiked: DataFrame, model: SequenceAutoencoderModel) -> DataFrame:
     """The whole series is preprocessed, but only the window of the spike goes through the model."""
     signals = residual_signals(spiked, model.signals.period)
-    rows = zero_fill(signals.select("series", "day", "spike_day", "mse_before", *RESIDUALS))
+    trial = ("series", "spike_percent", "day", "mse_before")
+    rows = zero_fill(signals.select(*trial, "spike_day", *RESIDUALS))
     blocks = series_blocks(rows, length=model.signals.window_length)
     hit = model.predict(blocks.where("array_contains(rows.day, rows[0].spike_day)"), "output")
     return (
         align_predictions(hit, {"output": RECONSTRUCTIONS})
         .where("day = spike_day")
-        .select("series.*", "day", "mse_before", mse(RESIDUALS, RECONSTRUCTIONS).alias("mse_after"))
+        .select(*trial, mse(RESIDUALS, RECONSTRUCTIONS).alias("mse_after"))
     )
