@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from threading import Barrier
+from threading import Barrier, Event
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from cellwatch.models.autoencoder import (
     SequenceAutoencoder,
     SequenceAutoencoderModel,
     autoencoder_layers,
+    window_mae,
 )
 from cellwatch.models.forecaster import RecurrentForecaster, RecurrentForecasterModel
 from cellwatch.models.networks import initial_weights
@@ -19,7 +20,8 @@ from cellwatch.models.supervised import series_risk_regressor
 from cellwatch.models.training import Trainer, TrainingSettings, TrainingState
 from cellwatch.plans import forecast, train
 from cellwatch.runtime import stage
-from tests.support import daily_rows, day, measured_work
+from cellwatch.sources.tables import Table
+from tests.support import daily_rows, day, measured_work, physical_plan
 
 QUICK = TrainingSettings(epochs=2, batch_size=10, shards=2)
 
@@ -98,3 +100,30 @@ def test_forecasters_train_side_by_side_and_keep_their_names(spark, tmp_path, mo
     forecast.train_forecasters(panel, forecasters, day(50), str(tmp_path))
     saved = (RecurrentForecasterModel.load(f"{tmp_path}/{name}") for name in names)
     assert [model.settings["architecture"] for model in saved] == names
+
+
+def test_window_errors_leave_python_as_one_number_each(windows):
+    model = SequenceAutoencoderModel(initial_weights(autoencoder_layers(3), 0))
+    errors = model.window_errors(windows).select("window_id", "model_mae")
+    expected = model.transform(windows).select("window_id", window_mae("x", "prediction"))
+    assert dict(errors.collect()) == dict(expected.collect())
+    assert "zip_with" not in physical_plan(errors)
+
+
+def test_an_epoch_is_stored_while_the_next_one_trains(windows, tmp_path, monkeypatch):
+    advance, append, last_began = Trainer.advance, Table.append, Event()
+
+    def announced(trainer, layers, state, epoch):
+        if epoch == QUICK.epochs:
+            last_began.set()
+        return advance(trainer, layers, state, epoch)
+
+    def delayed(table, rows, batch):
+        assert last_began.wait(60)
+        append(table, rows, batch)
+
+    monkeypatch.setattr(Trainer, "advance", announced)
+    monkeypatch.setattr(Table, "append", delayed)
+    model = SequenceAutoencoderModel(initial_weights(autoencoder_layers(3), 0))
+    losses = train.fine_tune(windows, model, str(tmp_path), QUICK, "a")
+    assert sorted(row.epoch for row in losses.collect()) == [0, 1, 2]
