@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.frames import look_up, map_texts, row_key, running_total
+from cellwatch.llm.frames import (
+    look_up,
+    row_key,
+    running_total,
+    text_slices,
+    use_small_batches,
+    whole_text,
+)
 from cellwatch.llm.words import SPACE, WORD, split_words
 from cellwatch.operators.ranking import rank_rows
 from cellwatch.runtime import local_rows, shuffle_partitions, stage
@@ -92,14 +99,7 @@ def mix_sources(
     """
     if budget < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("budget must not be negative; max_epochs and block_words must be positive")
-    sized = stage(
-        docs.select(
-            row_key(docs, "source", "text"),
-            F.col("source").cast("string"),
-            map_texts(_count_words, "text", "long").alias("size"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    sized = stage(_sizes(docs).withColumn("serial", F.monotonically_increasing_id()))
     targets = capped_targets(stage(_weighted_sources(sized, weights)), budget, max_epochs)
     quotas = targets.selectExpr(
         *("source", "source_index", "source_size", "target"),
@@ -231,5 +231,23 @@ def _weighted_sources(sized: DataFrame, weights: Mapping[str | None, float] | Co
     return sources.withColumn("weight", F.nvl(checked, F.lit(0)).cast("decimal(38, 16)"))
 
 
-def _count_words(texts: pa.Array) -> pa.Array:
-    return pa.array(np.diff(split_words(texts).offsets))
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Each row's ``row_key``, ``source`` and ``size`` in words.
+
+    The texts stream through. For a column function, Spark would queue a copy of each on the heap
+    until its result is back, in a whole memory page for every task.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"]
+            sizes = [np.diff(split_words(texts[run]).offsets) for run in text_slices(texts)]
+            yield batch.drop_columns("text").append_column("size", pa.array(np.concatenate(sizes)))
+
+    use_small_batches(docs.sparkSession)
+    rows = docs.select(
+        row_key(docs, "source", "text"),
+        F.col("source").cast("string"),
+        whole_text("text").alias("text"),
+    )
+    return rows.mapInArrow(measure, rows.drop("text").schema.add("size", "long"))

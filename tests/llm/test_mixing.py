@@ -7,10 +7,12 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from cellwatch.llm import mixing
 from cellwatch.llm.mixing import capped_targets, mix_sources, repeating_weights, source_schedule
 from cellwatch.llm.queries import read_corpus_table, source_mix
-from cellwatch.runtime import local_rows, session_setting
+from cellwatch.runtime import local_rows, session_setting, stage
 from tests.llm.samples import documents, odd_rows, prose, with_clashes, words_of
+from tests.support import physical_plan
 
 BLOCK = 64
 WEIGHTS = {"hot": 1, "small": 3, "plain": 2, None: 1}
@@ -152,3 +154,17 @@ def test_the_sample_documents_are_mixed_to_the_targets_of_plain_loops(spark, med
         assert 0 <= row.taken <= 2 * size
         taken[doc.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)
+
+
+def test_texts_are_measured_without_being_queued_on_the_heap(spark, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(physical_plan(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(mixing, "stage", explained)
+    sizes = planned(documents(spark, odd_rows())).documents.select("doc_id", "size").collect()
+    assert plans and "EvalPython" not in "".join(plans)
+    expected = ((doc_id, len(words_of(text or ""))) for doc_id, text, *_ in odd_rows())
+    assert Counter(map(tuple, sizes)) == Counter(expected)
