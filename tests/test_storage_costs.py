@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,25 @@ def test_wide_daily_tables_reach_their_month_folders_unsorted(spark, odd):
     assert shares.count() == wide.count() == observed.count() > 0
 
 
+@pytest.fixture(scope="module")
+def generated(odd, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("series"))
+    dimensions = {name: odd.dimensions[name] for name in SERIES_KEY[:2]}
+    return generate.generate_series(odd.orders, odd.risk, target, dimensions=dimensions)
+
+
+@pytest.mark.parametrize("table", ["series", "series_days", "shares"])
+def test_wide_tables_leave_their_doubles_to_the_compressor(generated, table):
+    encodings = {
+        (column["compression"], column["has_dictionary_page"])
+        for file in generated.table(table).inputFiles()
+        for group in pq.read_metadata(file).to_dict()["row_groups"]
+        for column in group["columns"]
+        if column["physical_type"] == "DOUBLE"
+    }
+    assert encodings == {("ZSTD", False)}
+
+
 def test_unique_keys_are_cleared_by_their_fingerprints_alone(spark, tmp_path, monkeypatch):
     rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), (NULL, NULL), ('', NULL) AS t(p, q)")
     monkeypatch.setattr(tables, "offending_keys", lambda *_: pytest.fail("keys were shuffled"))
