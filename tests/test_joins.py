@@ -99,6 +99,13 @@ def test_a_lookup_by_day_splits_a_hot_day(shuffling, rows, cells, monkeypatch):
     assert largest_task_share(attached) < 0.2
 
 
+def test_a_lookup_by_day_keeps_the_rows_of_a_cell_together(shuffling, rows, cells):
+    with session_setting(shuffling, LOOKUP_LIMIT_SETTING, 50_000):
+        attached = attach_cells(rows.dropna(), cells, PAIRS[1:], ["count"], daily=True)
+    found = attached.select(F.spark_partition_id(), "day", "c", "a", "b").collect()
+    assert len(found) == rows.dropna().count() and found == sorted(found)
+
+
 @pytest.mark.parametrize("limit", [20_000, 100])
 def test_large_lookups_stay_in_the_jvm_and_shuffle_no_more_for_more_pairs(
     shuffling, rows, cells, limit
