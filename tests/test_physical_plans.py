@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
-from cellwatch.layout import PANEL_PAIRS
+from cellwatch.layout import PANEL_PAIRS, SERIES_KEY
 from cellwatch.operators.cardinality import pair_cardinalities
-from cellwatch.operators.cells import pair_daily_stats
+from cellwatch.operators.cells import pair_daily_stats, pair_stats
 from cellwatch.operators.dimensions import derive_dimensions
+from cellwatch.operators.series import distinct_series, measure_series
 from cellwatch.queries import alerts, cells, scores, signals
-from cellwatch.runtime import session_setting
+from cellwatch.runtime import session_setting, stage
 from tests.support import physical_plan
 
 
@@ -54,6 +55,15 @@ def test_cell_moments_are_summed_in_the_generated_hash_map(odd, capsys):
     assert "FastHashMap" in capsys.readouterr().out
 
 
+def test_the_lookups_of_twelve_pairs_are_short_enough_to_compile(odd, capsys):
+    known = stage(distinct_series(odd.facts, SERIES_KEY))
+    stats = pair_stats(odd.facts, odd.accounts, PANEL_PAIRS)
+    stats = stage(stats.selectExpr("*", "int(count_tot) AS active_days"))
+    with session_setting(odd.spark, "spark.sql.adaptive.enabled", False):
+        measure_series(known, stats, PANEL_PAIRS).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_days_top_scores_are_cut_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(alerts.top_anomalies(spark, odd_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
