@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cellwatch.plans.generate import generate_series
+from cellwatch.layout import PANEL_PAIRS, RATIOS
+from cellwatch.plans.generate import generate_series, store_shares
 from cellwatch.plans.panel import Scope
+from cellwatch.runtime import session_setting, stage
 from cellwatch.sources.batches import Batch
 from cellwatch.sources.months import MONTH
 from cellwatch.sources.tables import Table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 DAILY_TABLES = ("cell_daily_stats", "series_days", "shares")
 JUNE = (dt.date(2021, 6, 1), dt.date(2021, 6, 30))
@@ -84,6 +87,31 @@ def test_adjoining_periods_make_up_their_union(stored):
     assert_same_rows(halves[0].union(halves[1]), stored.period(first, last))
 
 
+def test_the_ratios_of_a_period_pass_through_only_one_join(spark, stored):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = physical_plan(stored.period(*JUNE))
+    last, first = re.findall(r"Join \[(.*?)\]", plan)
+    assert "day#" in last and "day#" not in first
+
+
+def test_many_daily_ratios_are_not_fused_into_one_method(spark, odd, stored, monkeypatch):
+    write, plans = Table._write, []
+
+    def explained(table, rows):
+        plans.append(physical_plan(rows))
+        return write(table, rows)
+
+    totals = stored.table("daily_totals")
+    halves = (f"{name} / 2 AS p{n + 1}_{name}" for name in RATIOS.values() for n in range(12))
+    wide = stage(totals.selectExpr("day", *halves))
+    monkeypatch.setattr(Table, "_write", explained)
+    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+        shares = store_shares(odd.new_run("shares"), totals, [], wide, PANEL_PAIRS)
+    (divisions,) = (line for line in plans[0].splitlines() if "AS p_sum_0#" in line)
+    assert "*(" not in divisions
+    assert shares.dropna(subset="day").select("c_tot_11").distinct().collect() == [(0.5,)]
+
+
 def test_a_table_of_folders_can_be_empty_but_not_appended_to(spark, tmp_path):
     rows = spark.range(3).selectExpr("id", "int(id) AS part")
     Table(spark, str(tmp_path), name="no_parts", folder_by="part").replace(rows.where("id < 0"))
