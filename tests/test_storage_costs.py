@@ -56,6 +56,24 @@ def test_wide_tables_leave_their_doubles_to_the_compressor(generated, table):
     assert encodings == {("ZSTD", False)}
 
 
+@pytest.mark.parametrize("table", ["series", "series_days", "shares"])
+def test_wide_tables_keep_statistics_for_all_but_their_doubles(generated, table):
+    kinds = {
+        (column["physical_type"] == "DOUBLE", column["is_stats_set"])
+        for file in generated.table(table).inputFiles()
+        for group in pq.read_metadata(file).to_dict()["row_groups"]
+        for column in group["columns"]
+    }
+    assert kinds == {(True, False), (False, True)}
+
+
+def test_doubles_without_statistics_can_still_be_filtered(spark, tmp_path):
+    rows = spark.range(0, 6, 1, 1).selectExpr("id", "double(nullif(id, 0)) AS share")
+    stored = Table(spark, str(tmp_path), wide=True).replace(rows)
+    for condition in ("share > 3", "share = 2", "share IS NULL", "share IS NOT NULL AND id < 3"):
+        assert_same_rows(stored.where(condition), rows.where(condition))
+
+
 def test_unique_keys_are_cleared_by_their_fingerprints_alone(spark, tmp_path, monkeypatch):
     rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), (NULL, NULL), ('', NULL) AS t(p, q)")
     monkeypatch.setattr(tables, "offending_keys", lambda *_: pytest.fail("keys were shuffled"))
